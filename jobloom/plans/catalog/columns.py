@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.numeric import is_usable_embedding
+from jobloom.functions.text import join_filled, trimmed
 
 # Values of the source column, for postings from the feed and from the crawler.
 FEED_SOURCE = "dummy"
@@ -39,6 +40,11 @@ SEARCH_TEXT_COLUMNS = (
 )
 
 
+def search_text() -> Column:
+    """A posting's searchable text as one string; empty if it has none."""
+    return trimmed(join_filled(" ", *SEARCH_TEXT_COLUMNS)).alias("search_text")
+
+
 def newest_first() -> list[Column]:
     """The order of every list of postings that is not ranked by a score."""
     return [F.desc("created_at"), F.asc("id")]

@@ -8,9 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.numeric import total
-from jobloom.functions.text import join_filled, trimmed
 from jobloom.functions.times import iso_seconds_text
-from jobloom.plans.catalog.columns import FEED_SOURCE, SEARCH_TEXT_COLUMNS, TEXT_COLUMNS
+from jobloom.plans.catalog.columns import FEED_SOURCE, TEXT_COLUMNS, search_text
 from jobloom.session import materialize, output_folder
 from jobloom.sources.index import Document, FolderIndex, IndexSink
 from jobloom.sources.inputs import read_input
@@ -36,9 +35,8 @@ def _reason() -> Column:
 
 def search_documents(catalog: DataFrame) -> DataFrame:
     """``id``, ``search_text``, ``created_text`` and the JSON ``document`` of every catalog row."""
-    search_text = trimmed(join_filled(" ", *SEARCH_TEXT_COLUMNS)).alias("search_text")
     times = [iso_seconds_text(name).alias(name) for name in ("created_at", "updated_at")]
-    fields = catalog.select("id", *TEXT_COLUMNS, "source", "url", "view_count", *times, search_text)
+    fields = catalog.select("id", *TEXT_COLUMNS, "source", "url", "view_count", *times, search_text())
     document = F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).cast("binary")
     return fields.select("id", "search_text", F.col("created_at").alias("created_text"), document.alias("document"))
 

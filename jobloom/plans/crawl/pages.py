@@ -11,7 +11,7 @@ from jobloom.sources.outputs import write_report
 
 LISTING, DETAIL = "listing", "detail"
 
-# Words that mark a URL as an opening, the most openings followed per listing, and the text that a model is shown.
+# Words that mark a URL as an opening, the most openings followed per listing, and the characters kept of a page.
 OPENING_WORDS = ("job", "recruit", "career", "position", "posting", "opening", "공고", "채용", "jd")
 LINKS_PER_LISTING = 30
 PAGE_TEXT_LENGTH = 6_000
@@ -33,11 +33,9 @@ def with_opening_links(pages: DataFrame, limit: int = LINKS_PER_LISTING) -> Data
     return listings.withColumn("links", openings).drop("host")
 
 
-def with_page_text(pages: DataFrame) -> DataFrame:
-    """The detail pages that show any text, with its full ``text_length`` and the ``page_text`` for the model."""
-    texts = computed_once(_fetched(pages, DETAIL), text=visible_text("html")).where(F.col("text") != "")
-    shown = {"text_length": F.length("text"), "page_text": F.substring("text", 1, PAGE_TEXT_LENGTH)}
-    return texts.withColumns(shown).drop("text")
+def with_visible_text(pages: DataFrame) -> DataFrame:
+    """The fetched detail pages that show any ``text``, with all of it."""
+    return computed_once(_fetched(pages, DETAIL), text=visible_text("html")).where(F.col("text") != "")
 
 
 def career_link_harvest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -51,6 +49,7 @@ def career_link_harvest(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def career_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the visible text of fetched job pages, as input for field extraction."""
-    pages = with_page_text(read_input(spark, data_dir, "career_pages"))
-    return pages.select("page_id", "url", "text_length", "page_text")
+    """The visible text of each fetched job page: its full length, and as much as a small model can take."""
+    pages = with_visible_text(read_input(spark, data_dir, "career_pages"))
+    page_text = F.substring("text", 1, PAGE_TEXT_LENGTH).alias("page_text")
+    return pages.select("page_id", "url", F.length("text").alias("text_length"), page_text)

@@ -33,6 +33,16 @@ def facet_counts(postings: DataFrame) -> DataFrame:
     )
 
 
+def filtered_feed(postings: DataFrame, region: str | None, career_type: str | None, skill: str | None) -> DataFrame:
+    """The nested postings that pass the given filters, which compare exactly."""
+    passing = latest_postings(postings, *(F.col(name) for name in postings.columns if name != "job_id"))
+    if region:
+        passing = passing.where(trait("region") == region)
+    if career_type:
+        passing = passing.where(trait("career_type") == career_type)
+    return passing.where(F.array_contains("skills", skill)) if skill else passing
+
+
 def conversion_by_skill(postings: DataFrame, events: DataFrame) -> DataFrame:
     """Per skill: the postings that ask for it, and the views and applies that those postings drew."""
     interest = counts_per_posting(events.where(is_type(VIEW, APPLY)))
@@ -48,6 +58,17 @@ def posting_facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return facet_counts(read_input(spark, data_dir, "postings"))
 
 
+def posting_feed_filter(
+    spark: SparkSession,
+    data_dir: str,
+    region: str | None = None,
+    career_type: str | None = None,
+    skill: str | None = None,
+) -> DataFrame:
+    """The last revision of every feed posting with the given region, career type and skill."""
+    return filtered_feed(read_input(spark, data_dir, "postings"), region, career_type, skill)
+
+
 def skill_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the demand for each skill against the interest that its postings draw."""
     return conversion_by_skill(read_input(spark, data_dir, "postings"), read_input(spark, data_dir, "behavior_events"))

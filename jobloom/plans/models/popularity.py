@@ -120,7 +120,7 @@ def train_and_save(table: DataFrame, out_dir: str) -> tuple[PipelineModel, DataF
     return model, write_report(errors_by_split(model.transform(table)), out_dir, "popularity_metrics")
 
 
-def load_model(spark: SparkSession, out_dir: str) -> PipelineModel:
+def _load_model(spark: SparkSession, out_dir: str) -> PipelineModel:
     """The model that an earlier training saved under ``out_dir``."""
     if not files.exists(spark, f"{_model_folder(out_dir)}/metadata"):
         raise InputError(f"No saved popularity model in {_model_folder(out_dir)}; train one first")
@@ -208,7 +208,7 @@ def job_popularity_predict(spark: SparkSession, data_dir: str, out_dir: str | No
     if out_dir is None:
         out_dir = output_folder(spark, None)
         job_popularity_train(spark, data_dir, out_dir, step="train")
-    stored = store_scores(load_model(spark, out_dir), popularity_features(spark, data_dir), out_dir)
+    stored = store_scores(_load_model(spark, out_dir), popularity_features(spark, data_dir), out_dir)
     return stored.select("job_id", "view_count", "bookmark_count", "popularity_score", "popularity_grade")
 
 

@@ -24,7 +24,8 @@ TERM_BUCKETS = 1 << 18
 _WHOLE_COLUMNS = ("title", "job_type", "occupation", "career_type", "education", "location")
 _SHORTENED_COLUMNS = {"description": 300, "requirements": 200}
 
-_FREQUENCY_TABLE = "term_frequencies"
+TERM_TABLE = "posting_vector_terms"
+
 _EVERY_TEXT = -1
 
 
@@ -67,15 +68,10 @@ class TermEncoder:
     name = "catalog_terms"
 
     @classmethod
-    def learn(cls, corpus: DataFrame, text: Column | str, out_dir: str) -> "TermEncoder":
-        """Count in how many texts each term occurs, and store the counts under ``out_dir``."""
+    def learn(cls, corpus: DataFrame, text: Column | str, table: StoredTable) -> "TermEncoder":
+        """Count in how many texts each term occurs. ``TermEncoder(table.read())`` gives the encoder back later."""
         bucket = F.explode(F.array_union(_term_buckets(text), F.array(F.lit(_EVERY_TEXT)))).alias("bucket")
-        counts = corpus.select(bucket).groupBy("bucket").agg(F.count("*").alias("texts"))
-        return cls(StoredTable(corpus.sparkSession, out_dir, _FREQUENCY_TABLE).replace(counts))
-
-    @classmethod
-    def load(cls, spark: SparkSession, out_dir: str) -> "TermEncoder":
-        return cls(StoredTable(spark, out_dir, _FREQUENCY_TABLE).read())
+        return cls(table.replace(corpus.select(bucket).groupBy("bucket").agg(F.count("*").alias("texts"))))
 
     def encode(self, text: Column | str) -> Column:
         """The unit vector of ``text``, or null if it has no letter or digit."""
@@ -95,5 +91,5 @@ def posting_text_vectors(spark: SparkSession, data_dir: str, out_dir: str | None
     """Learn term weights from the catalog, and store them together with a unit vector per posting."""
     out_dir = output_folder(spark, out_dir)
     texts = read_input(spark, data_dir, "job_catalog").select("id", embed_text().alias("embed_text"))
-    encoder = TermEncoder.learn(texts, "embed_text", out_dir)
+    encoder = TermEncoder.learn(texts, "embed_text", StoredTable(spark, out_dir, TERM_TABLE))
     return StoredTable(spark, out_dir, "posting_vectors").replace(texts.withColumn("vector", encoder.encode("embed_text")))

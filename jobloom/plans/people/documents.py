@@ -13,6 +13,7 @@ from jobloom.functions.json_values import (
     or_default,
     outermost_braces,
 )
+from jobloom.functions.text import first_filled
 from jobloom.operators.merge import replace_groups
 from jobloom.operators.parsing import computed_once, with_json
 from jobloom.plans.people.profiles import register_users
@@ -67,6 +68,13 @@ def latest_resumes(documents: DataFrame, *columns: str) -> DataFrame:
     return newest.select("user_id", "document_id", *columns)
 
 
+def resume_texts(documents: DataFrame) -> DataFrame:
+    """Each user's newest resume as ``resume_text``: the grading's summary or, without one, the text itself."""
+    graded = with_grading(latest_resumes(documents, "original_text", "model_reply"))
+    text = first_filled(F.when(F.col("parsed"), F.col("ai_summary")), "original_text")
+    return graded.select("user_id", "document_id", text.alias("resume_text"))
+
+
 def _child_rows(graded: DataFrame, entries: str) -> DataFrame:
     rows = graded.select("document_id", "user_id", F.posexplode(entries).alias("place", "entry"))
     entry_no = (F.col("place") + 1).alias("entry_no")

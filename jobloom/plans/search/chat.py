@@ -73,13 +73,18 @@ def chat_contexts(queries: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def latest_turn_first() -> list[Column]:
+    """The order of a conversation from its end. Role and text settle rows that share a turn number."""
+    return [F.desc("turn"), F.desc("role"), F.desc("text")]
+
+
 def recent_turns(conversations: DataFrame, turns: int = HISTORY_TURNS) -> DataFrame:
     """The user's and assistant's messages among the last ``turns`` of each conversation, oldest first.
 
     The cut comes before the role filter, so a system message uses up a place.
     """
-    latest_first = [F.desc("turn"), F.desc("role"), F.desc("text")]
-    spoken = top_per_group(conversations, ["conv_id"], latest_first, turns).where(F.col("role").isin(*SPEAKING_ROLES))
+    recent = top_per_group(conversations, ["conv_id"], latest_turn_first(), turns)
+    spoken = recent.where(F.col("role").isin(*SPEAKING_ROLES))
     message_no = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc("rank")))
     return spoken.select("conv_id", message_no.alias("message_no"), "turn", "role", "text")
 
