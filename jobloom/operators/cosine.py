@@ -1,5 +1,6 @@
 """Scoring query vectors against corpus vectors inside Spark tasks, keeping only each query's best."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,9 +15,8 @@ NO_FLOOR = -2.0
 
 _SCORE_UNITS = 1_000_000
 _SCREEN_MARGIN = 1e-4
-_CORPUS_STEP = 256
-_QUERY_STEP = 2_048
-_NO_HIT = np.iinfo(np.int64).min // 2
+_QUERY_STEP = 64
+_STRIPES_PER_HIT = 8
 _HIT_COLUMNS = ["query_id", "id", "score", "cosine"]
 
 
@@ -26,38 +26,50 @@ def unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
+def _contenders(screen: np.ndarray, floors: np.ndarray, k: int) -> np.ndarray:
+    """The rows of a corpus-by-query matrix of rough cosines that may be among some query's best ``k``.
+
+    The k-th highest of the maxima of a few stripes of rows is a lower bound on the k-th highest value. It costs
+    far less than a partial sort, and hardly more than ``k`` rows reach it.
+    """
+    stripes = min(len(screen), k * _STRIPES_PER_HIT)
+    if stripes >= k:
+        maxima = screen[: len(screen) // stripes * stripes].reshape(-1, stripes, screen.shape[1]).max(axis=0)
+        floors = np.maximum(floors, np.partition(maxima, -k, axis=0)[-k])
+    reached = screen >= (floors - _SCREEN_MARGIN).astype(np.float32)
+    return np.unique(np.flatnonzero(reached) // screen.shape[1])
+
+
 def _best(
     query_ids: pa.Array, queries: np.ndarray, floors: np.ndarray, reach: np.ndarray, corpus: pa.Table, k: int
 ) -> pa.Table:
-    """Each query's ``k`` best hits that reach its floor. ``floors`` rise in place as hits are found.
+    """Each query's ``k`` best hits that reach its floor. ``floors`` rise in place to the k-th score found.
 
-    A query skips corpus rows whose ``angle`` is below its ``reach``. The rest are screened in single precision,
-    and only what may reach the floor is scored in double precision. Score and id order are packed into one
-    integer, so that a partial sort settles ties however many vectors are equal.
+    Queries skip the corpus rows whose ``angle`` is below their ``reach``. The rest are screened in single
+    precision, and only the contenders are scored in double precision. Score and id order are packed into one
+    integer, so that a partial sort settles ties however many scores are equal.
     """
     corpus = corpus.sort_by("id")
-    size, angles = len(corpus), corpus["angle"].to_numpy()
-    outermost_first = np.argsort(-angles, kind="stable")
-    by_id = unit_matrix(corpus["vector"])
-    vectors = by_id[outermost_first]
-    coarse_vectors, coarse_queries = vectors.astype(np.float32), queries.astype(np.float32)
-    best = np.full((len(queries), k), _NO_HIT)
-    for first_query in range(0, len(queries), _QUERY_STEP):
-        active = np.arange(first_query, min(first_query + _QUERY_STEP, len(queries)))
-        for start in range(0, size, _CORPUS_STEP):
-            step = slice(start, start + _CORPUS_STEP)
-            active = active[reach[active] <= angles[outermost_first[start]]]
-            highest = (coarse_queries[active] @ coarse_vectors[step].T).max(axis=1)
-            rows = active[highest >= floors[active] - _SCREEN_MARGIN]
-            units = np.rint(queries[rows] @ vectors[step].T * _SCORE_UNITS).astype(np.int64)
-            packed = units * size + (size - 1 - outermost_first[step])
-            best[rows] = np.partition(np.hstack([best[rows], packed]), -k, axis=1)[:, -k:]
-            floors[rows] = np.maximum(floors[rows], best[rows, 0] // size / _SCORE_UNITS)
-    scores = best // size / _SCORE_UNITS
-    rows, slots = np.nonzero(scores >= floors[:, None])
-    found = size - 1 - best[rows, slots] % size
-    cosines = np.einsum("ij,ij->i", queries[rows], by_id[found])
-    return pa.table([query_ids.take(rows), corpus["id"].take(found), scores[rows, slots], cosines], _HIT_COLUMNS)
+    size, vectors, angles = len(corpus), unit_matrix(corpus["vector"]), corpus["angle"].to_numpy()
+    innermost_first = np.argsort(angles)
+    rough_vectors, skipped = vectors[innermost_first].astype(np.float32), np.searchsorted(np.sort(angles), reach)
+    hits = []
+    for block in np.array_split(np.argsort(reach), math.ceil(len(queries) / _QUERY_STEP)):
+        start = skipped[block].min()
+        screen = rough_vectors[start:] @ queries[block].astype(np.float32).T
+        contenders = innermost_first[start + _contenders(screen, floors[block], k)]
+        cosines = queries[block] @ vectors[contenders].T
+        units = np.rint(cosines * _SCORE_UNITS).astype(np.int64)
+        kept = units >= np.rint(floors[block, None] * _SCORE_UNITS)
+        if len(contenders) >= k:
+            packed = units * size + (size - 1 - contenders)
+            kth = np.partition(packed, -k, axis=1)[:, -k]
+            kept &= packed >= kth[:, None]
+            floors[block] = np.maximum(floors[block], kth // size / _SCORE_UNITS)
+        rows, columns = np.nonzero(kept)
+        hits.append((block[rows], contenders[columns], units[rows, columns] / _SCORE_UNITS, cosines[rows, columns]))
+    askers, found, scores, cosines = map(np.concatenate, zip(*hits))
+    return pa.table([query_ids.take(askers), corpus["id"].take(found), scores, cosines], _HIT_COLUMNS)
 
 
 def _hit_schema(queries: DataFrame, corpus: DataFrame) -> str:

@@ -34,3 +34,10 @@ def lookup_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: st
     salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
     copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     return salted.join(dimension.withColumn("_salt", F.explode(copies)), [*keys, "_salt"], how).drop("_salt")
+
+
+def measured_lookup_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """A ``lookup_join`` with a materialized dimension that is usually small: it is broadcast if it proves to be."""
+    if fits_broadcast(dimension):
+        return facts.join(F.broadcast(dimension), keys, how)
+    return lookup_join(facts, dimension, keys, how)

@@ -1,50 +1,65 @@
 """Lloyd's k-means from a given start, which MLlib's DataFrame API does not offer.
 
-All sums are taken in decimal arithmetic. Unlike floating-point sums they do not depend on the order of the
+All sums are taken in fixed-point integers. Unlike floating-point sums they do not depend on the order of the
 rows, so the clusters are the same however the data is partitioned.
 """
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Centres = dict[int, tuple[float, ...]]
 
+# A value is added as its whole part and three digits of 24 bits each, which leaves room for 2^39 rows.
+_DIGIT = 2**24
+_DIGITS = 3
 
-def _exact_sum(value: Column, decimals: int) -> Column:
-    return F.sum(value.cast(f"decimal(38, {decimals})"))
+
+def _exact_sum(value: str) -> Column:
+    """The digit-wise sum of the SQL expression ``value``; ``_as_fraction`` reads it."""
+    shifted = [f"({value}) * {float(_DIGIT**place)}D" for place in range(_DIGITS)]
+    digits = [f"sum(bigint(rint(({part} - rint({part})) * {_DIGIT})))" for part in shifted]
+    return F.expr(f"array(sum(bigint(rint({value}))), {', '.join(digits)})")
+
+
+def _as_fraction(digit_sums: list[int]) -> Fraction:
+    return sum(Fraction(digit_sum, _DIGIT**place) for place, digit_sum in enumerate(digit_sums))
 
 
 def standardized(points: DataFrame, features: Sequence[str]) -> DataFrame:
     """Scale ``features`` to mean 0 and sample deviation 1. A constant feature becomes 0."""
-    figures = [F.struct(_exact_sum(F.col(name), 18), F.max(name) - F.min(name)) for name in features]
+    figures = [F.struct(_exact_sum(name), F.max(name) - F.min(name)) for name in features]
     count, *sums_and_ranges = points.agg(F.count("*"), *figures).first()
-    # Dividing by the range first keeps the squares within what a decimal can hold.
+    # Dividing by the range first keeps the sum of squares small.
     centred = {
-        name: (F.col(name) - float(total / count)) / float(spread)
+        name: f"({name} - ({float(_as_fraction(total) / count)}D)) / {float(spread)}D"
         for name, (total, spread) in zip(features, sums_and_ranges)
         if spread
     }
-    _, *squares = points.agg(F.count("*"), *(_exact_sum(value * value, 24) for value in centred.values())).first()
-    scaled = {name: centred[name] / math.sqrt(square / (count - 1)) for name, square in zip(centred, squares)}
+    _, *squares = points.agg(F.count("*"), *(_exact_sum(f"pow({value}, 2)") for value in centred.values())).first()
+    deviations = [math.sqrt(_as_fraction(square) / (count - 1)) for square in squares]
+    scaled = {name: F.expr(centred[name]) / deviation for name, deviation in zip(centred, deviations)}
     return points.withColumns({name: scaled.get(name, F.lit(0.0)) for name in features})
 
 
 def _means(members: DataFrame, features: Sequence[str]) -> Centres:
-    sums = members.groupBy("cluster_id").agg(F.count("*"), *(_exact_sum(F.col(name), 24) for name in features))
-    return {cluster: tuple(float(total / count) for total in totals) for cluster, count, *totals in sums.collect()}
+    sums = members.groupBy("cluster_id").agg(F.count("*"), *map(_exact_sum, features)).collect()
+    return {cluster: tuple(float(_as_fraction(total) / count) for total in totals) for cluster, count, *totals in sums}
 
 
 def _assigned(points: DataFrame, features: Sequence[str], centres: Centres) -> DataFrame:
-    def candidate(cluster: int) -> str:
-        squares = " + ".join(f"pow(`{name}` - ({value!r}D), 2)" for name, value in zip(features, centres[cluster]))
-        return f"struct({squares} AS squared, {cluster} AS cluster)"
-
-    closest = points.withColumn("_closest", F.expr(f"array_min(array({', '.join(map(candidate, centres))}))"))
+    """The centres enter as one array constant, so that every iteration reuses the same generated code."""
+    listed = ", ".join(
+        f"struct({cluster} AS cluster, array({', '.join(f'{value}D' for value in centre)}) AS at)"
+        for cluster, centre in centres.items()
+    )
+    squared = " + ".join(f"pow({name} - centre.at[{axis}], 2)" for axis, name in enumerate(features))
+    closest = F.expr(f"array_min(transform(array({listed}), centre -> struct({squared} AS squared, centre.cluster)))")
     placed = {"cluster_id": F.col("_closest.cluster"), "distance": F.sqrt("_closest.squared")}
-    return closest.withColumns(placed).drop("_closest")
+    return points.withColumn("_closest", closest).withColumns(placed).drop("_closest")
 
 
 def lloyd(points: DataFrame, features: Sequence[str], max_iterations: int) -> DataFrame:

@@ -49,6 +49,13 @@ def _in_scopes(queries: DataFrame, corpus: DataFrame, filters: Sequence[str]) ->
     )
 
 
+def _without_surplus_copies(corpus: DataFrame, k: int) -> DataFrame:
+    """Equal vectors score alike and ties go by id, so only the first ``k`` of any group of copies can be found."""
+    # The hash only leads the key so that the sort seldom has to compare whole vectors.
+    hashed = corpus.withColumn("hash", F.xxhash64("vector", "scope"))
+    return materialize(top_per_group(hashed, ["hash", "scope", "vector"], ["id"], k).drop("hash", "rank"))
+
+
 def _ranked(hits: DataFrame, k: int, exclude_self: bool = False) -> DataFrame:
     others = hits.where(F.col("query_id") != F.col("id")) if exclude_self else hits
     return top_per_group(others, ["query_id"], [F.desc("score"), "id"], k)
@@ -94,7 +101,7 @@ def nearest(
     if len(few) <= BROADCAST_QUERIES:
         hits = score_in_scan(few, corpus, k + exclude_self)
     else:
-        hits = _search_many(materialize(queries), corpus, k + exclude_self)
+        hits = _search_many(materialize(queries), _without_surplus_copies(corpus, k + exclude_self), k + exclude_self)
     return _ranked(hits, k, exclude_self)
 
 
@@ -107,6 +114,7 @@ def nearest_approx(
     number that would have found the wanted share of their neighbours is used for all.
     """
     queries, corpus = _in_scopes(queries, corpus, ())
+    corpus = _without_surplus_copies(corpus, k + exclude_self)
     corpus_rows = corpus.count()
     if not corpus_rows:
         return nearest(queries, corpus, k)

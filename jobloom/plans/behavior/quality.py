@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from jobloom.functions.events import APPLY, BOOKMARK, VIEW, count_of, is_type
 from jobloom.functions.numeric import total
 from jobloom.functions.text import is_filled
-from jobloom.operators.joins import lookup_join
+from jobloom.operators.joins import measured_lookup_join
+from jobloom.session import materialize
 from jobloom.sources.inputs import read_input
 
 # Expected bookmarks per view and applies per bookmark, by recommendation flag, and the drift allowed in each.
@@ -16,13 +17,16 @@ APPLY_TOLERANCE = 0.05
 
 
 def orphans(events: DataFrame) -> DataFrame:
-    """Every bookmark and apply that no view accounts for, with the ``reason``."""
-    has_view_id = is_filled("view_id")
-    followers = events.where(is_type(BOOKMARK, APPLY))
-    view_ids = events.where(is_type(VIEW) & has_view_id).select("view_id").distinct()
-    columns = ["event_id", "view_id", "event_type", "user_id", "job_id", "timestamp"]
-    unmatched = lookup_join(followers.select(*columns), view_ids, ["view_id"], "left_anti")
-    return unmatched.select(*columns, F.when(has_view_id, "no_view").otherwise("no_view_id").alias("reason"))
+    """Every bookmark and apply that no view accounts for, with the ``reason``.
+
+    Only ids are shuffled to find those without a view. They are few, so the rows are then picked out in place.
+    """
+    keyed = events.where(is_type(VIEW, BOOKMARK, APPLY)).withColumn("key", F.coalesce("view_id", F.lit("")))
+    ids = keyed.groupBy("key").agg(F.bool_or(is_type(VIEW) & is_filled("key")).alias("viewed"))
+    viewless = materialize(ids.where(~F.col("viewed")).select("key"))
+    unmatched = measured_lookup_join(keyed.where(~is_type(VIEW)), viewless, ["key"], "left_semi")
+    reason = F.when(is_filled("key"), "no_view").otherwise("no_view_id").alias("reason")
+    return unmatched.select("event_id", "view_id", "event_type", "user_id", "job_id", "timestamp", reason)
 
 
 def view_id_violations(events: DataFrame) -> DataFrame:

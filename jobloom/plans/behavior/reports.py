@@ -151,6 +151,7 @@ def behavior_report_run(
 ) -> DataFrame:
     """Write all behaviour reports or the one numbered ``step``; ``validate`` only checks and counts the log."""
     log = find_input(spark, data_dir, "behavior_events")
-    events = log.read_required().select(*REPORT_COLUMNS)
+    log.read_required()
     out_dir = output_folder(spark, out_dir)
-    return run_reports("behavior_report_run", behavior_reports(log), step, events, out_dir, counted_as="views")
+    with log.shared(lambda rows: rows.select(*REPORT_COLUMNS)) as events:
+        return run_reports("behavior_report_run", behavior_reports(log), step, events, out_dir, counted_as="views")

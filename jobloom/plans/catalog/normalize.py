@@ -1,11 +1,15 @@
 """Mapping feed postings and crawler records onto the catalog's columns."""
 
+from collections.abc import Iterable
+from itertools import chain
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.ids import stable_id
 from jobloom.functions.json_values import member, string_at
 from jobloom.functions.text import bullet_list, cleaned, filled, first_filled, join_entries, join_filled
+from jobloom.operators.parsing import computed_once
 from jobloom.plans.catalog.columns import CRAWLER_SOURCE, FEED_SOURCE, TEXT_COLUMNS
 from jobloom.sources.inputs import read_input
 
@@ -35,6 +39,14 @@ CRAWLER_KEYS = {
     "url": ("company_url", "url"),
 }
 
+# The same for the columns that identify a feed record.
+_FEED_KEYS = {
+    "id": ("job_id", "id"),
+    "title": ("position.title", "position"),
+    "company": ("company.name", "company"),
+    "url": ("url",),
+}
+
 # The places where hand-written feed records have plain text instead of a nested value.
 _PLAIN_TEXT_KEYS = {
     "location": ("work_condition.location",),
@@ -51,6 +63,10 @@ _PLAIN_TEXT_KEYS = {
     "deadline": ("dates",),
 }
 
+TITLE_PATHS = (*CRAWLER_KEYS["title"], *_FEED_KEYS["title"])
+CRAWLER_PATHS = tuple(chain(*CRAWLER_KEYS.values()))
+_TEXT_PATHS = (*CRAWLER_PATHS, *chain(*_FEED_KEYS.values(), *_PLAIN_TEXT_KEYS.values()))
+
 
 def _salary_text(salary: Column) -> Column:
     def in_units(won: Column) -> Column:
@@ -71,8 +87,16 @@ def _feed_id(given: Column, title: Column, company: Column) -> Column:
     return F.coalesce(given, stable_id(FEED_SOURCE, key))
 
 
-def _first_text(record: Column, *paths: str) -> Column:
-    return cleaned(first_filled(*(string_at(record, path) for path in paths)))
+def _first_text(*paths: str) -> Column:
+    return cleaned(F.coalesce(*(F.col("texts")[path] for path in paths)))
+
+
+def with_texts(records: DataFrame, paths: Iterable[str] = _TEXT_PATHS) -> DataFrame:
+    """Add the struct ``texts`` on which the record mappings below work: each path's filled string in ``record``."""
+    strings = [string_at(F.col("record"), path).alias(path) for path in dict.fromkeys(paths)]
+    read = computed_once(records, texts=F.struct(*strings))
+    names = read.schema["texts"].dataType.names
+    return read.withColumn("texts", F.struct(*(filled(F.col("texts")[name]).alias(name) for name in names)))
 
 
 def feed_columns(posting: Column) -> dict[str, Column]:
@@ -103,44 +127,38 @@ def feed_columns(posting: Column) -> dict[str, Column]:
     }
 
 
-def feed_record_title(record: Column) -> Column:
-    """The title of a feed record in JSON, whose position may be plain text."""
-    return _first_text(record, "position.title", "position")
+def feed_record_title() -> Column:
+    """The title of a feed record, whose position may be plain text."""
+    return _first_text(*_FEED_KEYS["title"])
 
 
-def feed_record_columns(record: Column, posting: Column) -> dict[str, Column]:
-    """The catalog columns of a feed record in JSON; ``posting`` is what of it fits the feed's schema."""
-    nested = feed_columns(posting)
-    title, company = feed_record_title(record), _first_text(record, "company.name", "company")
-    with_plain_text = {
-        name: filled(F.concat_ws("\n\n", _first_text(record, *paths), nested[name]))
-        for name, paths in _PLAIN_TEXT_KEYS.items()
+def feed_record_columns(nested: Column) -> dict[str, Column]:
+    """The catalog columns of a feed record: its ``nested`` ``feed_columns``, completed by its plain texts."""
+    given = {name: _first_text(*paths) for name, paths in _FEED_KEYS.items()}
+    completed = {
+        name: filled(F.concat_ws("\n\n", _first_text(*paths), nested[name])) for name, paths in _PLAIN_TEXT_KEYS.items()
     }
-    identity = {"id": _feed_id(_first_text(record, "job_id", "id"), title, company), "title": title, "company": company}
-    return nested | with_plain_text | identity | {"url": _first_text(record, "url")}
+    identity = {"id": _feed_id(given["id"], given["title"], given["company"]), "source": F.lit(FEED_SOURCE)}
+    return given | completed | identity | {"view_count": nested["view_count"]}
 
 
-def crawler_record_title(record: Column) -> Column:
-    """The title of a crawler record in JSON."""
-    return _first_text(record, *CRAWLER_KEYS["title"])
+def crawler_record_title() -> Column:
+    """The title of a crawler record."""
+    return _first_text(*CRAWLER_KEYS["title"])
 
 
-def crawler_record_columns(record: Column) -> dict[str, Column]:
-    """The catalog columns of a crawler record in JSON. Its id comes from its URL, else from title and company."""
+def crawler_record_columns() -> dict[str, Column]:
+    """The catalog columns of a crawler record. Its id comes from its URL, else from its title and company."""
 
     def as_written(key: str) -> Column:
-        value = member(record, key)
+        value = member(F.col("record"), key)
         return F.when(value.isNull(), "").otherwise(F.coalesce(value.try_cast("string"), F.lit(NULL_IN_ID)))
 
-    texts = {name: _first_text(record, *keys) for name, keys in CRAWLER_KEYS.items()}
+    texts = {name: _first_text(*keys) for name, keys in CRAWLER_KEYS.items()}
     url = texts.pop("url")
-    return {
-        "id": stable_id(CRAWLER_SOURCE, F.coalesce(url, F.concat(as_written("job_title"), as_written("company_name")))),
-        **texts,
-        "source": F.lit(CRAWLER_SOURCE),
-        "url": F.coalesce(url, F.lit("")),
-        "view_count": F.lit(0),
-    }
+    key = F.coalesce(url, F.concat(as_written("job_title"), as_written("company_name")))
+    fixed = {"source": F.lit(CRAWLER_SOURCE), "url": F.coalesce(url, F.lit("")), "view_count": F.lit(0)}
+    return {"id": stable_id(CRAWLER_SOURCE, key)} | texts | fixed
 
 
 def aliased(columns: dict[str, Column]) -> list[Column]:

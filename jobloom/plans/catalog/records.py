@@ -8,11 +8,15 @@ from jobloom.functions.json_values import as_list, is_object, member
 from jobloom.functions.text import trimmed
 from jobloom.operators.parsing import computed_once, with_json
 from jobloom.plans.catalog.normalize import (
+    CRAWLER_PATHS,
+    TITLE_PATHS,
     aliased,
     crawler_record_columns,
     crawler_record_title,
+    feed_columns,
     feed_record_columns,
     feed_record_title,
+    with_texts,
 )
 from jobloom.sources.inputs import read_import_lines
 from jobloom.sources.schemas import POSTINGS
@@ -58,12 +62,16 @@ def line_records(lines: DataFrame) -> DataFrame:
 
 def normalized_records(records: DataFrame) -> DataFrame:
     """``line_records`` with ``posting`` in place of ``record``: a struct of catalog columns, null for non-objects."""
-    record = F.col("record")
-    typed = computed_once(records, typed=F.when(is_kind(FEED_RECORD), record.try_cast(StructType.fromDDL(POSTINGS))))
-    from_feed = F.struct(*aliased(feed_record_columns(record, F.col("typed"))))
-    from_crawler = F.struct(*aliased(crawler_record_columns(record)))
+
+    def as_struct(columns: dict[str, Column]) -> Column:
+        return F.struct(*aliased(dict(sorted(columns.items()))))
+
+    fitting_the_feed = F.when(is_kind(FEED_RECORD), F.col("record").try_cast(StructType.fromDDL(POSTINGS)))
+    typed = computed_once(records, typed=fitting_the_feed)
+    prepared = with_texts(computed_once(typed, nested=as_struct(feed_columns(F.col("typed")))))
+    from_feed, from_crawler = as_struct(feed_record_columns(F.col("nested"))), as_struct(crawler_record_columns())
     posting = F.when(is_kind(FEED_RECORD), from_feed).when(is_kind(CRAWLER_RECORD), from_crawler)
-    return typed.withColumn("posting", posting).drop("record", "typed")
+    return prepared.withColumn("posting", posting).drop("record", "typed", "nested", "texts")
 
 
 def file_accounts(records: DataFrame, title: Column) -> DataFrame:
@@ -81,13 +89,12 @@ def file_accounts(records: DataFrame, title: Column) -> DataFrame:
 
 def posting_import_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line and record of the import folder, per file, without importing anything."""
-    record = F.col("record")
-    title = F.when(is_kind(CRAWLER_RECORD), crawler_record_title(record)).otherwise(feed_record_title(record))
-    return file_accounts(line_records(read_import_lines(spark, data_dir)), title)
+    records = with_texts(line_records(read_import_lines(spark, data_dir)), TITLE_PATHS)
+    return file_accounts(records, F.when(is_kind(CRAWLER_RECORD), crawler_record_title()).otherwise(feed_record_title()))
 
 
 def scraped_posting_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the import folder's crawler records under the catalog's column names, each with its stable id."""
     records = line_records(read_import_lines(spark, data_dir)).where(is_kind(CRAWLER_RECORD))
-    normalized = records.select("line_id", "record_no", *aliased(crawler_record_columns(F.col("record"))))
+    normalized = with_texts(records, CRAWLER_PATHS).select("line_id", "record_no", *aliased(crawler_record_columns()))
     return normalized.drop("salary", "preferred", "benefits", "process", "source", "view_count")

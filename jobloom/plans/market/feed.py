@@ -16,6 +16,7 @@ TRAIT_PATHS = {
     "skills": "skills",
     "posted_at": "dates.posted_at",
 }
+ANALYZED_COLUMNS = ("feed_seq", "job_id", "company", "position", "work_condition", "skills", "dates")
 
 
 def trait(name: str) -> Column:

@@ -9,7 +9,7 @@ from jobloom.operators.ranking import top_overall
 from jobloom.plans.market.feed import posting_traits
 from jobloom.plans.report_runs import Report, run_reports
 from jobloom.session import materialize, output_folder
-from jobloom.sources.inputs import read_input
+from jobloom.sources.inputs import find_input, read_input
 
 TOP_SKILLS = 20
 WON_PER_SALARY_UNIT = 10_000
@@ -109,6 +109,6 @@ def daily_postings_report(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def posting_trend_run(spark: SparkSession, data_dir: str, out_dir: str | None = None, step: str = "all") -> DataFrame:
     """Write all trend reports or the one numbered ``step``; ``validate`` only checks and counts the feed."""
-    traits = posting_traits(read_input(spark, data_dir, "postings"))
     out_dir = output_folder(spark, out_dir)
-    return run_reports("posting_trend_run", TREND_REPORTS, step, traits, out_dir, counted_as="counted")
+    with find_input(spark, data_dir, "postings").shared(posting_traits) as traits:
+        return run_reports("posting_trend_run", TREND_REPORTS, step, traits, out_dir, counted_as="counted")

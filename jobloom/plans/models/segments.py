@@ -80,8 +80,8 @@ def reproducible_clusters(features: DataFrame, k: int = CLUSTERS) -> DataFrame:
     placed = numbered(ordered, slice_spans(ordered, "everyone"), "everyone", order)
     band = F.expr(f"int({k} * (position - 1) div total)").alias("cluster_id")
     start = materialize(placed.select("user_id", band, *USER_FEATURES))
-    points = standardized(start, USER_FEATURES)
-    return lloyd(materialize(points), USER_FEATURES, MAX_ITERATIONS).select("user_id", "cluster_id", "distance")
+    points = materialize(standardized(start, USER_FEATURES))
+    return lloyd(points, USER_FEATURES, MAX_ITERATIONS).select("user_id", "cluster_id", "distance")
 
 
 def user_segmentation(

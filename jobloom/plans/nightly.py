@@ -1,5 +1,6 @@
 """The nightly analysis and the gate in front of it."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from jobloom.functions.numeric import total
 from jobloom.functions.text import date_prefix, trimmed
 from jobloom.operators.tasks import Outcome, raise_failures, run_tasks
 from jobloom.plans.behavior.reports import behavior_reports
-from jobloom.plans.market.feed import posting_traits
+from jobloom.plans.market.feed import ANALYZED_COLUMNS, posting_traits
 from jobloom.plans.market.trends import TREND_REPORTS
 from jobloom.plans.models.popularity import train_and_score, training_table
 from jobloom.plans.models.segments import store_segments
@@ -67,8 +68,9 @@ def input_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None, e
     )
 
 
-def _analyses(log: Input, events: DataFrame, postings: DataFrame, traits: DataFrame, out_dir: str) -> dict:
+def _analyses(log: Input, events: DataFrame, postings: DataFrame, out_dir: str) -> dict[str, Callable[[], DataFrame]]:
     """The thirteen analyses, each returning what it stored. The two models go first because they take longest."""
+    traits = posting_traits(postings)
     return {
         "job_popularity": lambda: train_and_score(training_table(postings, events), out_dir),
         "user_segmentation": partial(store_segments, events, out_dir),
@@ -77,30 +79,31 @@ def _analyses(log: Input, events: DataFrame, postings: DataFrame, traits: DataFr
     }
 
 
-def _stored_rows(analysis) -> int:
+def _stored_rows(analysis: Callable[[], DataFrame]) -> int:
     return analysis().count()
 
 
 def daily_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Gate the inputs, then run the eleven reports, the segmentation and the popularity model side by side.
 
-    The event log is parsed once for all of them. A failed task is retried twice and does not hold up the others;
+    The inputs are parsed once for all of them. A failed task is retried twice and does not hold up the others;
     the summary is written whatever happens, and the run then fails with the names of the failed tasks.
     """
     out_dir = output_folder(spark, out_dir)
-    log, postings = find_input(spark, data_dir, "behavior_events"), read_input(spark, data_dir, "postings")
-    events, traits = log.read().drop("category").persist(), posting_traits(postings).persist()
     input_rows: dict[str, int] = {}
     outcomes: dict[str, Outcome] = {}
     try:
-        input_rows = {"postings": traits.count(), "events": events.count()}
-        require_rows(input_rows)
-        analyses = _analyses(log, events, postings, traits, out_dir)
-        tasks = {name: partial(_stored_rows, analysis) for name, analysis in analyses.items()}
-        outcomes = run_tasks(spark, tasks, TASK_RETRIES)
+        log, feed = find_input(spark, data_dir, "behavior_events"), find_input(spark, data_dir, "postings")
+        with (
+            log.shared(lambda rows: rows.drop("category")) as events,
+            feed.shared(lambda rows: rows.select(*ANALYZED_COLUMNS)) as postings,
+        ):
+            input_rows = {"postings": postings.count(), "events": events.count()}
+            require_rows(input_rows)
+            analyses = _analyses(log, events, postings, out_dir)
+            tasks = {name: partial(_stored_rows, analysis) for name, analysis in analyses.items()}
+            outcomes = run_tasks(spark, tasks, TASK_RETRIES)
     finally:
-        events.unpersist()
-        traits.unpersist()
         details = {name: {"status": outcome.status, **vars(outcome)} for name, outcome in outcomes.items()}
         write_summary(spark, out_dir, "daily_analysis_run", {"input_rows": input_rows, "tasks": details})
     raise_failures(outcomes)

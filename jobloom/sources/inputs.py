@@ -4,6 +4,8 @@ An input called ``name`` is either Parquet, in ``name.parquet``, or JSON lines,
 folder ``name``. The event log and the posting feed are also found under the names of their daily files.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from jobloom.errors import InputError
+from jobloom.session import output_folder
 from jobloom.sources import files
 from jobloom.sources.schemas import INPUT_SCHEMAS, POSTINGS
 
@@ -39,6 +42,24 @@ class Input:
             raise InputError(f"{self.name} has no rows: {self.path}")
         return rows
 
+    @contextmanager
+    def shared(self, prepare: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
+        """The ``prepare``d rows for several readers. Parquet is read in place; JSON is parsed only once.
+
+        The parsed rows go to Parquet in the shared folder rather than to a cache: each reader then scans only
+        its own columns, and a lost executor takes nothing with it.
+        """
+        rows = prepare(self.read())
+        if self.format == "parquet":
+            yield rows
+            return
+        folder = files.NewFolder(self.spark, output_folder(self.spark, None))
+        try:
+            rows.write.mode("append").parquet(folder.path)
+            yield self.spark.read.schema(rows.schema).parquet(folder.path)
+        finally:
+            folder.discard()
+
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The input as a stream that also picks up files added later."""
         reader = self.spark.readStream.schema(INPUT_SCHEMAS[self.name]).format(self.format)

@@ -1,14 +1,14 @@
 """From unchecked messages to stored events. Nothing is thrown away: what fails a check goes to a quarantine.
 
-Events and quarantine are written by Spark's file sink, which commits each batch to a log of its own. A stopped
-job therefore resumes with no message lost or stored twice.
+A job's folder has the partitions ``outcome=stored`` and ``outcome=quarantined``. Both are written in one pass by
+Spark's file sink, which commits each batch to a log in that folder, so a stopped job resumes with no message
+lost or stored twice. Read the folder itself, not a partition of it, to see committed files only.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from jobloom.functions.events import APPLY, BOOKMARK, VIEW
 from jobloom.functions.ids import stable_id
@@ -40,6 +40,7 @@ _ACTIVITY_FIELDS = {
 
 RESEND_HORIZON = "7 days"
 
+STORED, QUARANTINED = "stored", "quarantined"
 _QUARANTINE_COLUMNS = ("message_id", "received_at", "payload", "reason")
 
 
@@ -79,16 +80,27 @@ def _log_line() -> Column:
     return F.concat(body, F.lit(', "_message_id": '), F.coalesce(F.col("message_id").cast("string"), F.lit("null")), F.lit("}"))
 
 
-def _file_sink(rows: DataFrame, file_format: str, path: str) -> DataStreamWriter:
-    return rows.writeStream.format(file_format).option("path", path)
+def _outcome() -> Column:
+    return F.when(_accepted(), STORED).otherwise(QUARANTINED).alias("outcome")
 
 
-def _run_with_quarantine(job: str, checked: DataFrame, sink: DataStreamWriter, out_dir: str, live: bool) -> DataFrame:
-    """Run ``sink`` next to the quarantine of the rejected ``checked`` messages, and return that quarantine."""
-    spark, path = checked.sparkSession, f"{out_dir}/quarantine/{job}"
-    rejected = checked.where(~_accepted()).select(*_QUARANTINE_COLUMNS)
-    run_streams(spark, {job: sink, f"{job}_quarantine": _file_sink(rejected, "parquet", path)}, out_dir, live)
-    return spark.read.schema(rejected.schema).parquet(path)
+def _stored_or_quarantined(checked: DataFrame, stored_columns: Sequence[str]) -> DataFrame:
+    """Each row with only the columns that its outcome needs; the others are null, which Parquet stores for free."""
+    shared = [name for name in stored_columns if name in _QUARANTINE_COLUMNS]
+    return checked.select(
+        *shared,
+        *(F.when(_accepted(), F.col(name)).alias(name) for name in stored_columns if name not in shared),
+        *(F.when(~_accepted(), F.col(name)).alias(name) for name in _QUARANTINE_COLUMNS if name not in shared),
+        _outcome(),
+        utc_instant("received_at").alias("arrived_at"),
+    )
+
+
+def _append_to_table(rows: DataFrame, out_dir: str, name: str, live: bool) -> DataFrame:
+    """Stream ``rows`` into the Parquet table ``out_dir/name``, and return those that it holds as stored."""
+    spark, path, rows = rows.sparkSession, f"{out_dir}/{name}", rows.drop("arrived_at")
+    run_streams(spark, {name: rows.writeStream.format("parquet").partitionBy("outcome").option("path", path)}, out_dir, live)
+    return spark.read.schema(rows.schema).parquet(path).where(F.col("outcome") == STORED)
 
 
 def event_log_ingest(
@@ -101,36 +113,41 @@ def event_log_ingest(
 ) -> DataFrame:
     """Append valid messages, with all their keys, to the JSON-lines event log by date, and quarantine the rest.
 
-    The result is read back from both places, so it shows where each message ended up.
+    The result is read back from the files, so it shows where each message ended up.
     """
     out_dir = output_folder(spark, out_dir)
-    log_path = f"{out_dir}/event_log"
+    path = f"{out_dir}/event_log"
     checked = checked_for_log(message_stream(spark, data_dir, topic), required_keys or REQUIRED_KEYS)
-    lines = checked.where(_accepted()).select(_log_line().alias("value"), "log_date")
-    sink = _file_sink(lines, "text", log_path).partitionBy("log_date")
-    quarantined = _run_with_quarantine("event_log", checked, sink, out_dir, live).select("message_id", "reason")
-    logged = spark.read.schema("_message_id bigint, event_id string, log_date string").json(log_path)
-    both = quarantined.unionByName(logged.withColumnRenamed("_message_id", "message_id"), allowMissingColumns=True)
-    return both.select("message_id", _accepted().alias("accepted"), "reason", "event_id", "log_date")
+    rejection = F.to_json(F.struct(F.col("message_id").alias("_message_id"), "received_at", "payload", "reason"))
+    lines = checked.select(
+        F.when(_accepted(), _log_line()).otherwise(rejection).alias("value"),
+        _outcome(),
+        F.when(_accepted(), F.col("log_date")).alias("log_date"),
+    )
+    writer = lines.writeStream.format("text").partitionBy("outcome", "log_date").option("path", path)
+    run_streams(spark, {"event_log": writer}, out_dir, live)
+
+    accepted = F.col("outcome") == STORED
+    written = spark.read.schema("_message_id bigint, event_id string, reason string, outcome string, log_date string")
+    return written.json(path).select(
+        F.col("_message_id").alias("message_id"),
+        accepted.alias("accepted"),
+        F.when(~accepted, F.col("reason")).alias("reason"),
+        F.when(accepted, F.col("event_id")).alias("event_id"),
+        "log_date",
+    )
 
 
 def activity_log_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, topic: str | None = None, live: bool = False
 ) -> DataFrame:
     """Append messages of an allowed type with well-typed fields to the activity table, and set the rest aside."""
-    out_dir = output_folder(spark, out_dir)
-    path = f"{out_dir}/activity_log"
-    checked = checked_for_activity(message_stream(spark, data_dir, topic))
-    activity = checked.where(_accepted()).select(
-        stable_id("activity", "message_id", "received_at", "payload").alias("id"),
-        "message_id",
-        "user_id",
-        "event_type",
-        *_ACTIVITY_FIELDS,
-        F.col("received_at").alias("created_at"),
+    checked = checked_for_activity(message_stream(spark, data_dir, topic)).withColumns(
+        {"id": stable_id("activity", "message_id", "received_at", "payload"), "created_at": F.col("received_at")}
     )
-    _run_with_quarantine("activity_log", checked, _file_sink(activity, "parquet", path), out_dir, live)
-    return spark.read.schema(activity.schema).parquet(path).drop("id")
+    columns = ["message_id", "user_id", "event_type", *_ACTIVITY_FIELDS, "created_at"]
+    rows = _stored_or_quarantined(checked, ["id", *columns])
+    return _append_to_table(rows, output_folder(spark, out_dir), "activity_log", live).select(*columns)
 
 
 def stream_event_decode(
@@ -146,16 +163,11 @@ def stream_event_decode(
     The horizon runs on arrival time and not on event time. That bounds the state just as well, and an event
     is never lost for having been delayed.
     """
-    out_dir = output_folder(spark, out_dir)
-    path = f"{out_dir}/decoded_events"
     checks = {"missing_event_id": F.col("event_id").isNotNull(), "bad_timestamp": F.col("event_time").isNotNull()}
     checked = computed_once(decoded(message_stream(spark, data_dir, topic)), reason=first_problem(checks))
-    events = (
-        checked.where(_accepted())
-        .select(*EVENT_COLUMNS, utc_instant("received_at").alias("arrived_at"))
+    rows = (
+        _stored_or_quarantined(checked, EVENT_COLUMNS)
         .withWatermark("arrived_at", f"{duration_seconds(resend_horizon)} seconds")
-        .dropDuplicatesWithinWatermark(list(EVENT_COLUMNS))
-        .drop("arrived_at")
+        .dropDuplicatesWithinWatermark([*EVENT_COLUMNS, *_QUARANTINE_COLUMNS])
     )
-    _run_with_quarantine("decoded_events", checked, _file_sink(events, "parquet", path), out_dir, live)
-    return spark.read.schema(events.schema).parquet(path)
+    return _append_to_table(rows, output_folder(spark, out_dir), "decoded_events", live).select(*EVENT_COLUMNS)

@@ -40,7 +40,7 @@ def run_streams(
     live: bool = False,
     settings: dict[str, str] | None = None,
 ) -> None:
-    """Run each writer with its own checkpoint until all have drained or, when ``live``, until one stops.
+    """Run each writer with its own checkpoint: ``live`` side by side until one stops, else in turn until drained.
 
     The first failure stops the other queries and is raised. The number of state partitions is fixed for the
     life of a checkpoint and never adapts, so where the session leaves it open it follows the cluster's cores.
@@ -49,12 +49,18 @@ def run_streams(
     trigger = {"processingTime": f"{TRIGGER_SECONDS} seconds"} if live else {"availableNow": True}
     queries: list[StreamingQuery] = []
     try:
-        with _settings(spark, {_SHUFFLE_PARTITIONS: partitions} | (settings or {})):
-            for name, writer in writers.items():
+        for name, writer in writers.items():
+            with _settings(spark, {_SHUFFLE_PARTITIONS: partitions} | (settings or {})):
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{out_dir}/checkpoints/{name}"))
-        enough = any if live else all
-        while not enough([query.awaitTermination(_POLL_SECONDS) for query in queries]):
+            if not live:
+                queries[-1].awaitTermination()
+        while not any(query.awaitTermination(_POLL_SECONDS) for query in queries):
             continue
     finally:
         for query in queries:
             query.stop()
+
+
+def running_stream_id(spark: SparkSession) -> str:
+    """Inside ``foreachBatch``: the id that the query keeps for as long as its checkpoint lives."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")

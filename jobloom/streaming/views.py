@@ -10,7 +10,7 @@ from jobloom.operators.parsing import computed_once
 from jobloom.session import output_folder
 from jobloom.sources.inputs import find_input, read_input
 from jobloom.sources.stored import StoredTable
-from jobloom.streaming.runtime import run_streams
+from jobloom.streaming.runtime import run_streams, running_stream_id
 
 # An apply belongs to a view from a minute before it, since clocks differ, until a day after it.
 APPLY_LEAD = "INTERVAL 60 SECONDS"
@@ -62,8 +62,7 @@ def stream_view_counter(spark: SparkSession, data_dir: str, out_dir: str | None
     table = StoredTable(spark, out_dir, "view_counters")
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        add_views(table, read_input(spark, data_dir, "job_catalog"), batch, stream_id, batch_id)
+        add_views(table, read_input(spark, data_dir, "job_catalog"), batch, running_stream_id(spark), batch_id)
 
     views = find_input(spark, data_dir, "behavior_events").read_stream().where(is_type(VIEW)).select("job_id")
     run_streams(spark, {"view_counters": views.writeStream.foreachBatch(count)}, out_dir, live)

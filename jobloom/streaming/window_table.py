@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from jobloom.functions.times import utc_date, utc_now
 from jobloom.operators.merge import upsert
 from jobloom.operators.ranking import first_per_group
-from jobloom.session import materialize
 from jobloom.sources import files
 from jobloom.sources.outputs import small_frame
 
@@ -20,7 +19,10 @@ _SCHEMA = """
 
 
 class WindowTable:
-    """Counts by ``WINDOW_KEY``, partitioned by day so that a change rewrites only the days that it touches."""
+    """Counts by ``WINDOW_KEY``, partitioned by day so that a change rewrites only the days that it touches.
+
+    A null type or flag is a key value like any other.
+    """
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
@@ -40,8 +42,8 @@ class WindowTable:
         self._stamped(counts).write.mode("append").partitionBy("window_date").parquet(self.path)
 
     def upsert(self, counts: DataFrame) -> None:
-        """Insert new keys and overwrite the count of stored ones. Null flags and types are keys like any other."""
-        fresh = materialize(self._stamped(counts))
+        """Insert new keys and overwrite the count of stored ones. ``counts`` are read twice."""
+        fresh = self._stamped(counts)
         days = self._days(fresh)
         if days:
             stored = self.read().where(F.col("window_date").isin(days))

@@ -8,7 +8,7 @@ from jobloom.session import materialize, output_folder
 from jobloom.sources import files
 from jobloom.sources.inputs import read_input
 from jobloom.streaming.messages import timed_events
-from jobloom.streaming.runtime import message_stream, run_streams
+from jobloom.streaming.runtime import message_stream, run_streams, running_stream_id
 from jobloom.streaming.window_table import WINDOW_COLUMNS, WINDOW_KEY, WindowTable
 
 WINDOW_SECONDS = 30
@@ -43,16 +43,27 @@ def realtime_event_stats(
     """Stream events into the table of closed windows, and show the same windows as JSON files or on the console.
 
     Windows are upserted by key, so neither a repeated batch nor a replay after a lost checkpoint adds rows.
-    A failed write fails its batch, which is then run again on restart.
+    A failed write fails its batch, which is then run again on restart. The second query follows the log of
+    upserted batches: the messages are counted once, and it can never show anything but what was stored.
     """
     out_dir = output_folder(spark, out_dir)
-    table = WindowTable(spark, out_dir)
+    table, changes = WindowTable(spark, out_dir), f"{out_dir}/realtime_event_changes"
     table.drop_older_duplicates()
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        path = f"{changes}/{running_stream_id(spark)}-{batch_id}"
+        # A repeated batch must still be computed, because that is when Spark commits its state.
+        logged = files.exists(spark, f"{path}/_SUCCESS")
+        batch.write.format("noop" if logged else "parquet").mode("overwrite").save(path)
+        table.upsert(spark.read.schema(batch.schema).parquet(path))
+
     closed = closed_window_counts(timed_events(message_stream(spark, data_dir, topic)), watermark)
-    monitor = closed.writeStream.format("console" if console else "json")
+    monitor = spark.readStream.schema(closed.schema).parquet(f"{changes}/*").writeStream
     writers = {
-        "realtime_event_stats": closed.writeStream.foreachBatch(lambda batch, _: table.upsert(batch)),
-        "realtime_event_monitor": monitor.options(path=f"{out_dir}/realtime_event_monitor", truncate=False),
+        "realtime_event_stats": closed.writeStream.foreachBatch(store),
+        "realtime_event_monitor": monitor.format("console" if console else "json").options(
+            path=f"{out_dir}/realtime_event_monitor", truncate=False
+        ),
     }
     run_streams(spark, writers, out_dir, live)
     return table.read().select(*WINDOW_COLUMNS)
@@ -104,7 +115,7 @@ def backfill_windows(messages: DataFrame, table: WindowTable, watermark: str = W
     table.drop_older_duplicates()
     longest_delay = F.max(seconds_between("event_time", utc_instant("received_at"))).alias("longest_delay")
     counts = window_counts(timed_events(messages), longest_delay)
-    table.upsert(counts.where(F.col("longest_delay") > duration_seconds(watermark)))
+    table.upsert(materialize(counts.where(F.col("longest_delay") > duration_seconds(watermark))))
 
     after = table.read().withColumn("key", F.struct(*WINDOW_KEY)).join(before, "key", "left")
     reloaded = F.col("loaded_at") != F.col("old.loaded_at")
