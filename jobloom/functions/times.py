@@ -22,7 +22,8 @@ def _epoch() -> Column:
 
 def utc_instant(zoneless: Column | str) -> Column:
     """The instant that a ``timestamp_ntz`` names when it is read as UTC."""
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), zoneless))
+    # A cast, and timestamp_diff too, would go through the session's zone and its daylight saving gaps.
+    return F.timestamp_seconds(F.try_subtract(zoneless, _epoch()).cast("decimal(18, 6)"))
 
 
 def utc_wall_clock(instant: Column | str) -> Column:

@@ -29,6 +29,9 @@ from jobloom.session import materialize
 
 BROADCAST_QUERIES = 4_096
 CROWDED_SCOPE_ROWS = 50_000
+# Cells per square root of the corpus size. The exact search visits most cells, so it is served by larger ones.
+EXACT_CELLS_PER_ROOT = 1 / 16
+APPROXIMATE_CELLS_PER_ROOT = 1 / 4
 
 _MAX_CROWDED_SCOPES = 256
 _CALIBRATION_QUERIES = 1_024
@@ -81,7 +84,7 @@ def _search_many(queries: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
         return score_in_tiles(queries, corpus, ["scope"], k)
     is_crowded = F.col("scope").isin([row.scope for row in crowded])
     widest = crowded[0]
-    cell_count = round(math.sqrt(widest.right_rows) / 16)
+    cell_count = round(math.sqrt(widest.right_rows) * EXACT_CELLS_PER_ROOT)
     cells = Cells.fit(corpus.where(F.col("scope") == widest.scope), widest.right_rows, cell_count)
     placed = materialize(cells.with_home(corpus.where(is_crowded)))
     in_cells = _search_cells(queries.where(is_crowded), placed, cells, k, MAX_CELLS)
@@ -119,7 +122,7 @@ def nearest_approx(
     if not corpus_rows:
         return nearest(queries, corpus, k)
     queries = materialize(queries)
-    cells = Cells.fit(corpus, corpus_rows, round(math.sqrt(corpus_rows) / 4))
+    cells = Cells.fit(corpus, corpus_rows, round(math.sqrt(corpus_rows) * APPROXIMATE_CELLS_PER_ROOT))
     placed = materialize(cells.with_home(corpus))
 
     sample = queries.orderBy(F.xxhash64("id"), "id").limit(_CALIBRATION_QUERIES).toArrow()

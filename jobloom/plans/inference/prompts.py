@@ -76,9 +76,9 @@ def chat_requests(conversations: DataFrame, catalog: DataFrame) -> DataFrame:
     questions = materialize(asked.groupBy("conv_id").agg(F.max(F.struct("turn", "text")).alias("question")))
     earlier = lookup_join(conversations, questions.select("conv_id", F.col("question.turn").alias("asked_at")), ["conv_id"])
     recent = top_per_group(earlier.where(F.col("turn") < F.col("asked_at")), ["conv_id"], latest_turn_first(), HISTORY_TURNS)
-    histories = recent.where(F.col("role").isin(*SPEAKING_ROLES)).groupBy("conv_id").agg(
-        F.transform(F.reverse(ranked_list("role", F.col("text").alias("content"))), lambda turn: turn.dropFields("rank")).alias("history")
-    )
+    spoken = recent.where(F.col("role").isin(*SPEAKING_ROLES) & F.col("text").isNotNull())
+    oldest_first = F.reverse(ranked_list(F.struct("role", F.col("text").alias("content")).alias("message")))
+    histories = spoken.groupBy("conv_id").agg(oldest_first["message"].alias("history"))
     as_queries = questions.select(F.col("conv_id").alias("query_id"), F.col("question.text").alias("query_text"))
     contexts = chat_contexts(as_queries, catalog).withColumnRenamed("query_id", "conv_id")
     messages = F.concat(

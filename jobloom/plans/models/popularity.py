@@ -215,6 +215,8 @@ def job_popularity_predict(spark: SparkSession, data_dir: str, out_dir: str | No
 def popularity_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the model's error on training and held-out postings, without saving anything."""
     table = materialize(popularity_features(spark, data_dir))
+    if table.isEmpty():
+        return errors_by_split(table.withColumn("prediction", F.col(LABEL)))
     return errors_by_split(fit_model(table).transform(table))
 
 

@@ -33,7 +33,8 @@ def clustered(features: DataFrame, k: int = CLUSTERS) -> DataFrame:
     stages = [
         VectorAssembler(inputCols=list(USER_FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
-        KMeans(predictionCol="cluster_id", k=k, maxIter=MAX_ITERATIONS, seed=SEED),
+        # The block solver fails when there are fewer distinct users than clusters.
+        KMeans(predictionCol="cluster_id", k=k, maxIter=MAX_ITERATIONS, seed=SEED, solver="row"),
     ]
     return Pipeline(stages=stages).fit(features).transform(features).drop("raw", "features")
 

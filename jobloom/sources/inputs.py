@@ -114,11 +114,15 @@ def read_upload_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings to upload: the JSON files in ``data_dir/upload`` or, without that folder, the feed.
 
     Each file holds a list of postings, or an object with such a list under ``jobs``. A broken file gives
-    one row of nulls, so that it is counted as skipped.
+    one row of nulls, so that it is counted as skipped. ``feed_seq`` is widened by the file name and the place in
+    the file, so that it orders postings that carry none.
     """
     if not files.exists(spark, f"{data_dir}/upload"):
         return read_input(spark, data_dir, "postings")
     posting = StructType.fromDDL(POSTINGS)
     either_shape = StructType(list(posting)).add("jobs", ArrayType(posting))
     documents = spark.read.schema(either_shape).json(f"{data_dir}/upload", multiLine=True)
-    return documents.select(F.inline(F.coalesce("jobs", F.array(F.struct(*posting.names)))))
+    placed = documents.select("*", "_metadata.file_name", F.monotonically_increasing_id().alias("row"))
+    listed = placed.select("file_name", "row", F.posexplode(F.coalesce("jobs", F.array(F.struct(*posting.names)))))
+    ordered = F.col("col").withField("feed_seq", F.struct("col.feed_seq", "file_name", "row", "pos"))
+    return listed.select(ordered.alias("posting")).select("posting.*")

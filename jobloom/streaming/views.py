@@ -12,9 +12,10 @@ from jobloom.sources.inputs import find_input, read_input
 from jobloom.sources.stored import StoredTable
 from jobloom.streaming.runtime import run_streams, running_stream_id
 
-# An apply belongs to a view from a minute before it, since clocks differ, until a day after it.
+# An apply belongs to a view from a minute before it, since clocks differ, until 24 hours after it. Spark would
+# read 24 hours in one piece as a calendar day, which daylight saving can shorten.
 APPLY_LEAD = "INTERVAL 60 SECONDS"
-APPLY_DEADLINE = "INTERVAL 24 HOURS"
+APPLY_DEADLINE = "INTERVAL 12 HOURS + INTERVAL 12 HOURS"
 LOG_LATENESS = "4 days"
 
 
@@ -77,6 +78,5 @@ def stream_view_apply_match(
     path = f"{out_dir}/view_apply_matches"
     matches = view_apply_matches(find_input(spark, data_dir, "behavior_events").read_stream(), lateness)
     writers = {"view_apply_matches": matches.writeStream.format("parquet").option("path", path)}
-    # Adding a day to a timestamp follows the session's calendar; in UTC it is always 24 hours.
-    run_streams(spark, writers, out_dir, live, settings={"spark.sql.session.timeZone": "UTC"})
+    run_streams(spark, writers, out_dir, live)
     return spark.read.schema(matches.schema).parquet(path)

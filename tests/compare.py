@@ -26,9 +26,14 @@ def _plain(value):
     return [_plain(entry) for entry in value] if isinstance(value, list) else value
 
 
+def _sortable(value) -> tuple:
+    if isinstance(value, float):
+        return True, math.inf if math.isnan(value) else round(value, 6)
+    return value is not None, repr(value) if isinstance(value, (list, tuple)) else value
+
+
 def _sort_key(row: tuple) -> tuple:
-    exact = [(value is not None, repr(value) if isinstance(value, (list, tuple)) else value) for value in row]
-    return tuple((known, f"{value + 0.0:+020.6f}" if isinstance(value, float) else value) for known, value in exact)
+    return tuple(map(_sortable, row))
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
