@@ -4,7 +4,7 @@ Markup is scanned in the JVM with possessive patterns, which take linear time an
 any length. Python only decodes character entities and resolves links, for which Spark has no function.
 """
 
-import html
+import html.entities
 import re
 
 import pyarrow as pa
@@ -14,36 +14,51 @@ from pyspark.sql import functions as F
 from jobloom.functions.text import WHITE_SPACE
 
 # Elements that frame a page and say nothing about the opening.
-_FRAME = "(?:nav|footer|header)"
+_FRAMES = ("nav", "footer", "header")
 
+# Pieces of markup, each from just after its opening "<".
 _NAME_END = r"(?=[\s/>])"
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
-_COMMENT = r"<!--.*?(?:-->|\z)"
-_SCRIPT_OR_STYLE = "|".join(rf"<{name}{_NAME_END}.*?(?:</{name}\s*+>|\z)" for name in ("script", "style"))
-_TAG = rf"<(?:/?[a-z]{_ATTRIBUTES}|[!?][^>]*+)(?:>|\z)"
+_COMMENT = r"!--.*?(?:-->|\z)"
+_SCRIPT_OR_STYLE = "|".join(rf"{name}{_NAME_END}.*?(?:</{name}\s*+>|\z)" for name in ("script", "style"))
+_TAG = rf"(?:/?[a-z]{_ATTRIBUTES}|[!?][^>]*+)(?:>|\z)"
 _ATTRIBUTE_VALUE = r"""\s*+=\s*+(?:"[^"]*+"|'[^']*+'|\S*+)"""
+_ENTITY = re.compile(r"&(#)?[A-Za-z0-9]+[;=]?")
 
 # Scheme, authority, path, query and fragment, each with its delimiter (RFC 3986, appendix B).
 _URL_PARTS = re.compile(r"([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?(#.*)?", re.DOTALL)
 
 
-def _elements_only(page: Column | str, names: str) -> Column:
-    """``page`` with a space for every comment, script, style and tag, but with the tags in ``names`` kept bare."""
-    kept = rf"(</?{names}){_NAME_END}{_ATTRIBUTES}(>)"
-    return F.regexp_replace(page, rf"(?is)(?=<)(?:{_COMMENT}|{_SCRIPT_OR_STYLE}|{kept}|{_TAG})", " $1$2")
+def _sections(page: Column | str, names: tuple[str, ...]) -> Column:
+    """``page`` cut at the opening and closing tags in ``names``, as a list of each ``tag`` and the ``text`` after it.
 
+    Every other tag, comment, script and style becomes a space. No text is left with "<!", so that marks the cuts.
+    """
+    named_tag = rf"(/?(?:{'|'.join(names)})){_NAME_END}{_ATTRIBUTES}>"
+    marked = F.regexp_replace(page, rf"(?is)<(?:{_COMMENT}|{_SCRIPT_OR_STYLE}|{named_tag}|{_TAG})", "<!$1>")
+    pieces = F.split(F.concat(F.lit(">"), F.replace(marked, F.lit("<!>"), F.lit(" "))), "<!")
 
-def _outside_frames(text: Column) -> Column:
-    """The parts of ``text`` that no frame element encloses, however deeply frames are nested."""
+    def section(piece: Column) -> Column:
+        tag, text = F.substring_index(piece, ">", 1), F.substr(piece, F.instr(piece, ">") + 1)
+        return F.struct(F.lower(tag).alias("tag"), text.alias("text"))
 
-    def step(state: Column, piece: Column) -> Column:
-        change = F.when(piece.rlike(rf"(?i)\A<{_FRAME}>"), 1).when(piece.rlike(rf"(?i)\A</{_FRAME}>"), -1)
-        depth = F.greatest(state["depth"] + change.otherwise(0), F.lit(0))
-        shown = F.when(depth == 0, F.regexp_replace(piece, rf"(?i)\A</?{_FRAME}>", ""))
-        return F.struct(depth.alias("depth"), F.concat_ws(" ", state["text"], shown).alias("text"))
+    return F.transform(pieces, section)
 
-    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("text"))
-    return F.aggregate(F.split(text, rf"(?i)(?=</?{_FRAME}>)"), start, step, lambda state: state["text"])
+
+def _body_outside_frames(page: Column | str) -> Column:
+    """The text of the body, or of a page without one, that no frame encloses, however frames are nested."""
+
+    def state(depth: Column, ended: Column, text: Column) -> Column:
+        return F.struct(depth.alias("depth"), ended.alias("ended"), text.alias("text"))
+
+    def read(before: Column, section: Column) -> Column:
+        tag = section["tag"]
+        change = F.when(tag.isin(*_FRAMES), 1).when(tag.isin(*(f"/{name}" for name in _FRAMES)), -1).otherwise(0)
+        depth, ended = F.greatest(before["depth"] + change, F.lit(0)), before["ended"] | (tag == "/body")
+        shown = F.when((depth == 0) & ~ended, section["text"])
+        return state(depth, ended, F.concat_ws(" ", F.when(tag != "body", before["text"]), shown))
+
+    return F.aggregate(_sections(page, ("body", *_FRAMES)), state(F.lit(0), F.lit(False), F.lit("")), read)["text"]
 
 
 def _decode_entities(texts: pa.Array) -> pa.Array:
@@ -52,17 +67,15 @@ def _decode_entities(texts: pa.Array) -> pa.Array:
 
 def visible_text(page: Column | str) -> Column:
     """What a visitor reads in the body of ``page``, without its frame, on one line."""
-    bare = _elements_only(page, f"(?:body|{_FRAME})")
-    body = F.regexp_extract(bare, r"(?is)\A(?:.*?<body>)?(.*?)(?:</body>|\z)", 1)
-    shown = F.regexp_replace(_outside_frames(body), "(?i)<body>", " ")
-    decoded = F.arrow_udf(_decode_entities, "string")(shown)
-    return F.trim(F.regexp_replace(decoded, r"\p{IsWhite_Space}+", " "))
+    decoded = F.arrow_udf(_decode_entities, "string")(_body_outside_frames(page))
+    all_but_a_single_space = r"\p{IsWhite_Space}{2,}|[\p{IsWhite_Space}&&[^ ]]"
+    return F.trim(F.regexp_replace(decoded, all_but_a_single_space, " "))
 
 
 def link_targets(page: Column | str) -> Column:
     """The ``href`` of every ``a`` element as written, in document order."""
-    anchor = rf"<a{_NAME_END}({_ATTRIBUTES})>"
-    scan = F.lit(rf"(?is)(?=<)(?:{_COMMENT}|{_SCRIPT_OR_STYLE}|{anchor}|{_TAG})")
+    anchor = rf"a{_NAME_END}({_ATTRIBUTES})>"
+    scan = F.lit(rf"(?is)<(?:{_COMMENT}|{_SCRIPT_OR_STYLE}|{anchor}|{_TAG})")
     other_attributes = rf"(?:[\s/]++|(?!href\s*+=)[^\s/=]++(?:{_ATTRIBUTE_VALUE})?+)*+"
     href = rf"""(?is)\A{other_attributes}href\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)).*"""
     anchors = F.array_remove(F.regexp_extract_all(page, scan, 1), "")
@@ -94,9 +107,18 @@ def resolve_url(base: str, target: str) -> str:
     return base_scheme + base_authority + _without_dot_segments(path) + query + fragment
 
 
+def _decode_attribute(value: str) -> str:
+    """In an attribute only whole entity names count, so that ``&region=1`` does not turn into ``®ion=1``."""
+
+    def decode(match: re.Match) -> str:
+        return html.unescape(match[0]) if match[1] else html.entities.html5.get(match[0][1:], match[0])
+
+    return _ENTITY.sub(decode, value)
+
+
 def _resolve_all(bases: pa.Array, targets: pa.Array) -> pa.Array:
     links = [
-        [resolve_url(base, html.unescape(target).strip(WHITE_SPACE)) for target in page_targets or ()]
+        [resolve_url(base, _decode_attribute(target).strip(WHITE_SPACE)) for target in page_targets or ()]
         for base, page_targets in zip(bases.to_pylist(), targets.to_pylist())
     ]
     return pa.array(links, pa.list_(pa.string()))

@@ -1,5 +1,8 @@
 """Best-field BM25 ranking (Robertson and Zaragoza, "The Probabilistic Relevance Framework", 2009)."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,66 +14,67 @@ K1 = 1.2
 B = 0.75
 
 
-def _term_frequencies(documents: DataFrame, vocabulary: DataFrame, fields: list[str]) -> DataFrame:
+class Field(NamedTuple):
+    """A search field: its weight, and the columns of terms that together make it up."""
+
+    name: str
+    boost: float
+    parts: tuple[str, ...]
+
+
+def _term_frequencies(documents: DataFrame, vocabulary: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Per document and asked-for term: its count ``tf_<field>`` and the length ``len_<field>`` of each field.
 
     Every document also gets one row with a null term, from which the field statistics are taken, so that the
     texts are tokenized only once. Terms that no query uses are dropped before the shuffle.
     """
-    lengths = [f"len_{field}" for field in fields]
-    lists = F.array(*fields, F.array(F.lit(None).cast("string")))
-    tokens = documents.select(
-        "id", *(F.size(field).alias(f"len_{field}") for field in fields), lists.alias("lists")
-    ).select("id", *lengths, F.posexplode("lists").alias("field", "terms"))
-    tokens = tokens.select("id", *lengths, "field", F.explode("terms").alias("term"))
+    parts = list(dict.fromkeys(part for field in fields for part in field.parts))
+    lengths = {f"len_{field.name}": sum(map(F.size, field.parts)) for field in fields}
+    lists = F.array(*parts, F.array(F.lit(None).cast("string")))
+    tokens = (
+        documents.withColumns(lengths)
+        .select("id", *lengths, F.posexplode(lists).alias("part", "terms"))
+        .select("id", *lengths, "part", F.explode("terms").alias("term"))
+    )
     asked = tokens.join(vocabulary, "term", "left").where(F.col("term").isNull() | F.col("asked"))
-    counts = [F.count_if(F.col("field") == place).alias(f"tf_{field}") for place, field in enumerate(fields)]
-    return asked.groupBy("id", *lengths, "term").agg(*counts)
+    return asked.groupBy("id", *lengths, "term").agg(
+        *(F.count_if(F.col("part").isin(*map(parts.index, field.parts))).alias(f"tf_{field.name}") for field in fields)
+    )
 
 
-def _weight(field: str, documents: int, mean_length: float) -> Column:
-    tf, df, length = (F.col(f"{kind}_{field}") for kind in ("tf", "df", "len"))
+def _field_score(field: Field, documents: int, mean_length: float | None) -> Column:
+    tf, df, length = (F.col(f"{figure}_{field.name}") for figure in ("tf", "df", "len"))
     idf = F.log(1 + (documents - df + 0.5) / (df + 0.5))
-    return idf * (K1 + 1) * tf / (tf + K1 * (1 - B + B * length / mean_length))
+    weight = idf * (K1 + 1) * tf / (tf + K1 * (1 - B + B * length / mean_length))
+    return F.sum(F.when(tf > 0, weight * F.col("repeats"))) * field.boost
 
 
-def best_field_bm25(documents: DataFrame, queries: DataFrame, boosts: dict[str, float], k: int) -> DataFrame:
+def best_field_bm25(documents: DataFrame, queries: DataFrame, fields: Sequence[Field], k: int) -> DataFrame:
     """The ``k`` best documents of each query: ``query_id``, ``id``, ``score`` and ``rank``.
 
-    ``documents`` has ``id`` and a list of terms per field in ``boosts``; ``queries`` has ``query_id`` and
+    ``documents`` has ``id`` and a list of terms for each part of a field; ``queries`` has ``query_id`` and
     ``terms``, in which repeats count. Each field is scored with its own statistics, over the documents that
     have terms in it, and a document's score is its best boosted field, to 6 decimals.
     """
-    fields = list(boosts)
-    query_terms = materialize(
-        queries.select("query_id", F.explode("terms").alias("term"))
-        .groupBy("query_id", "term")
-        .agg(F.count("*").alias("repeats"))
-    )
-    # Everything keyed by term alone is no longer than query_terms, so one measurement covers it.
-    term_join = "broadcast" if fits_broadcast(query_terms) else "merge"
-    vocabulary = query_terms.select("term", F.lit(True).alias("asked")).distinct()
-    frequencies = materialize(_term_frequencies(documents, _joinable(vocabulary, term_join), fields))
+    query_terms = queries.select("query_id", F.explode("terms").alias("term"))
+    query_terms = materialize(query_terms.groupBy("query_id", "term").agg(F.count("*").alias("repeats")))
+    few_terms = fits_broadcast(query_terms)
 
-    corpus = frequencies.where(F.col("term").isNull()).agg(
-        *(F.count_if(F.col(f"len_{field}") > 0).alias(f"n_{field}") for field in fields),
-        *(F.avg(F.nullif(f"len_{field}", F.lit(0))).alias(f"mean_{field}") for field in fields),
-    ).first()
+    def term_side(rows: DataFrame) -> DataFrame:
+        """No longer than ``query_terms``. If shuffled, it is a plain scan, so that Spark can split common terms."""
+        return F.broadcast(rows) if few_terms else materialize(rows).hint("merge")
+
+    vocabulary = query_terms.select("term", F.lit(True).alias("asked")).distinct()
+    frequencies = materialize(_term_frequencies(documents, term_side(vocabulary), fields))
+    used_lengths = [F.nullif(f"len_{field.name}", F.lit(0)) for field in fields]
+    statistics = frequencies.where(F.col("term").isNull()).agg(
+        *(F.struct(F.count(length), F.avg(length)) for length in used_lengths)
+    )
+    best = F.greatest(F.lit(0.0), *(_field_score(field, *figures) for field, figures in zip(fields, statistics.first())))
     rarity = frequencies.groupBy("term").agg(
-        *(F.count_if(F.col(f"tf_{field}") > 0).alias(f"df_{field}") for field in fields)
+        *(F.count_if(F.col(f"tf_{field.name}") > 0).alias(f"df_{field.name}") for field in fields)
     )
-
-    def field_score(field: str) -> Column:
-        weight = _weight(field, corpus[f"n_{field}"], corpus[f"mean_{field}"] or 1.0)
-        return F.sum(F.when(F.col(f"tf_{field}") > 0, weight * F.col("repeats"))) * boosts[field]
-
     # Partitioned by document, the query-document sums need no shuffle and only each task's best move on.
-    matches = frequencies.repartition("id").join(_joinable(query_terms.join(rarity, "term"), term_join), "term")
-    best = F.greatest(F.lit(0.0), *map(field_score, fields))
+    matches = frequencies.repartition("id").join(term_side(query_terms.join(rarity, "term")), "term")
     scores = matches.groupBy("id", "query_id").agg(F.round(best, 6).alias("score"))
-    return top_per_group(scores, ["query_id"], [F.desc("score"), "id"], k).select("query_id", "id", "score", "rank")
-
-
-def _joinable(rows: DataFrame, strategy: str) -> DataFrame:
-    """A side for a join on terms. Adaptive execution splits a common term only if this side is a plain scan."""
-    return (rows if strategy == "broadcast" else materialize(rows)).hint(strategy)
+    return top_per_group(scores, ["query_id"], [F.desc("score"), "id"], k)

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 32 * 1024 * 1024
-HOT_SHARE = 0.001
-SALTS = 256
+ROWS_PER_SALT = 20_000
+
+_SAMPLED_SHARE = 0.01
+_MAX_HOT_KEYS = 1_000
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -15,25 +17,34 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Mark ``rows`` for broadcast if their measured size allows it; otherwise joins will shuffle them."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
+def join_strategy(rows: DataFrame) -> str:
+    """The join hint for ``rows`` or any part of them: broadcast if their measured size allows it, else shuffle."""
+    return "broadcast" if fits_broadcast(rows) else "merge"
+
+
+def _salts_of_hot_keys(facts: DataFrame, key_hash: str) -> dict[int, int]:
+    """For each key hash with more than ``ROWS_PER_SALT`` rows, as a sample estimates: into how many parts to split."""
+    sampled = facts.sample(_SAMPLED_SHARE, seed=0).groupBy(F.expr(key_hash).alias("key"))
+    estimates = sampled.agg(F.ceil(F.count("*") / _SAMPLED_SHARE / ROWS_PER_SALT).alias("salts"))
+    return dict(estimates.where(F.col("salts") > 1).orderBy(F.desc("salts")).take(_MAX_HOT_KEYS))
 
 
 def lookup_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, in which a key may be very frequent, to a ``dimension`` with one row per key.
 
-    One pass over the keys finds those above ``HOT_SHARE``; the sketch holds at most ``1 / HOT_SHARE`` of them.
-    Facts with such a key are salted by the partition they come from, which also spreads identical rows, and
-    only those keys' dimension rows are copied per salt. ``how`` is inner, left, left_semi or left_anti.
+    A first pass over the keys finds the hot ones. Their facts are salted by the partition they come from, which
+    also spreads identical rows, and their dimension rows are copied per salt. The result is that of a plain
+    join, whichever keys are found. ``how`` is inner, left, left_semi or left_anti.
     """
-    key_hash = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    frequent = facts.selectExpr(f"{key_hash} AS key").stat.freqItems(["key"], HOT_SHARE).first()[0]
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in frequent) or 'NULL'})")
-    salts = min(SALTS, int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4)
-    salted = facts.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-    copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return salted.join(dimension.withColumn("_salt", F.explode(copies)), [*keys, "_salt"], how).drop("_salt")
+    key_hash = f"xxhash64({', '.join(keys)})"
+    hot = _salts_of_hot_keys(facts, key_hash)
+    if not hot:
+        return facts.join(dimension, keys, how)
+    listed, pairs = ", ".join(f"{key}L" for key in hot), ", ".join(f"{key}L, {salts}" for key, salts in hot.items())
+    salts = F.expr(f"if({key_hash} IN ({listed}), map({pairs})[{key_hash}], 1)")
+    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def measured_lookup_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:

@@ -9,14 +9,25 @@ first, so that only the slices holding them are sorted.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobloom.operators.joins import broadcast_if_small
+from jobloom.operators.joins import join_strategy
 from jobloom.operators.ranking import Order
 from jobloom.session import materialize
 
+_FIRST_SLICE_ROWS = 256
+# Spark's increasing ids count the rows of a partition in this many low bits.
+_ROW_BITS = 33
+
 
 def sliced(rows: DataFrame, order: Order) -> DataFrame:
-    """Add ``slice``, which never decreases along ``order``. End the order with an id, so that ties are split."""
-    return materialize(rows.repartitionByRange(*order).withColumn("slice", F.spark_partition_id()))
+    """Add ``slice``, which never decreases along ``order``. End the order with an id, so that ties are split.
+
+    Each range partition is cut into slices of doubling size, so the first positions, which are asked for most,
+    lie in slices of a few hundred rows.
+    """
+    partition = F.spark_partition_id().cast("long")
+    row_in_partition = F.monotonically_increasing_id() - F.shiftleft(partition, _ROW_BITS)
+    number = partition * _ROW_BITS + F.floor(F.log2(1 + row_in_partition / _FIRST_SLICE_ROWS))
+    return materialize(rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("slice", number))
 
 
 def slice_spans(rows: DataFrame, key: str) -> DataFrame:
@@ -35,6 +46,7 @@ def slice_spans(rows: DataFrame, key: str) -> DataFrame:
 def numbered(rows: DataFrame, spans: DataFrame, key: str, order: Order) -> DataFrame:
     """The rows in the given ``spans``, with their ``position`` in the group, from 1, and the group's ``total``."""
     span = F.struct(key, "slice").alias("_span")
-    offsets = broadcast_if_small(materialize(spans.select(span, "span_first", "total")))
+    offsets = materialize(spans.select(span, "span_first", "total"))
     position = F.col("span_first") - 1 + F.row_number().over(Window.partitionBy("_span").orderBy(*order))
-    return rows.select("*", span).join(offsets, "_span").select(*rows.columns, position.alias("position"), "total")
+    in_spans = rows.select("*", span).join(offsets.hint(join_strategy(offsets)), "_span")
+    return in_spans.select(*rows.columns, position.alias("position"), "total")

@@ -2,16 +2,18 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
+from jobloom.functions.numeric import total
 from jobloom.operators.joins import fits_broadcast, lookup_join
 from jobloom.session import materialize
 
 MIN_TILE_EDGE = 2_048
 MAX_TILE_EDGE = 32_768
 _TILES_PER_CORE = 4
+_MAX_TASKS_PER_CORE = 32
 
 
 def group_sizes(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -20,6 +22,14 @@ def group_sizes(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame
     return left_sizes.join(right.groupBy(*keys).agg(F.count("*").alias("right_rows")), keys)
 
 
+def _one_of(parts: str) -> Column:
+    return F.pmod(F.xxhash64("id"), F.col(parts))
+
+
+def _each_of(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+
+
 def cogroup_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> PandasCogroupedOps:
     """Cogroup two tables so that every left row shares exactly one tile with every right row of its key.
 
@@ -27,24 +37,20 @@ def cogroup_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> PandasC
     rows at most, and a tile is one left part with one right part. The function applied to a tile searches it
     and emits only its finds, so pairs never exist as rows and no task holds more than two parts.
     """
+    cores = left.sparkSession.sparkContext.defaultParallelism
     sizes = materialize(group_sizes(left, right, keys))
-    work = sizes.agg(F.sum(F.col("left_rows").cast("double") * F.col("right_rows"))).first()[0] or 0
-    busy_edge = math.sqrt(work / (_TILES_PER_CORE * left.sparkSession.sparkContext.defaultParallelism))
-    edge = min(MAX_TILE_EDGE, max(MIN_TILE_EDGE, busy_edge))
-    grid = sizes.select(
-        *keys, *(F.ceil(F.col(f"{side}_rows") / edge).alias(f"_{side}_parts") for side in ("left", "right"))
-    )
+    left_rows, right_rows = F.col("left_rows").cast("double"), F.col("right_rows")
+    pairs, rows = sizes.agg(total(left_rows * right_rows), total(left_rows + right_rows)).first()
+    edge = min(MAX_TILE_EDGE, max(MIN_TILE_EDGE, math.sqrt(pairs / (_TILES_PER_CORE * cores))))
+    # Adaptive execution would size tasks by their bytes, but the cost of a tile is the product of its sides.
+    tasks = min(_MAX_TASKS_PER_CORE * cores, 1 + int(2 * pairs / edge**2 + rows / MAX_TILE_EDGE))
+    grid = sizes.select(*keys, F.ceil(left_rows / edge).alias("_columns"), F.ceil(right_rows / edge).alias("_rows"))
     small_grid = fits_broadcast(grid)
 
-    def place(rows: DataFrame, own: str, other: str):
-        rows = rows.join(F.broadcast(grid), keys) if small_grid else lookup_join(rows, grid, keys)
-        parts: dict[str, Column] = {
-            own: F.pmod(F.xxhash64("id"), F.col(f"_{own}_parts")),
-            other: F.explode(F.sequence(F.lit(0), F.col(f"_{other}_parts") - 1)),
-        }
+    def tiled(side: DataFrame, column: Column, row: Column) -> GroupedData:
+        sized = side.join(F.broadcast(grid), keys) if small_grid else lookup_join(side, grid, keys)
         # Fresh aliases keep the two sides apart when both come from the same table.
-        payload = [F.col(name).alias(name) for name in rows.columns if not name.endswith("_parts")]
-        tiled = rows.select(*payload, parts["left"].alias("_left_part"), parts["right"].alias("_right_part"))
-        return tiled.groupBy(*keys, "_left_part", "_right_part")
+        placed = sized.select(*(F.col(name).alias(name) for name in side.columns), column.alias("_x"), row.alias("_y"))
+        return placed.repartition(tasks, *keys, "_x", "_y").groupBy(*keys, "_x", "_y")
 
-    return place(left, "left", "right").cogroup(place(right, "right", "left"))
+    return tiled(left, _one_of("_columns"), _each_of("_rows")).cogroup(tiled(right, _each_of("_columns"), _one_of("_rows")))

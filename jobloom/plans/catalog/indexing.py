@@ -130,7 +130,7 @@ def search_index_load(
     """Load all feed postings of the catalog into the search index, by default a folder under ``out_dir``."""
     out_dir = output_folder(spark, out_dir)
     feed_postings = read_input(spark, data_dir, "job_catalog").where(F.col("source") == FEED_SOURCE)
-    outcomes = load_index(feed_postings, index or FolderIndex.under(out_dir), out_dir)
+    outcomes = load_index(feed_postings, index or FolderIndex.under(spark, out_dir), out_dir)
     return outcomes.select("id", "search_text", "created_text", "batch_id", "doc_bytes")
 
 

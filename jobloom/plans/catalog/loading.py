@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobloom.errors import InputError
 from jobloom.functions.numeric import total
 from jobloom.functions.times import utc_now
-from jobloom.operators.merge import upsert
+from jobloom.operators.merge import upsert_into_large
 from jobloom.operators.ranking import first_per_group
 from jobloom.plans.catalog.columns import FEED_SOURCE
 from jobloom.plans.catalog.indexing import load_index
@@ -35,7 +35,7 @@ def upsert_catalog(postings: DataFrame, data_dir: str, out_dir: str) -> DataFram
     table = StoredTable(spark, out_dir, "job_catalog")
     stored = table.read().drop("action") if table.exists() else read_input(spark, data_dir, "job_catalog")
     fresh = postings.withColumns({"created_at": now, "updated_at": now, "embedding": F.lit(None).cast("array<float>")})
-    return table.replace(upsert(stored, fresh, ["id"], REFRESHED_COLUMNS))
+    return table.replace(upsert_into_large(stored, materialize(fresh), ["id"], REFRESHED_COLUMNS))
 
 
 def _hand_to_index(catalog: DataFrame, index: IndexSink, out_dir: str) -> str:
@@ -71,7 +71,7 @@ def posting_import(
         total("broken_lines").alias("broken_lines"),
     ).first().asDict()
     figures["imported"] = catalog.where(F.col("action") != "kept").count()
-    figures["indexing"] = _hand_to_index(catalog, index or FolderIndex.under(out_dir), out_dir)
+    figures["indexing"] = _hand_to_index(catalog, index or FolderIndex.under(spark, out_dir), out_dir)
     write_summary(spark, out_dir, "posting_import", figures)
     return catalog.select("id", "title", "company", "source", "action")
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import filled, terms
-from jobloom.operators.joins import fits_broadcast
+from jobloom.operators.joins import join_strategy
 from jobloom.operators.positions import numbered, slice_spans, sliced
 from jobloom.operators.substring import substring_join
 from jobloom.plans.catalog.columns import newest_first
@@ -54,10 +54,18 @@ def _page_requests(queries: DataFrame, parameters: dict[str, Column]) -> DataFra
     return queries.select("query_id", search_id, search.alias("search"), *page)
 
 
-def _answer(requests: DataFrame, anchored_searches: DataFrame, anchored_postings: DataFrame, decides: Column) -> DataFrame:
-    """Every request's page and total. An empty page is one row without a hit, so that the total still shows."""
-    in_order = sliced(materialize(anchored_postings), newest_first())
-    matches = in_order.join(anchored_searches, _ANCHOR).where(decides)
+def _per_field(column: str, lists: dict[str, Column]) -> Column:
+    """One row per entry of ``lists``: its name as ``field`` and its list as ``column``."""
+    return F.inline(F.array(*(F.struct(F.lit(name).alias("field"), each.alias(column)) for name, each in lists.items())))
+
+
+def _answer(requests: DataFrame, searches: DataFrame, postings: DataFrame, decides: Column) -> DataFrame:
+    """Every request's page and total, from anchored ``searches`` and ``postings`` with their lists of ``anchors``.
+
+    An empty page is one row without a hit, so that the total still shows.
+    """
+    in_order = sliced(materialize(postings), newest_first())
+    matches = in_order.select("*", F.inline("anchors")).join(searches, _ANCHOR).where(decides)
     matches = matches.select("search_id", "slice", "created_at", "id", "title")
     spans = materialize(slice_spans(matches, "search_id"))
 
@@ -85,18 +93,17 @@ def substring_pages(queries: DataFrame, catalog: DataFrame) -> DataFrame:
     requests = _page_requests(queries, {name: F.lower(filled(name)) for name in parameters})
     searches = requests.select("search_id", "search").distinct()
     anchored = materialize(searches.select("*", F.inline(F.array(_first_set_anchor(parameters)))))
-    strategy = "broadcast" if fits_broadcast(anchored) else "merge"
+    strategy = join_strategy(anchored)
 
     texts = {
-        "query_text": [F.lower(name) for name in ("title", "company", "description")],
-        **{name: [name] for name in SUBSTRING_FILTERS},
-        "all": [F.lit("")],
+        "query_text": F.array(*map(F.lower, ("title", "company", "description"))),
+        **{name: F.array(name) for name in SUBSTRING_FILTERS},
+        "all": F.array(F.lit("")),
     }
-    fields = F.array(*(F.struct(F.lit(name).alias("field"), F.array(*columns).alias("texts")) for name, columns in texts.items()))
     lowered = catalog.withColumns({name: F.lower(name) for name in SUBSTRING_FILTERS})
-    haystacks = lowered.select("id", "created_at", "title", *SUBSTRING_FILTERS, F.inline(fields))
-    decides = _passes(SUBSTRING_FILTERS, F.contains)
-    return _answer(requests, anchored.hint(strategy), substring_join(haystacks, anchored), decides)
+    haystacks = lowered.select("id", "created_at", "title", *SUBSTRING_FILTERS, _per_field("texts", texts))
+    found = substring_join(haystacks, anchored).withColumn("anchors", F.array(F.struct(*_ANCHOR))).drop(*_ANCHOR)
+    return _answer(requests, anchored.hint(strategy), found, _passes(SUBSTRING_FILTERS, F.contains))
 
 
 def keyword_pages(queries: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -116,7 +123,7 @@ def keyword_pages(queries: DataFrame, catalog: DataFrame) -> DataFrame:
     by_word = by_word.withColumns({"field": F.lit("word"), "earlier": F.slice(keywords(text, text), 1, F.col("place"))})
     by_filter = searches.where(text.isNull()).select("*", F.inline(F.array(_first_set_anchor(EXACT_FILTERS))))
     anchored = materialize(by_word.drop("place").unionByName(by_filter, allowMissingColumns=True))
-    strategy = "broadcast" if fits_broadcast(anchored) else "merge"
+    strategy = join_strategy(anchored)
 
     needles = {
         "word": keywords(F.concat_ws(" ", "title", "description", "requirements"), F.col("company")),
@@ -124,8 +131,8 @@ def keyword_pages(queries: DataFrame, catalog: DataFrame) -> DataFrame:
         "all": F.array(F.lit("")),
     }
     posting = ["id", "created_at", "title", *EXACT_FILTERS]
-    fields = F.array(*(F.struct(F.lit(name).alias("field"), values.alias("needles")) for name, values in needles.items()))
-    offered = catalog.select(*posting, F.inline(fields)).select(*posting, "field", F.explode("needles").alias("needle"))
+    offered = catalog.select(*posting, _per_field("needles", needles))
+    offered = offered.select(*posting, "field", F.explode("needles").alias("needle"))
     asked_for = offered.join(materialize(anchored.select(*_ANCHOR).distinct()).hint(strategy), _ANCHOR, "left_semi")
     per_posting = asked_for.groupBy(*posting).agg(
         F.collect_list(F.when(F.col("field") == "word", F.col("needle"))).alias("words"),
@@ -133,7 +140,7 @@ def keyword_pages(queries: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     is_first_word = ~F.coalesce(F.arrays_overlap("earlier", "words"), F.lit(False))
     decides = _passes(EXACT_FILTERS, lambda value, wanted: value == wanted) & is_first_word
-    return _answer(requests, anchored.hint(strategy), per_posting.select(*posting, "words", F.inline("anchors")), decides)
+    return _answer(requests, anchored.hint(strategy), per_posting, decides)
 
 
 def posting_list_search(spark: SparkSession, data_dir: str) -> DataFrame:

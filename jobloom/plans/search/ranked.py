@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import is_filled, terms
-from jobloom.operators.bm25 import best_field_bm25
+from jobloom.operators.bm25 import Field, best_field_bm25
 from jobloom.operators.neighbours import nearest
 from jobloom.plans.catalog.columns import SEARCH_TEXT_COLUMNS, vectors_of
 from jobloom.plans.search.listing import EXACT_FILTERS
@@ -15,13 +15,18 @@ from jobloom.sources.inputs import read_input
 
 KEYWORD, NEURAL, HYBRID = "keyword", "neural", "hybrid"
 
-# The weight of each search field.
-FIELD_BOOSTS = {"title": 3.0, "company": 2.0, "description": 1.0, "requirements": 1.0, "search_text": 1.0}
+# The search fields and their weights. The search text is the other three texts plus the remaining columns.
+_OWN_FIELDS = ("title", "description", "requirements")
+SEARCH_FIELDS = (
+    Field("title", 3.0, ("title",)),
+    Field("company", 2.0, ("company",)),
+    Field("description", 1.0, ("description",)),
+    Field("requirements", 1.0, ("requirements",)),
+    Field("search_text", 1.0, (*_OWN_FIELDS, "remainder")),
+)
 RANKED_HITS = 5
 VECTOR_HITS = 10
 
-_TOKENIZED_FIELDS = ("title", "description", "requirements")
-
 
 def _whole_value(text: str) -> Column:
     """A list with the exact value as its only term. No ordinary term contains the "=" that marks it."""
@@ -34,16 +39,15 @@ def _as_hits(ranked: DataFrame) -> DataFrame:
 
 def keyword_hits(queries: DataFrame, catalog: DataFrame, k: int = RANKED_HITS) -> DataFrame:
     """The ``k`` postings with the best BM25 field for each ``query_text``. Company only matches as a whole."""
-    other_text = F.concat_ws(" ", *(name for name in SEARCH_TEXT_COLUMNS if name not in _TOKENIZED_FIELDS))
-    tokenized = catalog.select(
+    remainder = F.concat_ws(" ", *(name for name in SEARCH_TEXT_COLUMNS if name not in _OWN_FIELDS))
+    documents = catalog.select(
         "id",
-        *(terms(name).alias(name) for name in _TOKENIZED_FIELDS),
+        *(terms(name).alias(name) for name in _OWN_FIELDS),
         _whole_value("company").alias("company"),
-        terms(other_text).alias("search_text"),
+        terms(remainder).alias("remainder"),
     )
-    documents = tokenized.withColumn("search_text", F.concat("search_text", *_TOKENIZED_FIELDS))
     asked = queries.select("query_id", F.concat(terms("query_text"), _whole_value("query_text")).alias("terms"))
-    return _as_hits(best_field_bm25(documents, asked, FIELD_BOOSTS, k))
+    return _as_hits(best_field_bm25(documents, asked, SEARCH_FIELDS, k))
 
 
 def vector_hits(queries: DataFrame, catalog: DataFrame, k: int = RANKED_HITS, filters: Sequence[str] = ()) -> DataFrame:

@@ -8,6 +8,12 @@ def _locate(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that Spark would assume for it."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toUri().toASCIIString()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match ``pattern``."""
     file_system, located = _locate(spark, pattern)

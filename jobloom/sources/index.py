@@ -3,6 +3,7 @@
 import json
 import time
 import urllib.error
+import urllib.parse
 import urllib.request
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.operators.ranking import first_per_group
+from jobloom.sources import files
 
 
 class Document(NamedTuple):
@@ -31,16 +33,19 @@ class IndexSink(Protocol):
 
 @dataclass(frozen=True)
 class FolderIndex:
-    """A shared folder that stands in for a search server: a JSON-lines file per batch, the newest of an id counts."""
+    """A shared folder in place of a search server: one JSON-lines file per batch, and the newest of an id counts.
 
-    path: str
+    It takes a full URI, because to a task a bare path would mean the executor's own disk.
+    """
+
+    uri: str
 
     @classmethod
-    def under(cls, out_dir: str) -> "FolderIndex":
-        return cls(f"{out_dir}/search_index")
+    def under(cls, spark: SparkSession, out_dir: str) -> "FolderIndex":
+        return cls(files.full_uri(spark, f"{out_dir}/search_index"))
 
     def send(self, batch_id: str, documents: list[Document]) -> list[Answer]:
-        file_system, folder = pyarrow.fs.FileSystem.from_uri(self.path)
+        file_system, folder = pyarrow.fs.FileSystem.from_uri(self.uri)
         file_system.create_dir(folder)
         name = f"{time.time_ns():020d}-{batch_id}.jsonl"
         # Spark skips names that start with an underscore, so readers never see a half-written batch.
@@ -51,7 +56,7 @@ class FolderIndex:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current ``document`` of every ``id``."""
-        lines = spark.read.text(self.path).select(
+        lines = spark.read.text(urllib.parse.unquote(self.uri)).select(
             F.get_json_object("value", "$.id").alias("id"), F.col("value").alias("document"), "_metadata.file_name"
         )
         return first_per_group(lines, ["id"], [F.desc("file_name")]).drop("file_name")
@@ -79,5 +84,8 @@ class BulkHttpIndex:
 
 
 def index_at(location: str) -> IndexSink:
-    """The sink for an ``http(s)`` index URL or a folder."""
-    return BulkHttpIndex(location) if location.startswith(("http://", "https://")) else FolderIndex(location)
+    """The sink for the ``http(s)`` URL of an index, or for the URI of a folder."""
+    scheme = urllib.parse.urlparse(location).scheme
+    if not scheme:
+        raise ValueError(f"{location!r} has no scheme such as https:// or hdfs://")
+    return BulkHttpIndex(location) if scheme in ("http", "https") else FolderIndex(location)

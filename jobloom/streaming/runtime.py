@@ -6,10 +6,12 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from jobloom.functions.times import duration_seconds, plus_seconds
 from jobloom.sources.inputs import find_input
 from jobloom.sources.topics import subscribe
 
 TRIGGER_SECONDS = 30
+CLOCK_LEAD_SECONDS = 720_000 * 86_400
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 1
@@ -20,6 +22,15 @@ def message_stream(spark: SparkSession, data_dir: str, topic: str | None = None)
     return subscribe(spark, topic) if topic else find_input(spark, data_dir, "event_messages").read_stream()
 
 
+def with_stream_clock(events: DataFrame, time: str, clock: str, watermark: str) -> DataFrame:
+    """Add the watermarked column ``clock``, which runs ``CLOCK_LEAD_SECONDS`` ahead of the event ``time``.
+
+    Spark's watermark starts at 1970, so even a first batch would lose the events of devices whose clock is unset.
+    """
+    ahead = events.withColumn(clock, plus_seconds(time, CLOCK_LEAD_SECONDS))
+    return ahead.withWatermark(clock, f"{duration_seconds(watermark)} seconds")
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they need to hold only that long."""

@@ -1,16 +1,16 @@
 """Following views as they are logged: the view counter of each posting, and the applies that views lead to."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.errors import InputError
 from jobloom.functions.events import APPLY, VIEW, is_type
-from jobloom.functions.times import duration_seconds, iso_instant, seconds_between
+from jobloom.functions.times import iso_instant, seconds_between
 from jobloom.operators.parsing import computed_once
 from jobloom.session import output_folder
 from jobloom.sources.inputs import find_input, read_input
 from jobloom.sources.stored import StoredTable
-from jobloom.streaming.runtime import run_streams, running_stream_id
+from jobloom.streaming.runtime import run_streams, running_stream_id, with_stream_clock
 
 # An apply belongs to a view from a minute before it, since clocks differ, until 24 hours after it. Spark would
 # read 24 hours in one piece as a calendar day, which daylight saving can shorten.
@@ -45,16 +45,18 @@ def view_apply_matches(events: DataFrame, lateness: str = LOG_LATENESS) -> DataF
     Spark forget an event once no partner delayed by up to ``lateness`` can match it.
     """
 
-    def side(event_type: str, time: str, *columns) -> DataFrame:
+    def side(event_type: str, time: str, clock: str, *columns: Column) -> DataFrame:
         rows = events.where(is_type(event_type) & F.col("view_id").isNotNull())
         timed = computed_once(rows, **{time: iso_instant(F.col("timestamp"))}).where(F.col(time).isNotNull())
-        return timed.select(*columns, time).withWatermark(time, f"{duration_seconds(lateness)} seconds").dropDuplicates()
-
-    views = side(VIEW, "viewed_at", "view_id")
-    applies = side(APPLY, "applied_at", F.col("view_id").alias("applied_view"), F.col("event_id").alias("apply_event_id"))
-    in_time = F.expr(f"applied_at >= viewed_at - {APPLY_LEAD} AND applied_at <= viewed_at + {APPLY_DEADLINE}")
-    matches = views.join(applies, (F.col("view_id") == F.col("applied_view")) & in_time)
-    return matches.drop("applied_view").withColumn("seconds_to_apply", seconds_between("viewed_at", "applied_at"))
+        return with_stream_clock(timed.select(*columns, time), time, clock, lateness).dropDuplicates()
+
+    view_id, applied_view = F.col("view_id"), F.col("view_id").alias("applied_view")
+    views = side(VIEW, "viewed_at", "view_clock", view_id)
+    applies = side(APPLY, "applied_at", "apply_clock", applied_view, F.col("event_id").alias("apply_event_id"))
+    in_time = F.expr(f"apply_clock >= view_clock - {APPLY_LEAD} AND apply_clock <= view_clock + {APPLY_DEADLINE}")
+    wait = seconds_between("viewed_at", "applied_at").alias("seconds_to_apply")
+    matches = views.join(applies, (view_id == F.col("applied_view")) & in_time)
+    return matches.select("view_id", "viewed_at", "apply_event_id", "applied_at", wait)
 
 
 def stream_view_counter(spark: SparkSession, data_dir: str, out_dir: str | None = None, live: bool = False) -> DataFrame:

@@ -3,12 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.functions.times import duration_seconds, seconds_between, slot_start, utc_instant
+from jobloom.functions.times import duration_seconds, plus_seconds, seconds_between, slot_start, utc_instant
 from jobloom.session import materialize, output_folder
 from jobloom.sources import files
 from jobloom.sources.inputs import read_input
 from jobloom.streaming.messages import timed_events
-from jobloom.streaming.runtime import message_stream, run_streams, running_stream_id
+from jobloom.streaming.runtime import (
+    CLOCK_LEAD_SECONDS,
+    message_stream,
+    run_streams,
+    running_stream_id,
+    with_stream_clock,
+)
 from jobloom.streaming.window_table import WINDOW_COLUMNS, WINDOW_KEY, WindowTable
 
 WINDOW_SECONDS = 30
@@ -20,15 +26,15 @@ _COUNTED_COLUMNS = ("event_time", "event_type", "is_ai_recommended")
 
 def window_counts(events: DataFrame, *figures: Column) -> DataFrame:
     """The ``event_count`` and any further ``figures`` per window, type and flag of ``timed_events``."""
-    window = F.window("event_time", f"{WINDOW_SECONDS} seconds")
-    counts = events.groupBy(window, "event_type", "is_ai_recommended").agg(F.count("*").alias("event_count"), *figures)
-    return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "*").drop("window")
+    groups = events.groupBy(F.window("event_time", f"{WINDOW_SECONDS} seconds"), "event_type", "is_ai_recommended")
+    bounds = [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
+    return groups.agg(F.count("*").alias("event_count"), *figures).select(*bounds, "*").drop("window")
 
 
 def closed_window_counts(events: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     """The stream of ``window_counts``, each emitted once, when event time is ``watermark`` past the window's end."""
-    counted = events.select(*_COUNTED_COLUMNS)
-    return window_counts(counted.withWatermark("event_time", f"{duration_seconds(watermark)} seconds"))
+    counts = window_counts(with_stream_clock(events.select(*_COUNTED_COLUMNS), "event_time", "event_time", watermark))
+    return counts.withColumns({bound: plus_seconds(bound, -CLOCK_LEAD_SECONDS) for bound in ("window_start", "window_end")})
 
 
 def realtime_event_stats(

@@ -60,6 +60,7 @@ def many_partitions(spark):
 def nothing_fits(spark, monkeypatch, many_partitions):
     """Lowers every size limit, so that small data takes the plans meant for large data."""
     monkeypatch.setattr("jobloom.operators.joins.BROADCAST_BYTES", -1)
+    monkeypatch.setattr("jobloom.operators.joins.ROWS_PER_SALT", 50)
     monkeypatch.setattr("jobloom.operators.neighbours.BROADCAST_QUERIES", 0)
     monkeypatch.setattr("jobloom.operators.tiles.MIN_TILE_EDGE", 40)
     monkeypatch.setattr("jobloom.operators.tiles.MAX_TILE_EDGE", 150)

@@ -28,6 +28,7 @@ _BEHAVIOR_EVENTS = [
     *[event(BOOKMARK, "lost", user_id="never-views", job_id="unknown")] * 2,
     event(VIEW, "undated", timestamp="yesterday", job_id="b-2"),
     event(APPLY, "undated", timestamp="2026-02-30T00:00:00", job_id="b-2"),
+    *(event(kind, "unset clock", timestamp="1970-01-01T00:00:00") for kind in (VIEW, APPLY)),
     event("Bookmark", None, job_id="only-misspelt"),
 ]
 
@@ -55,6 +56,7 @@ _EVENT_MESSAGES = [
         for stamp in [
             "2026-03-08", "2026-03-08T09:00+09:00", "2026-03-07 19:00:41.5-05:00", "2026-3-8T00:00:00", "2026", "",
             "2026-03-08T24:00:00", "2026-02-30", "2026-03-08T00:00:00\n", "2026/03/08 00:00:00", 20260308, None,
+            "1970-01-01T00:00:00+09:00",
         ]
     ),
     *(

@@ -60,7 +60,7 @@ def test_importing_a_folder_of_files(spark, import_dir, out_dir):
     figures = {"files": 3, "parsed": 702, "imported": 3, "skipped": 1, "broken_lines": 1, "indexing": "ok"}
     assert summary(out_dir, "posting_import") == figures
     assert [row["line"] for row in read_lines(f"{out_dir}/reports/broken_import_lines")] == ['{"job_title": "cut']
-    assert rows_of(FolderIndex.under(out_dir).read(spark), "id") == [("a-1",), ("b-2",)]
+    assert rows_of(FolderIndex.under(spark, out_dir).read(spark), "id") == [("a-1",), ("b-2",)]
 
 
 def test_a_failing_index_does_not_undo_the_import_and_a_rerun_adds_nothing(spark, import_dir, out_dir):
@@ -109,7 +109,8 @@ def test_batches_respect_both_limits():
 
 
 def test_sent_batches_are_bounded_and_arrive_whole(spark, sample_dir, out_dir):
-    documents, index = indexing.search_documents(read_input(spark, sample_dir, "job_catalog")), FolderIndex(out_dir)
+    documents = indexing.search_documents(read_input(spark, sample_dir, "job_catalog"))
+    index = FolderIndex.under(spark, f"{out_dir}/with space")
     sent = indexing.send_documents(documents.repartition(3), index, max_documents=8, max_bytes=11_000)
     batches = defaultdict(list)
     for batch_id, size in rows_of(sent, "batch_id", "doc_bytes"):
@@ -125,7 +126,7 @@ def test_a_reload_overwrites_documents(spark, make_data, out_dir):
         rows = [catalog_row("a", 9000.9, title=title, job_type="", preferred="p\n", source="dummy"), catalog_row("b")]
         loaded = indexing.search_index_load(spark, make_data(job_catalog=rows), out_dir)
     assert rows_of(loaded, "id", "search_text", "created_text") == [("a", "second p", "2026-03-08T02:30:00")]
-    [(_, document)] = rows_of(FolderIndex.under(out_dir).read(spark))
+    [(_, document)] = rows_of(FolderIndex.under(spark, out_dir).read(spark))
     assert json.loads(document).items() >= {"title": " second", "search_text": "second p", "company": None}.items()
 
 

@@ -123,6 +123,11 @@ def test_link_targets(spark):
     check(spark, markup.link_targets, {page: ["one", "two", "", "three"]})
 
 
+def test_links_decode_whole_entities_only(spark):
+    cases = {"<a href='?a&amp;region=1&region=2&copy=3&#x41;&#66'>": ["http://a/?a&region=1&region=2&copy=3AB"]}
+    check(spark, lambda page: markup.absolute_links(page, F.lit("http://a/")), cases)
+
+
 @pytest.mark.parametrize(
     "target, expected",
     [

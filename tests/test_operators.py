@@ -69,10 +69,10 @@ def test_lookup_join_spreads_identical_rows(spark, nothing_fits):
 
 
 def test_positions_of_a_group_that_spans_many_slices(spark, many_partitions):
-    rows = spark.range(500).selectExpr("id", "if(id % 2 = 0, NULL, id % 5) AS key", "id % 3 AS tie")
+    rows = spark.range(5000).selectExpr("id", "if(id % 2 = 0, NULL, id % 5) AS key", "id % 3 AS tie")
     order = [F.desc("tie"), "id"]
     in_order = sliced(rows, order)
-    assert in_order.select("slice").distinct().count() == 4
+    assert in_order.select("slice").distinct().count() == 4 * 3
     expected = rows.selectExpr(
         "id", "row_number() OVER (PARTITION BY key ORDER BY tie DESC, id)", "count(*) OVER (PARTITION BY key)"
     )
