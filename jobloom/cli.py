@@ -64,7 +64,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif parameter.default is parameter.empty:
         command.add_argument(flag, type=kind, required=True)
     else:
-        command.add_argument(flag, type=_CONVERTERS.get(kind, kind), default=parameter.default, help="default: %(default)s")
+        convert = _CONVERTERS.get(kind, kind)
+        command.add_argument(flag, type=convert, default=parameter.default, help="default: %(default)s")
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -72,10 +73,11 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs().items():
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0].replace("%", "%%"), description=description)
+        first_line = description.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=first_line, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
-        command.add_argument("--save", metavar="NEW_FOLDER", help="write the result there as Parquet instead of showing it")
+        command.add_argument("--save", metavar="NEW_FOLDER", help="write the result as Parquet instead of showing it")
     return parser
 
 

@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INFINITY = float("inf")
-EMBEDDING_SIZE = 64
 
 
 def percent(part: Column | str, whole: Column | str) -> Column:
@@ -27,7 +26,7 @@ def finite(value: Column) -> Column:
     return F.when(F.abs(value) < INFINITY, value)
 
 
-def is_usable_embedding(embedding: Column | str, size: int = EMBEDDING_SIZE) -> Column:
+def is_usable_embedding(embedding: Column | str, size: int) -> Column:
     """Whether an embedding has a direction: ``size`` finite values, not all zero."""
     largest = F.greatest(F.abs(F.array_max(embedding)), F.abs(F.array_min(embedding)))
     # A search for an absent value answers null exactly when the list holds a null.

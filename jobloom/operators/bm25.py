@@ -70,11 +70,11 @@ def best_field_bm25(documents: DataFrame, queries: DataFrame, fields: Sequence[F
     statistics = frequencies.where(F.col("term").isNull()).agg(
         *(F.struct(F.count(length), F.avg(length)) for length in used_lengths)
     )
-    best = F.greatest(F.lit(0.0), *(_field_score(field, *figures) for field, figures in zip(fields, statistics.first())))
+    field_scores = [_field_score(field, *figures) for field, figures in zip(fields, statistics.first())]
     rarity = frequencies.groupBy("term").agg(
         *(F.count_if(F.col(f"tf_{field.name}") > 0).alias(f"df_{field.name}") for field in fields)
     )
     # Partitioned by document, the query-document sums need no shuffle and only each task's best move on.
     matches = frequencies.repartition("id").join(term_side(query_terms.join(rarity, "term")), "term")
-    scores = matches.groupBy("id", "query_id").agg(F.round(best, 6).alias("score"))
+    scores = matches.groupBy("id", "query_id").agg(F.round(F.greatest(F.lit(0.0), *field_scores), 6).alias("score"))
     return top_per_group(scores, ["query_id"], [F.desc("score"), "id"], k)

@@ -119,4 +119,5 @@ def score_in_scan(few_queries: pa.Table, corpus: DataFrame, k: int) -> DataFrame
                 yield from _best(ids, vectors[mine], floors[scope], anywhere, batch.take(offered), k).to_batches()
 
     wanted = corpus.join(F.broadcast(asked.select("scope")), "scope", "left_semi")
-    return wanted.select("scope", "id", "vector", F.lit(0.0).alias("angle")).mapInArrow(search, _hit_schema(asked, corpus))
+    offered = wanted.select("scope", "id", "vector", F.lit(0.0).alias("angle"))
+    return offered.mapInArrow(search, _hit_schema(asked, corpus))

@@ -50,3 +50,9 @@ def numbered(rows: DataFrame, spans: DataFrame, key: str, order: Order) -> DataF
     position = F.col("span_first") - 1 + F.row_number().over(Window.partitionBy("_span").orderBy(*order))
     in_spans = rows.select("*", span).join(offsets.hint(join_strategy(offsets)), "_span")
     return in_spans.select(*rows.columns, position.alias("position"), "total")
+
+
+def with_positions(rows: DataFrame, key: str, order: Order) -> DataFrame:
+    """All rows, with their ``position`` in the group, from 1, and the group's ``total``."""
+    in_order = sliced(materialize(rows), [key, *order])
+    return numbered(in_order, slice_spans(in_order, key), key, order).drop("slice")

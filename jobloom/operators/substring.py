@@ -5,13 +5,19 @@ from collections.abc import Callable, Iterator
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.joins import fits_broadcast
 from jobloom.operators.tiles import cogroup_tiles
 
 
+def row_per_field(column: str, values: dict[str, Column]) -> Column:
+    """A generator of one row per entry of ``values``: its name as ``field`` and its value as ``column``."""
+    entries = [F.struct(F.lit(name).alias("field"), value.alias(column)) for name, value in values.items()]
+    return F.inline(F.array(*entries))
+
+
 def _matcher(needles: pa.Table, columns: list[str]) -> Callable[[pa.Table], pa.Table]:
     """Build one Aho-Corasick automaton per field, which reads a text once whatever the number of needles."""
     automata: dict[str, ahocorasick.Automaton] = defaultdict(ahocorasick.Automaton)
@@ -24,12 +30,15 @@ def _matcher(needles: pa.Table, columns: list[str]) -> Callable[[pa.Table], pa.T
     for automaton in automata.values():
         automaton.make_automaton()
 
+    def needles_in(field: str, texts: list[str]) -> set[str]:
+        hits = {""} if texts and field in match_anything else set()
+        if field in automata:
+            hits.update(needle for text in texts for _, needle in automata[field].iter(text))
+        return hits
+
     def match(haystacks: pa.Table) -> pa.Table:
         rows, found = [], []
-        for row, (field, texts) in enumerate(zip(haystacks["field"].to_pylist(), haystacks["texts"].to_pylist())):
-            hits = {needle for text in texts for _, needle in automata[field].iter(text)} if field in automata else set()
-            if texts and field in match_anything:
-                hits.add("")
+        for row, hits in enumerate(map(needles_in, haystacks["field"].to_pylist(), haystacks["texts"].to_pylist())):
             rows += [row] * len(hits)
             found += hits
         matched = haystacks.select(columns).take(pa.array(rows, pa.int64()))

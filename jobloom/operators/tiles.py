@@ -53,4 +53,5 @@ def cogroup_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> PandasC
         placed = sized.select(*(F.col(name).alias(name) for name in side.columns), column.alias("_x"), row.alias("_y"))
         return placed.repartition(tasks, *keys, "_x", "_y").groupBy(*keys, "_x", "_y")
 
-    return tiled(left, _one_of("_columns"), _each_of("_rows")).cogroup(tiled(right, _each_of("_columns"), _one_of("_rows")))
+    left_tiles = tiled(left, _one_of("_columns"), _each_of("_rows"))
+    return left_tiles.cogroup(tiled(right, _each_of("_columns"), _one_of("_rows")))

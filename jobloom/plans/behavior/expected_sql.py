@@ -111,7 +111,8 @@ GROUP BY flag, per_view, per_bookmark
 
 _APPLIES_OF_A_VIEW = {
     "view_id": f"SELECT count(DISTINCT view_id) FROM behavior_events WHERE {APPLY} AND view_id = seen.view_id",
-    "user_job": f"SELECT count(*) FROM behavior_events WHERE {APPLY} AND user_id = seen.user_id AND job_id = seen.job_id",
+    "user_job": f"""SELECT count(*) FROM behavior_events
+                    WHERE {APPLY} AND user_id = seen.user_id AND job_id = seen.job_id""",
 }
 
 ATTRIBUTION_FANOUT_AUDIT_SQL = " UNION ALL ".join(

@@ -7,7 +7,7 @@ from jobloom.functions.events import APPLY, BOOKMARK, RECOMMENDATION_SHOWN, SEAR
 from jobloom.functions.times import iso_instant
 from jobloom.operators.joins import lookup_join
 from jobloom.session import materialize
-from jobloom.sources.inputs import read_input
+from jobloom.sources.inputs import read_input, read_inputs
 
 FUNNEL_STAGES = {
     "searched": SEARCH,
@@ -46,7 +46,8 @@ def impressions(sessions: DataFrame, catalog: DataFrame) -> DataFrame:
     shown = sessions.where(is_type(RECOMMENDATION_SHOWN) & (F.size("recommended_jobs") > 0))
     event_columns = ["event_id", "user_id", "model_version"]
     # Resent events share an event_id, so every list gets its own id. Storing it keeps it stable under retries.
-    lists = materialize(shown.select(F.monotonically_increasing_id().alias("list_id"), *event_columns, "recommended_jobs"))
+    list_id = F.monotonically_increasing_id().alias("list_id")
+    lists = materialize(shown.select(list_id, *event_columns, "recommended_jobs"))
     entries = lists.select("list_id", *event_columns, F.posexplode("recommended_jobs").alias("place", "entry")).select(
         "list_id", *event_columns, (F.col("place") + 1).alias("list_no"), "entry.*"
     )
@@ -68,7 +69,9 @@ def click_through(sessions: DataFrame) -> DataFrame:
         F.bool_or(is_type(VIEW)).alias("clicked"), F.bool_or(is_type(APPLY)).alias("applied")
     )
     counts = shown.join(reactions, ["session_id", "job_id"], "left").groupBy("model_version", "rank").agg(
-        F.count("*").alias("impressions"), F.count_if("clicked").alias("clicked"), F.count_if("applied").alias("applied")
+        F.count("*").alias("impressions"),
+        F.count_if("clicked").alias("clicked"),
+        F.count_if("applied").alias("applied"),
     )
     return counts.withColumn("click_rate", F.col("clicked") / F.col("impressions"))
 
@@ -88,12 +91,12 @@ def funnel(sessions: DataFrame) -> DataFrame:
 
 def event_schema_unify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring the main event log and the web client's log into one typed schema."""
-    return unified_events(read_input(spark, data_dir, "behavior_events"), read_input(spark, data_dir, "session_events"))
+    return unified_events(*read_inputs(spark, data_dir, "behavior_events", "session_events"))
 
 
 def recommendation_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack the shown recommendation lists into rows with posting details."""
-    return impressions(read_input(spark, data_dir, "session_events"), read_input(spark, data_dir, "job_catalog"))
+    return impressions(*read_inputs(spark, data_dir, "session_events", "job_catalog"))
 
 
 def recommendation_click_through(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the catalog's columns mean to the jobs that read it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.numeric import is_usable_embedding
@@ -10,6 +10,8 @@ from jobloom.functions.text import join_filled, trimmed
 FEED_SOURCE = "dummy"
 CRAWLER_SOURCE = "scraper"
 
+DEFAULT_EMBEDDING_SIZE = 64
+
 TEXT_COLUMNS = (
     "title",
     "company",
@@ -50,7 +52,13 @@ def newest_first() -> list[Column]:
     return [F.desc("created_at"), F.asc("id")]
 
 
+def has_usable_embedding(spark: SparkSession) -> Column:
+    """Whether a row's ``embedding`` can be searched. Its size is the setting ``spark.jobloom.embeddingSize``."""
+    size = spark.conf.get("spark.jobloom.embeddingSize", str(DEFAULT_EMBEDDING_SIZE))
+    return is_usable_embedding("embedding", int(size))
+
+
 def vectors_of(rows: DataFrame, id_column: str, *columns: Column | str) -> DataFrame:
     """The rows with a usable ``embedding``, as the ``id`` and ``vector`` that a neighbour search takes."""
-    usable = rows.where(is_usable_embedding("embedding"))
+    usable = rows.where(has_usable_embedding(rows.sparkSession))
     return usable.select(F.col(id_column).alias("id"), F.col("embedding").alias("vector"), *columns)

@@ -133,7 +133,8 @@ FROM job_catalog GROUP BY source
 """
 
 INDEX_FAILURE_TRIAGE_SQL = """
-SELECT run_date, coalesce(error_type, 'unknown') AS reason, coalesce(status IN (429, 502, 503, 504), false) AS retryable,
+SELECT run_date, coalesce(error_type, 'unknown') AS reason,
+       coalesce(status IN (429, 502, 503, 504), false) AS retryable,
        count(*) AS failure_count,
        count(*) FILTER (EXISTS (FROM index_responses WHERE run_date = failure.run_date AND job_id = failure.job_id
                                 AND attempt > 1 AND status BETWEEN 200 AND 299)) AS recovered_count
@@ -142,7 +143,8 @@ GROUP BY run_date, reason, retryable
 """
 
 INDEX_CATALOG_RECONCILIATION_SQL = """
-SELECT job_id, CASE WHEN indexed_at IS NULL THEN 'missing' WHEN updated_at IS NULL THEN 'orphan' ELSE 'stale' END AS problem,
+SELECT job_id,
+       CASE WHEN indexed_at IS NULL THEN 'missing' WHEN updated_at IS NULL THEN 'orphan' ELSE 'stale' END AS problem,
        updated_at, indexed_at
 FROM (SELECT id AS job_id, updated_at FROM job_catalog WHERE source = 'dummy')
 FULL JOIN (SELECT job_id, max(logged_at) AS indexed_at FROM index_responses

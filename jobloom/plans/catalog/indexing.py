@@ -6,13 +6,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from jobloom.functions.numeric import total
 from jobloom.functions.times import iso_seconds_text
 from jobloom.plans.catalog.columns import FEED_SOURCE, TEXT_COLUMNS, search_text
 from jobloom.session import materialize, output_folder
 from jobloom.sources.index import Document, FolderIndex, IndexSink
-from jobloom.sources.inputs import read_input
+from jobloom.sources.inputs import read_input, read_inputs
 from jobloom.sources.outputs import write_report, write_summary
 
 # Limits of one bulk request, and the HTTP statuses of failures that pass by themselves.
@@ -78,8 +79,8 @@ def send_documents(
     because documents are keyed by id.
     """
     sized = documents.withColumn("doc_bytes", F.octet_length("document").cast("long"))
-    answer_columns = {"batch_id": "string", "status": "int", "error_type": "string"}
-    schema = sized.drop("document").withColumns({name: F.lit(None).cast(kind) for name, kind in answer_columns.items()})
+    answer_fields = StructType.fromDDL("batch_id string, status int, error_type string")
+    schema = StructType([*sized.drop("document").schema, *answer_fields])
 
     def send(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
@@ -87,7 +88,7 @@ def send_documents(
             for start, length in batch_bounds(chunk["doc_bytes"].to_pylist(), max_documents, max_bytes):
                 yield _deliver(sink, f"{partition}-{number}-{start}", chunk.slice(start, length))
 
-    return materialize(sized.mapInArrow(send, schema.schema))
+    return materialize(sized.mapInArrow(send, schema))
 
 
 def load_index(catalog: DataFrame, sink: IndexSink, out_dir: str) -> DataFrame:
@@ -105,9 +106,15 @@ def failure_triage(responses: DataFrame) -> DataFrame:
     document = ["run_date", "job_id"]
     first_failures = responses.where((F.col("attempt") == 1) & ~_succeeded())
     failures = first_failures.groupBy(*document, _reason(), _retryable().alias("retryable")).count()
-    recoveries = responses.where((F.col("attempt") > 1) & _succeeded()).select(*document, F.lit(True).alias("recovered"))
-    return failures.join(recoveries.distinct(), document, "left").groupBy("run_date", "reason", "retryable").agg(
-        F.sum("count").alias("failure_count"), total(F.when(F.col("recovered"), F.col("count"))).alias("recovered_count")
+    later_successes = responses.where((F.col("attempt") > 1) & _succeeded())
+    recoveries = later_successes.select(*document, F.lit(True).alias("recovered")).distinct()
+    return (
+        failures.join(recoveries, document, "left")
+        .groupBy("run_date", "reason", "retryable")
+        .agg(
+            F.sum("count").alias("failure_count"),
+            total(F.when(F.col("recovered"), F.col("count"))).alias("recovered_count"),
+        )
     )
 
 
@@ -118,10 +125,12 @@ def index_drift(catalog: DataFrame, responses: DataFrame) -> DataFrame:
     indexed = successes.groupBy("job_id").agg(F.max("logged_at").alias("indexed_at"))
     updated_at, indexed_at = F.col("updated_at"), F.col("indexed_at")
     problem = (
-        F.when(indexed_at.isNull(), "missing").when(updated_at.isNull(), "orphan").when(updated_at > indexed_at, "stale")
+        F.when(indexed_at.isNull(), "missing")
+        .when(updated_at.isNull(), "orphan")
+        .when(updated_at > indexed_at, "stale")
     )
-    compared = expected.join(indexed, "job_id", "full").select("job_id", problem.alias("problem"), updated_at, indexed_at)
-    return compared.where(F.col("problem").isNotNull())
+    drifted = expected.join(indexed, "job_id", "full").where(problem.isNotNull())
+    return drifted.select("job_id", problem.alias("problem"), updated_at, indexed_at)
 
 
 def search_index_load(
@@ -144,4 +153,4 @@ def index_failure_triage(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def index_catalog_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where failed loads have let the search index drift from the catalog."""
-    return index_drift(read_input(spark, data_dir, "job_catalog"), read_input(spark, data_dir, "index_responses"))
+    return index_drift(*read_inputs(spark, data_dir, "job_catalog", "index_responses"))

@@ -90,7 +90,8 @@ def file_accounts(records: DataFrame, title: Column) -> DataFrame:
 def posting_import_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line and record of the import folder, per file, without importing anything."""
     records = with_texts(line_records(read_import_lines(spark, data_dir)), TITLE_PATHS)
-    return file_accounts(records, F.when(is_kind(CRAWLER_RECORD), crawler_record_title()).otherwise(feed_record_title()))
+    title = F.when(is_kind(CRAWLER_RECORD), crawler_record_title()).otherwise(feed_record_title())
+    return file_accounts(records, title)
 
 
 def scraped_posting_normalize(spark: SparkSession, data_dir: str) -> DataFrame:

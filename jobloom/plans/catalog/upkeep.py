@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.ids import is_placeholder, stable_id
-from jobloom.functions.numeric import is_usable_embedding
 from jobloom.functions.text import is_filled
+from jobloom.plans.catalog.columns import has_usable_embedding
 from jobloom.plans.market.feed import trait
 from jobloom.session import output_folder
 from jobloom.sources.inputs import read_input
@@ -57,7 +57,7 @@ def coverage_by_source(catalog: DataFrame) -> DataFrame:
     counts = catalog.groupBy("source").agg(
         F.count("*").alias("posting_count"),
         F.count("embedding").alias("embedded_count"),
-        F.count_if(is_usable_embedding("embedding")).alias("usable_count"),
+        F.count_if(has_usable_embedding(catalog.sparkSession)).alias("usable_count"),
     )
     return counts.withColumn("coverage", F.col("usable_count") / F.col("posting_count"))
 

@@ -11,7 +11,8 @@ _DEADLINE = string_at("reply", "employment_deadline")
 
 SCRAPED_POSTING_STORE_SQL = rf"""
 SELECT company_id, url AS company_url, company_name, {_strings("job_title", "categories", "employment_type")},
-       if(regexp_full_match({_DEADLINE}, '\d{{4}}-\d\d-\d\d'), try_cast({_DEADLINE} AS DATE), NULL) AS employment_deadline,
+       if(regexp_full_match({_DEADLINE}, '\d{{4}}-\d\d-\d\d'),
+          try_cast({_DEADLINE} AS DATE), NULL) AS employment_deadline,
        {_strings("region", "required_skills", "experience", "education", "job_description", "requirements")},
        fetched_at AS scraped_at, count(*) OVER (PARTITION BY company_id, url) - 1 AS skipped_count
 FROM (SELECT *, {reply_json("model_reply")} AS reply FROM career_pages WHERE page_kind = 'detail')

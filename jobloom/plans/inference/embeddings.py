@@ -1,16 +1,20 @@
-"""Vectors for postings, survey profiles and resumes, all in one space."""
+"""Vectors for postings, survey profiles, resumes and search texts, all in one space."""
 
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobloom.operators.neighbours import nearest
+from jobloom.operators.parsing import computed_once
 from jobloom.plans.catalog.columns import search_text
 from jobloom.plans.models.text_vectors import TermEncoder
 from jobloom.plans.people.documents import resume_texts
 from jobloom.plans.people.profiles import merged_profiles, profile_text
+from jobloom.plans.search.listing import EXACT_FILTERS
+from jobloom.plans.search.ranked import VECTOR_HITS, as_hits
 from jobloom.session import output_folder
-from jobloom.sources.inputs import read_input
+from jobloom.sources.inputs import read_input, read_inputs
 from jobloom.sources.sentence_model import SentenceEncoder
 from jobloom.sources.stored import StoredTable
 
@@ -29,6 +33,12 @@ def texts_to_embed(catalog: DataFrame, submissions: DataFrame, documents: DataFr
     return reduce(DataFrame.union, kinds)
 
 
+def _encoder(catalog: DataFrame, out_dir: str, sentence_model: str | None) -> SentenceEncoder | TermEncoder:
+    if sentence_model:
+        return SentenceEncoder.load(catalog.sparkSession, sentence_model)
+    return TermEncoder.learn(catalog, search_text(), StoredTable(catalog.sparkSession, out_dir, "text_embedding_terms"))
+
+
 def posting_model_embedding(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, sentence_model: str | None = None
 ) -> DataFrame:
@@ -37,14 +47,23 @@ def posting_model_embedding(
     Without a model, term weights learned from the catalog take its place; ``encoder`` says which it was.
     """
     out_dir = output_folder(spark, out_dir)
-    catalog, submissions, documents = (
-        read_input(spark, data_dir, name) for name in ("job_catalog", "survey_submissions", "user_documents")
-    )
-    if sentence_model:
-        encoder = SentenceEncoder.load(spark, sentence_model)
-    else:
-        encoder = TermEncoder.learn(catalog, search_text(), StoredTable(spark, out_dir, "text_embedding_terms"))
-    vectors = texts_to_embed(catalog, submissions, documents).select(
-        "kind", "id", F.lit(encoder.name).alias("encoder"), encoder.encode("text").alias("vector")
-    )
+    catalog = read_input(spark, data_dir, "job_catalog")
+    texts = texts_to_embed(catalog, *read_inputs(spark, data_dir, "survey_submissions", "user_documents"))
+    encoder = _encoder(catalog, out_dir, sentence_model)
+    vectors = texts.select("kind", "id", F.lit(encoder.name).alias("encoder"), encoder.encode("text").alias("vector"))
     return StoredTable(spark, out_dir, "text_embeddings").replace(vectors)
+
+
+def text_vector_search(
+    spark: SparkSession, data_dir: str, sentence_model: str | None = None, k: int = VECTOR_HITS
+) -> DataFrame:
+    """Vector search from text alone: embed the queries and the postings, then rank by cosine after exact filters."""
+    queries, catalog = read_inputs(spark, data_dir, "search_queries", "job_catalog")
+    encoder = _encoder(catalog, output_folder(spark, None), sentence_model)
+
+    def embedded(rows: DataFrame, id_column: str, text: Column) -> DataFrame:
+        encoded = computed_once(rows, vector=encoder.encode(text)).where(F.col("vector").isNotNull())
+        return encoded.select(F.col(id_column).alias("id"), "vector", *EXACT_FILTERS)
+
+    asked, offered = embedded(queries, "query_id", F.col("query_text")), embedded(catalog, "id", search_text())
+    return as_hits(nearest(asked, offered, k, EXACT_FILTERS))

@@ -10,16 +10,16 @@ from pyspark.sql import functions as F
 from jobloom.functions.text import filled, is_filled
 from jobloom.operators.joins import lookup_join
 from jobloom.operators.prompting import message, with_replies
-from jobloom.operators.ranking import ranked_list, top_per_group
+from jobloom.operators.ranking import ranked_list
 from jobloom.plans.crawl.openings import OPENING_FIELDS, with_opening_fields
 from jobloom.plans.crawl.pages import with_visible_text
 from jobloom.plans.people.documents import resume_texts, with_grading
 from jobloom.plans.people.profiles import ANSWERS, merged_profiles
 from jobloom.plans.recommend.from_resumes import resume_candidates, with_match_scores
-from jobloom.plans.search.chat import HISTORY_TURNS, SPEAKING_ROLES, chat_contexts, latest_turn_first
+from jobloom.plans.search.chat import chat_contexts, recent_turns
 from jobloom.session import materialize, output_folder
 from jobloom.sources.chat_model import ChatModel
-from jobloom.sources.inputs import read_input
+from jobloom.sources.inputs import read_input, read_inputs
 from jobloom.sources.stored import StoredTable
 
 GRADING_TASK = (
@@ -42,6 +42,8 @@ ADVICE_TASK = (
     "if there are any, and say so when they do not hold the answer."
 )
 
+EXTRACTING_TEMPERATURE, JUDGING_TEMPERATURE, CHATTING_TEMPERATURE = 0.0, 0.2, 0.4
+
 
 def _facts(heading: str, *names: str) -> Column:
     """A heading and one ``name: value`` line per filled column; null if there is none."""
@@ -50,7 +52,8 @@ def _facts(heading: str, *names: str) -> Column:
 
 
 def _with_messages(rows: DataFrame, task: str, *sections: Column) -> DataFrame:
-    return rows.withColumn("messages", F.array(message("system", task), message("user", F.concat_ws("\n\n", *sections))))
+    question = message("user", F.concat_ws("\n\n", *sections))
+    return rows.withColumn("messages", F.array(message("system", task), question))
 
 
 def grading_requests(documents: DataFrame, submissions: DataFrame) -> DataFrame:
@@ -70,15 +73,20 @@ def matching_requests(documents: DataFrame, catalog: DataFrame) -> DataFrame:
     return _with_messages(pairs, MATCHING_TASK, _facts("applicant", "resume_text"), F.col("posting"))
 
 
+def _histories(conversations: DataFrame, questions: DataFrame) -> DataFrame:
+    """Per conversation: the ``history`` of messages in the turns just before its ``question``."""
+    asked_at = questions.select("conv_id", F.col("question.turn").alias("asked_at"))
+    earlier = lookup_join(conversations, asked_at, ["conv_id"]).where(F.col("turn") < F.col("asked_at"))
+    recent = recent_turns(earlier).dropna(subset="text").withColumnRenamed("message_no", "rank")
+    in_order = ranked_list(F.struct("role", F.col("text").alias("content")).alias("message"))
+    return recent.groupBy("conv_id").agg(in_order["message"].alias("history"))
+
+
 def chat_requests(conversations: DataFrame, catalog: DataFrame) -> DataFrame:
     """For the last question of each conversation: the ``messages`` with retrieved postings and the turns before."""
     asked = conversations.where((F.col("role") == "user") & is_filled("text") & F.col("turn").isNotNull())
     questions = materialize(asked.groupBy("conv_id").agg(F.max(F.struct("turn", "text")).alias("question")))
-    earlier = lookup_join(conversations, questions.select("conv_id", F.col("question.turn").alias("asked_at")), ["conv_id"])
-    recent = top_per_group(earlier.where(F.col("turn") < F.col("asked_at")), ["conv_id"], latest_turn_first(), HISTORY_TURNS)
-    spoken = recent.where(F.col("role").isin(*SPEAKING_ROLES) & F.col("text").isNotNull())
-    oldest_first = F.reverse(ranked_list(F.struct("role", F.col("text").alias("content")).alias("message")))
-    histories = spoken.groupBy("conv_id").agg(oldest_first["message"].alias("history"))
+    histories = _histories(conversations, questions)
     as_queries = questions.select(F.col("conv_id").alias("query_id"), F.col("question.text").alias("query_text"))
     contexts = chat_contexts(as_queries, catalog).withColumnRenamed("query_id", "conv_id")
     messages = F.concat(
@@ -101,10 +109,10 @@ def document_model_grading(
     out_dir = output_folder(spark, out_dir)
     documents = read_input(spark, data_dir, "user_documents").drop("embedding")
     requests = grading_requests(documents, read_input(spark, data_dir, "survey_submissions"))
-    graded = with_grading(with_replies(requests, model, 0.2, out_dir)).select(
-        "document_id", "user_id", "messages", "reply_status", "parsed", "total_score", "ai_summary", "scores", "feedbacks"
-    )
-    return StoredTable(spark, out_dir, "document_gradings").replace(graded)
+    graded = with_grading(with_replies(requests, model, JUDGING_TEMPERATURE, out_dir))
+    grading = ["parsed", "total_score", "ai_summary", "scores", "feedbacks"]
+    rows = graded.select("document_id", "user_id", "messages", "reply_status", *grading)
+    return StoredTable(spark, out_dir, "document_gradings").replace(rows)
 
 
 def candidate_model_scoring(
@@ -115,8 +123,8 @@ def candidate_model_scoring(
     A candidate without a reply keeps its cosine, in percent, as its score; ``scored_by`` tells the two apart.
     """
     out_dir = output_folder(spark, out_dir)
-    requests = matching_requests(read_input(spark, data_dir, "user_documents"), read_input(spark, data_dir, "job_catalog"))
-    scored = with_match_scores(with_replies(_unanswered(requests), model, 0.2, out_dir))
+    requests = matching_requests(*read_inputs(spark, data_dir, "user_documents", "job_catalog"))
+    scored = with_match_scores(with_replies(_unanswered(requests), model, JUDGING_TEMPERATURE, out_dir))
     replied = F.col("model_reply").isNotNull()
     rows = scored.select(
         "user_id",
@@ -139,7 +147,7 @@ def page_field_extraction(
     out_dir = output_folder(spark, out_dir)
     pages = with_visible_text(read_input(spark, data_dir, "career_pages"))
     requests = _with_messages(pages, EXTRACTION_TASK, F.col("text")).select("page_id", "url", "messages", "model_reply")
-    extracted = with_opening_fields(with_replies(requests, model, 0.0, out_dir)).drop("model_reply")
+    extracted = with_opening_fields(with_replies(requests, model, EXTRACTING_TEMPERATURE, out_dir)).drop("model_reply")
     return StoredTable(spark, out_dir, "page_fields").replace(extracted)
 
 
@@ -148,5 +156,6 @@ def chat_model_answers(
 ) -> DataFrame:
     """Have a language model answer the last question of each conversation from matching postings."""
     out_dir = output_folder(spark, out_dir)
-    requests = chat_requests(read_input(spark, data_dir, "conversations"), read_input(spark, data_dir, "job_catalog"))
-    return StoredTable(spark, out_dir, "chat_answers").replace(with_replies(_unanswered(requests), model, 0.4, out_dir))
+    requests = chat_requests(*read_inputs(spark, data_dir, "conversations", "job_catalog"))
+    answers = with_replies(_unanswered(requests), model, CHATTING_TEMPERATURE, out_dir)
+    return StoredTable(spark, out_dir, "chat_answers").replace(answers)

@@ -8,7 +8,7 @@ from jobloom.functions.numeric import percent, total
 from jobloom.functions.text import distinct_entries
 from jobloom.plans.behavior.features import counts_per_posting
 from jobloom.plans.market.feed import latest_postings, trait
-from jobloom.sources.inputs import read_input
+from jobloom.sources.inputs import read_input, read_inputs
 
 
 def _each_and_unset(values: Column | str) -> Column:
@@ -71,4 +71,4 @@ def posting_feed_filter(
 
 def skill_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the demand for each skill against the interest that its postings draw."""
-    return conversion_by_skill(read_input(spark, data_dir, "postings"), read_input(spark, data_dir, "behavior_events"))
+    return conversion_by_skill(*read_inputs(spark, data_dir, "postings", "behavior_events"))

@@ -180,7 +180,9 @@ def popularity_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_table(postings, events)
 
 
-def job_popularity_train(spark: SparkSession, data_dir: str, out_dir: str | None = None, step: str = "all") -> DataFrame:
+def job_popularity_train(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, step: str = "all"
+) -> DataFrame:
     """Train, evaluate and save the popularity model, then score and grade every posting.
 
     ``step`` may confine the run to ``train`` (returns the errors), ``predict`` (with the saved model) or
@@ -233,7 +235,9 @@ def popularity_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None
     return scores_by_category(scores)
 
 
-def popularity_top_postings(spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int = 10) -> DataFrame:
+def popularity_top_postings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, limit: int = 10
+) -> DataFrame:
     """The postings with the highest stored popularity. Trains first if there is no table yet."""
     scores = _stored_scores(spark, data_dir, output_folder(spark, out_dir))
     return most_popular(scores, read_input(spark, data_dir, "postings"), limit)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.times import utc_now
 from jobloom.operators.kmeans import lloyd, standardized
-from jobloom.operators.positions import numbered, slice_spans, sliced
+from jobloom.operators.positions import with_positions
 from jobloom.plans.behavior.features import USER_FEATURES, features_per_user
 from jobloom.session import materialize, output_folder
 from jobloom.sources.inputs import find_input, read_input
@@ -76,9 +76,7 @@ def store_segments(events: DataFrame, out_dir: str, k: int = CLUSTERS) -> DataFr
 
 def reproducible_clusters(features: DataFrame, k: int = CLUSTERS) -> DataFrame:
     """``cluster_id`` and ``distance`` per user, by k-means that starts from equal bands of the apply rate."""
-    order = ["apply_rate", "user_id"]
-    ordered = sliced(materialize(features).withColumn("everyone", F.lit(True)), order)
-    placed = numbered(ordered, slice_spans(ordered, "everyone"), "everyone", order)
+    placed = with_positions(features.withColumn("everyone", F.lit(True)), "everyone", ["apply_rate", "user_id"])
     band = F.expr(f"int({k} * (position - 1) div total)").alias("cluster_id")
     start = materialize(placed.select("user_id", band, *USER_FEATURES))
     points = materialize(standardized(start, USER_FEATURES))
@@ -93,7 +91,8 @@ def user_segmentation(
         raise ValueError(f"step must be all or validate, not {step!r}")
     events = find_input(spark, data_dir, "behavior_events").read_required()
     if step == "validate":
-        return events.groupBy("event_type").agg(F.count("*").alias("events"), F.count_distinct("user_id").alias("users"))
+        figures = [F.count("*").alias("events"), F.count_distinct("user_id").alias("users")]
+        return events.groupBy("event_type").agg(*figures)
     return store_segments(events, output_folder(spark, out_dir), k).drop("analyzed_at")
 
 

@@ -92,4 +92,5 @@ def posting_text_vectors(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = output_folder(spark, out_dir)
     texts = read_input(spark, data_dir, "job_catalog").select("id", embed_text().alias("embed_text"))
     encoder = TermEncoder.learn(texts, "embed_text", StoredTable(spark, out_dir, TERM_TABLE))
-    return StoredTable(spark, out_dir, "posting_vectors").replace(texts.withColumn("vector", encoder.encode("embed_text")))
+    vectors = texts.withColumn("vector", encoder.encode("embed_text"))
+    return StoredTable(spark, out_dir, "posting_vectors").replace(vectors)

@@ -1,6 +1,7 @@
 """The nightly analysis and the gate in front of it."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,8 +17,7 @@ from jobloom.plans.market.trends import TREND_REPORTS
 from jobloom.plans.models.popularity import train_and_score, training_table
 from jobloom.plans.models.segments import store_segments
 from jobloom.session import output_folder
-from jobloom.sources import files
-from jobloom.sources.inputs import DAILY_FILE_PREFIXES, DAILY_FILE_SUFFIX, Input, find_input, read_input
+from jobloom.sources.inputs import DAILY_FILE_PREFIXES, DAILY_FILE_SUFFIX, Input, find_input
 from jobloom.sources.outputs import small_frame, write_summary
 
 TASK_RETRIES = 2
@@ -30,33 +30,37 @@ def require_rows(row_counts: dict[str, int]) -> None:
         raise InputError(f"Empty input: {', '.join(empty)}")
 
 
-def _count_files(rows: DataFrame, file: Column, is_record: Column) -> tuple[int, int]:
+def _files_and_records(rows: DataFrame, file: Column, is_record: Column) -> tuple[int, int]:
     per_file = rows.groupBy(file).agg(F.count_if(is_record).alias("records"))
     return tuple(per_file.agg(F.count("*"), total("records")).first())
 
 
-def _count_input(spark: SparkSession, data_dir: str, name: str) -> tuple[int, int]:
-    """Daily files and non-blank lines of an input: from the files themselves or, once loaded, from their table."""
-    prefix = DAILY_FILE_PREFIXES[name]
-    daily_files = f"{data_dir}/{prefix}*{DAILY_FILE_SUFFIX}"
-    if files.exists(spark, daily_files):
-        lines = spark.read.text(daily_files)
+def _count_lines(source: Input) -> tuple[int, int]:
+    """The files and non-blank lines of an input: the files themselves, or those from which a table was loaded."""
+    if source.name == "posting_lines":
+        name = F.col("file_name")
+        is_feed = name.startswith(DAILY_FILE_PREFIXES["postings"]) & name.endswith(DAILY_FILE_SUFFIX)
+        return _files_and_records(source.read().where(is_feed), name, trimmed("line") != "")
+    if source.format == "json" and not source.has_quarantine:
+        lines = source.spark.read.text(source.path)
         return len(lines.inputFiles()), lines.where(trimmed("value") != "").count()
-    try:
-        if name == "behavior_events":
-            return _count_files(read_input(spark, data_dir, name), date_prefix("timestamp"), F.lit(True))
-        file_name = F.col("file_name")
-        lines = read_input(spark, data_dir, "posting_lines")
-    except InputError:
-        return 0, 0
-    feed_lines = lines.where(file_name.startswith(prefix) & file_name.endswith(DAILY_FILE_SUFFIX))
-    return _count_files(feed_lines, file_name, trimmed("line") != "")
+    day = date_prefix("timestamp" if source.name == "behavior_events" else "dates.posted_at")
+    return _files_and_records(source.read(), day, F.lit(True))
+
+
+def _count_first_found(spark: SparkSession, data_dir: str, *names: str) -> tuple[int, int]:
+    for name in names:
+        with suppress(InputError):
+            return _count_lines(find_input(spark, data_dir, name))
+    return 0, 0
 
 
 def input_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None, enforce: bool = False) -> DataFrame:
     """Count and record the files and records of both inputs. With ``enforce``, an empty one stops the run."""
-    inputs = {"postings": "postings", "events": "behavior_events"}
-    counts = {label: _count_input(spark, data_dir, name) for label, name in inputs.items()}
+    counts = {
+        "postings": _count_first_found(spark, data_dir, "posting_lines", "postings"),
+        "events": _count_first_found(spark, data_dir, "behavior_events"),
+    }
     figures = {label: {"files": file_count, "rows": rows} for label, (file_count, rows) in counts.items()}
     write_summary(spark, output_folder(spark, out_dir), "input_gate", figures)
     if enforce:
@@ -70,11 +74,11 @@ def input_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None, e
 
 def _analyses(log: Input, events: DataFrame, postings: DataFrame, out_dir: str) -> dict[str, Callable[[], DataFrame]]:
     """The thirteen analyses, each returning what it stored. The two models go first because they take longest."""
-    traits = posting_traits(postings)
+    behavior, traits = behavior_reports(log), posting_traits(postings)
     return {
         "job_popularity": lambda: train_and_score(training_table(postings, events), out_dir),
         "user_segmentation": partial(store_segments, events, out_dir),
-        **{f"behavior_{step}": partial(report.write, events, out_dir) for step, report in behavior_reports(log).items()},
+        **{f"behavior_{step}": partial(report.write, events, out_dir) for step, report in behavior.items()},
         **{f"trend_{step}": partial(report.write, traits, out_dir) for step, report in TREND_REPORTS.items()},
     }
 

@@ -16,6 +16,7 @@ from jobloom.functions.json_values import (
 from jobloom.functions.text import first_filled
 from jobloom.operators.merge import replace_groups
 from jobloom.operators.parsing import computed_once, with_json
+from jobloom.operators.positions import with_positions
 from jobloom.plans.people.profiles import register_users
 from jobloom.session import materialize, output_folder
 from jobloom.sources.inputs import read_input
@@ -75,10 +76,18 @@ def resume_texts(documents: DataFrame) -> DataFrame:
     return graded.select("user_id", "document_id", text.alias("resume_text"))
 
 
+def document_histories(documents: DataFrame) -> DataFrame:
+    """Every document with its ``total_score`` and its ``position`` among its user's, newest first."""
+    graded = with_grading(documents).select("user_id", "document_id", "doc_type", "title", "total_score", "created_at")
+    newest_first = [F.desc("created_at"), F.desc("document_id")]
+    return with_positions(graded, "user_id", newest_first).withColumnRenamed("total", "document_count")
+
+
 def _child_rows(graded: DataFrame, entries: str) -> DataFrame:
     rows = graded.select("document_id", "user_id", F.posexplode(entries).alias("place", "entry"))
     entry_no = (F.col("place") + 1).alias("entry_no")
-    return rows.select(stable_id(entries, "document_id", "place").alias("id"), "document_id", "user_id", entry_no, "entry.*")
+    entry_id = stable_id(entries, "document_id", "place").alias("id")
+    return rows.select(entry_id, "document_id", "user_id", entry_no, "entry.*")
 
 
 def store_gradings(documents: DataFrame, out_dir: str) -> DataFrame:
@@ -106,3 +115,9 @@ def latest_document_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's newest document of each type, with its scores and feedback nested."""
     newest = with_grading(latest_documents(read_input(spark, data_dir, "user_documents"), "model_reply"))
     return newest.select("user_id", "doc_type", "document_id", "created_at", "document_count", "scores", "feedbacks")
+
+
+def document_history(spark: SparkSession, data_dir: str, doc_type: str | None = None) -> DataFrame:
+    """Each user's documents, of all types or of one, numbered from the newest and with their scores."""
+    documents = read_input(spark, data_dir, "user_documents")
+    return document_histories(documents.where(F.col("doc_type") == doc_type) if doc_type else documents)

@@ -57,3 +57,10 @@ SELECT user_id, doc_type, document_id, created_at, count(*) OVER (PARTITION BY u
 FROM ({GRADED_DOCUMENTS})
 QUALIFY row_number() OVER (PARTITION BY user_id, doc_type ORDER BY created_at DESC, document_id DESC) = 1
 """
+
+DOCUMENT_HISTORY_SQL = f"""
+SELECT user_id, document_id, doc_type, title, total_score, created_at,
+       row_number() OVER (PARTITION BY user_id ORDER BY created_at DESC, document_id DESC) AS position,
+       count(*) OVER (PARTITION BY user_id) AS document_count
+FROM ({GRADED_DOCUMENTS})
+"""

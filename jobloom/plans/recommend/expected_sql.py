@@ -8,7 +8,8 @@ def _nearest(askers: str, k: int, allowed: str = "true") -> str:
     return f"""
     WITH q AS MATERIALIZED (FROM ({askers}) WHERE {usable("embedding")}),
     c AS MATERIALIZED (FROM job_catalog WHERE {usable("embedding")})
-    SELECT *, round(cosine, 6) AS score, row_number() OVER (PARTITION BY asker ORDER BY score DESC, found)::INTEGER AS rank
+    SELECT *, round(cosine, 6) AS score,
+           row_number() OVER (PARTITION BY asker ORDER BY score DESC, found)::INTEGER AS rank
     FROM (SELECT asker, c.id AS found, {cosine("q.embedding", "c.embedding")} AS cosine FROM q JOIN c ON {allowed})
     QUALIFY rank <= {k}
     """
@@ -16,7 +17,8 @@ def _nearest(askers: str, k: int, allowed: str = "true") -> str:
 
 def _newest_for_unserved(askers: str, k: int, allowed: str = "true") -> str:
     return f"""
-    SELECT asker, c.id AS found, row_number() OVER (PARTITION BY asker ORDER BY c.created_at DESC, c.id)::INTEGER AS rank
+    SELECT asker, c.id AS found,
+           row_number() OVER (PARTITION BY asker ORDER BY c.created_at DESC, c.id)::INTEGER AS rank
     FROM ({askers}) AS q JOIN job_catalog AS c ON {allowed}
     WHERE asker NOT IN (SELECT asker FROM near) QUALIFY rank <= {k}
     """
@@ -86,3 +88,8 @@ SELECT user_id, job_id,
        match_score, reason, title, company, location, job_type, career_type, salary, deadline
 FROM scored LEFT JOIN job_catalog ON id = job_id QUALIFY rank <= 5
 """
+
+GENERAL_RECOMMENDATION_DETAILS_SQL = f"""
+SELECT user_id, job_id, rank, method, title, company, location, job_type, career_type, salary, deadline
+FROM ({GENERAL_RECOMMENDATIONS_REFRESH_SQL}) JOIN job_catalog ON id = job_id
+"""

@@ -1,6 +1,6 @@
 """Recommendations from what users answered in the preference survey."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.ids import stable_id
@@ -9,14 +9,17 @@ from jobloom.operators.joins import lookup_join
 from jobloom.operators.merge import replace_groups
 from jobloom.operators.neighbours import nearest, nearest_approx
 from jobloom.operators.ranking import first_per_group, top_per_group
-from jobloom.operators.substring import substring_join
+from jobloom.operators.substring import row_per_field, substring_join
 from jobloom.plans.catalog.columns import newest_first, vectors_of
 from jobloom.plans.people.profiles import ANSWERS, answers_text, merged_profiles
+from jobloom.plans.recommend.from_resumes import with_posting_details
 from jobloom.session import materialize, output_folder
 from jobloom.sources.inputs import read_input
 from jobloom.sources.stored import StoredTable
 
 RECOMMENDATIONS = 10
+GENERAL_TABLE = "general_recommendations"
+
 # The reason shown with a recommendation: "similarity by survey", with the cosine in percent.
 REASON_FORMAT = "설문 기반 유사도 %.1f%%"
 
@@ -51,23 +54,19 @@ def closest_postings(submissions: DataFrame, catalog: DataFrame, k: int = RECOMM
     )
 
 
-def _by_field(**values: Column) -> Column:
-    return F.inline(F.array(*(F.struct(F.lit(name).alias("field"), value.alias("value")) for name, value in values.items())))
-
-
 def newest_loose_matches(profiles: DataFrame, catalog: DataFrame, k: int) -> DataFrame:
     """Per profile: the ``k`` newest postings that contain any of its wishes, or of all if it has none.
 
     The newest matches of a user are among the newest of each wish, and those among the newest of each column
     value. Both cuts are made first, so a user meets at most ``k`` postings per wish.
     """
-    lowered = {name: F.lower(name) for name in _LOOSE_WISHES}
+    each_field = row_per_field("value", {name: F.lower(name) for name in _LOOSE_WISHES} | {"all": F.lit("")})
     wishless = ~is_filled(F.concat_ws("", *_LOOSE_WISHES))
-    wishes = profiles.select("user_id", wishless.alias("wishless"), _by_field(**lowered, all=F.lit("")))
+    wishes = profiles.select("user_id", wishless.alias("wishless"), each_field)
     wishes = wishes.where(F.when(F.col("field") == "all", F.col("wishless")).otherwise(is_filled("value")))
     wishes = materialize(wishes.select("user_id", "field", F.col("value").alias("needle")))
 
-    values = catalog.select("id", "created_at", _by_field(**lowered, all=F.lit("")))
+    values = catalog.select("id", "created_at", each_field)
     newest = top_per_group(values, ["field", "value"], newest_first(), k)
     found = substring_join(newest.select("id", "created_at", "field", F.array("value").alias("texts")), wishes)
     wish = ["field", "needle"]
@@ -119,5 +118,16 @@ def general_recommendations_refresh(
     """Replace the stored recommendations of every surveyed user; other users keep theirs."""
     submissions = read_input(spark, data_dir, "survey_submissions")
     fresh = general_recommendations(submissions, read_input(spark, data_dir, "job_catalog"), k)
-    table = StoredTable(spark, output_folder(spark, out_dir), "general_recommendations")
+    table = StoredTable(spark, output_folder(spark, out_dir), GENERAL_TABLE)
     return table.merge(fresh, replace_groups, ["user_id"], submissions.select("user_id").distinct())
+
+
+def general_recommendation_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The stored general recommendations with posting details, less the postings that have left the catalog.
+
+    The recommendations are computed first if there is no table yet.
+    """
+    out_dir = output_folder(spark, out_dir)
+    table = StoredTable(spark, out_dir, GENERAL_TABLE)
+    stored = table.read() if table.exists() else general_recommendations_refresh(spark, data_dir, out_dir)
+    return with_posting_details(stored, read_input(spark, data_dir, "job_catalog"), "inner")

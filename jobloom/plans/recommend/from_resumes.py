@@ -12,7 +12,7 @@ from jobloom.operators.ranking import first_per_group, ranked_list, top_overall,
 from jobloom.plans.catalog.columns import newest_first, vectors_of
 from jobloom.plans.people.documents import latest_resumes
 from jobloom.session import materialize, output_folder
-from jobloom.sources.inputs import read_input
+from jobloom.sources.inputs import read_input, read_inputs
 from jobloom.sources.outputs import write_report
 from jobloom.sources.stored import StoredTable
 
@@ -76,7 +76,7 @@ def with_posting_details(recommendations: DataFrame, catalog: DataFrame, how: st
 
 def resume_candidate_retrieval(spark: SparkSession, data_dir: str, k: int = CANDIDATES) -> DataFrame:
     """Find the candidate postings for each user's latest resume, to be scored by the matching model."""
-    documents, catalog = read_input(spark, data_dir, "user_documents"), read_input(spark, data_dir, "job_catalog")
+    documents, catalog = read_inputs(spark, data_dir, "user_documents", "job_catalog")
     return resume_candidates(documents, catalog, k)
 
 

@@ -8,7 +8,7 @@ from jobloom.operators.joins import lookup_join
 from jobloom.operators.ranking import ranked_list, top_per_group
 from jobloom.operators.substring import substring_join
 from jobloom.session import materialize
-from jobloom.sources.inputs import read_input
+from jobloom.sources.inputs import read_input, read_inputs
 
 QUESTION_WORDS = 5
 CONTEXT_POSTINGS = 3
@@ -59,7 +59,8 @@ def chat_contexts(queries: DataFrame, catalog: DataFrame) -> DataFrame:
     # Words hold no white space, so none can match across the joined columns.
     texts = F.array(F.lower(F.concat_ws("\n", *_MATCHED_COLUMNS))).alias("texts")
     found = substring_join(catalog.select("id", field, texts), needles)
-    leaders = top_per_group(found, ["needle"], ["id"], CONTEXT_POSTINGS).groupBy("needle").agg(F.collect_list("id").alias("ids"))
+    smallest = top_per_group(found, ["needle"], ["id"], CONTEXT_POSTINGS)
+    leaders = smallest.groupBy("needle").agg(F.collect_list("id").alias("ids"))
     candidates = lookup_join(needles, leaders, ["needle"]).select("query_id", F.explode("ids").alias("id")).distinct()
     sources = materialize(top_per_group(candidates, ["query_id"], ["id"], CONTEXT_POSTINGS))
 
@@ -73,17 +74,12 @@ def chat_contexts(queries: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def latest_turn_first() -> list[Column]:
-    """The order of a conversation from its end. Role and text settle rows that share a turn number."""
-    return [F.desc("turn"), F.desc("role"), F.desc("text")]
-
-
 def recent_turns(conversations: DataFrame, turns: int = HISTORY_TURNS) -> DataFrame:
     """The user's and assistant's messages among the last ``turns`` of each conversation, oldest first.
 
     The cut comes before the role filter, so a system message uses up a place.
     """
-    recent = top_per_group(conversations, ["conv_id"], latest_turn_first(), turns)
+    recent = top_per_group(conversations, ["conv_id"], [F.desc("turn"), F.desc("role"), F.desc("text")], turns)
     spoken = recent.where(F.col("role").isin(*SPEAKING_ROLES))
     message_no = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc("rank")))
     return spoken.select("conv_id", message_no.alias("message_no"), "turn", "role", "text")
@@ -91,7 +87,7 @@ def recent_turns(conversations: DataFrame, turns: int = HISTORY_TURNS) -> DataFr
 
 def chat_context_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrieve three postings for each chat question and build the assistant's context from them."""
-    return chat_contexts(read_input(spark, data_dir, "search_queries"), read_input(spark, data_dir, "job_catalog"))
+    return chat_contexts(*read_inputs(spark, data_dir, "search_queries", "job_catalog"))
 
 
 def chat_history_window(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from jobloom.functions.numeric import total
 from jobloom.operators.statistics import bootstrap_interval, sign_test_p_value
 from jobloom.plans.search.ranked import HYBRID, KEYWORD, NEURAL, RANKED_HITS, keyword_hits, vector_hits, with_fallback
 from jobloom.session import materialize, output_folder
-from jobloom.sources.inputs import read_input
+from jobloom.sources.inputs import read_inputs
 from jobloom.sources.outputs import small_frame, write_report
 
 MODES = (KEYWORD, NEURAL, HYBRID)
@@ -63,7 +63,8 @@ def hits_by_mode(queries: DataFrame, catalog: DataFrame, modes: tuple[str, ...],
         hits[NEURAL] = materialize(vector_hits(queries, catalog, depth))
     if HYBRID in modes:
         hits[HYBRID] = with_fallback(hits[NEURAL], hits[KEYWORD])
-    return reduce(DataFrame.union, (hits[mode].select(F.lit(mode).alias("mode"), "query_id", "job_id", "rank") for mode in modes))
+    labelled = [hits[mode].select(F.lit(mode).alias("mode"), "query_id", "job_id", "rank") for mode in modes]
+    return reduce(DataFrame.union, labelled)
 
 
 def metrics_per_query(
@@ -71,7 +72,8 @@ def metrics_per_query(
 ) -> DataFrame:
     """The ``metrics`` and first hits of each mode for every query with a relevant posting, hitless ones too."""
     gold = catalog.groupBy(F.col("job_type").alias("category")).agg(F.count("*").alias("gold_count"))
-    judged = queries.select("query_id", "category").join(gold, "category").withColumn("mode", F.explode(F.lit(list(modes))))
+    each_mode = F.explode(F.lit(list(modes))).alias("mode")
+    judged = queries.join(gold, "category").select("query_id", "category", "gold_count", each_mode)
     typed_hits = hits.join(catalog.select(F.col("id").alias("job_id"), "job_type"), "job_id")
     rows = judged.join(typed_hits, ["mode", "query_id"], "left")
     rows = rows.withColumn("relevant", F.col("job_type").eqNullSafe(F.col("category")))
@@ -104,7 +106,7 @@ def compare_modes(keyword: DataFrame, neural: DataFrame, seed: int = BOOTSTRAP_S
 
 
 def _evaluate(spark: SparkSession, data_dir: str, modes: tuple[str, ...], metrics: dict) -> DataFrame:
-    queries, catalog = read_input(spark, data_dir, "search_queries"), read_input(spark, data_dir, "job_catalog")
+    queries, catalog = read_inputs(spark, data_dir, "search_queries", "job_catalog")
     hits = hits_by_mode(queries, catalog, modes, depth=max(k for _, k in metrics.values()))
     return materialize(metrics_per_query(queries, catalog, hits, modes, metrics))
 

@@ -42,7 +42,9 @@ KEYWORD_SEARCH_NEWEST_SQL = _pages(
     _where_set(query_text="list_has_any(q.terms, c.terms) OR q.query_text = c.company", **_EQUAL_FILTERS),
 )
 
-_SEARCH_TEXT = "concat_ws(' ', title, job_type, occupation, career_type, location, description, requirements, preferred)"
+_SEARCH_TEXT = """
+concat_ws(' ', title, job_type, occupation, career_type, location, description, requirements, preferred)
+"""
 _RANK = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, job_id)::INTEGER"
 
 KEYWORD_SEARCH_RELEVANCE_SQL = f"""
@@ -62,7 +64,8 @@ asked AS (
     UNION ALL SELECT query_id, true, query_text FROM search_queries),
 field_scores AS (
     SELECT query_id, id AS job_id,
-           boost * sum(ln(1 + (n - df + 0.5) / (df + 0.5)) * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * len / mean_len))) AS value
+           boost * sum(ln(1 + (n - df + 0.5) / (df + 0.5))
+                       * 2.2 * tf / (tf + 1.2 * (0.25 + 0.75 * len / mean_len))) AS value
     FROM counts JOIN fields USING (field) JOIN asked USING (term)
     WHERE whole = (field = 'company') GROUP BY query_id, id, field, boost)
 SELECT query_id, job_id, {_RANK} AS rank, score
@@ -139,7 +142,8 @@ concat('[공고 ', place, E']\nID: ', id, E'\n제목: ', coalesce(title, 'None')
 _HAS_WORD = " OR ".join(f"contains(lower({name}), word)" for name in ("title", "description", "job_type", "company"))
 
 CHAT_CONTEXT_RETRIEVAL_SQL = rf"""
-WITH questions AS (SELECT query_id, {words("lower(query_text)")}[1:5] AS asked FROM search_queries WHERE query_text <> ''),
+WITH questions AS (
+    SELECT query_id, {words("lower(query_text)")}[1:5] AS asked FROM search_queries WHERE query_text <> ''),
 matches AS (
     SELECT query_id, id FROM (SELECT query_id, unnest(asked) AS word FROM questions) JOIN job_catalog ON {_HAS_WORD}
     UNION SELECT query_id, id FROM questions JOIN job_catalog ON len(asked) = 0),
@@ -154,7 +158,8 @@ FROM questions LEFT JOIN sources USING (query_id) GROUP BY query_id
 CHAT_HISTORY_WINDOW_SQL = """
 SELECT conv_id, row_number() OVER (PARTITION BY conv_id ORDER BY place)::INTEGER AS message_no, turn, role, text
 FROM (SELECT *, count(*) OVER (PARTITION BY conv_id) AS turns,
-             row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS FIRST, role NULLS FIRST, text NULLS FIRST) AS place
+             row_number() OVER (PARTITION BY conv_id
+                                ORDER BY turn NULLS FIRST, role NULLS FIRST, text NULLS FIRST) AS place
       FROM conversations)
 WHERE place > turns - 6 AND role IN ('user', 'assistant')
 """

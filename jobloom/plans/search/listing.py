@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from jobloom.functions.text import filled, terms
 from jobloom.operators.joins import join_strategy
 from jobloom.operators.positions import numbered, slice_spans, sliced
-from jobloom.operators.substring import substring_join
+from jobloom.operators.substring import row_per_field, substring_join
 from jobloom.plans.catalog.columns import newest_first
 from jobloom.session import materialize
-from jobloom.sources.inputs import read_input
+from jobloom.sources.inputs import read_inputs
 
 DEFAULT_PAGE_SIZE = 20
 MAX_PAGE_SIZE = 100
@@ -54,11 +54,6 @@ def _page_requests(queries: DataFrame, parameters: dict[str, Column]) -> DataFra
     return queries.select("query_id", search_id, search.alias("search"), *page)
 
 
-def _per_field(column: str, lists: dict[str, Column]) -> Column:
-    """One row per entry of ``lists``: its name as ``field`` and its list as ``column``."""
-    return F.inline(F.array(*(F.struct(F.lit(name).alias("field"), each.alias(column)) for name, each in lists.items())))
-
-
 def _answer(requests: DataFrame, searches: DataFrame, postings: DataFrame, decides: Column) -> DataFrame:
     """Every request's page and total, from anchored ``searches`` and ``postings`` with their lists of ``anchors``.
 
@@ -101,7 +96,7 @@ def substring_pages(queries: DataFrame, catalog: DataFrame) -> DataFrame:
         "all": F.array(F.lit("")),
     }
     lowered = catalog.withColumns({name: F.lower(name) for name in SUBSTRING_FILTERS})
-    haystacks = lowered.select("id", "created_at", "title", *SUBSTRING_FILTERS, _per_field("texts", texts))
+    haystacks = lowered.select("id", "created_at", "title", *SUBSTRING_FILTERS, row_per_field("texts", texts))
     found = substring_join(haystacks, anchored).withColumn("anchors", F.array(F.struct(*_ANCHOR))).drop(*_ANCHOR)
     return _answer(requests, anchored.hint(strategy), found, _passes(SUBSTRING_FILTERS, F.contains))
 
@@ -131,7 +126,7 @@ def keyword_pages(queries: DataFrame, catalog: DataFrame) -> DataFrame:
         "all": F.array(F.lit("")),
     }
     posting = ["id", "created_at", "title", *EXACT_FILTERS]
-    offered = catalog.select(*posting, _per_field("needles", needles))
+    offered = catalog.select(*posting, row_per_field("needles", needles))
     offered = offered.select(*posting, "field", F.explode("needles").alias("needle"))
     asked_for = offered.join(materialize(anchored.select(*_ANCHOR).distinct()).hint(strategy), _ANCHOR, "left_semi")
     per_posting = asked_for.groupBy(*posting).agg(
@@ -145,9 +140,9 @@ def keyword_pages(queries: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def posting_list_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer posting list requests: optional substring filters, newest first, paged, with totals."""
-    return substring_pages(read_input(spark, data_dir, "search_queries"), read_input(spark, data_dir, "job_catalog"))
+    return substring_pages(*read_inputs(spark, data_dir, "search_queries", "job_catalog"))
 
 
 def keyword_search_newest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer keyword searches with exact filters, newest first, paged, with totals."""
-    return keyword_pages(read_input(spark, data_dir, "search_queries"), read_input(spark, data_dir, "job_catalog"))
+    return keyword_pages(*read_inputs(spark, data_dir, "search_queries", "job_catalog"))

@@ -11,7 +11,7 @@ from jobloom.operators.neighbours import nearest
 from jobloom.plans.catalog.columns import SEARCH_TEXT_COLUMNS, vectors_of
 from jobloom.plans.search.listing import EXACT_FILTERS
 from jobloom.session import materialize
-from jobloom.sources.inputs import read_input
+from jobloom.sources.inputs import read_inputs
 
 KEYWORD, NEURAL, HYBRID = "keyword", "neural", "hybrid"
 
@@ -33,7 +33,8 @@ def _whole_value(text: str) -> Column:
     return F.when(is_filled(text), F.array(F.concat(F.lit("="), text))).otherwise(F.array())
 
 
-def _as_hits(ranked: DataFrame) -> DataFrame:
+def as_hits(ranked: DataFrame) -> DataFrame:
+    """Ranked postings under the column names of a search result."""
     return ranked.select("query_id", F.col("id").alias("job_id"), "rank", "score")
 
 
@@ -47,12 +48,12 @@ def keyword_hits(queries: DataFrame, catalog: DataFrame, k: int = RANKED_HITS) -
         terms(remainder).alias("remainder"),
     )
     asked = queries.select("query_id", F.concat(terms("query_text"), _whole_value("query_text")).alias("terms"))
-    return _as_hits(best_field_bm25(documents, asked, SEARCH_FIELDS, k))
+    return as_hits(best_field_bm25(documents, asked, SEARCH_FIELDS, k))
 
 
 def vector_hits(queries: DataFrame, catalog: DataFrame, k: int = RANKED_HITS, filters: Sequence[str] = ()) -> DataFrame:
     """The ``k`` postings nearest to each query's embedding, among those that equal its set ``filters``."""
-    return _as_hits(nearest(vectors_of(queries, "query_id", *filters), vectors_of(catalog, "id", *filters), k, filters))
+    return as_hits(nearest(vectors_of(queries, "query_id", *filters), vectors_of(catalog, "id", *filters), k, filters))
 
 
 def with_fallback(neural: DataFrame, keyword: DataFrame) -> DataFrame:
@@ -63,18 +64,18 @@ def with_fallback(neural: DataFrame, keyword: DataFrame) -> DataFrame:
 
 def keyword_search_relevance(spark: SparkSession, data_dir: str, k: int = RANKED_HITS) -> DataFrame:
     """Rank postings for each query by weighted keyword relevance over several fields."""
-    return keyword_hits(read_input(spark, data_dir, "search_queries"), read_input(spark, data_dir, "job_catalog"), k)
+    return keyword_hits(*read_inputs(spark, data_dir, "search_queries", "job_catalog"), k)
 
 
 def vector_search_filtered(spark: SparkSession, data_dir: str, k: int = VECTOR_HITS) -> DataFrame:
     """The nearest postings for each query vector, after exact filters."""
-    queries, catalog = read_input(spark, data_dir, "search_queries"), read_input(spark, data_dir, "job_catalog")
+    queries, catalog = read_inputs(spark, data_dir, "search_queries", "job_catalog")
     return vector_hits(queries, catalog, k, EXACT_FILTERS)
 
 
 def hybrid_search_fallback(spark: SparkSession, data_dir: str, k: int = RANKED_HITS) -> DataFrame:
     """Serve each query from vector search, and from keyword search only where that finds nothing."""
-    queries, catalog = read_input(spark, data_dir, "search_queries"), read_input(spark, data_dir, "job_catalog")
+    queries, catalog = read_inputs(spark, data_dir, "search_queries", "job_catalog")
     neural = materialize(vector_hits(queries, catalog, k))
     unanswered = queries.join(neural, "query_id", "left_anti")
     return with_fallback(neural, keyword_hits(unanswered, catalog, k)).drop("score")

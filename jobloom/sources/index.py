@@ -70,9 +70,8 @@ class BulkHttpIndex:
     timeout_seconds: float = 120.0
 
     def send(self, batch_id: str, documents: list[Document]) -> list[Answer]:
-        body = b"".join(
-            b"%s\n%s\n" % (json.dumps({"index": {"_id": document.id}}).encode(), document.body) for document in documents
-        )
+        actions = [json.dumps({"index": {"_id": document.id}}).encode() for document in documents]
+        body = b"".join(b"%s\n%s\n" % (action, document.body) for action, document in zip(actions, documents))
         headers = {"Content-Type": "application/x-ndjson", "X-Opaque-Id": batch_id}
         try:
             request = urllib.request.Request(f"{self.url}/_bulk", body, headers)

@@ -1,7 +1,12 @@
 """Reading the inputs of a data folder.
 
-An input called ``name`` is either Parquet, in ``name.parquet``, or JSON lines, in ``name.jsonl`` or the
-folder ``name``. The event log and the posting feed are also found under the names of their daily files.
+An input called ``name`` is the first of these that exists:
+
+* the stored table ``tables/name``, which is how one job's output becomes the next one's input;
+* Parquet in ``name.parquet``;
+* JSON lines in ``name.jsonl`` or in the folder ``name``;
+* for the event log and the posting feed, their daily JSON-lines files;
+* for the event log, the folder that the ingest job writes.
 """
 
 from collections.abc import Callable, Iterator
@@ -16,11 +21,16 @@ from jobloom.errors import InputError
 from jobloom.session import output_folder
 from jobloom.sources import files
 from jobloom.sources.schemas import INPUT_SCHEMAS, POSTINGS
+from jobloom.sources.stored import StoredTable
 
 # How the daily JSON-lines files of the event log and the posting feed are named.
 DAILY_FILE_PREFIXES = {"behavior_events": "user-events-", "postings": "dummy-jobs-"}
 DAILY_FILE_SUFFIX = ".jsonl"
 
+# The folder of ingested events, and the values of its partition column ``outcome``.
+INGESTED_LOG = "event_log"
+STORED, QUARANTINED = "stored", "quarantined"
+
 
 @dataclass(frozen=True)
 class Input:
@@ -30,10 +40,19 @@ class Input:
     name: str
     format: str
     path: str
+    has_quarantine: bool = False
 
-    def read(self) -> DataFrame:
+    def _load(self, reader, path: str) -> DataFrame:
         schema = StructType.fromDDL(INPUT_SCHEMAS[self.name])
-        return self.spark.read.schema(schema).format(self.format).load(self.path).select(*schema.names)
+        columns = list(schema.names)
+        if not self.has_quarantine:
+            return reader.load(path, self.format, schema).select(*columns)
+        rows = reader.load(path, self.format, schema.add("outcome", "string").add("log_date", "string"))
+        return rows.where(F.col("outcome") == STORED).select(*columns)
+
+    def read(self) -> DataFrame:
+        """The rows, with exactly the declared columns."""
+        return self._load(self.spark.read, self.path)
 
     def read_required(self) -> DataFrame:
         """Like ``read``, but an input without rows is an error."""
@@ -42,9 +61,16 @@ class Input:
             raise InputError(f"{self.name} has no rows: {self.path}")
         return rows
 
+    def read_stream(self) -> DataFrame:
+        """The input as a stream that also picks up files added later."""
+        # The file source takes folders and patterns; braces turn the name of a single file into a pattern.
+        folder, _, leaf = self.path.rpartition("/")
+        is_folder = files.exists(self.spark, f"{self.path}/*")
+        return self._load(self.spark.readStream, self.path if is_folder else f"{folder}/{{{leaf}}}")
+
     @contextmanager
     def shared(self, prepare: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
-        """The ``prepare``d rows for several readers. Parquet is read in place; JSON is parsed only once.
+        """The prepared rows, for several readers. Parquet is read in place; JSON is parsed only once.
 
         The parsed rows go to Parquet in the shared folder rather than to a cache: each reader then scans only
         its own columns, and a lost executor takes nothing with it.
@@ -60,15 +86,6 @@ class Input:
         finally:
             folder.discard()
 
-    def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The input as a stream that also picks up files added later."""
-        reader = self.spark.readStream.schema(INPUT_SCHEMAS[self.name]).format(self.format)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # The file source takes folders and patterns; braces turn the name of a single file into a pattern.
-        folder, _, leaf = self.path.rpartition("/")
-        return reader.load(f"{folder}/{{{leaf}}}")
-
     def has_field(self, field: str) -> bool:
         """Whether the files carry ``field`` at all. The declared schema would hide its absence as nulls."""
         if self.format == "parquet":
@@ -79,22 +96,37 @@ class Input:
 
 def find_input(spark: SparkSession, data_dir: str, name: str) -> Input:
     """Locate an input; it is an error if no file holds it."""
-    layouts = [("parquet", f"{name}.parquet"), ("json", f"{name}.jsonl")]
-    if name in DAILY_FILE_PREFIXES:
-        layouts.append(("json", f"{DAILY_FILE_PREFIXES[name]}*{DAILY_FILE_SUFFIX}"))
-    for file_format, leaf in layouts:
-        if files.exists(spark, f"{data_dir}/{leaf}"):
-            return Input(spark, name, file_format, f"{data_dir}/{leaf}")
-    if files.exists(spark, f"{data_dir}/{name}/[!_.]*"):
-        return Input(spark, name, "json", f"{data_dir}/{name}")
+    table, base = StoredTable(spark, data_dir, name), f"{data_dir}/{name}"
+    if snapshot := table.snapshot():
+        return Input(spark, name, "parquet", f"{table.path}/{snapshot}")
+    if files.exists(spark, f"{base}.parquet"):
+        return Input(spark, name, "parquet", f"{base}.parquet")
+    if files.exists(spark, f"{base}.jsonl"):
+        return Input(spark, name, "json", f"{base}.jsonl")
+    if files.exists(spark, f"{base}/[!_.]*"):
+        return Input(spark, name, "json", base)
+    if name in DAILY_FILE_PREFIXES and files.exists(spark, daily_files(data_dir, name)):
+        return Input(spark, name, "json", daily_files(data_dir, name))
+    if name == "behavior_events" and files.exists(spark, f"{data_dir}/{INGESTED_LOG}"):
+        return Input(spark, name, "json", f"{data_dir}/{INGESTED_LOG}", has_quarantine=True)
     raise InputError(f"No file of {name} in {data_dir}")
 
 
+def daily_files(data_dir: str, name: str) -> str:
+    """The pattern of the daily files of the event log or the posting feed."""
+    return f"{data_dir}/{DAILY_FILE_PREFIXES[name]}*{DAILY_FILE_SUFFIX}"
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input with its declared schema."""
     return find_input(spark, data_dir, name).read()
 
 
+def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several inputs."""
+    return [read_input(spark, data_dir, name) for name in names]
+
+
 def read_import_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines of the import folder: ``file_name``, ``line`` and a ``line_id`` that orders each file.
 

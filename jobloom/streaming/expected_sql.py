@@ -22,7 +22,8 @@ parsed AS MATERIALIZED (
 TIMED_EVENTS = f"""
 {_PARSED},
 timed AS MATERIALIZED (
-    SELECT *, time_bucket(INTERVAL 30 SECONDS, event_time) AS window_start, window_start + INTERVAL 30 SECONDS AS window_end,
+    SELECT *, time_bucket(INTERVAL 30 SECONDS, event_time) AS window_start,
+           window_start + INTERVAL 30 SECONDS AS window_end,
            (epoch_us(received_at) - epoch_us(event_time)) / 1e6 AS delay
     FROM (SELECT *, {instant("stamp")} AS event_time, {string_at("event", "event_type")} AS event_type,
                  {boolean_at("event", "is_ai_recommended")} AS is_ai_recommended
@@ -111,13 +112,28 @@ SELECT watermark_seconds, count(message_id) AS message_count,
 FROM unnest([30, 60, 120]) AS candidates(watermark_seconds) LEFT JOIN arrivals ON true GROUP BY watermark_seconds
 """
 
+_SUMMARY = """
+event_type, count(*) AS message_count, avg(waited) AS mean_seconds,
+list(waited ORDER BY waited)[ceil(50 * count(*) / 100)::BIGINT] AS p50_seconds,
+list(waited ORDER BY waited)[ceil(95 * count(*) / 100)::BIGINT] AS p95_seconds,
+min(waited) AS min_seconds, max(waited) AS max_seconds
+"""
+
 DELIVERY_DELAY_SUMMARY_SQL = f"""
-WITH {TIMED_EVENTS}
-SELECT event_type, count(*) AS message_count, avg(delay) AS mean_seconds,
-       list(delay ORDER BY delay)[ceil(50 * count(*) / 100)::BIGINT] AS p50_seconds,
-       list(delay ORDER BY delay)[ceil(95 * count(*) / 100)::BIGINT] AS p95_seconds,
-       min(delay) AS min_seconds, max(delay) AS max_seconds
-FROM timed GROUP BY event_type
+WITH {TIMED_EVENTS} SELECT {_SUMMARY} FROM (SELECT event_type, delay AS waited FROM timed) GROUP BY event_type
+"""
+
+WINDOW_EMISSION_LATENCY_SQL = f"""
+WITH {TIMED_EVENTS},
+closings AS (
+    SELECT window_end, time_bucket(INTERVAL 30 SECONDS, min(received_at)) AS closed_by
+    FROM (SELECT DISTINCT window_end FROM timed)
+    JOIN (SELECT received_at, event_time FROM timed) ON event_time >= window_end + INTERVAL 60 SECONDS
+    GROUP BY window_end)
+SELECT {_SUMMARY}, {tally("waited > 150")} AS over_bound
+FROM (SELECT event_type, (epoch_us(closed_by) - epoch_us(received_at)) / 1e6 + 60 AS waited
+      FROM timed JOIN closings USING (window_end) WHERE received_at < closed_by + INTERVAL 30 SECONDS)
+GROUP BY event_type
 """
 
 STREAM_VIEW_COUNTER_SQL = f"""

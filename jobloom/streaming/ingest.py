@@ -17,6 +17,7 @@ from jobloom.functions.text import date_prefix, is_filled, trimmed
 from jobloom.functions.times import duration_seconds, is_iso_date_or_time, utc_instant
 from jobloom.operators.parsing import computed_once
 from jobloom.session import output_folder
+from jobloom.sources.inputs import INGESTED_LOG, QUARANTINED, STORED
 from jobloom.streaming.messages import EVENT_COLUMNS, decoded, first_problem, with_event
 from jobloom.streaming.runtime import message_stream, run_streams
 
@@ -40,7 +41,6 @@ _ACTIVITY_FIELDS = {
 
 RESEND_HORIZON = "7 days"
 
-STORED, QUARANTINED = "stored", "quarantined"
 _QUARANTINE_COLUMNS = ("message_id", "received_at", "payload", "reason")
 
 
@@ -77,29 +77,29 @@ def checked_for_activity(messages: DataFrame) -> DataFrame:
 def _log_line() -> Column:
     """The payload as it came, on one line, with the message's id added so that the log can be traced back."""
     body = F.regexp_replace(trimmed("payload"), r"[\r\n]|\}\z", "")
-    return F.concat(body, F.lit(', "_message_id": '), F.coalesce(F.col("message_id").cast("string"), F.lit("null")), F.lit("}"))
+    return F.format_string('%s, "_message_id": %s}', body, "message_id")
 
 
 def _outcome() -> Column:
     return F.when(_accepted(), STORED).otherwise(QUARANTINED).alias("outcome")
 
 
-def _stored_or_quarantined(checked: DataFrame, stored_columns: Sequence[str]) -> DataFrame:
-    """Each row with only the columns that its outcome needs; the others are null, which Parquet stores for free."""
+def _by_outcome(stored_columns: Sequence[str]) -> list[Column]:
+    """The columns of a table with its quarantine. A row fills those of its outcome and leaves the others null."""
     shared = [name for name in stored_columns if name in _QUARANTINE_COLUMNS]
-    return checked.select(
-        *shared,
+    return [
+        *map(F.col, shared),
         *(F.when(_accepted(), F.col(name)).alias(name) for name in stored_columns if name not in shared),
         *(F.when(~_accepted(), F.col(name)).alias(name) for name in _QUARANTINE_COLUMNS if name not in shared),
         _outcome(),
-        utc_instant("received_at").alias("arrived_at"),
-    )
+    ]
 
 
 def _append_to_table(rows: DataFrame, out_dir: str, name: str, live: bool) -> DataFrame:
     """Stream ``rows`` into the Parquet table ``out_dir/name``, and return those that it holds as stored."""
-    spark, path, rows = rows.sparkSession, f"{out_dir}/{name}", rows.drop("arrived_at")
-    run_streams(spark, {name: rows.writeStream.format("parquet").partitionBy("outcome").option("path", path)}, out_dir, live)
+    spark, path = rows.sparkSession, f"{out_dir}/{name}"
+    writer = rows.writeStream.format("parquet").partitionBy("outcome").option("path", path)
+    run_streams(spark, {name: writer}, out_dir, live)
     return spark.read.schema(rows.schema).parquet(path).where(F.col("outcome") == STORED)
 
 
@@ -116,7 +116,7 @@ def event_log_ingest(
     The result is read back from the files, so it shows where each message ended up.
     """
     out_dir = output_folder(spark, out_dir)
-    path = f"{out_dir}/event_log"
+    path = f"{out_dir}/{INGESTED_LOG}"
     checked = checked_for_log(message_stream(spark, data_dir, topic), required_keys or REQUIRED_KEYS)
     rejection = F.to_json(F.struct(F.col("message_id").alias("_message_id"), "received_at", "payload", "reason"))
     lines = checked.select(
@@ -125,7 +125,7 @@ def event_log_ingest(
         F.when(_accepted(), F.col("log_date")).alias("log_date"),
     )
     writer = lines.writeStream.format("text").partitionBy("outcome", "log_date").option("path", path)
-    run_streams(spark, {"event_log": writer}, out_dir, live)
+    run_streams(spark, {INGESTED_LOG: writer}, out_dir, live)
 
     accepted = F.col("outcome") == STORED
     written = spark.read.schema("_message_id bigint, event_id string, reason string, outcome string, log_date string")
@@ -146,7 +146,7 @@ def activity_log_load(
         {"id": stable_id("activity", "message_id", "received_at", "payload"), "created_at": F.col("received_at")}
     )
     columns = ["message_id", "user_id", "event_type", *_ACTIVITY_FIELDS, "created_at"]
-    rows = _stored_or_quarantined(checked, ["id", *columns])
+    rows = checked.select(*_by_outcome(["id", *columns]))
     return _append_to_table(rows, output_folder(spark, out_dir), "activity_log", live).select(*columns)
 
 
@@ -166,8 +166,9 @@ def stream_event_decode(
     checks = {"missing_event_id": F.col("event_id").isNotNull(), "bad_timestamp": F.col("event_time").isNotNull()}
     checked = computed_once(decoded(message_stream(spark, data_dir, topic)), reason=first_problem(checks))
     rows = (
-        _stored_or_quarantined(checked, EVENT_COLUMNS)
+        checked.select(*_by_outcome(EVENT_COLUMNS), utc_instant("received_at").alias("arrived_at"))
         .withWatermark("arrived_at", f"{duration_seconds(resend_horizon)} seconds")
         .dropDuplicatesWithinWatermark([*EVENT_COLUMNS, *_QUARANTINE_COLUMNS])
+        .drop("arrived_at")
     )
     return _append_to_table(rows, output_folder(spark, out_dir), "decoded_events", live).select(*EVENT_COLUMNS)

@@ -59,7 +59,9 @@ def view_apply_matches(events: DataFrame, lateness: str = LOG_LATENESS) -> DataF
     return matches.select("view_id", "viewed_at", "apply_event_id", "applied_at", wait)
 
 
-def stream_view_counter(spark: SparkSession, data_dir: str, out_dir: str | None = None, live: bool = False) -> DataFrame:
+def stream_view_counter(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, live: bool = False
+) -> DataFrame:
     """Keep each catalog posting's view counter up to date from the growing event log."""
     out_dir = output_folder(spark, out_dir)
     table = StoredTable(spark, out_dir, "view_counters")

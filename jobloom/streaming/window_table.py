@@ -61,7 +61,8 @@ class WindowTable:
 
     @staticmethod
     def _stamped(counts: DataFrame) -> DataFrame:
-        return counts.select(*WINDOW_COLUMNS, utc_now().alias("loaded_at"), utc_date("window_start").alias("window_date"))
+        day = utc_date("window_start").alias("window_date")
+        return counts.select(*WINDOW_COLUMNS, utc_now().alias("loaded_at"), day)
 
     @staticmethod
     def _days(rows: DataFrame) -> list[str]:

@@ -34,7 +34,8 @@ def window_counts(events: DataFrame, *figures: Column) -> DataFrame:
 def closed_window_counts(events: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     """The stream of ``window_counts``, each emitted once, when event time is ``watermark`` past the window's end."""
     counts = window_counts(with_stream_clock(events.select(*_COUNTED_COLUMNS), "event_time", "event_time", watermark))
-    return counts.withColumns({bound: plus_seconds(bound, -CLOCK_LEAD_SECONDS) for bound in ("window_start", "window_end")})
+    bounds = ("window_start", "window_end")
+    return counts.withColumns({bound: plus_seconds(bound, -CLOCK_LEAD_SECONDS) for bound in bounds})
 
 
 def realtime_event_stats(
@@ -76,7 +77,11 @@ def realtime_event_stats(
 
 
 def stream_late_event_drop(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, watermark: str = WATERMARK, batch: str = REPLAY_BATCH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    watermark: str = WATERMARK,
+    batch: str = REPLAY_BATCH,
 ) -> DataFrame:
     """Replay archived messages in order of arrival, one ``batch`` of clock time after the other.
 

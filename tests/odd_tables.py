@@ -11,8 +11,8 @@ WIDE_SPACE = "\N{IDEOGRAPHIC SPACE}"
 
 _BEHAVIOR_EVENTS = [
     *(
-        event(VIEW, f"score-{score}", is_ai_recommended=True, match_score=score, region=region, session_duration=seconds)
-        for score, region, seconds in [
+        event(VIEW, f"score-{score}", is_ai_recommended=True, match_score=score, region=region, session_duration=stay)
+        for score, region, stay in [
             (0.69, "서울", 10), (0.7, "서울 ", 0), (0.79, "", -5), (1.0, None, 2**31 - 1), (NAN, "서울", None),
             (INFINITY, "서울", 3), (None, "서울", 4), (-0.05, "서울", 5),
         ]
@@ -96,7 +96,8 @@ _POSTINGS = [
     {},
     {"job_id": " ", "position": {"title": "no id"}, "skills": [None], "dates": {"posted_at": ""}},
     {"job_id": "b-2", "position": {"title": " "}, "work_condition": {"salary": {"type": " 연봉", "min": -1, "max": 5}}},
-    _FULL_POSTING | {"job_id": " new-1 ", "work_condition": {"location": {"sido": ""}, "salary": {"type": " ", "min": 0}}},
+    _FULL_POSTING
+    | {"job_id": " new-1 ", "work_condition": {"location": {"sido": ""}, "salary": {"type": " ", "min": 0}}},
 ]
 
 _CRAWLED = {"job_title": "Crawled", "company_name": "Acme", "company_url": " https://acme.example/jobs/1 "}
@@ -105,14 +106,15 @@ _POSTING_LINES = [
     for name, line in [
         ("manual.jsonl", {"job_id": "a-1", "position": "From the later file"}),
         ("dummy-jobs-1.jsonl", _FULL_POSTING),
-        ("dummy-jobs-1.jsonl", [{"id": "x", "position": "first"}, 3, None, [], {"job_id": "", "id": "x", "position": "last"}]),
+        ("dummy-jobs-1.jsonl", [{"id": "x", "position": "z"}, 3, None, [], {"job_id": "", "id": "x", "position": "a"}]),
         ("dummy-jobs-1.jsonl", {"job_id": 5, "position": {"title": "Numeric id"}, "company": "Plain"}),
         ("dummy-jobs-1.jsonl", {"position": {"title": 5}}),
         ("dummy-jobs-1.jsonl", f"{WIDE_SPACE}{json.dumps(_CRAWLED)}\r"),
-        *(("dummy-jobs-1.jsonl", line) for line in ['{"position": "cut', '{"position": "x"} y', "[]", '"text"', "null"]),
+        *(("dummy-jobs-1.jsonl", line) for line in ['{"position": "cut', '{"position": "x"} y', "[]", '"x"', "null"]),
         ("dummy-jobs-blank.jsonl", WIDE_SPACE),
-        ("manual.jsonl", {"scraped_at": None, "job_title": None, "title": "Other keys", "company": "B", "location": "부산"}),
-        ("scraper-1.jsonl", [{"job_title": " ", "title": "Hidden by a blank"}, "x", {"job_title": " T ", "company_name": None}]),
+        ("manual.jsonl", {"scraped_at": None, "job_title": None, "title": "Other keys", "company": "B"}),
+        ("scraper-1.jsonl", {"job_title": " ", "title": "Hidden by a blank", "location": "부산"}),
+        ("scraper-1.jsonl", ["x", {"job_title": " T ", "company_name": None}]),
     ]
 ]
 
@@ -134,7 +136,7 @@ _JOB_CATALOG = [
 ]
 
 _CAREER_PAGES = [
-    {"company_id": company, "company_name": name, "page_kind": kind, "url": url, "fetched_at": at(time), "model_reply": reply}
+    dict(company_id=company, company_name=name, page_kind=kind, url=url, fetched_at=at(time), model_reply=reply)
     for company, name, kind, url, time, reply in [
         (1, "Acme", "listing", "list", 0, '{"job_title": "not a detail page"}'),
         (1, "Acme", "detail", "one", 9, '{"job_title": "later"}'),
@@ -149,7 +151,8 @@ _CAREER_PAGES = [
 ]
 
 _INDEX_RESPONSES = [
-    {"run_date": date(2026, 3, day), "job_id": job, "attempt": attempt, "status": status, "error_type": error, "logged_at": at(day)}
+    {"run_date": date(2026, 3, day), "logged_at": at(day)}
+    | {"job_id": job, "attempt": attempt, "status": status, "error_type": error}
     for day, job, attempt, status, error in [
         (1, "a-1", 1, 429, "busy"), (1, "a-1", 1, 429, "busy"), (1, "a-1", 2, 200, None), (1, "a-1", 2, 201, None),
         (2, "a-1", 1, 503, None), (2, None, 1, None, ""), (2, None, 2, 200, None), (5, "b-2", 1, 299, None),
@@ -172,6 +175,7 @@ _SURVEY_SUBMISSIONS = [
 ]
 
 _GRADING = {"total_score": "7.5", "ai_summary": 3, "scores": [{}, 4, {"category": 1, "score": "2", "max_score": None}]}
+_FEEDBACK = '{"total_score": 1e2, "scores": {}, "feedbacks": [{"section": "x"}, {"content": 1}]}'
 _USER_DOCUMENTS = [
     {"document_id": f"d{number}", "user_id": user, "doc_type": kind, "created_at": at(time), "model_reply": reply,
      "embedding": embedding, "original_text": "text"}
@@ -179,7 +183,7 @@ _USER_DOCUMENTS = [
         ("u1", "resume", 1, "{}", direction(1)),
         ("u1", "resume", 1, f"Here: {json.dumps(_GRADING)}.", []),
         ("u1", "Resume", 2, '{"total_score": null, "scores": [{}]}', direction(1)),
-        ("u2", "resume", 2, '{"total_score": 1e2, "scores": {}, "feedbacks": [{"section": "x"}, {"content": 1}]}', direction(0, 1)),
+        ("u2", "resume", 2, _FEEDBACK, direction(0, 1)),
         ("u3", "portfolio", 2, '{"total_score": "85점"}', None),
         ("u4", "portfolio", 2, None, None),
     ])
@@ -204,7 +208,9 @@ _MATCH_REPLIES = [
 _SEARCH_QUERIES = [
     *(
         {"query_text": text, "category": "서버"}
-        for text in [None, "", " ", "go", "GO go 개발", "%", "e_d", "0% r", "Acme", "acme", "v w x y z go", "remote", "..."]
+        for text in [
+            None, "", " ", "go", "GO go 개발", "%", "e_d", "0% r", "Acme", "acme", "v w x y z go", "remote", "...",
+        ]
     ),
     *({"page_no": page, "page_size": size} for page, size in product([None, 0, 2, 2**31 - 1], [0, 3, 100, 101])),
     *(

@@ -40,7 +40,8 @@ def import_dir(spark, tmp_path):
     plain = {"id": "b-2", "position": "Plain", "detail": " text ", "skills": ["Go"], "recruitment_process": "call"}
     write_lines(tmp_path / "import/dummy-jobs-2.jsonl", [*revisions, [plain, {"id": "untitled"}]])
     write_lines(tmp_path / "import/dummy-jobs-1.jsonl", [{"job_id": "a-1", "position": "earlier file"}] * 400)
-    (tmp_path / "import/scraper-1.jsonl").write_text('{"job_title": "cut\n\n{"job_title": "Crawled", "salary": "much"}\n')
+    crawled = '{"job_title": "cut\n\n{"job_title": "Crawled", "salary": "much"}\n'
+    (tmp_path / "import/scraper-1.jsonl").write_text(crawled)
     return write_tables(tmp_path, job_catalog=[STORED])
 
 
@@ -77,7 +78,8 @@ def test_uploading_lists_and_objects(spark, tmp_path, out_dir):
     with pytest.raises(InputError, match="1 skipped"):
         posting_upload(spark, data_dir, out_dir)
     revisions = [{"job_id": "a-1", "position": {"title": title}} for title in ("z", "last")]
-    (tmp_path / "upload/list.json").write_text(json.dumps([revisions[0], {"job_id": "b-2", "position": {"title": "new"}}, {}]))
+    new = {"job_id": "b-2", "position": {"title": "new"}}
+    (tmp_path / "upload/list.json").write_text(json.dumps([revisions[0], new, {}]))
     (tmp_path / "upload/object.json").write_text(json.dumps({"jobs": revisions}, indent=2))
     for new_action in ("inserted", "updated"):
         uploaded = rows_of(posting_upload(spark, data_dir, out_dir), "id", "title", "action")
@@ -87,7 +89,8 @@ def test_uploading_lists_and_objects(spark, tmp_path, out_dir):
 
 
 def test_placeholder_ids_get_fresh_ones_and_nothing_else_changes(spark, make_data, out_dir):
-    good = {"job_id": "a-1", "company": {"id": "c-1", "name": "Acme"}, "position": {"job_category": {"mid": "앱/웹" * 99}}}
+    unfit_folder_name = {"job_category": {"mid": "앱/웹" * 99}}
+    good = {"job_id": "a-1", "company": {"id": "c-1", "name": "Acme"}, "position": unfit_folder_name}
     bad = {"job_id": "job_0-1", "company": {"id": "company_0-1", "name": "Acme"}, "skills": ["Go", None]}
     data_dir = make_data(postings=numbered("feed_seq", [good, good, bad, bad, {}]))
     repaired = rows_of(posting_id_repair(spark, data_dir, out_dir))

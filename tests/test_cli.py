@@ -20,9 +20,10 @@ def test_options_follow_the_jobs_parameters():
     assert parse("scraped_posting_store", "--company-ids", "1", "2").company_ids == [1, 2]
     assert parse("job_relations_approx", "--recall", "0.8").recall == 0.8
     assert (parse("realtime_event_stats").live, parse("realtime_event_stats", "--live").live) == (False, True)
-    # These hosts are made up for the test.
-    assert parse("search_index_load", "--index", "http://a.example/jobs").index == BulkHttpIndex("http://a.example/jobs")
-    assert parse("page_field_extraction", "--model", "http://a.example#m").model == HttpChatModel("http://a.example", "m")
+    # This host is made up for the test.
+    url = "http://a.example/api"
+    assert parse("search_index_load", "--index", url).index == BulkHttpIndex(url)
+    assert parse("page_field_extraction", "--model", f"{url}#small").model == HttpChatModel(url, "small")
 
 
 def test_a_job_saves_its_result_or_says_why_not(spark, odd_dir, out_dir, monkeypatch, capsys):

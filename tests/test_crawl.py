@@ -35,7 +35,8 @@ class Page(HTMLParser):
 
 
 def page(kind: str, url: str, time: int = 0, company: int = 1, **fields) -> dict:
-    return {"company_id": company, "company_name": f"c{company}", "page_kind": kind, "url": url, "fetched_at": at(time)} | fields
+    fetch = {"page_kind": kind, "url": url, "fetched_at": at(time)}
+    return {"company_id": company, "company_name": f"c{company}"} | fetch | fields
 
 
 @pytest.fixture

@@ -51,7 +51,9 @@ def test_placeholder_ids(spark):
 
 
 def test_iso_instants(spark):
-    valid = ["2026-03-08T02:30", "2026-03-08 02:30:01.123456789Z", "2024-02-29T23:59+23:59", "1500-01-01T00:00:00-00:30"]
+    valid = [
+        "2026-03-08T02:30", "2026-03-08 02:30:01.123456789Z", "2024-02-29T23:59+23:59", "1500-01-01T00:00:00-00:30"
+    ]
     invalid = ["2026-03-08", "2026-3-8T02:30", "2026-02-29T00:00", "2026-03-08T23:59:60", "0000-01-01T00:00", "", None]
 
     def in_utc(written):
@@ -86,7 +88,7 @@ def _parses(candidate: str) -> bool:
     return True
 
 
-_JSON_PIECES = ["{", "}", "[", "]", ",", ":", '"a"', '"', "'", "1", "0", "-", ".", "e", " ", "\n", "null", "NaN", '{"a":1}']
+_JSON_PIECES = [*"{}[],:'10-.e \n", '"', '"a"', "null", "NaN", '{"a":1}']
 
 
 @settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -94,7 +96,8 @@ _JSON_PIECES = ["{", "}", "[", "]", ",", ":", '"a"', '"', "'", "1", "0", "-", ".
 def test_json_is_valid_exactly_when_python_says_so(spark, random):
     candidates = ["".join(random.choices(_JSON_PIECES, k=random.randint(0, 5))) for _ in range(2000)]
     parsed = with_json(texts_frame(spark, candidates), "value", F.col("text"))
-    assert dict(rows_of(parsed.select("text", F.col("value").isNotNull()))) == {each: _parses(each) for each in candidates}
+    verdicts = dict(rows_of(parsed.select("text", F.col("value").isNotNull())))
+    assert verdicts == {candidate: _parses(candidate) for candidate in candidates}
 
 
 def test_the_last_of_repeated_json_keys_counts(spark):

@@ -9,9 +9,9 @@ import numpy as np
 import pytest
 
 from jobloom.plans.inference import prompts
-from jobloom.plans.inference.embeddings import posting_model_embedding
+from jobloom.plans.inference.embeddings import posting_model_embedding, text_vector_search
 from tests.compare import rows_of
-from tests.tables import at, catalog_row, direction, numbered
+from tests.tables import at, catalog_row, direction, numbered, read_rows
 
 LONG_TEXT = "go " * 5_000 + "rust"
 
@@ -31,10 +31,12 @@ def stand_in(answer, calls: Path):
 
 
 def document(name: str, user: str, text: str, **fields) -> dict:
-    return {"document_id": name, "user_id": user, "doc_type": "resume", "created_at": at(), "original_text": text} | fields
+    return dict(document_id=name, user_id=user, doc_type="resume", created_at=at(), original_text=text, **fields)
 
 
-def test_grading_asks_once_per_distinct_prompt_and_again_only_after_failure(spark, make_data, out_dir, tmp_path, monkeypatch):
+def test_grading_asks_once_per_distinct_prompt_and_again_only_after_failure(
+    spark, make_data, out_dir, tmp_path, monkeypatch
+):
     monkeypatch.setattr("jobloom.operators.prompting.FIRST_PAUSE_SECONDS", 0)
     documents = [
         document("a", "surveyed", LONG_TEXT),
@@ -62,16 +64,21 @@ def test_grading_asks_once_per_distinct_prompt_and_again_only_after_failure(spar
 
 
 def test_candidates_are_scored_by_the_model_or_else_by_cosine(spark, make_data, tmp_path):
-    catalog = [catalog_row("a", title="10", embedding=direction(1)), catalog_row("b", title="90", embedding=direction(3, 4))]
+    catalog = [
+        catalog_row("a", title="10", embedding=direction(1)),
+        catalog_row("b", title="90", embedding=direction(3, 4)),
+    ]
     data_dir = make_data(job_catalog=catalog, user_documents=[document("d", "u", "my resume", embedding=direction(1))])
 
     def by_title(prompt):
-        return json.dumps({"match_score": re.search(r"title: (\d+)", prompt)[1], "reason": re.search("my .*", prompt)[0]})
+        title, resume = re.search(r"title: (\d+)", prompt)[1], re.search("my .*", prompt)[0]
+        return json.dumps({"match_score": title, "reason": resume})
 
     figures = ["job_id", "scored_by", "match_score", "reason"]
     scored = prompts.candidate_model_scoring(spark, data_dir, model=stand_in(by_title, tmp_path / "calls"))
     assert rows_of(scored, *figures) == [("a", "model", 10, "my resume"), ("b", "model", 90, "my resume")]
-    assert rows_of(prompts.candidate_model_scoring(spark, data_dir), *figures) == [("a", "cosine", 100, ""), ("b", "cosine", 60, "")]
+    unscored = prompts.candidate_model_scoring(spark, data_dir)
+    assert rows_of(unscored, *figures) == [("a", "cosine", 100, ""), ("b", "cosine", 60, "")]
 
 
 def test_extraction_is_shown_the_whole_visible_text(spark, make_data, tmp_path):
@@ -107,7 +114,8 @@ def lookup_model(table: np.ndarray) -> bytes:
     weights = shape + _field(2, 1) + _field(8, b"table") + _field(9, table.astype("<f4").tobytes())
     int64_input = _field(1, b"input_ids") + _field(2, _field(1, _field(1, 7)))
     float_output = _field(1, b"tokens") + _field(2, _field(1, _field(1, 1)))
-    graph = _field(1, node) + _field(2, b"lookup") + _field(5, weights) + _field(11, int64_input) + _field(12, float_output)
+    ends = _field(11, int64_input) + _field(12, float_output)
+    graph = _field(1, node) + _field(2, b"lookup") + _field(5, weights) + ends
     return _field(1, 8) + _field(7, graph) + _field(8, _field(2, 13))
 
 
@@ -136,3 +144,19 @@ def test_without_a_model_all_texts_share_the_catalogs_space(spark, texts_dir):
     vectors = dict(rows_of(posting_model_embedding(spark, texts_dir), "id", "vector"))
     assert vectors["u"] == vectors["rust"]
     assert np.dot(vectors["d"], vectors["rust"]) > np.dot(vectors["d"], vectors["go"]) > 0.5
+
+
+def test_text_search_ranks_by_the_cosine_of_the_stored_vectors(spark, sample_dir, make_data):
+    catalog = read_rows(sample_dir, "job_catalog")
+    wish = " ".join(row["title"] for row in catalog[:3])
+    data_dir = make_data(
+        job_catalog=catalog,
+        search_queries=[{"query_id": 1, "query_text": wish}, {"query_id": 2, "query_text": "?"}, {"query_id": 3}],
+        survey_submissions=[{"submission_id": 1, "user_id": "asker", "submitted_at": at(), "job_type": wish}],
+        user_documents=[],
+    )
+    vectors = dict(rows_of(posting_model_embedding(spark, data_dir), "id", "vector"))
+    asked = vectors.pop("asker")
+    best = sorted(vectors, key=lambda job_id: (-round(np.dot(asked, vectors[job_id]), 6), job_id))[:10]
+    hits = rows_of(text_vector_search(spark, data_dir), "query_id", "rank", "job_id")
+    assert hits == [(1, rank, job_id) for rank, job_id in enumerate(best, 1)]

@@ -22,7 +22,12 @@ def standardized_features(data_dir):
 
 
 def test_distinct_kinds_of_users_get_their_segments(spark, make_data, out_dir):
-    kinds = {segments.EAGER: (4, 4, False), segments.AI_FANS: (4, 0, True), segments.BROWSERS: (40, 0, False), segments.PASSIVE: (1, 0, False)}
+    kinds = {
+        segments.EAGER: (4, 4, False),
+        segments.AI_FANS: (4, 0, True),
+        segments.BROWSERS: (40, 0, False),
+        segments.PASSIVE: (1, 0, False),
+    }
     events = [
         event(event_type, None, user_id=f"{name}/{copy}", is_ai_recommended=recommended)
         for (name, (views, applies, recommended)), copy in product(kinds.items(), range(5))
@@ -87,7 +92,8 @@ def trained(spark, tmp_path_factory):
         postings.append({"job_id": job_id, "position": position, "work_condition": place})
         events += [event(VIEW, f"{job_id}/{view}", job_id=job_id) for view in range(20)]
         events += [event(APPLY, f"{job_id}/{view}", job_id=job_id) for view in range(applies)]
-    data_dir = write_tables(tmp_path_factory.mktemp("feed"), postings=numbered("feed_seq", postings), behavior_events=events)
+    tables = {"postings": numbered("feed_seq", postings), "behavior_events": events}
+    data_dir = write_tables(tmp_path_factory.mktemp("feed"), **tables)
     out_dir = str(tmp_path_factory.mktemp("model"))
     return data_dir, out_dir, popularity.job_popularity_train(spark, data_dir, out_dir).toArrow()
 
@@ -116,7 +122,8 @@ def test_the_saved_model_scores_alike_and_feeds_the_dashboards(spark, trained, m
 
 def test_unseen_postings_without_any_events_are_scored(spark, trained, make_data):
     new_feed = make_data(postings=[{"job_id": "new", "position": {"job_category": {"large": "unseen"}}}])
-    [(views, score)] = rows_of(popularity.job_popularity_predict(spark, new_feed, trained[1]), "view_count", "popularity_score")
+    scored = popularity.job_popularity_predict(spark, new_feed, trained[1])
+    [(views, score)] = rows_of(scored, "view_count", "popularity_score")
     assert views == 0
     assert np.isfinite(score)
 
@@ -140,7 +147,8 @@ def test_holdout_metrics_cover_all_postings(spark, large_sample_dir):
 
 def test_grades_start_at_their_floors(spark):
     scores = small_frame(spark, zip([-1.0, 2.99, 3.0, 7.99, 8.0, 14.99, 15.0]), "score double")
-    assert "".join(letter for _, letter in rows_of(scores.withColumn("grade", popularity.grade(F.col("score"))))) == "DDCCBBA"
+    graded = rows_of(scores.withColumn("grade", popularity.grade(F.col("score"))))
+    assert "".join(letter for _, letter in graded) == "DDCCBBA"
 
 
 def test_text_vectors_bring_postings_of_a_type_together(spark, sample_dir):

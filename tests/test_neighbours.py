@@ -21,7 +21,8 @@ def clustered_rows(count: int, seed: int) -> list[tuple]:
     vectors[::3] = centres[0]
     vectors[::9] *= generator.uniform(1, 9, size=(len(vectors[::9]), 1))
     regions = generator.choice(np.array(["north", "north", "north", "south", "", None]), count)
-    return [(f"id{generator.integers(10**9)}", vector.astype(np.float32), region) for vector, region in zip(vectors, regions)]
+    ids = [f"id{number}" for number in generator.integers(10**9, size=count)]
+    return list(zip(ids, vectors.astype(np.float32), regions))
 
 
 def all_pairs_top(queries, corpus, k, filtered=False, exclude_self=False):

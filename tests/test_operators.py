@@ -19,7 +19,7 @@ from tests.compare import rows_of
 
 @pytest.fixture
 def stored(spark):
-    return small_frame(spark, [(None, "old", "old"), (1, "old", "old"), (2, "old", "old")], "key int, a string, b string")
+    return small_frame(spark, [(key, "old", "old") for key in (None, 1, 2)], "key int, a string, b string")
 
 
 @pytest.fixture
@@ -76,7 +76,8 @@ def test_positions_of_a_group_that_spans_many_slices(spark, many_partitions):
     expected = rows.selectExpr(
         "id", "row_number() OVER (PARTITION BY key ORDER BY tie DESC, id)", "count(*) OVER (PARTITION BY key)"
     )
-    assert rows_of(numbered(in_order, slice_spans(in_order, "key"), "key", order), "id", "position", "total") == rows_of(expected)
+    positions = numbered(in_order, slice_spans(in_order, "key"), "key", order)
+    assert rows_of(positions, "id", "position", "total") == rows_of(expected)
 
 
 def test_nearest_rank_percentiles_are_never_interpolated(spark, many_partitions):
@@ -87,7 +88,8 @@ def test_nearest_rank_percentiles_are_never_interpolated(spark, many_partitions)
 @pytest.mark.parametrize("wins, losses", [(0, 0), (5, 5), (10, 0), (9, 1), (2, 8), (19, 16), (700, 800)])
 def test_sign_test_sums_the_outcomes_that_are_no_likelier(wins, losses):
     ways = [math.comb(wins + losses, heads) for heads in range(wins + losses + 1)]
-    assert sign_test_p_value(wins, losses) == pytest.approx(sum(each for each in ways if each <= ways[wins]) / sum(ways))
+    no_likelier = sum(each for each in ways if each <= ways[wins])
+    assert sign_test_p_value(wins, losses) == pytest.approx(no_likelier / sum(ways))
 
 
 def test_bootstrap_agrees_with_plain_resampling_and_repeats(spark):

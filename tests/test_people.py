@@ -21,7 +21,7 @@ def test_batches_may_overlap_repeat_and_come_out_of_order(spark, sample_dir, mak
 def test_a_reloaded_document_replaces_its_own_child_rows_only(spark, make_data, out_dir):
     def load(**replies):
         rows = [
-            {"document_id": name, "user_id": f"owner of {name}", "doc_type": "resume", "created_at": at(), "model_reply": reply}
+            dict(document_id=name, user_id=f"owner of {name}", doc_type="resume", created_at=at(), model_reply=reply)
             for name, reply in replies.items()
         ]
         document_analysis_load(spark, make_data(user_documents=rows), out_dir)
@@ -33,6 +33,8 @@ def test_a_reloaded_document_replaces_its_own_child_rows_only(spark, make_data,
     load(a=grading, b=grading)
     load(b="only prose")
     assert table("documents", "document_id", "total_score", "ai_summary") == [("a", 0.0, ""), ("b", None, "only prose")]
-    assert table("document_scores", "document_id", "category", "score", "max_score") == [("a", "", 0, 100), ("a", "style", 3, 5)]
-    assert table("document_feedbacks", "document_id", "feedback_type", "section", "content") == [("a", "overall", None, "")]
+    scores = table("document_scores", "document_id", "category", "score", "max_score")
+    assert scores == [("a", "", 0, 100), ("a", "style", 3, 5)]
+    feedbacks = table("document_feedbacks", "document_id", "feedback_type", "section", "content")
+    assert feedbacks == [("a", "overall", None, "")]
     assert table("users", "user_id") == [("owner of a",), ("owner of b",)]

@@ -16,7 +16,8 @@ CATALOG = [
 
 
 def submissions(**regions):
-    rows = [{"user_id": user, "submitted_at": at(), "region": region, "embedding": direction(1)} for user, region in regions.items()]
+    form = {"submitted_at": at(), "embedding": direction(1)}
+    rows = [form | {"user_id": user, "region": region} for user, region in regions.items()]
     return numbered("submission_id", rows)
 
 

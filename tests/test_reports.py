@@ -82,7 +82,8 @@ def test_the_nightly_run_stops_at_an_empty_input(spark, make_data, out_dir):
 
 
 def test_the_nightly_run_retries_a_failing_task_and_finishes_the_others(spark, daily_files, out_dir, monkeypatch):
-    monkeypatch.setitem(trends.TREND_REPORTS, 3, replace(trends.TREND_REPORTS[3], build=lambda rows: rows.select("nothing")))
+    broken = replace(trends.TREND_REPORTS[3], build=lambda rows: rows.select("nothing"))
+    monkeypatch.setitem(trends.TREND_REPORTS, 3, broken)
     with pytest.raises(TasksFailed, match="^trend_3 failed"):
         nightly.daily_analysis_run(spark, daily_files, out_dir)
     tasks = summary(out_dir, "daily_analysis_run")["tasks"]

@@ -29,7 +29,8 @@ def test_metrics_at_three(spark, relevant, gold_count, recall, mrr, ndcg):
 
 @pytest.mark.parametrize("metric, k", [("recall", 3), ("ndcg", 5)])
 def test_significance_against_plain_statistics(spark, sample_dir, out_dir, metric, k):
-    per_query = run_sql(METRICS_PER_QUERY, sample_dir).to_pandas().pivot(index="query_id", columns="mode")[f"{metric}_{k}"]
+    metrics = run_sql(METRICS_PER_QUERY, sample_dir).to_pandas()
+    per_query = metrics.pivot(index="query_id", columns="mode", values=f"{metric}_{k}")
     gains = (per_query["neural"] - per_query["keyword"]).to_numpy().round(12)
     wins, losses = int((gains > 0).sum()), int((gains < 0).sum())
     tail = sum(math.comb(wins + losses, heads) for heads in range(min(wins, losses) + 1)) / 2 ** (wins + losses)

@@ -84,7 +84,8 @@ def test_an_export_truncates_the_database_table(spark, out_dir, monkeypatch):
     saved = {}
     monkeypatch.setattr(DataFrameWriter, "save", lambda _, **options: saved.update(options))
     table_export(spark, out_dir, "user_segments", "jdbc:postgresql://db.example/board")
-    assert saved.items() >= {"format": "jdbc", "mode": "overwrite", "truncate": True, "dbtable": "user_segments"}.items()
+    expected = {"format": "jdbc", "mode": "overwrite", "truncate": True, "dbtable": "user_segments"}
+    assert saved.items() >= expected.items()
 
 
 def answer_with(monkeypatch, body) -> list:

@@ -143,7 +143,8 @@ def test_backfill_recounts_only_windows_with_late_messages(spark, make_data, out
     on_time = [message(1, -5), message(2, 1), message(3, 2)]
     table = WindowTable(spark, out_dir)
     for loaded in (on_time + [message(9, -6)], on_time):
-        table.append(windows.window_counts(timed_events(read_input(spark, make_data(event_messages=loaded), "event_messages"))))
+        messages = read_input(spark, make_data(event_messages=loaded), "event_messages")
+        table.append(windows.window_counts(timed_events(messages)))
     data_dir = make_data(event_messages=[*on_time, message(4, 3, 900), message(5, 40, 900), message(6, 70, 130)])
     figures = ["window_start", "stored_rows", "old_count", "event_count", "action"]
     assert rows_of(windows.window_stats_backfill(spark, data_dir, out_dir), *figures) == [
@@ -177,5 +178,5 @@ def test_views_and_applies_wait_for_each_other_and_are_then_forgotten(spark, mak
     write_tables(data_dir, behavior_events=[*partners, timed(VIEW, "recent", month), timed(APPLY, "other", month)])
     matches = views.stream_view_apply_match(spark, data_dir, out_dir)
     assert rows_of(matches, "view_id", "seconds_to_apply") == [("apply first", 30.0), ("view first", 10.5)]
-    waiting = spark.read.format("statestore").option("joinSide", "left").load(f"{out_dir}/checkpoints/view_apply_matches")
+    waiting = spark.read.load(f"{out_dir}/checkpoints/view_apply_matches", "statestore", joinSide="left")
     assert rows_of(waiting.select("value.view_id")) == [("recent",)]
