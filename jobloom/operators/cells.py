@@ -1,5 +1,6 @@
 """Cells: regions of the vector space by which a nearest-neighbour search is partitioned."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +30,17 @@ def _angle(cosine: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosine, -1, 1))
 
 
+def _stepwise_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
+    """An Arrow UDF that hands ``function`` few enough rows at a time to set them against all centres."""
+
+    def in_steps(*columns: pa.Array) -> pa.Array:
+        starts = range(0, len(columns[0]), _ROWS_PER_STEP)
+        steps = ([column.slice(start, _ROWS_PER_STEP) for column in columns] for start in starts)
+        return pa.concat_arrays([function(*step) for step in steps])
+
+    return F.arrow_udf(in_steps, return_type)
+
+
 @dataclass(frozen=True)
 class Cells:
     """At most ``MAX_CELLS`` centres. A vector's home is the cell of the nearest one."""
@@ -61,7 +73,7 @@ class Cells:
             angle = _angle(np.einsum("ij,ij->i", vectors, centres.value[cell]))
             return pa.StructArray.from_arrays([cell.astype(np.int32), angle], ["cell", "angle"])
 
-        placed = rows.withColumn("_home", F.arrow_udf(home, "cell int, angle double")("vector"))
+        placed = rows.withColumn("_home", _stepwise_udf(home, "cell int, angle double")("vector"))
         return placed.select(*rows.columns, "_home.*")
 
     def visits(self, radii: dict[int, float], probes: int) -> Column:
@@ -83,7 +95,7 @@ class Cells:
             entries = pa.StructArray.from_arrays([cell_ids[cells], reach[rows, cells]], ["cell", "reach"])
             return pa.ListArray.from_arrays(np.r_[0, worthwhile.sum(axis=1).cumsum()].astype(np.int32), entries)
 
-        return F.arrow_udf(visits, "array<struct<cell: int, reach: double>>")("vector", "floor")
+        return _stepwise_udf(visits, "array<struct<cell: int, reach: double>>")("vector", "floor")
 
     def probes_to_reach(self, vector: Column | str, cell: Column | str) -> Column:
         """How many cells a search for ``vector`` probes, nearest first, until it comes to ``cell``."""
@@ -93,4 +105,4 @@ class Cells:
             cosines = unit_matrix(column) @ centres.value.T
             return pa.array((cosines >= cosines[np.arange(len(cosines)), target.to_numpy(), None]).sum(axis=1))
 
-        return F.arrow_udf(probes, "long")(vector, cell)
+        return _stepwise_udf(probes, "long")(vector, cell)

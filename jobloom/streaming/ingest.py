@@ -15,6 +15,7 @@ from jobloom.functions.ids import stable_id
 from jobloom.functions.json_values import as_boolean, as_int, as_number, as_string, is_missing, member, string_at
 from jobloom.functions.text import date_prefix, is_filled, trimmed
 from jobloom.functions.times import duration_seconds, is_iso_date_or_time, utc_instant
+from jobloom.operators.copies import thin_out_copies
 from jobloom.operators.parsing import computed_once
 from jobloom.session import output_folder
 from jobloom.sources.inputs import INGESTED_LOG, QUARANTINED, STORED
@@ -165,10 +166,12 @@ def stream_event_decode(
     """
     checks = {"missing_event_id": F.col("event_id").isNotNull(), "bad_timestamp": F.col("event_time").isNotNull()}
     checked = computed_once(decoded(message_stream(spark, data_dir, topic)), reason=first_problem(checks))
+    arrivals = checked.select(*_by_outcome(EVENT_COLUMNS), utc_instant("received_at").alias("arrived_at"))
+    identity = [*EVENT_COLUMNS, *_QUARANTINE_COLUMNS]
     rows = (
-        checked.select(*_by_outcome(EVENT_COLUMNS), utc_instant("received_at").alias("arrived_at"))
+        thin_out_copies(arrivals, identity)
         .withWatermark("arrived_at", f"{duration_seconds(resend_horizon)} seconds")
-        .dropDuplicatesWithinWatermark([*EVENT_COLUMNS, *_QUARANTINE_COLUMNS])
+        .dropDuplicatesWithinWatermark(identity)
         .drop("arrived_at")
     )
     return _append_to_table(rows, output_folder(spark, out_dir), "decoded_events", live).select(*EVENT_COLUMNS)

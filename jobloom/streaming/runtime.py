@@ -1,5 +1,6 @@
 """Starting streaming queries and waiting for them."""
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -15,6 +16,7 @@ CLOCK_LEAD_SECONDS = 720_000 * 86_400
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 1
+_STARTING = threading.Lock()
 
 
 def message_stream(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
@@ -61,7 +63,7 @@ def run_streams(
     queries: list[StreamingQuery] = []
     try:
         for name, writer in writers.items():
-            with _settings(spark, {_SHUFFLE_PARTITIONS: partitions} | (settings or {})):
+            with _STARTING, _settings(spark, {_SHUFFLE_PARTITIONS: partitions} | (settings or {})):
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{out_dir}/checkpoints/{name}"))
             if not live:
                 queries[-1].awaitTermination()

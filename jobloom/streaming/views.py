@@ -1,21 +1,21 @@
 """Following views as they are logged: the view counter of each posting, and the applies that views lead to."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.errors import InputError
 from jobloom.functions.events import APPLY, VIEW, is_type
-from jobloom.functions.times import iso_instant, seconds_between
+from jobloom.functions.times import iso_instant, plus_seconds, seconds_between, utc_date
+from jobloom.operators.copies import thin_out_copies
 from jobloom.operators.parsing import computed_once
 from jobloom.session import output_folder
 from jobloom.sources.inputs import find_input, read_input
 from jobloom.sources.stored import StoredTable
 from jobloom.streaming.runtime import run_streams, running_stream_id, with_stream_clock
 
-# An apply belongs to a view from a minute before it, since clocks differ, until 24 hours after it. Spark would
-# read 24 hours in one piece as a calendar day, which daylight saving can shorten.
-APPLY_LEAD = "INTERVAL 60 SECONDS"
-APPLY_DEADLINE = "INTERVAL 12 HOURS + INTERVAL 12 HOURS"
+# An apply belongs to a view from a minute before it, since clocks differ, until 24 hours after it.
+APPLY_LEAD_SECONDS = 60
+APPLY_DEADLINE_SECONDS = 24 * 3600
 LOG_LATENESS = "4 days"
 
 
@@ -38,25 +38,41 @@ def add_views(table: StoredTable, catalog: DataFrame, views: DataFrame, stream_i
     table.replace(counters.select("id", "added_views", view_count), tag=f"{stream_id}_{batch_id}")
 
 
+def _distinct_events(events: DataFrame, event_type: str, lateness: str, *columns: str) -> DataFrame:
+    """The stream of one type's ``view_id``, ``event_time`` and ``columns``, each row once, with its ``clock``."""
+    rows = events.where(is_type(event_type) & F.col("view_id").isNotNull())
+    timed = computed_once(rows, event_time=iso_instant(F.col("timestamp"))).where(F.col("event_time").isNotNull())
+    identity = ["view_id", "event_time", *columns]
+    thinned = thin_out_copies(timed.select(*identity), identity)
+    return with_stream_clock(thinned, "event_time", "clock", lateness).dropDuplicates()
+
+
 def view_apply_matches(events: DataFrame, lateness: str = LOG_LATENESS) -> DataFrame:
     """The stream of applies joined to their views, whichever comes first, with the seconds between them.
 
-    Resent rows are dropped before the join, so copies never multiply. The time range and the watermark let
-    Spark forget an event once no partner delayed by up to ``lateness`` can match it.
+    Resent rows are dropped before the join, so copies never multiply. The view's day is part of the join key,
+    which splits an id that a broken client keeps reusing. The time range and the watermark let Spark forget an
+    event once no partner delayed by up to ``lateness`` can match it.
     """
-
-    def side(event_type: str, time: str, clock: str, *columns: Column) -> DataFrame:
-        rows = events.where(is_type(event_type) & F.col("view_id").isNotNull())
-        timed = computed_once(rows, **{time: iso_instant(F.col("timestamp"))}).where(F.col(time).isNotNull())
-        return with_stream_clock(timed.select(*columns, time), time, clock, lateness).dropDuplicates()
-
-    view_id, applied_view = F.col("view_id"), F.col("view_id").alias("applied_view")
-    views = side(VIEW, "viewed_at", "view_clock", view_id)
-    applies = side(APPLY, "applied_at", "apply_clock", applied_view, F.col("event_id").alias("apply_event_id"))
-    in_time = F.expr(f"apply_clock >= view_clock - {APPLY_LEAD} AND apply_clock <= view_clock + {APPLY_DEADLINE}")
-    wait = seconds_between("viewed_at", "applied_at").alias("seconds_to_apply")
-    matches = views.join(applies, (view_id == F.col("applied_view")) & in_time)
-    return matches.select("view_id", "viewed_at", "apply_event_id", "applied_at", wait)
+    views = _distinct_events(events, VIEW, lateness).withColumn("view_day", utc_date("event_time")).alias("view")
+    earliest = plus_seconds("event_time", -APPLY_DEADLINE_SECONDS)
+    latest = plus_seconds("event_time", APPLY_LEAD_SECONDS)
+    possible_days = F.explode(F.sequence(utc_date(earliest), utc_date(latest)))
+    applies = _distinct_events(events, APPLY, lateness, "event_id").withColumn("view_day", possible_days).alias("apply")
+    # Spark reads an interval of a whole day as a calendar day, which daylight saving can shorten; halves are exact.
+    half_deadline = f"INTERVAL {APPLY_DEADLINE_SECONDS // 2} SECONDS"
+    belongs = F.expr(
+        f"""view.view_id = apply.view_id AND view.view_day = apply.view_day
+        AND apply.clock >= view.clock - INTERVAL {APPLY_LEAD_SECONDS} SECONDS
+        AND apply.clock <= view.clock + {half_deadline} + {half_deadline}"""
+    )
+    return views.join(applies, belongs).select(
+        "view.view_id",
+        F.col("view.event_time").alias("viewed_at"),
+        F.col("apply.event_id").alias("apply_event_id"),
+        F.col("apply.event_time").alias("applied_at"),
+        seconds_between("view.event_time", "apply.event_time").alias("seconds_to_apply"),
+    )
 
 
 def stream_view_counter(

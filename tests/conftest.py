@@ -12,12 +12,12 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving shows up any result that leans on the session's time zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -1,5 +1,6 @@
 """Every job whose result SQL can state is compared with that SQL, on sample data and on edge cases."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -17,12 +18,23 @@ def _sql_beside(job) -> str | None:
 STATED_JOBS = {name: (job, _sql_beside(job)) for name, job in jobs().items() if _sql_beside(job)}
 
 
+@pytest.fixture(scope="module")
+def results(spark, request, sample_dir, odd_dir):
+    """The finished runs of all selected cases. Jobs on small data mostly wait, so they run side by side."""
+    folders = {"sample_dir": sample_dir, "odd_dir": odd_dir}
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+
+    def run(name, data):
+        return STATED_JOBS[name][0](spark, folders[data]).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_sql(spark, request, name, data):
-    job, sql = STATED_JOBS[name]
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(job(spark, data_dir), sql, data_dir)
+def test_job_matches_its_sql(results, request, name, data):
+    assert_matches_sql(results[name, data].result(), STATED_JOBS[name][1], request.getfixturevalue(data))
 
 
 @pytest.mark.parametrize(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from jobloom.errors import InputError, TasksFailed
 from jobloom.operators import merge
+from jobloom.operators.copies import thin_out_copies
 from jobloom.operators.joins import lookup_join
 from jobloom.operators.positions import numbered, slice_spans, sliced
 from jobloom.operators.statistics import bootstrap_interval, nearest_rank_percentiles, sign_test_p_value
@@ -68,6 +69,12 @@ def test_lookup_join_spreads_identical_rows(spark, nothing_fits):
     assert max(per_task.values()) <= 8_000
 
 
+def test_thinning_leaves_one_copy_per_batch_and_loses_no_key(spark):
+    rows = spark.range(3000, numPartitions=3).selectExpr("if(id % 3 = 0, NULL, id) AS key", "id")
+    thinned = rows_of(thin_out_copies(rows, ["key"]))
+    assert thinned == [(None, 0), (None, 1002), (None, 2001), *rows_of(rows.dropna())]
+
+
 def test_positions_of_a_group_that_spans_many_slices(spark, many_partitions):
     rows = spark.range(5000).selectExpr("id", "if(id % 2 = 0, NULL, id % 5) AS key", "id % 3 AS tie")
     order = [F.desc("tie"), "id"]
