@@ -32,8 +32,8 @@ def has_keys(value: Column) -> Column:
 
 
 def as_string(value: Column) -> Column:
-    """A JSON string; null for any other type."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    """A JSON string; null for any other type. Every value can be cast to text, but only a string to bytes."""
+    return value.try_cast("binary").cast("string")
 
 
 def as_boolean(value: Column) -> Column:
@@ -69,7 +69,7 @@ def objects_in(value: Column) -> Column:
 
 def string_at(value: Column, path: str) -> Column:
     """The JSON string under ``path``; null if it is absent or of another type."""
-    return as_string(member(value, path))
+    return F.try_variant_get(value, f"$.{path}", "binary").cast("string")
 
 
 def or_default(value: Column, convert, default) -> Column:
