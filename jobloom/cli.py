@@ -25,7 +25,7 @@ from jobloom.session import build_session
 from jobloom.sources import database
 from jobloom.sources.chat_model import ChatModel, HttpChatModel
 from jobloom.sources.index import IndexSink, index_at
-from jobloom.streaming import delays, ingest, publishing, views, windows
+from jobloom.streaming import delays, ingest, publishing, replay, views, windows
 
 EXIT_TASKS_FAILED = 1
 EXIT_UNFIT_INPUT = 3
@@ -35,7 +35,7 @@ _JOB_MODULES = (
     *(segments, popularity, text_vectors, embeddings, prompts),
     *(normalize, records, loading, upkeep, indexing, pages, openings, profiles, documents),
     *(listing, ranked, evaluation, chat, related, from_profiles, from_resumes),
-    *(ingest, publishing, windows, delays, views, database),
+    *(ingest, publishing, windows, replay, delays, views, database),
 )
 _CONVERTERS = {IndexSink: index_at, ChatModel: HttpChatModel.at}
 

@@ -78,6 +78,7 @@ def _search_cells(queries: DataFrame, placed: DataFrame, cells: Cells, k: int, p
 
 
 def _search_many(queries: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
+    """Search the scopes in which both sides are large by cells, and all other scopes in plain tiles."""
     sizes = group_sizes(queries, corpus, ["scope"]).where(F.least("left_rows", "right_rows") > CROWDED_SCOPE_ROWS)
     crowded = sizes.orderBy(F.desc("right_rows"), "scope").take(_MAX_CROWDED_SCOPES)
     if not crowded:
@@ -91,6 +92,19 @@ def _search_many(queries: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
     return in_cells.unionByName(score_in_tiles(queries.where(~is_crowded), corpus.where(~is_crowded), ["scope"], k))
 
 
+def _probes_for(recall: float, queries: DataFrame, placed: DataFrame, cells: Cells, k: int, exclude_self: bool) -> int:
+    """How many cells a sample of queries must probe to reach the share ``recall`` of its exact neighbours.
+
+    The sample has a fixed size, so it and its ``k`` hits per query can be broadcast.
+    """
+    sample = queries.orderBy(F.xxhash64("id"), "id").limit(_CALIBRATION_QUERIES).toArrow()
+    truth = _ranked(score_in_scan(sample, placed, k + exclude_self), k, exclude_self)
+    askers = queries.sparkSession.createDataFrame(sample).select(F.col("id").alias("query_id"), "vector")
+    found = placed.select("id", "cell").join(F.broadcast(truth), "id").join(F.broadcast(askers), "query_id")
+    needed = found.select(cells.probes_to_reach("vector", "cell").alias("probes"))
+    return needed.agg(F.ceil(F.percentile("probes", recall))).first()[0] or 1
+
+
 def nearest(
     queries: DataFrame, corpus: DataFrame, k: int, filters: Sequence[str] = (), exclude_self: bool = False
 ) -> DataFrame:
@@ -124,12 +138,5 @@ def nearest_approx(
     queries = materialize(queries)
     cells = Cells.fit(corpus, corpus_rows, round(math.sqrt(corpus_rows) * APPROXIMATE_CELLS_PER_ROOT))
     placed = materialize(cells.with_home(corpus))
-
-    sample = queries.orderBy(F.xxhash64("id"), "id").limit(_CALIBRATION_QUERIES).toArrow()
-    truth = _ranked(score_in_scan(sample, placed, k + exclude_self), k, exclude_self)
-    askers = queries.sparkSession.createDataFrame(sample).select(F.col("id").alias("query_id"), "vector")
-    found = placed.select("id", "cell").join(F.broadcast(truth), "id").join(F.broadcast(askers), "query_id")
-    needed = found.select(cells.probes_to_reach("vector", "cell").alias("probes"))
-    probes = needed.agg(F.ceil(F.percentile("probes", recall))).first()[0] or 1
-
+    probes = _probes_for(recall, queries, placed, cells, k, exclude_self)
     return _ranked(_search_cells(queries, placed, cells, k + exclude_self, probes), k, exclude_self)

@@ -26,7 +26,7 @@ FROM behavior_events WHERE {VIEW} AND session_duration IS NOT NULL GROUP BY is_a
 MATCH_SCORE_CONVERSION_REPORT_SQL = f"""
 SELECT printf('%.1f~%.1f', band / 10, (band + 1) / 10) AS score_bucket, count(*) AS views,
        {tally("applied")} AS applied_views, {half_up("applied_views / views * 100", 1)} AS apply_pct
-FROM (SELECT CASE WHEN isfinite(match_score) THEN floor(match_score * 10) END AS band,
+FROM (SELECT CASE WHEN isfinite(match_score) THEN floor(match_score * 10)::BIGINT END AS band,
              view_id IN (SELECT view_id FROM behavior_events WHERE is_ai_recommended AND {APPLY}) AS applied
       FROM behavior_events WHERE is_ai_recommended AND {VIEW})
 GROUP BY band

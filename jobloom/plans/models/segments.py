@@ -67,6 +67,7 @@ def store_segments(events: DataFrame, out_dir: str, k: int = CLUSTERS) -> DataFr
     """Segment the users in ``events``; replace the segment table, its JSON copy and the cluster report."""
     users = clustered(materialize(features_per_user(events)), k)
     clusters = write_report(with_segment_names(group_profiles(users, "cluster_id")), out_dir, "cluster_profiles")
+    # The report has one row per cluster, so k at most.
     named = users.join(F.broadcast(clusters.select("cluster_id", "segment_name")), "cluster_id")
     rows = named.select("user_id", "cluster_id", "segment_name", *USER_FEATURES, utc_now().alias("analyzed_at"))
     stored = StoredTable(events.sparkSession, out_dir, SEGMENT_TABLE).replace(rows)

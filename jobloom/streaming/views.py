@@ -38,27 +38,27 @@ def add_views(table: StoredTable, catalog: DataFrame, views: DataFrame, stream_i
     table.replace(counters.select("id", "added_views", view_count), tag=f"{stream_id}_{batch_id}")
 
 
-def _distinct_events(events: DataFrame, event_type: str, lateness: str, *columns: str) -> DataFrame:
-    """The stream of one type's ``view_id``, ``event_time`` and ``columns``, each row once, with its ``clock``."""
+def _timed_events(events: DataFrame, event_type: str, lateness: str, *columns: str) -> DataFrame:
+    """The stream of one type's ``view_id``, ``event_time`` and ``columns``, with its watermarked ``clock``."""
     rows = events.where(is_type(event_type) & F.col("view_id").isNotNull())
     timed = computed_once(rows, event_time=iso_instant(F.col("timestamp"))).where(F.col("event_time").isNotNull())
     identity = ["view_id", "event_time", *columns]
-    thinned = thin_out_copies(timed.select(*identity), identity)
-    return with_stream_clock(thinned, "event_time", "clock", lateness).dropDuplicates()
+    return with_stream_clock(thin_out_copies(timed.select(*identity), identity), "event_time", "clock", lateness)
 
 
 def view_apply_matches(events: DataFrame, lateness: str = LOG_LATENESS) -> DataFrame:
     """The stream of applies joined to their views, whichever comes first, with the seconds between them.
 
-    Resent rows are dropped before the join, so copies never multiply. The view's day is part of the join key,
-    which splits an id that a broken client keeps reusing. The time range and the watermark let Spark forget an
-    event once no partner delayed by up to ``lateness`` can match it.
+    Resent applies are dropped before the join and the matches of resent views after it, so copies never
+    multiply, and the views, which are most of the log, are shuffled and held only once. The view's day is part
+    of the join key, which splits an id that a broken client keeps reusing. The time range and the watermark let
+    Spark forget an event once no partner delayed by up to ``lateness`` can match it.
     """
-    views = _distinct_events(events, VIEW, lateness).withColumn("view_day", utc_date("event_time")).alias("view")
+    views = _timed_events(events, VIEW, lateness).withColumn("view_day", utc_date("event_time"))
     earliest = plus_seconds("event_time", -APPLY_DEADLINE_SECONDS)
     latest = plus_seconds("event_time", APPLY_LEAD_SECONDS)
-    possible_days = F.explode(F.sequence(utc_date(earliest), utc_date(latest)))
-    applies = _distinct_events(events, APPLY, lateness, "event_id").withColumn("view_day", possible_days).alias("apply")
+    applies = _timed_events(events, APPLY, lateness, "event_id").dropDuplicates()
+    applies = applies.withColumn("view_day", F.explode(F.sequence(utc_date(earliest), utc_date(latest))))
     # Spark reads an interval of a whole day as a calendar day, which daylight saving can shorten; halves are exact.
     half_deadline = f"INTERVAL {APPLY_DEADLINE_SECONDS // 2} SECONDS"
     belongs = F.expr(
@@ -66,13 +66,15 @@ def view_apply_matches(events: DataFrame, lateness: str = LOG_LATENESS) -> DataF
         AND apply.clock >= view.clock - INTERVAL {APPLY_LEAD_SECONDS} SECONDS
         AND apply.clock <= view.clock + {half_deadline} + {half_deadline}"""
     )
-    return views.join(applies, belongs).select(
+    matches = views.alias("view").join(applies.alias("apply"), belongs).select(
+        "view.clock",
         "view.view_id",
         F.col("view.event_time").alias("viewed_at"),
         F.col("apply.event_id").alias("apply_event_id"),
         F.col("apply.event_time").alias("applied_at"),
-        seconds_between("view.event_time", "apply.event_time").alias("seconds_to_apply"),
     )
+    distinct = matches.dropDuplicates().drop("clock")
+    return distinct.withColumn("seconds_to_apply", seconds_between("viewed_at", "applied_at"))
 
 
 def stream_view_counter(

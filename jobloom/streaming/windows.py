@@ -1,9 +1,9 @@
-"""Event counts per 30-second window, type and recommendation flag: live, replayed and repaired."""
+"""Event counts per 30-second window, type and recommendation flag, and their repair."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.functions.times import duration_seconds, plus_seconds, seconds_between, slot_start, utc_instant
+from jobloom.functions.times import duration_seconds, plus_seconds, seconds_between
 from jobloom.session import materialize, output_folder
 from jobloom.sources import files
 from jobloom.sources.inputs import read_input
@@ -19,9 +19,7 @@ from jobloom.streaming.window_table import WINDOW_COLUMNS, WINDOW_KEY, WindowTab
 
 WINDOW_SECONDS = 30
 WATERMARK = "60s"
-REPLAY_BATCH = "30m"
-
-_COUNTED_COLUMNS = ("event_time", "event_type", "is_ai_recommended")
+COUNTED_COLUMNS = ("event_time", "event_type", "is_ai_recommended")
 
 
 def window_counts(events: DataFrame, *figures: Column) -> DataFrame:
@@ -33,7 +31,7 @@ def window_counts(events: DataFrame, *figures: Column) -> DataFrame:
 
 def closed_window_counts(events: DataFrame, watermark: str = WATERMARK) -> DataFrame:
     """The stream of ``window_counts``, each emitted once, when event time is ``watermark`` past the window's end."""
-    counts = window_counts(with_stream_clock(events.select(*_COUNTED_COLUMNS), "event_time", "event_time", watermark))
+    counts = window_counts(with_stream_clock(events.select(*COUNTED_COLUMNS), "event_time", "event_time", watermark))
     bounds = ("window_start", "window_end")
     return counts.withColumns({bound: plus_seconds(bound, -CLOCK_LEAD_SECONDS) for bound in bounds})
 
@@ -76,42 +74,6 @@ def realtime_event_stats(
     return table.read().select(*WINDOW_COLUMNS)
 
 
-def stream_late_event_drop(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    watermark: str = WATERMARK,
-    batch: str = REPLAY_BATCH,
-) -> DataFrame:
-    """Replay archived messages in order of arrival, one ``batch`` of clock time after the other.
-
-    Unlike a backlog read at once, this drops the events that came behind the watermark, as the live job does.
-    The query restarts from its checkpoint for every batch, and a stopped replay goes on where it was.
-    """
-    out_dir = output_folder(spark, out_dir)
-    waiting, arrived, results = (f"{out_dir}/replay/{name}" for name in ("waiting", "arrived", "windows"))
-    events = timed_events(read_input(spark, data_dir, "event_messages"))
-    if not files.exists(spark, f"{arrived}/_READY"):
-        slot = F.unix_seconds(slot_start("arrived_at", duration_seconds(batch))).alias("slot")
-        events.select(*_COUNTED_COLUMNS, slot).write.mode("overwrite").partitionBy("slot").parquet(waiting)
-        files.write_text(spark, f"{arrived}/_READY", "")
-
-    reader = spark.readStream.schema(events.select(*_COUNTED_COLUMNS).schema).option("recursiveFileLookup", True)
-    closed = closed_window_counts(reader.parquet(arrived), watermark)
-    writers = {"replay": closed.writeStream.format("parquet").option("path", results)}
-    # Closed windows go out with the next batch anyway; only the last one needs a batch without data after it.
-    no_idle_batch = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    if files.exists(spark, f"{arrived}/slot*"):
-        run_streams(spark, writers, out_dir, settings=no_idle_batch)
-    slots = sorted(int(folder.rpartition("=")[2]) for folder in files.glob(spark, f"{waiting}/slot=*"))
-    for slot in slots:
-        files.rename(spark, f"{waiting}/slot={slot}", f"{arrived}/slot{slot}")
-        if slot != slots[-1]:
-            run_streams(spark, writers, out_dir, settings=no_idle_batch)
-    run_streams(spark, writers, out_dir)
-    return spark.read.schema(closed.schema).parquet(results)
-
-
 def backfill_windows(messages: DataFrame, table: WindowTable, watermark: str = WATERMARK) -> DataFrame:
     """Drop the table's duplicate keys, then recount the windows of messages delayed by more than ``watermark``.
 
@@ -124,7 +86,7 @@ def backfill_windows(messages: DataFrame, table: WindowTable, watermark: str = W
         )
     )
     table.drop_older_duplicates()
-    longest_delay = F.max(seconds_between("event_time", utc_instant("received_at"))).alias("longest_delay")
+    longest_delay = F.max(seconds_between("event_time", "arrived_at")).alias("longest_delay")
     counts = window_counts(timed_events(messages), longest_delay)
     table.upsert(materialize(counts.where(F.col("longest_delay") > duration_seconds(watermark))))
 

@@ -14,7 +14,7 @@ _BEHAVIOR_EVENTS = [
         event(VIEW, f"score-{score}", is_ai_recommended=True, match_score=score, region=region, session_duration=stay)
         for score, region, stay in [
             (0.69, "서울", 10), (0.7, "서울 ", 0), (0.79, "", -5), (1.0, None, 2**31 - 1), (NAN, "서울", None),
-            (INFINITY, "서울", 3), (None, "서울", 4), (-0.05, "서울", 5),
+            (INFINITY, "서울", 3), (None, "서울", 4), (-0.05, "서울", 5), (-0.0, "서울", 6),
         ]
     ),
     *[event(APPLY, "score-0.7", is_ai_recommended=True, match_score=0.1, region="부산")] * 2,

@@ -12,7 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from jobloom.errors import InputError
 from jobloom.sources.inputs import read_input
-from jobloom.streaming import ingest, views, windows
+from jobloom.streaming import ingest, replay, views, windows
 from jobloom.streaming.messages import timed_events
 from jobloom.streaming.publishing import event_topic_publish
 from jobloom.streaming.window_table import WindowTable
@@ -130,12 +130,12 @@ def test_the_live_job_follows_a_topic_until_it_is_stopped(spark, make_data, out_
 def test_a_stopped_replay_goes_on_and_drops_what_is_late(spark, make_data, out_dir, monkeypatch):
     arrivals = [(1, 1), (300, 300), (1900, 1900), (2, 3700), (1901, 3701), (3700, 3702), (9000, 9000)]
     data_dir = make_data(event_messages=[message(number, *times) for number, times in enumerate(arrivals)])
-    two_runs = [windows.run_streams] * 2
+    two_runs = [replay.run_streams] * 2
     with monkeypatch.context() as patch:
-        patch.setattr(windows, "run_streams", lambda *args, **options: two_runs.pop()(*args, **options))
+        patch.setattr(replay, "run_streams", lambda *args, **options: two_runs.pop()(*args, **options))
         with pytest.raises(IndexError):
-            windows.stream_late_event_drop(spark, data_dir, out_dir)
-    replayed = windows.stream_late_event_drop(spark, data_dir, out_dir)
+            replay.stream_late_event_drop(spark, data_dir, out_dir)
+    replayed = replay.stream_late_event_drop(spark, data_dir, out_dir)
     assert window_counts(replayed) == [(0, 1), (300, 1), (1890, 2), (3690, 1)]
 
 
@@ -180,3 +180,14 @@ def test_views_and_applies_wait_for_each_other_and_are_then_forgotten(spark, mak
     assert rows_of(matches, "view_id", "seconds_to_apply") == [("apply first", 30.0), ("view first", 10.5)]
     waiting = spark.read.load(f"{out_dir}/checkpoints/view_apply_matches", "statestore", joinSide="left")
     assert rows_of(waiting.select("value.view_id")) == [("recent",)]
+
+
+def test_a_punctual_apply_finds_a_view_that_is_far_behind_the_watermark(spark, make_data, out_dir):
+    def timed(event_type, view_id, hours):
+        return event(event_type, view_id, timestamp=at(hours * 3600).isoformat())
+
+    data_dir = make_data(behavior_events=[timed(VIEW, "slow", 0), timed(VIEW, "quick", 20), timed(APPLY, "quick", 20)])
+    views.stream_view_apply_match(spark, data_dir, out_dir, lateness="1m")
+    write_tables(data_dir, behavior_events=[timed(APPLY, "slow", 23), timed(VIEW, "quick", 20)])
+    matches = views.stream_view_apply_match(spark, data_dir, out_dir, lateness="1m")
+    assert rows_of(matches, "view_id", "seconds_to_apply") == [("quick", 0), ("slow", 23 * 3600)]
