@@ -59,12 +59,12 @@ def view_apply_matches(events: DataFrame, lateness: str = LOG_LATENESS) -> DataF
     latest = plus_seconds("event_time", APPLY_LEAD_SECONDS)
     applies = _timed_events(events, APPLY, lateness, "event_id").dropDuplicates()
     applies = applies.withColumn("view_day", F.explode(F.sequence(utc_date(earliest), utc_date(latest))))
-    # Spark reads an interval of a whole day as a calendar day, which daylight saving can shorten; halves are exact.
-    half_deadline = f"INTERVAL {APPLY_DEADLINE_SECONDS // 2} SECONDS"
+    # The deadline is added in two unequal parts. A whole day would be a calendar day, which daylight saving can
+    # shorten, and two equal parts would count as one when Spark works out how long to keep a view.
     belongs = F.expr(
         f"""view.view_id = apply.view_id AND view.view_day = apply.view_day
         AND apply.clock >= view.clock - INTERVAL {APPLY_LEAD_SECONDS} SECONDS
-        AND apply.clock <= view.clock + {half_deadline} + {half_deadline}"""
+        AND apply.clock <= view.clock + INTERVAL {APPLY_DEADLINE_SECONDS - 1} SECONDS + INTERVAL 1 SECOND"""
     )
     matches = views.alias("view").join(applies.alias("apply"), belongs).select(
         "view.clock",

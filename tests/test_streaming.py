@@ -178,7 +178,7 @@ def test_views_and_applies_wait_for_each_other_and_are_then_forgotten(spark, mak
     write_tables(data_dir, behavior_events=[*partners, timed(VIEW, "recent", month), timed(APPLY, "other", month)])
     matches = views.stream_view_apply_match(spark, data_dir, out_dir)
     assert rows_of(matches, "view_id", "seconds_to_apply") == [("apply first", 30.0), ("view first", 10.5)]
-    waiting = spark.read.load(f"{out_dir}/checkpoints/view_apply_matches", "statestore", joinSide="left")
+    waiting = spark.read.load(f"{out_dir}/checkpoints/view_apply_matches", "statestore", operatorId=1, joinSide="left")
     assert rows_of(waiting.select("value.view_id")) == [("recent",)]
 
 
