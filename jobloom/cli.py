@@ -37,7 +37,7 @@ _JOB_MODULES = (
     *(listing, ranked, evaluation, chat, related, from_profiles, from_resumes),
     *(ingest, publishing, windows, replay, delays, views, database),
 )
-_CONVERTERS = {IndexSink: index_at, ChatModel: HttpChatModel.at}
+_CONVERTERS = {IndexSink: index_at, ChatModel: HttpChatModel.at, database.Database: database.Database.at}
 
 
 def jobs() -> dict[str, Callable]:

@@ -4,76 +4,99 @@ All sums are taken in fixed-point integers. Unlike floating-point sums they do n
 rows, so the clusters are the same however the data is partitioned.
 """
 
-import math
-from collections.abc import Sequence
-from fractions import Fraction
+from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Centres = dict[int, tuple[float, ...]]
+Reader = Callable[[pa.RecordBatch], np.ndarray]
 
 # A value is added as its whole part and three digits of 24 bits each, which leaves room for 2^39 rows.
 _DIGIT = 2**24
-_DIGITS = 3
+_PLACES = 4
 
 
-def _exact_sum(value: str) -> Column:
-    """The digit-wise sum of the SQL expression ``value``; ``_as_fraction`` reads it."""
-    shifted = [f"({value}) * {float(_DIGIT**place)}D" for place in range(_DIGITS)]
-    digits = [f"sum(bigint(rint(({part} - rint({part})) * {_DIGIT})))" for part in shifted]
-    return F.expr(f"array(sum(bigint(rint({value}))), {', '.join(digits)})")
+def _digit_sums(values: np.ndarray) -> Iterator[np.ndarray]:
+    """The column sums of a matrix, place by place."""
+    for _ in range(_PLACES):
+        digits = np.rint(values)
+        yield digits.astype(np.int64).sum(axis=0)
+        values = (values - digits) * _DIGIT
 
 
-def _as_fraction(digit_sums: list[int]) -> Fraction:
-    return sum(Fraction(digit_sum, _DIGIT**place) for place, digit_sum in enumerate(digit_sums))
+def _means(points: DataFrame, values_of: Reader, clusters_of: Reader) -> Centres:
+    """Each cluster's mean values. Tasks add up their own rows, so only a few sums per cluster are shuffled."""
+    places = [f"place_{place}" for place in range(_PLACES)]
+    names = ["cluster", "axis", "rows", *places]
 
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, clusters = values_of(batch), clusters_of(batch)
+            axes = np.arange(values.shape[1], dtype=np.int64)
+            for cluster in np.unique(clusters):
+                members = values[clusters == cluster]
+                keys = [np.full_like(axes, cluster), axes, np.full_like(axes, len(members))]
+                yield pa.record_batch([*keys, *_digit_sums(members)], names)
 
-def standardized(points: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Scale ``features`` to mean 0 and sample deviation 1. A constant feature becomes 0."""
-    figures = [F.struct(_exact_sum(name), F.max(name) - F.min(name)) for name in features]
-    count, *sums_and_ranges = points.agg(F.count("*"), *figures).first()
+    partial_sums = points.mapInArrow(add_up, ", ".join(f"{name} long" for name in names))
+    centres: Centres = {}
+    for cluster, _, rows, *digits in sorted(partial_sums.groupBy("cluster", "axis").sum("rows", *places).collect()):
+        total = sum(digit * _DIGIT**place for place, digit in enumerate(reversed(digits)))
+        centres[cluster] = (*centres.get(cluster, ()), total / (rows * _DIGIT ** (_PLACES - 1)))
+    return centres
+
+
+def _standardizer(points: DataFrame, features: Sequence[str]) -> Reader:
+    """Reads ``features`` scaled to mean 0 and sample deviation 1. A constant feature becomes 0."""
+
+    def raw(batch: pa.RecordBatch) -> np.ndarray:
+        return np.column_stack([batch[name].to_numpy().astype(float) for name in features])
+
+    def overall_mean(values_of: Reader) -> np.ndarray:
+        return np.array(_means(points, values_of, lambda batch: np.zeros(len(batch), int))[0])
+
+    count, *ranges = points.agg(F.count("*"), *(F.max(name) - F.min(name) for name in features)).first()
+    mean, varies = overall_mean(raw), np.array(ranges) > 0
     # Dividing by the range first keeps the sum of squares small.
-    centred = {
-        name: f"({name} - ({float(_as_fraction(total) / count)}D)) / {float(spread)}D"
-        for name, (total, spread) in zip(features, sums_and_ranges)
-        if spread
-    }
-    _, *squares = points.agg(F.count("*"), *(_exact_sum(f"pow({value}, 2)") for value in centred.values())).first()
-    deviations = [math.sqrt(_as_fraction(square) / (count - 1)) for square in squares]
-    scaled = {name: F.expr(centred[name]) / deviation for name, deviation in zip(centred, deviations)}
-    return points.withColumns({name: scaled.get(name, F.lit(0.0)) for name in features})
-
-
-def _means(members: DataFrame, features: Sequence[str]) -> Centres:
-    sums = members.groupBy("cluster_id").agg(F.count("*"), *map(_exact_sum, features)).collect()
-    return {cluster: tuple(float(_as_fraction(total) / count) for total in totals) for cluster, count, *totals in sums}
-
-
-def _assigned(points: DataFrame, features: Sequence[str], centres: Centres) -> DataFrame:
-    """The centres enter as one array constant, so that every iteration reuses the same generated code."""
-    listed = ", ".join(
-        f"struct({cluster} AS cluster, array({', '.join(f'{value}D' for value in centre)}) AS at)"
-        for cluster, centre in centres.items()
-    )
-    squared = " + ".join(f"pow({name} - centre.at[{axis}], 2)" for axis, name in enumerate(features))
-    closest = F.expr(f"array_min(transform(array({listed}), centre -> struct({squared} AS squared, centre.cluster)))")
-    placed = {"cluster_id": F.col("_closest.cluster"), "distance": F.sqrt("_closest.squared")}
-    return points.withColumn("_closest", closest).withColumns(placed).drop("_closest")
+    unit = np.where(varies, ranges, 1.0)
+    variance = overall_mean(lambda batch: ((raw(batch) - mean) / unit) ** 2) * count / max(count - 1, 1)
+    deviation = np.where(varies, unit * np.sqrt(variance), np.inf)
+    return lambda batch: (raw(batch) - mean) / deviation
 
 
 def lloyd(points: DataFrame, features: Sequence[str], max_iterations: int) -> DataFrame:
     """Refine the ``cluster_id`` of materialized ``points``, and add the ``distance`` to the final centre.
 
-    Each iteration is one scan that returns a row per cluster. Empty clusters vanish, and ties go to the lowest
-    cluster id. Unchanged centres mean that nobody moves any more.
+    Distances are taken between standardized ``features``. Each iteration is one scan. Empty clusters vanish, and
+    ties go to the lowest cluster id. Unchanged centres mean that nobody moves any more.
     """
-    centres = _means(points, features)
-    if not centres:
-        return points.withColumn("distance", F.lit(0.0))
+    placed = points.withColumn("distance", F.lit(0.0))
+    if points.isEmpty():
+        return placed
+    numbers = points.select("cluster_id", *features)
+    standardized = _standardizer(numbers, features)
+
+    def distances(centres: Centres, batch: pa.RecordBatch) -> np.ndarray:
+        values = standardized(batch)
+        return np.stack([np.linalg.norm(values - centre, axis=1) for centre in centres.values()])
+
+    def nearest(centres: Centres, batch: pa.RecordBatch) -> np.ndarray:
+        return np.array(list(centres), np.int32)[distances(centres, batch).argmin(axis=0)]
+
+    centres = _means(numbers, standardized, lambda batch: batch["cluster_id"].to_numpy())
     for _ in range(max_iterations - 1):
-        moved = _means(_assigned(points, features, centres), features)
+        moved = _means(numbers, standardized, partial(nearest, centres))
         if moved == centres:
             break
         centres = moved
-    return _assigned(points, features, centres)
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {"cluster_id": nearest(centres, batch), "distance": distances(centres, batch).min(axis=0)}
+            yield pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | found)
+
+    return points.mapInArrow(place, placed.schema)

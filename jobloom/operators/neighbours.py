@@ -130,6 +130,8 @@ def nearest_approx(
     The number of cells to probe is not guessed. A sample of queries is answered exactly, and the smallest
     number that would have found the wanted share of their neighbours is used for all.
     """
+    if recall >= 1:
+        return nearest(queries, corpus, k, exclude_self=exclude_self)
     queries, corpus = _in_scopes(queries, corpus, ())
     corpus = _without_surplus_copies(corpus, k + exclude_self)
     corpus_rows = corpus.count()

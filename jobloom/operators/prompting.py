@@ -3,14 +3,13 @@
 import time
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.joins import lookup_join
-from jobloom.session import materialize
-from jobloom.sources import files
+from jobloom.operators.remembering import with_remembered
 from jobloom.sources.chat_model import ChatModel
 
 ATTEMPTS = 3
@@ -19,8 +18,6 @@ CALLS_PER_TASK = 4
 
 ANSWERED, RECORDED, FAILED, PENDING = "answered", "recorded", "failed", "pending"
 
-_REPLY_SCHEMA = "prompt_id string, reply string"
-
 
 def message(role: str, content: Column | str) -> Column:
     """One chat message; plain text is taken literally."""
@@ -28,7 +25,7 @@ def message(role: str, content: Column | str) -> Column:
 
 
 def _ask(prompts: DataFrame, model: ChatModel, temperature: float) -> DataFrame:
-    """The ``reply`` to each prompt, null where every attempt failed."""
+    """The ``key`` and ``reply`` of each prompt, unless every attempt failed."""
 
     def patiently(messages: list[dict[str, str]]) -> str | None:
         for attempt in range(ATTEMPTS):
@@ -42,12 +39,10 @@ def _ask(prompts: DataFrame, model: ChatModel, temperature: float) -> DataFrame:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(CALLS_PER_TASK) as pool:
             for batch in batches:
-                replies = pa.array(list(pool.map(patiently, batch["messages"].to_pylist())), pa.string())
-                yield pa.record_batch([batch["prompt_id"], replies], ["prompt_id", "reply"])
+                replies = pa.array(list(pool.map(patiently, batch["argument"].to_pylist())), pa.string())
+                yield pa.record_batch([batch["key"], replies], ["key", "reply"])
 
-    # Prompts are small but slow, so they are spread by count; partitioning by size would leave most cores idle.
-    tasks = prompts.sparkSession.sparkContext.defaultParallelism
-    return prompts.repartition(tasks, "prompt_id").mapInArrow(ask, _REPLY_SCHEMA)
+    return prompts.mapInArrow(ask, "key string, reply string").dropna()
 
 
 def with_replies(requests: DataFrame, model: ChatModel | None, temperature: float, out_dir: str) -> DataFrame:
@@ -60,15 +55,8 @@ def with_replies(requests: DataFrame, model: ChatModel | None, temperature: floa
     if model is None:
         return requests.withColumn("reply_status", F.when(recorded, RECORDED).otherwise(PENDING))
 
-    spark, path = requests.sparkSession, f"{out_dir}/model_replies"
-    prompt_id = F.sha2(F.concat(F.lit(f"{model.name} {temperature} "), F.to_json("messages")), 256)
-    requests = materialize(requests.withColumn("prompt_id", F.when(~recorded, prompt_id)))
-    unasked = requests.where(~recorded).select("prompt_id", "messages").dropDuplicates(["prompt_id"])
-    if files.exists(spark, path):
-        unasked = unasked.join(spark.read.schema(_REPLY_SCHEMA).parquet(path), "prompt_id", "left_anti")
-    _ask(unasked, model, temperature).dropna().write.mode("append").parquet(path)
-
-    answered = lookup_join(requests, spark.read.schema(_REPLY_SCHEMA).parquet(path), ["prompt_id"], "left")
+    ask, version = partial(_ask, model=model, temperature=temperature), f"{model.name} {temperature}"
+    answered = with_remembered(requests, F.when(~recorded, F.col("messages")), ask, version, f"{out_dir}/model_replies")
     status = F.when(recorded, RECORDED).when(F.col("reply").isNotNull(), ANSWERED).otherwise(FAILED)
     filled_in = {"reply_status": status, "model_reply": F.coalesce("model_reply", "reply")}
-    return answered.withColumns(filled_in).drop("prompt_id", "reply")
+    return answered.withColumns(filled_in).drop("reply")

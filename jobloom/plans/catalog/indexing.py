@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobloom.functions.numeric import total
-from jobloom.functions.times import iso_seconds_text
+from jobloom.functions.times import iso_seconds_text, utc_now
 from jobloom.plans.catalog.columns import FEED_SOURCE, TEXT_COLUMNS, search_text
 from jobloom.session import materialize, output_folder
 from jobloom.sources.index import Document, FolderIndex, IndexSink
 from jobloom.sources.inputs import read_input, read_inputs
-from jobloom.sources.outputs import write_report, write_summary
+from jobloom.sources.outputs import append_json, write_report, write_summary
 
 # Limits of one bulk request, and the HTTP statuses of failures that pass by themselves.
 MAX_BATCH_DOCUMENTS = 2_000
@@ -55,31 +55,28 @@ def batch_bounds(sizes: Iterable[int], max_documents: int, max_bytes: int) -> It
 
 
 def _deliver(sink: IndexSink, batch_id: str, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Send a batch, send its passing failures once more, and put the last answers in place of the documents."""
+    """Send a batch, send its passing failures once more, and put the ``answers`` in place of the documents."""
     documents = list(map(Document, batch["id"].to_pylist(), batch["document"].to_pylist()))
-    answers = list(sink.send(batch_id, documents))
-    again = [place for place, answer in enumerate(answers) if answer.status in RETRYABLE_STATUSES]
+    answers = [[answer] for answer in sink.send(batch_id, documents)]
+    again = [place for place, [answer] in enumerate(answers) if answer.status in RETRYABLE_STATUSES]
     if again:
         for place, answer in zip(again, sink.send(f"{batch_id}-retry", [documents[place] for place in again])):
-            answers[place] = answer
-    return (
-        batch.drop_columns(["document"])
-        .append_column("batch_id", pa.repeat(batch_id, len(batch)))
-        .append_column("status", pa.array([answer.status for answer in answers], pa.int32()))
-        .append_column("error_type", pa.array([answer.error_type for answer in answers], pa.string()))
-    )
+            answers[place].append(answer)
+    answer_type = pa.struct({"status": pa.int32(), "error_type": pa.string()})
+    named = batch.drop_columns(["document"]).append_column("batch_id", pa.repeat(batch_id, len(batch)))
+    return named.append_column("answers", pa.array(answers, pa.list_(answer_type)))
 
 
 def send_documents(
     documents: DataFrame, sink: IndexSink, max_documents: int = MAX_BATCH_DOCUMENTS, max_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
-    """Send ``search_documents`` from the tasks that hold them; add ``doc_bytes``, ``batch_id`` and the answer.
+    """Send ``search_documents`` from the tasks that hold them; add ``doc_bytes``, ``batch_id`` and ``answers``.
 
     The result is materialized, so reading it sends nothing again. A retried task does resend, which is harmless
     because documents are keyed by id.
     """
     sized = documents.withColumn("doc_bytes", F.octet_length("document").cast("long"))
-    answer_fields = StructType.fromDDL("batch_id string, status int, error_type string")
+    answer_fields = StructType.fromDDL("batch_id string, answers array<struct<status: int, error_type: string>>")
     schema = StructType([*sized.drop("document").schema, *answer_fields])
 
     def send(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,9 +88,24 @@ def send_documents(
     return materialize(sized.mapInArrow(send, schema))
 
 
+def response_rows(sent: DataFrame) -> DataFrame:
+    """Every answer to ``send_documents`` as a row of the input ``index_responses``."""
+    now = utc_now()
+    return sent.select("id", F.posexplode("answers").alias("place", "answer")).select(
+        F.xxhash64("id", "place", now).alias("response_id"),
+        now.cast("date").alias("run_date"),
+        F.col("id").alias("job_id"),
+        (F.col("place") + 1).alias("attempt"),
+        "answer.*",
+        now.alias("logged_at"),
+    )
+
+
 def load_index(catalog: DataFrame, sink: IndexSink, out_dir: str) -> DataFrame:
-    """Index ``catalog`` rows, report the loaded ones and the failures per reason, and return every outcome."""
-    outcomes = send_documents(search_documents(catalog), sink)
+    """Index ``catalog`` rows, log the answers, report the failures per reason, and return every outcome."""
+    sent = send_documents(search_documents(catalog), sink)
+    append_json(response_rows(sent), f"{out_dir}/index_responses")
+    outcomes = sent.withColumn("last", F.element_at("answers", -1)).select(*sent.columns, "last.*")
     failures = outcomes.where(~_succeeded()).groupBy(_reason(), _retryable().alias("retryable")).count()
     write_report(failures, out_dir, "index_load_failures")
     figures = outcomes.agg(F.count_if(_succeeded()).alias("loaded"), F.count_if(~_succeeded()).alias("failed"))

@@ -74,14 +74,9 @@ def _pages_of(pages: DataFrame, company_ids: list[int]) -> DataFrame:
     return chosen
 
 
-def scraped_posting_store(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, company_ids: list[int] | None = None
-) -> DataFrame:
-    """Store each crawled opening once, for all companies or the given ones, and back up the new ones."""
-    out_dir = output_folder(spark, out_dir)
-    pages = read_input(spark, data_dir, "career_pages")
-    if company_ids:
-        pages = _pages_of(pages, company_ids)
+def store_openings(pages: DataFrame, out_dir: str) -> DataFrame:
+    """Update the company table from ``pages``, store and back up their new openings, and return all stored ones."""
+    spark = pages.sparkSession
     companies = StoredTable(spark, out_dir, "companies")
     companies.merge(crawled_companies(pages), upsert_non_null, ["company_name"], ["listing_url"])
 
@@ -99,6 +94,14 @@ def scraped_posting_store(
     return stored
 
 
+def scraped_posting_store(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, company_ids: list[int] | None = None
+) -> DataFrame:
+    """Store each crawled opening once, for all companies or the given ones, and back up the new ones."""
+    pages = read_input(spark, data_dir, "career_pages")
+    return store_openings(_pages_of(pages, company_ids) if company_ids else pages, output_folder(spark, out_dir))
+
+
 def company_posting_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crawl statistics: the openings per company and in all."""
     return openings_per_company(first_readings(read_input(spark, data_dir, "career_pages"), fields=()))

@@ -1,23 +1,29 @@
-"""Vectors for postings, survey profiles, resumes and search texts, all in one space."""
+"""Vectors for postings, survey profiles, resumes and search texts in one space, and the searches that use them."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.operators.neighbours import nearest
+from jobloom.operators.neighbours import nearest, nearest_approx
 from jobloom.operators.parsing import computed_once
+from jobloom.operators.remembering import with_remembered
 from jobloom.plans.catalog.columns import search_text
 from jobloom.plans.models.text_vectors import TermEncoder
 from jobloom.plans.people.documents import resume_texts
 from jobloom.plans.people.profiles import merged_profiles, profile_text
+from jobloom.plans.recommend.from_profiles import RECOMMENDATIONS, SURVEY_TABLE, store_survey_recommendations
+from jobloom.plans.recommend.related import RELATED_POSTINGS, RELATION_TABLE, store_relations
 from jobloom.plans.search.listing import EXACT_FILTERS
 from jobloom.plans.search.ranked import VECTOR_HITS, as_hits
 from jobloom.session import output_folder
-from jobloom.sources.inputs import read_input, read_inputs
+from jobloom.sources.inputs import find_input, read_input, read_inputs
 from jobloom.sources.sentence_model import SentenceEncoder
 from jobloom.sources.stored import StoredTable
 
+POSTING, SURVEY, RESUME = "posting", "survey", "resume"
+
 
 def texts_to_embed(catalog: DataFrame, submissions: DataFrame, documents: DataFrame) -> DataFrame:
     """``kind``, ``id`` and ``text`` of every posting, every user's profile and every user's latest resume."""
@@ -26,17 +32,44 @@ def texts_to_embed(catalog: DataFrame, submissions: DataFrame, documents: DataFr
         return rows.select(F.lit(kind).alias("kind"), F.col(id_column).alias("id"), text.alias("text"))
 
     kinds = [
-        of_kind("posting", catalog, "id", search_text()),
-        of_kind("survey", merged_profiles(submissions), "user_id", profile_text()),
-        of_kind("resume", resume_texts(documents), "document_id", F.col("resume_text")),
+        of_kind(POSTING, catalog, "id", search_text()),
+        of_kind(SURVEY, merged_profiles(submissions), "user_id", profile_text()),
+        of_kind(RESUME, resume_texts(documents), "document_id", F.col("resume_text")),
     ]
     return reduce(DataFrame.union, kinds)
 
 
-def _encoder(catalog: DataFrame, out_dir: str, sentence_model: str | None) -> SentenceEncoder | TermEncoder:
-    if sentence_model:
-        return SentenceEncoder.load(catalog.sparkSession, sentence_model)
-    return TermEncoder.learn(catalog, search_text(), StoredTable(catalog.sparkSession, out_dir, "text_embedding_terms"))
+def text_embedder(catalog: DataFrame, out_dir: str, sentence_model: str | None) -> Callable[[DataFrame], DataFrame]:
+    """The transformation that replaces a column ``text`` by its unit ``vector`` and the name of the ``encoder``.
+
+    A sentence model is slow, so its vectors are remembered under ``out_dir`` and it reads only the texts that are
+    new to it. Without a model, term weights are learned from ``catalog``; those are cheaper to apply than to look up.
+    """
+    spark = catalog.sparkSession
+    if not sentence_model:
+        weights = TermEncoder.learn(catalog, search_text(), StoredTable(spark, out_dir, "text_embedding_terms"))
+        vector = weights.encode("text")
+        return lambda rows: computed_once(rows, encoder=F.lit(weights.name), vector=vector).drop("text")
+
+    model = SentenceEncoder.load(spark, sentence_model)
+
+    def encode(texts: DataFrame) -> DataFrame:
+        return texts.select("key", model.encode("argument").alias("vector"))
+
+    def embed(rows: DataFrame) -> DataFrame:
+        named = rows.withColumn("encoder", F.lit(model.name))
+        return with_remembered(named, F.col("text"), encode, model.digest, f"{out_dir}/model_vectors").drop("text")
+
+    return embed
+
+
+def _table_figures(name: str, rows: DataFrame, score: str) -> DataFrame:
+    return rows.agg(
+        F.lit(name).alias("table_name"),
+        F.count_if(F.col("rank") == 1).alias("list_count"),
+        F.count("*").alias("row_count"),
+        F.round(F.avg(score), 6).alias("mean_score"),
+    )
 
 
 def posting_model_embedding(
@@ -49,21 +82,49 @@ def posting_model_embedding(
     out_dir = output_folder(spark, out_dir)
     catalog = read_input(spark, data_dir, "job_catalog")
     texts = texts_to_embed(catalog, *read_inputs(spark, data_dir, "survey_submissions", "user_documents"))
-    encoder = _encoder(catalog, out_dir, sentence_model)
-    vectors = texts.select("kind", "id", F.lit(encoder.name).alias("encoder"), encoder.encode("text").alias("vector"))
+    vectors = texts.transform(text_embedder(catalog, out_dir, sentence_model))
     return StoredTable(spark, out_dir, "text_embeddings").replace(vectors)
 
 
+def text_similarity_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    sentence_model: str | None = None,
+    related: int = RELATED_POSTINGS,
+    recommended: int = RECOMMENDATIONS,
+    recall: float = 0.9,
+) -> DataFrame:
+    """Embed the texts, then replace the posting relations and the survey recommendations from those vectors.
+
+    It needs no ``embedding`` column, so it also covers postings that were just imported. The searches find about
+    the share ``recall`` of the exact neighbours, and are exact at 1. The result sums up both tables.
+    """
+    out_dir = output_folder(spark, out_dir)
+    find_input(spark, data_dir, "job_catalog").read_required()
+    vectors = posting_model_embedding(spark, data_dir, out_dir, sentence_model).where(F.col("vector").isNotNull())
+    postings, users = (vectors.where(F.col("kind") == kind) for kind in (POSTING, SURVEY))
+    relations = store_relations(nearest_approx(postings, postings, related, recall, exclude_self=True), out_dir)
+    closest = store_survey_recommendations(nearest_approx(users, postings, recommended, recall), users, out_dir)
+    return _table_figures(RELATION_TABLE, relations, "similarity_score").union(
+        _table_figures(SURVEY_TABLE, closest, "match_score")
+    )
+
+
 def text_vector_search(
-    spark: SparkSession, data_dir: str, sentence_model: str | None = None, k: int = VECTOR_HITS
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    sentence_model: str | None = None,
+    k: int = VECTOR_HITS,
 ) -> DataFrame:
     """Vector search from text alone: embed the queries and the postings, then rank by cosine after exact filters."""
     queries, catalog = read_inputs(spark, data_dir, "search_queries", "job_catalog")
-    encoder = _encoder(catalog, output_folder(spark, None), sentence_model)
+    embed = text_embedder(catalog, output_folder(spark, out_dir), sentence_model)
 
     def embedded(rows: DataFrame, id_column: str, text: Column) -> DataFrame:
-        encoded = computed_once(rows, vector=encoder.encode(text)).where(F.col("vector").isNotNull())
-        return encoded.select(F.col(id_column).alias("id"), "vector", *EXACT_FILTERS)
+        texts = rows.select(F.col(id_column).alias("id"), text.alias("text"), *EXACT_FILTERS)
+        return embed(texts).where(F.col("vector").isNotNull())
 
     asked, offered = embedded(queries, "query_id", F.col("query_text")), embedded(catalog, "id", search_text())
     return as_hits(nearest(asked, offered, k, EXACT_FILTERS))

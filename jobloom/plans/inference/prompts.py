@@ -1,21 +1,23 @@
 """Jobs that put a question to a language model for every row, and parse its replies.
 
-A row that already carries a reply is not asked about again. Without a ``model`` the other rows are returned as
-pending, with the ``messages`` that would be sent, ready for an outside batch service.
+A row that already carries a reply is not asked about again. The replies of a ``model`` go on into the tables that
+recorded replies are loaded into. Without one, the open rows are returned as pending, with the ``messages`` that
+would be sent, ready for an outside batch service.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import filled, is_filled
+from jobloom.functions.times import utc_now
 from jobloom.operators.joins import lookup_join
 from jobloom.operators.prompting import message, with_replies
 from jobloom.operators.ranking import ranked_list
-from jobloom.plans.crawl.openings import OPENING_FIELDS, with_opening_fields
+from jobloom.plans.crawl.openings import OPENING_FIELDS, store_openings, with_opening_fields
 from jobloom.plans.crawl.pages import with_visible_text
-from jobloom.plans.people.documents import resume_texts, with_grading
+from jobloom.plans.people.documents import resume_texts, store_gradings, with_grading
 from jobloom.plans.people.profiles import ANSWERS, merged_profiles
-from jobloom.plans.recommend.from_resumes import resume_candidates, with_match_scores
+from jobloom.plans.recommend.from_resumes import resume_candidates, store_best_matches, with_match_scores
 from jobloom.plans.search.chat import chat_contexts, recent_turns
 from jobloom.session import materialize, output_folder
 from jobloom.sources.chat_model import ChatModel
@@ -102,6 +104,13 @@ def _unanswered(requests: DataFrame) -> DataFrame:
     return requests.withColumn("model_reply", F.lit(None).cast("string"))
 
 
+def _complete_requests(scored: DataFrame) -> DataFrame:
+    """Each user's scored candidates as one request. A user with a failed call is left for the next run."""
+    complete = F.bool_and(F.col("model_reply").isNotNull()).over(Window.partitionBy("user_id"))
+    request = {"requested_at": utc_now(), "reply_id": F.col("rank"), "candidate_no": F.col("rank")}
+    return scored.withColumn("complete", complete).where("complete").withColumns(request)
+
+
 def document_model_grading(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model: ChatModel | None = None
 ) -> DataFrame:
@@ -109,9 +118,11 @@ def document_model_grading(
     out_dir = output_folder(spark, out_dir)
     documents = read_input(spark, data_dir, "user_documents").drop("embedding")
     requests = grading_requests(documents, read_input(spark, data_dir, "survey_submissions"))
-    graded = with_grading(with_replies(requests, model, JUDGING_TEMPERATURE, out_dir))
+    replied = with_replies(requests, model, JUDGING_TEMPERATURE, out_dir)
+    if model:
+        store_gradings(replied.select(*documents.columns), out_dir)
     grading = ["parsed", "total_score", "ai_summary", "scores", "feedbacks"]
-    rows = graded.select("document_id", "user_id", "messages", "reply_status", *grading)
+    rows = with_grading(replied).select("document_id", "user_id", "messages", "reply_status", *grading)
     return StoredTable(spark, out_dir, "document_gradings").replace(rows)
 
 
@@ -125,6 +136,8 @@ def candidate_model_scoring(
     out_dir = output_folder(spark, out_dir)
     requests = matching_requests(*read_inputs(spark, data_dir, "user_documents", "job_catalog"))
     scored = with_match_scores(with_replies(_unanswered(requests), model, JUDGING_TEMPERATURE, out_dir))
+    if model:
+        store_best_matches(_complete_requests(scored), out_dir)
     replied = F.col("model_reply").isNotNull()
     rows = scored.select(
         "user_id",
@@ -145,10 +158,14 @@ def page_field_extraction(
 ) -> DataFrame:
     """Have a language model pull title, category, region, skills and deadline out of each job page's text."""
     out_dir = output_folder(spark, out_dir)
-    pages = with_visible_text(read_input(spark, data_dir, "career_pages"))
-    requests = _with_messages(pages, EXTRACTION_TASK, F.col("text")).select("page_id", "url", "messages", "model_reply")
-    extracted = with_opening_fields(with_replies(requests, model, EXTRACTING_TEMPERATURE, out_dir)).drop("model_reply")
-    return StoredTable(spark, out_dir, "page_fields").replace(extracted)
+    pages = read_input(spark, data_dir, "career_pages")
+    requests = _with_messages(with_visible_text(pages), EXTRACTION_TASK, F.col("text"))
+    requests = requests.select("page_id", "url", "messages", "model_reply")
+    replied = with_replies(requests, model, EXTRACTING_TEMPERATURE, out_dir)
+    if model:
+        read = pages.join(replied.select("page_id", F.col("model_reply").alias("reply")), "page_id", "left")
+        store_openings(read.withColumn("model_reply", F.coalesce("model_reply", "reply")), out_dir)
+    return StoredTable(spark, out_dir, "page_fields").replace(with_opening_fields(replied).drop("model_reply"))
 
 
 def chat_model_answers(

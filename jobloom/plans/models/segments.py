@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.times import utc_now
-from jobloom.operators.kmeans import lloyd, standardized
+from jobloom.operators.kmeans import lloyd
 from jobloom.operators.positions import with_positions
 from jobloom.plans.behavior.features import USER_FEATURES, features_per_user
 from jobloom.session import materialize, output_folder
@@ -80,8 +80,7 @@ def reproducible_clusters(features: DataFrame, k: int = CLUSTERS) -> DataFrame:
     placed = with_positions(features.withColumn("everyone", F.lit(True)), "everyone", ["apply_rate", "user_id"])
     band = F.expr(f"int({k} * (position - 1) div total)").alias("cluster_id")
     start = materialize(placed.select("user_id", band, *USER_FEATURES))
-    points = materialize(standardized(start, USER_FEATURES))
-    return lloyd(points, USER_FEATURES, MAX_ITERATIONS).select("user_id", "cluster_id", "distance")
+    return lloyd(start, USER_FEATURES, MAX_ITERATIONS).select("user_id", "cluster_id", "distance")
 
 
 def user_segmentation(

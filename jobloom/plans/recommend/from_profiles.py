@@ -18,6 +18,7 @@ from jobloom.sources.inputs import read_input
 from jobloom.sources.stored import StoredTable
 
 RECOMMENDATIONS = 10
+SURVEY_TABLE = "survey_recommendations"
 GENERAL_TABLE = "general_recommendations"
 
 # The reason shown with a recommendation: "similarity by survey", with the cosine in percent.
@@ -41,17 +42,20 @@ def _per_user(neighbours: DataFrame) -> DataFrame:
     )
 
 
-def closest_postings(submissions: DataFrame, catalog: DataFrame, k: int = RECOMMENDATIONS) -> DataFrame:
-    """The ``k`` postings nearest to each user's survey, with an id and the reason to show."""
-    hits = nearest(user_vectors(submissions), vectors_of(catalog, "id"), k)
-    return hits.select(
+def store_survey_recommendations(neighbours: DataFrame, surveys: DataFrame, out_dir: str) -> DataFrame:
+    """Replace the table of each user's nearest postings, with the reason to show, unless ``surveys`` is empty."""
+    table = StoredTable(neighbours.sparkSession, out_dir, SURVEY_TABLE)
+    rows = neighbours.select(
         stable_id("rec", "query_id", "id").alias("id"),
         F.col("query_id").alias("user_id"),
-        hits["id"].alias("job_id"),
+        neighbours["id"].alias("job_id"),
         "rank",
         F.col("score").alias("match_score"),
         F.format_string(REASON_FORMAT, F.col("cosine") * 100).alias("reason"),
     )
+    if surveys.isEmpty():
+        return table.read() if table.exists() else rows
+    return table.replace(rows)
 
 
 def newest_loose_matches(profiles: DataFrame, catalog: DataFrame, k: int) -> DataFrame:
@@ -97,11 +101,8 @@ def survey_recommendations_refresh(
 ) -> DataFrame:
     """Replace the table of the ``k`` postings closest to each user's survey. Without surveys it is left alone."""
     submissions = read_input(spark, data_dir, "survey_submissions")
-    table = StoredTable(spark, output_folder(spark, out_dir), "survey_recommendations")
-    closest = closest_postings(submissions, read_input(spark, data_dir, "job_catalog"), k)
-    if submissions.isEmpty():
-        return table.read() if table.exists() else closest
-    return table.replace(closest)
+    neighbours = nearest(user_vectors(submissions), vectors_of(read_input(spark, data_dir, "job_catalog"), "id"), k)
+    return store_survey_recommendations(neighbours, submissions, output_folder(spark, out_dir))
 
 
 def survey_recommendations_approx(

@@ -18,6 +18,7 @@ from jobloom.sources.stored import StoredTable
 
 BEST_MATCHES = 5
 CANDIDATES = 3 * BEST_MATCHES
+MATCH_TABLE = "ai_recommendations"
 
 SHOWN_COLUMNS = ("title", "company", "location", "job_type", "career_type", "salary", "deadline")
 
@@ -68,6 +69,12 @@ def best_matches(scored: DataFrame, k: int = BEST_MATCHES) -> DataFrame:
     )
 
 
+def store_best_matches(scored: DataFrame, out_dir: str, k: int = BEST_MATCHES) -> DataFrame:
+    """Replace the stored recommendations of the users in ``scored`` by their ``best_matches``."""
+    table = StoredTable(scored.sparkSession, out_dir, MATCH_TABLE)
+    return table.merge(best_matches(scored, k), replace_groups, ["user_id"], scored.select("user_id").distinct())
+
+
 def with_posting_details(recommendations: DataFrame, catalog: DataFrame, how: str = "left") -> DataFrame:
     """Add the ``SHOWN_COLUMNS`` of each ``job_id``. Unknown ids get nulls, or are dropped if ``how`` is inner."""
     details = catalog.select(F.col("id").alias("job_id"), *SHOWN_COLUMNS)
@@ -89,6 +96,4 @@ def ai_recommendations_refresh(
     scored = materialize(scored.withColumn("model_reply", F.when(~F.col("readable"), F.col("model_reply"))))
     unreadable = scored.where(~F.col("readable")).select("reply_id", "user_id", "job_id", "model_reply")
     write_report(unreadable, out_dir, "unreadable_match_replies")
-    table = StoredTable(spark, out_dir, "ai_recommendations")
-    stored = table.merge(best_matches(scored, k), replace_groups, ["user_id"], scored.select("user_id").distinct())
-    return with_posting_details(stored, read_input(spark, data_dir, "job_catalog"))
+    return with_posting_details(store_best_matches(scored, out_dir, k), read_input(spark, data_dir, "job_catalog"))

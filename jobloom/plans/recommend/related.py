@@ -14,6 +14,7 @@ from jobloom.sources.stored import StoredTable
 
 RELATED_POSTINGS = 5
 DETAIL_PAGE_POSTINGS = 6
+RELATION_TABLE = "job_relations"
 
 
 def _relations(neighbours: DataFrame) -> DataFrame:
@@ -26,10 +27,10 @@ def _relations(neighbours: DataFrame) -> DataFrame:
     )
 
 
-def _store_relations(neighbours: DataFrame, out_dir: str | None) -> DataFrame:
-    spark = neighbours.sparkSession
+def store_relations(neighbours: DataFrame, out_dir: str) -> DataFrame:
+    """Replace the relation table with the ``neighbours`` of every posting."""
     rows = _relations(neighbours).select(stable_id("rel", "job_id", "related_job_id").alias("id"), "*")
-    return StoredTable(spark, output_folder(spark, out_dir), "job_relations").replace(rows)
+    return StoredTable(neighbours.sparkSession, out_dir, RELATION_TABLE).replace(rows)
 
 
 def newest_of_same_type(postings: DataFrame, catalog: DataFrame, k: int) -> DataFrame:
@@ -62,7 +63,7 @@ def job_relations_refresh(
 ) -> DataFrame:
     """Replace the relation table with exactly the ``k`` most similar postings of every posting."""
     vectors = vectors_of(find_input(spark, data_dir, "job_catalog").read_required(), "id")
-    return _store_relations(nearest(vectors, vectors, k, exclude_self=True), out_dir)
+    return store_relations(nearest(vectors, vectors, k, exclude_self=True), output_folder(spark, out_dir))
 
 
 def job_relations_approx(
@@ -70,7 +71,8 @@ def job_relations_approx(
 ) -> DataFrame:
     """Replace the relation table by an approximate search that finds about the share ``recall`` of the exact pairs."""
     vectors = vectors_of(read_input(spark, data_dir, "job_catalog"), "id")
-    return _store_relations(nearest_approx(vectors, vectors, k, recall, exclude_self=True), out_dir).drop("id")
+    neighbours = nearest_approx(vectors, vectors, k, recall, exclude_self=True)
+    return store_relations(neighbours, output_folder(spark, out_dir)).drop("id")
 
 
 def similar_postings_with_fallback(spark: SparkSession, data_dir: str, k: int = DETAIL_PAGE_POSTINGS) -> DataFrame:

@@ -1,21 +1,113 @@
-"""Handing result tables to a relational database, where dashboards read them."""
+"""Exchanging tables with the relational database behind the board and its dashboards. Tasks move all the rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+import importlib
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from contextlib import closing
+from dataclasses import dataclass
+from itertools import pairwise
 
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampType
+
+from jobloom.functions.times import utc_wall_clock
+from jobloom.sources.schemas import INPUT_SCHEMAS
 from jobloom.sources.stored import StoredTable
 
 MAX_CONNECTIONS = 16
-ROWS_PER_INSERT = 5_000
+ROWS_PER_CALL = 5_000
 
+# The Python module that connects to each kind of database address.
+_CLIENT_MODULES = {"postgresql": "psycopg", "sqlite": "sqlite3"}
 
-def replace_database_table(rows: DataFrame, url: str, table: str) -> None:
-    """Replace a table's rows over JDBC, from the tasks. It is truncated, so its indexes and grants stay."""
-    options = {"truncate": True, "numPartitions": MAX_CONNECTIONS, "batchsize": ROWS_PER_INSERT}
-    rows.write.save(format="jdbc", mode="overwrite", url=url, dbtable=table, **options)
+
+@dataclass(frozen=True)
+class Database:
+    """A database that tasks reach through its Python client, because Spark's JDBC writer cannot upsert."""
+
+    module: str
+    address: str
+
+    @classmethod
+    def at(cls, url: str) -> "Database":
+        """From ``postgresql://user@host/name`` or, for trials on one machine, ``sqlite:///path/to/file``."""
+        scheme = url.partition("://")[0]
+        if scheme not in _CLIENT_MODULES:
+            raise ValueError(f"A database address starts with one of: {', '.join(_CLIENT_MODULES)}")
+        return cls(_CLIENT_MODULES[scheme], url.removeprefix("sqlite://"))
+
+    def upsert(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
+        """Put ``rows``, one per key, in place of the existing ``table``'s rows with those keys; null equals null.
+
+        Every batch is one transaction, and repeating it changes nothing. Instants are written as UTC clock times.
+        """
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            client = importlib.import_module(self.module)
+            mark = "?" if client.paramstyle == "qmark" else "%s"
+            for batch in batches:
+                with closing(client.connect(self.address)) as connection:
+                    for statement, values in _replacing_statements(batch, table, keys, mark).items():
+                        connection.cursor().executemany(statement, values)
+                    connection.commit()
+            return iter(())
+
+        instants = [field.name for field in rows.schema if isinstance(field.dataType, TimestampType)]
+        rows = rows.withColumns({name: utc_wall_clock(name) for name in instants}).repartition(MAX_CONNECTIONS, *keys)
+        rows.mapInArrow(send, rows.schema).write.format("noop").mode("append").save()
+
+
+def _replacing_statements(batch: pa.RecordBatch, table: str, keys: Sequence[str], mark: str) -> dict[str, list[list]]:
+    """Deletes by key, then the insert, each with its values. Spelling out ``IS NULL`` keeps an index usable."""
+    records, statements = batch.to_pylist(), defaultdict(list)
+    for record in records:
+        conditions = [f"{key} IS NULL" if record[key] is None else f"{key} = {mark}" for key in keys]
+        values = [record[key] for key in keys if record[key] is not None]
+        statements[f"DELETE FROM {table} WHERE {' AND '.join(conditions)}"].append(values)
+    insert = f"INSERT INTO {table} ({', '.join(batch.schema.names)}) VALUES ({', '.join([mark] * batch.num_columns)})"
+    return statements | {insert: [list(record.values()) for record in records]}
+
+
+def id_ranges(column: str) -> list[str]:
+    """SQL conditions that split a table evenly by a text column of UUIDs. Any other value meets exactly one too."""
+    bounds = "123456789abcdef"
+    inner = [f"{column} >= '{low}' AND {column} < '{high}'" for low, high in pairwise(bounds)]
+    return [f"{column} < '{bounds[0]}' OR {column} IS NULL", *inner, f"{column} >= '{bounds[-1]}'"]
+
+
+def in_declared_schema(rows: DataFrame, name: str) -> DataFrame:
+    """Database ``rows`` as the input ``name``. Absent columns become null, and lists kept as JSON text are parsed."""
+
+    def declared(field: StructField) -> Column:
+        if field.name not in rows.columns:
+            return F.lit(None).cast(field.dataType)
+        if isinstance(field.dataType, ArrayType) and isinstance(rows.schema[field.name].dataType, StringType):
+            return F.from_json(field.name, field.dataType)
+        return F.col(field.name).cast(field.dataType)
+
+    return rows.select(*(declared(field).alias(field.name) for field in StructType.fromDDL(INPUT_SCHEMAS[name])))
+
+
+def table_import(spark: SparkSession, out_dir: str, table: str, url: str, name: str, key: str = "id") -> DataFrame:
+    """Copy a ``table`` from the database at a JDBC ``url`` to the input ``name``, such as job_catalog.
+
+    It is read in parallel, by ranges of its UUID column ``key``.
+    """
+    if name not in INPUT_SCHEMAS:
+        raise ValueError(f"name must be one of {', '.join(INPUT_SCHEMAS)}, not {name!r}")
+    options = {"fetchsize": str(ROWS_PER_CALL), "preferTimestampNTZ": "true"}
+    rows = spark.read.jdbc(url, table, predicates=id_ranges(key), properties=options)
+    return StoredTable(spark, out_dir, name).replace(in_declared_schema(rows, name))
 
 
 def table_export(spark: SparkSession, out_dir: str, table: str, url: str) -> DataFrame:
-    """Copy a stored table, such as user_segments, to the database at a JDBC ``url``."""
+    """Copy a stored table, such as user_segments, to the database at a JDBC ``url``.
+
+    The table there is truncated and not dropped, so its indexes and grants stay.
+    """
     rows = StoredTable(spark, out_dir, table).read()
-    replace_database_table(rows, url, table)
+    options = {"truncate": True, "numPartitions": MAX_CONNECTIONS, "batchsize": ROWS_PER_CALL}
+    rows.write.save(format="jdbc", mode="overwrite", url=url, dbtable=table, **options)
     return rows

@@ -13,14 +13,22 @@ from jobloom.sources import files
 
 log = logging.getLogger(__name__)
 
+# Every key is written, and times keep their microseconds.
+_JSON_OPTIONS = {
+    "ignoreNullFields": False,
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
+def append_json(rows: DataFrame, path: str) -> None:
+    """Add ``rows`` to a folder of JSON lines."""
+    rows.write.save(path, "json", "append", **_JSON_OPTIONS)
+
 
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as JSON lines in place of the last version, and return what was written."""
-    rows.write.mode("overwrite").json(
-        path,
-        ignoreNullFields=False,
-        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    )
+    rows.write.save(path, "json", "overwrite", **_JSON_OPTIONS)
     return rows.sparkSession.read.schema(rows.schema).json(path)
 
 

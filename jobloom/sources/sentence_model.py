@@ -1,5 +1,6 @@
 """A pretrained sentence model in ONNX form, run inside Spark tasks. It needs onnxruntime and tokenizers."""
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -43,13 +44,15 @@ class SentenceEncoder:
     """Mean-pooled unit vectors. A text longer than the model's window is read whole, window by window."""
 
     name: str
+    digest: str
     model_and_tokenizer: Broadcast
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SentenceEncoder":
-        """From a folder with ``model.onnx`` and ``tokenizer.json``."""
+        """From a folder with ``model.onnx`` and ``tokenizer.json``. The ``digest`` changes when they do."""
         contents = [_read_bytes(spark, f"{folder}/{name}") for name in ("model.onnx", "tokenizer.json")]
-        return cls(folder.rstrip("/").rpartition("/")[2], spark.sparkContext.broadcast(contents))
+        digest = "".join(hashlib.sha256(content).hexdigest() for content in contents)
+        return cls(folder.rstrip("/").rpartition("/")[2], digest, spark.sparkContext.broadcast(contents))
 
     def encode(self, text: Column | str) -> Column:
         """The unit vector of ``text``, or null if it is null or has no tokens."""

@@ -77,8 +77,10 @@ def checked_for_activity(messages: DataFrame) -> DataFrame:
 
 def _log_line() -> Column:
     """The payload as it came, on one line, with the message's id added so that the log can be traced back."""
-    body = F.regexp_replace(trimmed("payload"), r"[\r\n]|\}\z", "")
-    return F.format_string('%s, "_message_id": %s}', body, "message_id")
+    text = trimmed("payload")
+    unclosed = F.replace(F.replace(F.left(text, F.length(text) - 1), F.lit("\n")), F.lit("\r"))
+    message_id = F.coalesce(F.col("message_id").cast("string"), F.lit("null"))
+    return F.concat(unclosed, F.lit(', "_message_id": '), message_id, F.lit("}"))
 
 
 def _outcome() -> Column:

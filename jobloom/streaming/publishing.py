@@ -1,6 +1,6 @@
 """Feeding the event topic from the event log."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.numeric import finite
@@ -23,6 +23,7 @@ def event_topic_publish(
     out_dir = output_folder(spark, out_dir)
     topic = topic or f"{out_dir}/topics/user-events"
     messages = with_payload(read_input(spark, data_dir, "behavior_events"))
-    publish(messages, topic)
-    write_summary(spark, out_dir, "event_topic_publish", {"topic": topic, "sent": messages.count()})
+    figures = Observation()
+    publish(messages.observe(figures, F.count("*").alias("sent")), topic)
+    write_summary(spark, out_dir, "event_topic_publish", {"topic": topic, **figures.get})
     return messages.select("event_id", "event_type", "timestamp", "payload")

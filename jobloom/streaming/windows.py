@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from jobloom.functions.times import duration_seconds, plus_seconds, seconds_between
 from jobloom.session import materialize, output_folder
 from jobloom.sources import files
+from jobloom.sources.database import Database
 from jobloom.sources.inputs import read_input
 from jobloom.streaming.messages import timed_events
 from jobloom.streaming.runtime import (
@@ -44,12 +45,14 @@ def realtime_event_stats(
     topic: str | None = None,
     live: bool = False,
     console: bool = False,
+    database: Database | None = None,
 ) -> DataFrame:
     """Stream events into the table of closed windows, and show the same windows as JSON files or on the console.
 
     Windows are upserted by key, so neither a repeated batch nor a replay after a lost checkpoint adds rows.
     A failed write fails its batch, which is then run again on restart. The second query follows the log of
     upserted batches: the messages are counted once, and it can never show anything but what was stored.
+    With a ``database``, the windows are also upserted into its table realtime_event_stats.
     """
     out_dir = output_folder(spark, out_dir)
     table, changes = WindowTable(spark, out_dir), f"{out_dir}/realtime_event_changes"
@@ -60,7 +63,10 @@ def realtime_event_stats(
         # A repeated batch must still be computed, because that is when Spark commits its state.
         logged = files.exists(spark, f"{path}/_SUCCESS")
         batch.write.format("noop" if logged else "parquet").mode("overwrite").save(path)
-        table.upsert(spark.read.schema(batch.schema).parquet(path))
+        counts = spark.read.schema(batch.schema).parquet(path)
+        table.upsert(counts)
+        if database:
+            database.upsert(counts, "realtime_event_stats", WINDOW_KEY)
 
     closed = closed_window_counts(timed_events(message_stream(spark, data_dir, topic)), watermark)
     monitor = spark.readStream.schema(closed.schema).parquet(f"{changes}/*").writeStream

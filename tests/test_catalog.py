@@ -140,3 +140,13 @@ def test_only_passing_failures_are_retried_and_only_once(spark, make_data, out_d
     assert summary(out_dir, "search_index_load") == {"loaded": 2, "failed": 2}
     failures = Counter(tuple(row.values()) for row in read_lines(f"{out_dir}/reports/index_load_failures"))
     assert failures == Counter([("error_504", True, 1), ("error_400", False, 1)])
+
+
+def test_a_load_leaves_the_answers_that_triage_and_reconciliation_read(spark, make_data):
+    statuses = {"fine": [200], "recovers": [429, 200], "malformed": [400]}
+    folder = make_data(job_catalog=[catalog_row(job_id, source="dummy") for job_id in statuses])
+    indexing.search_index_load(spark, folder, folder, scripted_index(statuses))
+    triage = indexing.index_failure_triage(spark, folder, folder).drop("run_date")
+    assert rows_of(triage) == [("error_400", False, 1, 0), ("error_429", True, 1, 1)]
+    drift = indexing.index_catalog_reconciliation(spark, folder)
+    assert rows_of(drift, "job_id", "problem") == [("malformed", "missing")]

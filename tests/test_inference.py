@@ -9,9 +9,10 @@ import numpy as np
 import pytest
 
 from jobloom.plans.inference import prompts
-from jobloom.plans.inference.embeddings import posting_model_embedding, text_vector_search
+from jobloom.plans.inference.embeddings import posting_model_embedding, text_similarity_run, text_vector_search
+from jobloom.sources.stored import StoredTable
 from tests.compare import rows_of
-from tests.tables import at, catalog_row, direction, numbered, read_rows
+from tests.tables import at, catalog_row, direction, numbered, read_rows, write_tables
 
 LONG_TEXT = "go " * 5_000 + "rust"
 
@@ -61,6 +62,8 @@ def test_grading_asks_once_per_distinct_prompt_and_again_only_after_failure(
     assert len(list(calls.iterdir())) == 1 + 3
     assert grade(stand_in(lambda _: "{}", calls)) == [("answered", 80)] * 2 + [("answered", 0), ("recorded", 1)]
     assert len(list(calls.iterdir())) == 1 + 3 + 1
+    stored = StoredTable(spark, out_dir, "documents").read()
+    assert rows_of(stored, "document_id", "total_score") == [("a", 80), ("b", 80), ("c", 0), ("d", 1)]
 
 
 def test_candidates_are_scored_by_the_model_or_else_by_cosine(spark, make_data, tmp_path):
@@ -81,11 +84,31 @@ def test_candidates_are_scored_by_the_model_or_else_by_cosine(spark, make_data,
     assert rows_of(unscored, *figures) == [("a", "cosine", 100, ""), ("b", "cosine", 60, "")]
 
 
-def test_extraction_is_shown_the_whole_visible_text(spark, make_data, tmp_path):
-    pages = [{"page_kind": "detail", "html": html} for html in (f"<p>{LONG_TEXT}</p><nav>menu</nav>", "<br>", None)]
+def test_scores_become_recommendations_once_all_of_a_users_calls_succeed(
+    spark, make_data, out_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("jobloom.operators.prompting.FIRST_PAUSE_SECONDS", 0)
+    catalog = [catalog_row(f"job {score}", title=str(score)) for score in range(7)]
+    data_dir = make_data(job_catalog=catalog, user_documents=[document(user, user, user) for user in ("easy", "hard")])
+
+    def by_title(prompt):
+        if "hard" in prompt and prompt.endswith("3"):
+            raise TimeoutError
+        return json.dumps({"match_score": int(prompt[-1])})
+
+    prompts.candidate_model_scoring(spark, data_dir, out_dir, stand_in(by_title, tmp_path / "calls"))
+    stored = rows_of(StoredTable(spark, out_dir, "ai_recommendations").read(), "user_id", "rank", "job_id")
+    assert stored == [("easy", rank, f"job {7 - rank}") for rank in range(1, 6)]
+
+
+def test_extraction_is_shown_the_whole_visible_text_and_fills_the_store(spark, make_data, out_dir, tmp_path):
+    fetch = {"page_kind": "detail", "company_id": 1, "url": "opening", "fetched_at": at()}
+    pages = [fetch | {"html": html} for html in (f"<p>{LONG_TEXT}</p><nav>menu</nav>", "<br>", None)]
     model = stand_in(lambda prompt: json.dumps({"job_title": prompt.split()[-1]}), tmp_path / "calls")
-    extracted = prompts.page_field_extraction(spark, make_data(career_pages=numbered("page_id", pages)), model=model)
+    extracted = prompts.page_field_extraction(spark, make_data(career_pages=numbered("page_id", pages)), out_dir, model)
     assert rows_of(extracted, "page_id", "parsed", "job_title") == [(1, True, "rust")]
+    stored = StoredTable(spark, out_dir, "scraped_postings").read()
+    assert rows_of(stored, "company_url", "job_title") == [("opening", "rust")]
 
 
 def test_the_assistant_gets_postings_then_history_then_the_question(spark, odd_dir, tmp_path):
@@ -128,7 +151,8 @@ def texts_dir(make_data):
     )
 
 
-def test_a_sentence_model_reads_long_texts_whole(spark, texts_dir, tmp_path):
+@pytest.fixture
+def sentence_model(tmp_path):
     pytest.importorskip("onnxruntime")
     tokenizers = pytest.importorskip("tokenizers")
     tokenizer = tokenizers.Tokenizer(tokenizers.models.WordLevel({"[PAD]": 0, "[CLS]": 1, "go": 2, "rust": 3}, "[PAD]"))
@@ -136,10 +160,49 @@ def test_a_sentence_model_reads_long_texts_whole(spark, texts_dir, tmp_path):
     tokenizer.post_processor = tokenizers.processors.TemplateProcessing("[CLS] $A", special_tokens=[("[CLS]", 1)])
     tokenizer.save(str(tmp_path / "tokenizer.json"))
     (tmp_path / "model.onnx").write_bytes(lookup_model(np.array([[9, 9], [0, 0], [1, 0], [0, 1]])))
-    vectors = dict(rows_of(posting_model_embedding(spark, texts_dir, sentence_model=str(tmp_path)), "id", "vector"))
+    return str(tmp_path)
+
+
+def test_a_sentence_model_reads_long_texts_whole(spark, texts_dir, sentence_model):
+    vectors = dict(rows_of(posting_model_embedding(spark, texts_dir, sentence_model=sentence_model), "id", "vector"))
     assert vectors == {"go": [1, 0], "rust": [0, 1], "blank": None, "u": [0, 1], "d": pytest.approx([0.6, 0.8])}
 
 
+def test_a_sentence_model_reads_each_text_once_until_it_is_replaced(spark, texts_dir, out_dir, sentence_model):
+    def embed():
+        vectors = dict(rows_of(posting_model_embedding(spark, texts_dir, out_dir, sentence_model), "id", "vector"))
+        return vectors["go"], spark.read.parquet(f"{out_dir}/model_vectors").count()
+
+    assert embed() == ([1, 0], 4)
+    write_tables(texts_dir, job_catalog=[catalog_row("repost", title="go"), catalog_row("new", title="go rust")])
+    assert embed() == ([1, 0], 5)
+    Path(sentence_model, "model.onnx").write_bytes(lookup_model(np.array([[9, 9], [0, 0], [0, 1], [1, 0]])))
+    assert embed() == ([0, 1], 10)
+
+
+@pytest.mark.parametrize("data, recall", [("sample_dir", 1), ("odd_dir", 1), ("large_sample_dir", 0.9)])
+def test_the_similarity_run_stores_the_neighbours_of_its_own_vectors(spark, request, out_dir, data, recall):
+    figures = text_similarity_run(spark, request.getfixturevalue(data), out_dir, recommended=3, recall=recall)
+    stored = StoredTable(spark, out_dir, "text_embeddings").read().dropna()
+    postings, users = (rows_of(stored.where(stored.kind == kind), "id", "vector") for kind in ("posting", "survey"))
+
+    def exact(askers, k):
+        sides = [np.array([vector for _, vector in rows]) for rows in (askers, postings)]
+        asked, offered = (side / np.linalg.norm(side, axis=1, keepdims=True) for side in sides)
+        for (asker, _), scores in zip(askers, np.round(asked @ offered.T, 6)):
+            best = [(asker, postings[place][0], scores[place]) for place in np.argsort(-scores, kind="stable")[: k + 1]]
+            yield from [hit for hit in best if hit[1] != asker][:k]
+
+    expected = {
+        ("job_relations", "job_id", "related_job_id", "similarity_score"): {h for h in exact(postings, 5) if h[2] > 0},
+        ("survey_recommendations", "user_id", "job_id", "match_score"): set(exact(users, 3)),
+    }
+    for (table, *columns), pairs in expected.items():
+        found = rows_of(StoredTable(spark, out_dir, table).read(), *columns)
+        assert (table, len(found)) in rows_of(figures, "table_name", "row_count")
+        assert set(found) == pairs if recall == 1 else len(pairs.intersection(found)) >= 0.88 * len(pairs)
+
+
 def test_without_a_model_all_texts_share_the_catalogs_space(spark, texts_dir):
     vectors = dict(rows_of(posting_model_embedding(spark, texts_dir), "id", "vector"))
     assert vectors["u"] == vectors["rust"]

@@ -9,12 +9,10 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrameWriter
 
 from jobloom.errors import InputError
 from jobloom.session import materialize, shared_folder
 from jobloom.sources.chat_model import HttpChatModel
-from jobloom.sources.database import table_export
 from jobloom.sources.index import Answer, BulkHttpIndex, Document
 from jobloom.sources.inputs import find_input, read_input
 from jobloom.sources.outputs import small_frame
@@ -79,15 +77,6 @@ def test_kafka_records_become_messages(spark):
         kafka_options("kafka://a:1", "topic")
 
 
-def test_an_export_truncates_the_database_table(spark, out_dir, monkeypatch):
-    StoredTable(spark, out_dir, "user_segments").replace(spark.range(1))
-    saved = {}
-    monkeypatch.setattr(DataFrameWriter, "save", lambda _, **options: saved.update(options))
-    table_export(spark, out_dir, "user_segments", "jdbc:postgresql://db.example/board")
-    expected = {"format": "jdbc", "mode": "overwrite", "truncate": True, "dbtable": "user_segments"}
-    assert saved.items() >= expected.items()
-
-
 def answer_with(monkeypatch, body) -> list:
     requests = []
 
