@@ -14,7 +14,7 @@ The approximate search is the last plan with each query confined to its nearest
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from jobloom.functions.text import filled
 from jobloom.operators.cells import MAX_CELLS, Cells
 from jobloom.operators.cosine import NO_FLOOR, score_in_scan, score_in_tiles
-from jobloom.operators.ranking import top_per_group
-from jobloom.operators.tiles import group_sizes
+from jobloom.operators.joins import lookup_join
+from jobloom.operators.ranking import first_per_group, ranked_list, top_per_group
+from jobloom.operators.tiles import group_sizes, spread_for_copying
 from jobloom.session import materialize
 
 BROADCAST_QUERIES = 4_096
@@ -72,6 +73,7 @@ def _search_cells(queries: DataFrame, placed: DataFrame, cells: Cells, k: int, p
     floors = first_hits.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
     radii = dict(placed.groupBy("cell").agg(F.max("angle")).collect())
     informed = at_home.withColumnRenamed("cell", "home").join(floors, "id", "left").fillna({"floor": NO_FLOOR})
+    informed = spread_for_copying(informed, at_home.count() * min(probes, len(radii)))
     routed = materialize(informed.withColumn("visits", cells.visits(radii, probes)))
     visiting = routed.select("*", F.inline("visits")).where(F.col("cell") != F.col("home"))
     return first_hits.drop("rank").unionByName(score_in_tiles(visiting, placed, keys, k))
@@ -142,3 +144,13 @@ def nearest_approx(
     placed = materialize(cells.with_home(corpus))
     probes = _probes_for(recall, queries, placed, cells, k, exclude_self)
     return _ranked(_search_cells(queries, placed, cells, k + exclude_self, probes), k, exclude_self)
+
+
+def once_per_vector(queries: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The result of ``search(queries)`` where many queries are alike: each distinct vector is searched for once."""
+    keyed = materialize(queries.select("id", "vector", F.md5(F.to_json("vector")).alias("key")))
+    distinct = first_per_group(keyed, ["key"], ["id"]).select(F.col("key").alias("id"), "vector")
+    hits = ranked_list("id", "score", "cosine").alias("hits")
+    lists = search(distinct).groupBy(F.col("query_id").alias("key")).agg(hits)
+    askers = keyed.select(F.col("id").alias("query_id"), "key")
+    return lookup_join(askers, lists, ["key"]).select("query_id", F.inline("hits"))

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -41,14 +42,17 @@ def _attempt(name: str, task: Callable[[], Any], retries: int) -> Outcome:
                 return Outcome(attempts, error=f"{type(error).__name__}: {error}")
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """The results of independent steps. One fills the cores that another leaves idle, and a failure waits for all."""
+    with ThreadPoolExecutor(TASKS_AT_ONCE) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [future.result() for future in running]
+
+
 def run_tasks(spark: SparkSession, tasks: dict[str, Callable[[], Any]], retries: int = 0) -> dict[str, Outcome]:
     """Run every task to its end, whatever happens to the others. Unfit input is never retried."""
-    with ThreadPoolExecutor(TASKS_AT_ONCE) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(_attempt), name, task, retries)
-            for name, task in tasks.items()
-        }
-    return {name: future.result() for name, future in running.items()}
+    attempts = [partial(_attempt, name, task, retries) for name, task in tasks.items()]
+    return dict(zip(tasks, side_by_side(spark, *attempts)))
 
 
 def raise_failures(outcomes: dict[str, Outcome]) -> None:

@@ -12,8 +12,12 @@ from jobloom.session import materialize
 
 MIN_TILE_EDGE = 2_048
 MAX_TILE_EDGE = 32_768
+# Rows that go into more tiles than this are spread out first, so that no task has to write all their copies.
+COPIES_IN_PLACE = 16
+
 _TILES_PER_CORE = 4
 _MAX_TASKS_PER_CORE = 32
+_COPIES_PER_TASK = 1_000_000
 
 
 def group_sizes(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -22,6 +26,13 @@ def group_sizes(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame
     return left_sizes.join(right.groupBy(*keys).agg(F.count("*").alias("right_rows")), keys)
 
 
+def spread_for_copying(rows: DataFrame, copies: float) -> DataFrame:
+    """Spread rows by ``id`` over enough tasks to write ``copies`` rows in all, however few they are themselves."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(_MAX_TASKS_PER_CORE * cores, max(cores, math.ceil(copies / _COPIES_PER_TASK)))
+    return rows.repartition(tasks, "id")
+
+
 def _one_of(parts: str) -> Column:
     return F.pmod(F.xxhash64("id"), F.col(parts))
 
@@ -40,18 +51,21 @@ def cogroup_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> PandasC
     cores = left.sparkSession.sparkContext.defaultParallelism
     sizes = materialize(group_sizes(left, right, keys))
     left_rows, right_rows = F.col("left_rows").cast("double"), F.col("right_rows")
-    pairs, rows = sizes.agg(total(left_rows * right_rows), total(left_rows + right_rows)).first()
+    figures = [total(left_rows * right_rows), total(left_rows + right_rows), F.max(left_rows), F.max(right_rows)]
+    pairs, rows, longest_left, longest_right = sizes.agg(*figures).fillna(0).first()
     edge = min(MAX_TILE_EDGE, max(MIN_TILE_EDGE, math.sqrt(pairs / (_TILES_PER_CORE * cores))))
     # Adaptive execution would size tasks by their bytes, but the cost of a tile is the product of its sides.
     tasks = min(_MAX_TASKS_PER_CORE * cores, 1 + int(2 * pairs / edge**2 + rows / MAX_TILE_EDGE))
     grid = sizes.select(*keys, F.ceil(left_rows / edge).alias("_columns"), F.ceil(right_rows / edge).alias("_rows"))
     small_grid = fits_broadcast(grid)
 
-    def tiled(side: DataFrame, column: Column, row: Column) -> GroupedData:
+    def tiled(side: DataFrame, column: Column, row: Column, most_partners: float) -> GroupedData:
         sized = side.join(F.broadcast(grid), keys) if small_grid else lookup_join(side, grid, keys)
+        if most_partners > edge * COPIES_IN_PLACE:
+            sized = spread_for_copying(sized, pairs / edge)
         # Fresh aliases keep the two sides apart when both come from the same table.
         placed = sized.select(*(F.col(name).alias(name) for name in side.columns), column.alias("_x"), row.alias("_y"))
         return placed.repartition(tasks, *keys, "_x", "_y").groupBy(*keys, "_x", "_y")
 
-    left_tiles = tiled(left, _one_of("_columns"), _each_of("_rows"))
-    return left_tiles.cogroup(tiled(right, _each_of("_columns"), _one_of("_rows")))
+    left_tiles = tiled(left, _one_of("_columns"), _each_of("_rows"), longest_right)
+    return left_tiles.cogroup(tiled(right, _each_of("_columns"), _one_of("_rows"), longest_left))

@@ -10,6 +10,7 @@ from jobloom.functions.numeric import total
 from jobloom.functions.times import utc_now
 from jobloom.operators.merge import upsert_into_large
 from jobloom.operators.ranking import first_per_group
+from jobloom.operators.tasks import side_by_side
 from jobloom.plans.catalog.columns import FEED_SOURCE
 from jobloom.plans.catalog.indexing import load_index
 from jobloom.plans.catalog.normalize import normalized_feed
@@ -48,6 +49,16 @@ def _hand_to_index(catalog: DataFrame, index: IndexSink, out_dir: str) -> str:
     return "ok"
 
 
+def _import_figures(records: DataFrame) -> dict[str, int]:
+    figures = file_accounts(records, F.col("posting.title")).agg(
+        F.count("*").alias("files"),
+        total(F.col("dummy_records") + F.col("scraper_records")).alias("parsed"),
+        total("skipped_records").alias("skipped"),
+        total("broken_lines").alias("broken_lines"),
+    )
+    return figures.first().asDict()
+
+
 def posting_import(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, index: IndexSink | None = None
 ) -> DataFrame:
@@ -58,18 +69,16 @@ def posting_import(
     """
     out_dir = output_folder(spark, out_dir)
     records = materialize(normalized_records(line_records(read_import_lines(spark, data_dir))))
-    title = F.col("posting.title")
+    titled = records.where(F.col("posting.title").isNotNull())
     last_first = [F.desc("file_name"), F.desc("line_id"), F.desc("record_no")]
-    latest = first_per_group(records.where(title.isNotNull()), ["posting.id"], last_first).select("posting.*")
-    catalog = upsert_catalog(latest, data_dir, out_dir)
-
-    write_report(records.where(is_kind(BROKEN)).select("file_name", "line"), out_dir, "broken_import_lines")
-    figures = file_accounts(records, title).agg(
-        F.count("*").alias("files"),
-        total(F.col("dummy_records") + F.col("scraper_records")).alias("parsed"),
-        total("skipped_records").alias("skipped"),
-        total("broken_lines").alias("broken_lines"),
-    ).first().asDict()
+    latest = first_per_group(titled, ["posting.id"], last_first).select("posting.*")
+    broken_lines = records.where(is_kind(BROKEN)).select("file_name", "line")
+    catalog, figures, _ = side_by_side(
+        spark,
+        lambda: upsert_catalog(latest, data_dir, out_dir),
+        lambda: _import_figures(records),
+        lambda: write_report(broken_lines, out_dir, "broken_import_lines"),
+    )
     figures["imported"] = catalog.where(F.col("action") != "kept").count()
     figures["indexing"] = _hand_to_index(catalog, index or FolderIndex.under(spark, out_dir), out_dir)
     write_summary(spark, out_dir, "posting_import", figures)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.operators.neighbours import nearest, nearest_approx
+from jobloom.operators.neighbours import nearest, nearest_approx, once_per_vector
 from jobloom.operators.parsing import computed_once
 from jobloom.operators.remembering import with_remembered
 from jobloom.plans.catalog.columns import search_text
@@ -105,7 +105,9 @@ def text_similarity_run(
     vectors = posting_model_embedding(spark, data_dir, out_dir, sentence_model).where(F.col("vector").isNotNull())
     postings, users = (vectors.where(F.col("kind") == kind) for kind in (POSTING, SURVEY))
     relations = store_relations(nearest_approx(postings, postings, related, recall, exclude_self=True), out_dir)
-    closest = store_survey_recommendations(nearest_approx(users, postings, recommended, recall), users, out_dir)
+    # Surveys are a few choices from fixed lists, so most users share their vector with others.
+    neighbours = once_per_vector(users, lambda wishes: nearest_approx(wishes, postings, recommended, recall))
+    closest = store_survey_recommendations(neighbours, users, out_dir)
     return _table_figures(RELATION_TABLE, relations, "similarity_score").union(
         _table_figures(SURVEY_TABLE, closest, "match_score")
     )

@@ -5,6 +5,7 @@ postings that already have traffic; the error figures say little about postings
 """
 
 import logging
+from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from jobloom.errors import InputError
 from jobloom.functions.times import utc_now
 from jobloom.operators.ranking import top_overall
+from jobloom.operators.tasks import side_by_side
 from jobloom.plans.behavior.features import counts_per_posting
 from jobloom.plans.market.feed import latest_postings, trait
 from jobloom.plans.market.trends import WON_PER_SALARY_UNIT
@@ -113,11 +115,14 @@ def _model_folder(out_dir: str) -> str:
     return f"{out_dir}/models/job_popularity"
 
 
-def train_and_save(table: DataFrame, out_dir: str) -> tuple[PipelineModel, DataFrame]:
-    """Fit the model, replace the saved one, and return it with its written error report."""
-    model = fit_model(table)
-    model.write().overwrite().save(_model_folder(out_dir))
-    return model, write_report(errors_by_split(model.transform(table)), out_dir, "popularity_metrics")
+def save_and_evaluate(model: PipelineModel, table: DataFrame, out_dir: str) -> DataFrame:
+    """Replace the saved model and the report on its errors, and return that report."""
+    _, errors = side_by_side(
+        table.sparkSession,
+        lambda: model.write().overwrite().save(_model_folder(out_dir)),
+        lambda: write_report(errors_by_split(model.transform(table)), out_dir, "popularity_metrics"),
+    )
+    return errors
 
 
 def _load_model(spark: SparkSession, out_dir: str) -> PipelineModel:
@@ -138,8 +143,10 @@ def store_scores(model: PipelineModel, table: DataFrame, out_dir: str) -> DataFr
 def train_and_score(table: DataFrame, out_dir: str) -> DataFrame:
     """The whole nightly task on a ``training_table``: train, evaluate, save, score and store."""
     table = materialize(table)
-    model, _ = train_and_save(table, out_dir)
-    return store_scores(model, table, out_dir)
+    model = fit_model(table)
+    saving, scoring = (partial(step, model, table, out_dir) for step in (save_and_evaluate, store_scores))
+    _, scores = side_by_side(table.sparkSession, saving, scoring)
+    return scores
 
 
 def scores_by_category(scores: DataFrame) -> DataFrame:
@@ -197,7 +204,8 @@ def job_popularity_train(
     if step == "validate":
         return table.select(*NUMERIC_FEATURES, LABEL).describe()
     if step == "train":
-        return train_and_save(materialize(table), out_dir)[1]
+        table = materialize(table)
+        return save_and_evaluate(fit_model(table), table, out_dir)
     traits = ["job_id", "job_category", "region", "career_type", "salary_mid", "skill_count"]
     return train_and_score(table, out_dir).select(*traits, "actual_apply_rate", "popularity_score", "popularity_grade")
 

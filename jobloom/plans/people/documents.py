@@ -1,5 +1,7 @@
 """Uploaded documents and the grading model's replies to them."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from jobloom.functions.text import first_filled
 from jobloom.operators.merge import replace_groups
 from jobloom.operators.parsing import computed_once, with_json
 from jobloom.operators.positions import with_positions
+from jobloom.operators.tasks import side_by_side
 from jobloom.plans.people.profiles import register_users
 from jobloom.session import materialize, output_folder
 from jobloom.sources.inputs import read_input
@@ -94,14 +97,16 @@ def store_gradings(documents: DataFrame, out_dir: str) -> DataFrame:
     """Store graded ``documents`` with their scores and feedback, replacing earlier rows of the same documents."""
     spark = documents.sparkSession
     graded = materialize(with_grading(documents.drop("embedding")).drop("model_reply"))
-    register_users(graded, out_dir)
     tables = {
         "document_scores": _child_rows(graded, "scores"),
         "document_feedbacks": _child_rows(graded, "feedbacks"),
         "documents": graded.drop("scores", "feedbacks"),
     }
-    for name, rows in tables.items():
-        StoredTable(spark, out_dir, name).merge(rows, replace_groups, ["document_id"], graded)
+    merges = [
+        partial(StoredTable(spark, out_dir, name).merge, rows, replace_groups, ["document_id"], graded)
+        for name, rows in tables.items()
+    ]
+    side_by_side(spark, partial(register_users, graded, out_dir), *merges)
     counts = [F.size("scores").alias("score_count"), F.size("feedbacks").alias("feedback_count")]
     return graded.select("document_id", "user_id", "doc_type", "parsed", "total_score", "ai_summary", *counts)
 

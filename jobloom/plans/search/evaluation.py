@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from jobloom.errors import InputError
 from jobloom.functions.numeric import total
 from jobloom.operators.statistics import bootstrap_interval, sign_test_p_value
+from jobloom.operators.tasks import side_by_side
 from jobloom.plans.search.ranked import HYBRID, KEYWORD, NEURAL, RANKED_HITS, keyword_hits, vector_hits, with_fallback
 from jobloom.session import materialize, output_folder
 from jobloom.sources.inputs import read_inputs
@@ -56,11 +57,12 @@ def metric_at(kind: str, k: int) -> Column:
 
 def hits_by_mode(queries: DataFrame, catalog: DataFrame, modes: tuple[str, ...], depth: int) -> DataFrame:
     """The unfiltered hits of each search ``mode``. A search that two modes need is run once."""
-    hits = {}
-    if set(modes) - {NEURAL}:
-        hits[KEYWORD] = materialize(keyword_hits(queries, catalog, depth))
-    if set(modes) - {KEYWORD}:
-        hits[NEURAL] = materialize(vector_hits(queries, catalog, depth))
+    searches = {
+        KEYWORD: lambda: materialize(keyword_hits(queries, catalog, depth)),
+        NEURAL: lambda: materialize(vector_hits(queries, catalog, depth)),
+    }
+    needed = {mode: search for mode, search in searches.items() if mode in modes or HYBRID in modes}
+    hits = dict(zip(needed, side_by_side(queries.sparkSession, *needed.values())))
     if HYBRID in modes:
         hits[HYBRID] = with_fallback(hits[NEURAL], hits[KEYWORD])
     labelled = [hits[mode].select(F.lit(mode).alias("mode"), "query_id", "job_id", "rank") for mode in modes]

@@ -26,6 +26,13 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(located))
 
 
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or under the paths that match ``pattern``."""
+    file_system, located = _locate(spark, pattern)
+    matches = file_system.globStatus(located) or ()
+    return sum(file_system.getContentSummary(status.getPath()).getLength() for status in matches)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file."""
     file_system, located = _locate(spark, path)

@@ -20,7 +20,7 @@ from jobloom.operators.parsing import computed_once
 from jobloom.session import output_folder
 from jobloom.sources.inputs import INGESTED_LOG, QUARANTINED, STORED
 from jobloom.streaming.messages import EVENT_COLUMNS, decoded, first_problem, with_event
-from jobloom.streaming.runtime import message_stream, run_streams
+from jobloom.streaming.runtime import STATE_ON_DISK, message_stream, run_streams
 
 # The keys that every logged event must have as strings, in the order in which they are checked.
 REQUIRED_KEYS = ("event_id", "timestamp", "session_id", "user_id", "event_type")
@@ -102,7 +102,7 @@ def _append_to_table(rows: DataFrame, out_dir: str, name: str, live: bool) -> Da
     """Stream ``rows`` into the Parquet table ``out_dir/name``, and return those that it holds as stored."""
     spark, path = rows.sparkSession, f"{out_dir}/{name}"
     writer = rows.writeStream.format("parquet").partitionBy("outcome").option("path", path)
-    run_streams(spark, {name: writer}, out_dir, live)
+    run_streams(spark, {name: writer}, out_dir, live, STATE_ON_DISK)
     return spark.read.schema(rows.schema).parquet(path).where(F.col("outcome") == STORED)
 
 

@@ -14,7 +14,15 @@ from jobloom.sources.topics import subscribe
 TRIGGER_SECONDS = 30
 CLOCK_LEAD_SECONDS = 720_000 * 86_400
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# For state that grows with the events: it lies on the executors' disks, and a batch uploads only its changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 _POLL_SECONDS = 1
 _STARTING = threading.Lock()
 
@@ -34,16 +42,16 @@ def with_stream_clock(events: DataFrame, time: str, clock: str, watermark: str)
 
 
 @contextmanager
-def _settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they need to hold only that long."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Fill in the ``settings`` that the session leaves open. A query copies them when it starts."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in unset:
+            spark.conf.set(name, settings[name])
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+        for name in unset:
+            spark.conf.unset(name)
 
 
 def run_streams(
@@ -55,15 +63,15 @@ def run_streams(
 ) -> None:
     """Run each writer with its own checkpoint: ``live`` side by side until one stops, else in turn until drained.
 
-    The first failure stops the other queries and is raised. The number of state partitions is fixed for the
-    life of a checkpoint and never adapts, so where the session leaves it open it follows the cluster's cores.
+    The first failure stops the other queries and is raised. The session's own settings go before ``settings``.
+    The number of state partitions never adapts during the life of a checkpoint, so by default it follows the cores.
     """
-    partitions = spark.conf.get(_SHUFFLE_PARTITIONS, None) or str(spark.sparkContext.defaultParallelism)
+    settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} | (settings or {})
     trigger = {"processingTime": f"{TRIGGER_SECONDS} seconds"} if live else {"availableNow": True}
     queries: list[StreamingQuery] = []
     try:
         for name, writer in writers.items():
-            with _STARTING, _settings(spark, {_SHUFFLE_PARTITIONS: partitions} | (settings or {})):
+            with _STARTING, _defaults(spark, settings):
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{out_dir}/checkpoints/{name}"))
             if not live:
                 queries[-1].awaitTermination()

@@ -3,39 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.errors import InputError
 from jobloom.functions.events import APPLY, VIEW, is_type
 from jobloom.functions.times import iso_instant, plus_seconds, seconds_between, utc_date
 from jobloom.operators.copies import thin_out_copies
 from jobloom.operators.parsing import computed_once
 from jobloom.session import output_folder
+from jobloom.sources import files
 from jobloom.sources.inputs import find_input, read_input
-from jobloom.sources.stored import StoredTable
-from jobloom.streaming.runtime import run_streams, running_stream_id, with_stream_clock
+from jobloom.streaming.runtime import STATE_ON_DISK, run_streams, running_stream_id, with_stream_clock
+from jobloom.streaming.view_table import ViewTable
 
 # An apply belongs to a view from a minute before it, since clocks differ, until 24 hours after it.
 APPLY_LEAD_SECONDS = 60
 APPLY_DEADLINE_SECONDS = 24 * 3600
 LOG_LATENESS = "4 days"
 
-
-def add_views(table: StoredTable, catalog: DataFrame, views: DataFrame, stream_id: str, batch_id: int) -> None:
-    """Add one batch of ``views`` to the counters, unless it is in them already.
-
-    The batch's number is committed together with the counters, which makes the addition happen exactly once.
-    """
-    counted_stream, _, counted_batch = table.tag().rpartition("_")
-    if counted_stream and counted_stream != stream_id:
-        raise InputError(f"{table.path} was counted under another checkpoint; adding to it could count views twice")
-    if counted_stream and batch_id <= int(counted_batch):
-        return
-    added = views.select(F.col("job_id").alias("id"), F.lit(1).cast("long").alias("added_views"))
-    if counted_stream:
-        added = added.unionByName(table.read().select("id", "added_views").where(F.col("added_views") > 0))
-    totals = added.groupBy("id").agg(F.sum("added_views").alias("added_views"))
-    counters = catalog.select("id", "view_count").join(totals, "id", "left").fillna({"added_views": 0})
-    view_count = (F.col("view_count") + F.col("added_views")).alias("view_count")
-    table.replace(counters.select("id", "added_views", view_count), tag=f"{stream_id}_{batch_id}")
+# Up to this much of the log, the waiting events fit the executors' heaps.
+IN_MEMORY_BYTES_PER_CORE = 64 * 1024 * 1024
 
 
 def _timed_events(events: DataFrame, event_type: str, lateness: str, *columns: str) -> DataFrame:
@@ -82,23 +66,26 @@ def stream_view_counter(
 ) -> DataFrame:
     """Keep each catalog posting's view counter up to date from the growing event log."""
     out_dir = output_folder(spark, out_dir)
-    table = StoredTable(spark, out_dir, "view_counters")
-
-    def count(batch: DataFrame, batch_id: int) -> None:
-        add_views(table, read_input(spark, data_dir, "job_catalog"), batch, running_stream_id(spark), batch_id)
-
+    table = ViewTable(spark, out_dir)
     views = find_input(spark, data_dir, "behavior_events").read_stream().where(is_type(VIEW)).select("job_id")
-    run_streams(spark, {"view_counters": views.writeStream.foreachBatch(count)}, out_dir, live)
-    return table.read()
+    counting = views.writeStream.foreachBatch(lambda batch, number: table.add(batch, running_stream_id(spark), number))
+    run_streams(spark, {"view_counters": counting}, out_dir, live)
+    counters = read_input(spark, data_dir, "job_catalog").join(table.read(), "id", "left").fillna({"added_views": 0})
+    return counters.select("id", "added_views", (F.col("view_count") + F.col("added_views")).alias("view_count"))
 
 
 def stream_view_apply_match(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, lateness: str = LOG_LATENESS, live: bool = False
 ) -> DataFrame:
-    """Append each apply, matched to its view as both arrive, to a stored table."""
+    """Append each apply, matched to its view as both arrive, to a stored table.
+
+    Waiting events are kept on disk. Only a one-off run, whose log cannot grow, holds them in memory if they fit.
+    """
+    log, cores = find_input(spark, data_dir, "behavior_events"), spark.sparkContext.defaultParallelism
+    fits_memory = not (out_dir or live) and files.total_bytes(spark, log.path) <= cores * IN_MEMORY_BYTES_PER_CORE
     out_dir = output_folder(spark, out_dir)
     path = f"{out_dir}/view_apply_matches"
-    matches = view_apply_matches(find_input(spark, data_dir, "behavior_events").read_stream(), lateness)
+    matches = view_apply_matches(log.read_stream(), lateness)
     writers = {"view_apply_matches": matches.writeStream.format("parquet").option("path", path)}
-    run_streams(spark, writers, out_dir, live)
+    run_streams(spark, writers, out_dir, live, None if fits_memory else STATE_ON_DISK)
     return spark.read.schema(matches.schema).parquet(path)

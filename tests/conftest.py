@@ -64,6 +64,7 @@ def nothing_fits(spark, monkeypatch, many_partitions):
     monkeypatch.setattr("jobloom.operators.neighbours.BROADCAST_QUERIES", 0)
     monkeypatch.setattr("jobloom.operators.tiles.MIN_TILE_EDGE", 40)
     monkeypatch.setattr("jobloom.operators.tiles.MAX_TILE_EDGE", 150)
+    monkeypatch.setattr("jobloom.operators.tiles.COPIES_IN_PLACE", 3)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from jobloom.operators.cells import MAX_CELLS, Cells
-from jobloom.operators.neighbours import nearest, nearest_approx
+from jobloom.operators.neighbours import nearest, nearest_approx, once_per_vector
 from jobloom.sources.outputs import small_frame
 from tests.compare import rows_of
 
@@ -66,6 +66,17 @@ def test_filters_apply_before_ranking(spark, any_plan):
     assert rows_of(found, "query_id", "rank", "id", "score") == all_pairs_top(queries, corpus, 12, filtered=True)
 
 
+def test_copied_queries_are_searched_for_once_and_all_answered(spark):
+    queries, corpus = clustered_rows(90, seed=7), clustered_rows(60, seed=8)
+
+    def search(distinct):
+        assert distinct.count() == len({vector.tobytes() for _, vector, _ in queries}) < len(queries)
+        return nearest(distinct, small_frame(spark, corpus, SCHEMA), 4)
+
+    found = once_per_vector(small_frame(spark, queries, SCHEMA), search)
+    assert rows_of(found, "query_id", "rank", "id", "score") == all_pairs_top(queries, corpus, 4)
+
+
 def test_a_good_floor_rules_out_distant_cells(spark):
     rows = [row for place, row in enumerate(clustered_rows(600, seed=4)) if place % 17 != 1]
     corpus = small_frame(spark, rows, SCHEMA)

@@ -15,6 +15,7 @@ from jobloom.sources.inputs import read_input
 from jobloom.streaming import ingest, replay, views, windows
 from jobloom.streaming.messages import timed_events
 from jobloom.streaming.publishing import event_topic_publish
+from jobloom.streaming.view_table import ViewTable
 from jobloom.streaming.window_table import WindowTable
 from tests.compare import rows_of
 from tests.tables import APPLY, VIEW, at, catalog_row, event, message, read_lines, read_rows, summary, write_tables
@@ -167,6 +168,16 @@ def test_views_are_counted_once_across_batches_and_crashes(spark, make_data, out
         views.stream_view_counter(spark, data_dir, out_dir)
 
 
+def test_repeated_batches_count_once_whether_or_not_they_renew_the_totals(spark, out_dir, monkeypatch):
+    monkeypatch.setattr("jobloom.streaming.view_table.BATCHES_PER_TOTAL", 3)
+    table = ViewTable(spark, out_dir)
+    assert table.read().isEmpty()
+    for number in (0, 0, 1, 1, 2, 3, 3, 4):
+        table.add(spark.range(10**number).selectExpr("'a-1' AS job_id"), "stream", number)
+        assert rows_of(table.read()) == [("a-1", int("1" * (number + 1)))]
+    assert len(list(Path(out_dir, "tables/view_counters").iterdir())) == 2
+
+
 def test_views_and_applies_wait_for_each_other_and_are_then_forgotten(spark, make_data, out_dir):
     def timed(event_type, view_id, seconds):
         return event(event_type, view_id, timestamp=at(seconds).isoformat())
