@@ -9,21 +9,12 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.cosine import unit_matrix
+from jobloom.operators.sphere import MARGIN, find_centres, nearest_centre, unit_matrix
 
 MAX_CELLS = 4_096
 
 _SAMPLES_PER_CELL = 32
-_ITERATIONS = 8
 _ROWS_PER_STEP = 2_048
-# Covers the rounding of scores and the error of arccos, so that pruning never loses a tie.
-_SCORE_SLACK = 1e-6
-_ANGLE_SLACK = 1e-6
-
-
-def _nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    steps = range(0, len(vectors), _ROWS_PER_STEP)
-    return np.concatenate([(vectors[start : start + _ROWS_PER_STEP] @ centres.T).argmax(axis=1) for start in steps])
 
 
 def _angle(cosine: np.ndarray) -> np.ndarray:
@@ -54,14 +45,7 @@ class Cells:
         wanted = count * _SAMPLES_PER_CELL
         drawn = corpus.where(F.pmod(F.xxhash64("id"), F.lit(corpus_rows)) < wanted)
         sample = unit_matrix(drawn.select(F.hash("id").alias("lot"), "vector").toArrow().sort_by("lot")["vector"])
-        # Starting from distinct vectors keeps a large group of copies from claiming many centres.
-        centres = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])[:count]]
-        for _ in range(_ITERATIONS):
-            sums = np.zeros_like(centres)
-            np.add.at(sums, _nearest(sample, centres), sample)
-            lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-            centres = np.divide(sums, lengths, out=centres, where=lengths > 0)
-        return cls(corpus.sparkSession.sparkContext.broadcast(centres))
+        return cls(corpus.sparkSession.sparkContext.broadcast(find_centres(sample, count)))
 
     def with_home(self, rows: DataFrame) -> DataFrame:
         """Add each ``vector``'s home ``cell`` and its ``angle`` to that centre."""
@@ -69,7 +53,7 @@ class Cells:
 
         def home(column: pa.Array) -> pa.Array:
             vectors = unit_matrix(column)
-            cell = _nearest(vectors, centres.value)
+            cell = nearest_centre(vectors, centres.value)
             angle = _angle(np.einsum("ij,ij->i", vectors, centres.value[cell]))
             return pa.StructArray.from_arrays([cell.astype(np.int32), angle], ["cell", "angle"])
 
@@ -87,15 +71,14 @@ class Cells:
 
         def visits(column: pa.Array, floor: pa.Array) -> pa.Array:
             angles = _angle(unit_matrix(column) @ centres.value[cell_ids].T)
-            reach = angles - _angle(floor.to_numpy() - _SCORE_SLACK)[:, None] - _ANGLE_SLACK
+            reach = angles - _angle(floor.to_numpy() - MARGIN)[:, None]
             worthwhile = reach <= radius
             if probes < len(cell_ids):
                 worthwhile &= angles <= np.partition(angles, probes - 1, axis=1)[:, probes - 1, None]
-            rows, cells = np.nonzero(worthwhile)
-            entries = pa.StructArray.from_arrays([cell_ids[cells], reach[rows, cells]], ["cell", "reach"])
-            return pa.ListArray.from_arrays(np.r_[0, worthwhile.sum(axis=1).cumsum()].astype(np.int32), entries)
+            offsets = np.r_[0, worthwhile.sum(axis=1).cumsum()].astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, cell_ids[np.nonzero(worthwhile)[1]])
 
-        return _stepwise_udf(visits, "array<struct<cell: int, reach: double>>")("vector", "floor")
+        return _stepwise_udf(visits, "array<int>")("vector", "floor")
 
     def probes_to_reach(self, vector: Column | str, cell: Column | str) -> Column:
         """How many cells a search for ``vector`` probes, nearest first, until it comes to ``cell``."""

@@ -1,31 +1,23 @@
 """Scoring query vectors against corpus vectors inside Spark tasks, keeping only each query's best."""
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.operators.sphere import MARGIN, blocks_in_reach, unit_matrix
 from jobloom.operators.tiles import cogroup_tiles
 
 NO_FLOOR = -2.0
 
 _SCORE_UNITS = 1_000_000
-_SCREEN_MARGIN = 1e-4
-_QUERY_STEP = 64
+_NO_HIT = np.iinfo(np.int64).min
 _STRIPES_PER_HIT = 8
 _HIT_COLUMNS = ["query_id", "id", "score", "cosine"]
 
 
-def unit_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """A non-empty column of equally long vectors as a matrix with rows of length 1."""
-    matrix = np.asarray(pc.list_flatten(vectors), dtype=np.float64).reshape(len(vectors), -1)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-
 def _contenders(screen: np.ndarray, floors: np.ndarray, k: int) -> np.ndarray:
     """The rows of a corpus-by-query matrix of rough cosines that may be among some query's best ``k``.
 
@@ -36,40 +28,31 @@ def _contenders(screen: np.ndarray, floors: np.ndarray, k: int) -> np.ndarray:
     if stripes >= k:
         maxima = screen[: len(screen) // stripes * stripes].reshape(-1, stripes, screen.shape[1]).max(axis=0)
         floors = np.maximum(floors, np.partition(maxima, -k, axis=0)[-k])
-    reached = screen >= (floors - _SCREEN_MARGIN).astype(np.float32)
+    reached = screen >= (floors - MARGIN).astype(np.float32)
     return np.unique(np.flatnonzero(reached) // screen.shape[1])
 
 
-def _best(
-    query_ids: pa.Array, queries: np.ndarray, floors: np.ndarray, reach: np.ndarray, corpus: pa.Table, k: int
-) -> pa.Table:
+def _best(query_ids: pa.Array, queries: np.ndarray, floors: np.ndarray, corpus: pa.Table, k: int) -> pa.Table:
     """Each query's ``k`` best hits that reach its floor. ``floors`` rise in place to the k-th score found.
 
-    Queries skip the corpus rows whose ``angle`` is below their ``reach``. The rest are screened in single
-    precision, and only the contenders are scored in double precision. Score and id order are packed into one
-    integer, so that a partial sort settles ties however many scores are equal.
+    The pairs within reach are screened in single precision, and only the contenders are scored in double
+    precision. Score and id order are packed into one integer, so that a partial sort settles ties however many
+    scores are equal.
     """
-    corpus = corpus.sort_by("id")
-    size, vectors, angles = len(corpus), unit_matrix(corpus["vector"]), corpus["angle"].to_numpy()
-    innermost_first = np.argsort(angles)
-    rough_vectors, skipped = vectors[innermost_first].astype(np.float32), np.searchsorted(np.sort(angles), reach)
-    hits = []
-    for block in np.array_split(np.argsort(reach), math.ceil(len(queries) / _QUERY_STEP)):
-        start = skipped[block].min()
-        screen = rough_vectors[start:] @ queries[block].astype(np.float32).T
-        contenders = innermost_first[start + _contenders(screen, floors[block], k)]
-        cosines = queries[block] @ vectors[contenders].T
-        units = np.rint(cosines * _SCORE_UNITS).astype(np.int64)
-        kept = units >= np.rint(floors[block, None] * _SCORE_UNITS)
-        if len(contenders) >= k:
-            packed = units * size + (size - 1 - contenders)
-            kth = np.partition(packed, -k, axis=1)[:, -k]
-            kept &= packed >= kth[:, None]
-            floors[block] = np.maximum(floors[block], kth // size / _SCORE_UNITS)
-        rows, columns = np.nonzero(kept)
-        hits.append((block[rows], contenders[columns], units[rows, columns] / _SCORE_UNITS, cosines[rows, columns]))
-    askers, found, scores, cosines = map(np.concatenate, zip(*hits))
-    return pa.table([query_ids.take(askers), corpus["id"].take(found), scores, cosines], _HIT_COLUMNS)
+    corpus = corpus.sort_by([("id", "descending")])
+    size, vectors = len(corpus), unit_matrix(corpus["vector"])
+    rough_queries, rough_vectors = queries.astype(np.float32), vectors.astype(np.float32)
+    best = np.full((len(queries), k), _NO_HIT)
+    for askers, offered in blocks_in_reach(rough_queries, rough_vectors, floors):
+        contenders = offered[_contenders(rough_vectors[offered] @ rough_queries[askers].T, floors[askers], k)]
+        if len(contenders):
+            units = np.rint(queries[askers] @ vectors[contenders].T * _SCORE_UNITS).astype(np.int64)
+            best[askers] = np.partition(np.hstack([best[askers], units * size + contenders]), -k, axis=1)[:, -k:]
+            floors[askers] = np.maximum(floors[askers], best[askers, 0] // size / _SCORE_UNITS)
+    askers, places = np.nonzero(best // size >= np.rint(floors[:, None] * _SCORE_UNITS))
+    units, found = np.divmod(best[askers, places], size)
+    cosines = np.stack([np.einsum("ij,ij->i", queries, vectors[hits % size]) for hits in best.T])[places, askers]
+    return pa.table([query_ids.take(askers), corpus["id"].take(found), units / _SCORE_UNITS, cosines], _HIT_COLUMNS)
 
 
 def _hit_schema(queries: DataFrame, corpus: DataFrame) -> str:
@@ -80,20 +63,16 @@ def _hit_schema(queries: DataFrame, corpus: DataFrame) -> str:
 def score_in_tiles(queries: DataFrame, corpus: DataFrame, keys: list[str], k: int) -> DataFrame:
     """The best ``k`` hits of each query in every tile of its key, with their ``cosine`` and its rounded ``score``.
 
-    Queries may bring a ``floor`` that hits must reach, and a ``reach`` to be set against the corpus ``angle``.
+    Queries may bring a ``floor`` that hits must reach.
     """
 
     def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
         if not len(asked) or not len(offered):
             return pa.table([asked["id"][:0], offered["id"][:0], np.empty(0), np.empty(0)], _HIT_COLUMNS)
-        floors, reach = asked["floor"].to_numpy().copy(), asked["reach"].to_numpy()
-        return _best(asked["id"], unit_matrix(asked["vector"]), floors, reach, offered, k)
-
-    def side(rows: DataFrame, **optional: float) -> DataFrame:
-        extras = [name if name in rows.columns else F.lit(value).alias(name) for name, value in optional.items()]
-        return rows.select(*keys, "id", "vector", *extras)
+        return _best(asked["id"], unit_matrix(asked["vector"]), asked["floor"].to_numpy().copy(), offered, k)
 
-    tiles = cogroup_tiles(side(queries, floor=NO_FLOOR, reach=0.0), side(corpus, angle=0.0), keys)
+    floor = "floor" if "floor" in queries.columns else F.lit(NO_FLOOR).alias("floor")
+    tiles = cogroup_tiles(queries.select(*keys, "id", "vector", floor), corpus.select(*keys, "id", "vector"), keys)
     return tiles.applyInArrow(search, _hit_schema(queries, corpus))
 
 
@@ -115,9 +94,8 @@ def score_in_scan(few_queries: pa.Table, corpus: DataFrame, k: int) -> DataFrame
         for batch in map(pa.table, batches):
             for scope, offered in rows_by_scope(batch).items():
                 mine = askers[scope]
-                ids, anywhere = queries["id"].take(mine), np.zeros(len(mine))
-                yield from _best(ids, vectors[mine], floors[scope], anywhere, batch.take(offered), k).to_batches()
+                hits = _best(queries["id"].take(mine), vectors[mine], floors[scope], batch.take(offered), k)
+                yield from hits.to_batches()
 
     wanted = corpus.join(F.broadcast(asked.select("scope")), "scope", "left_semi")
-    offered = wanted.select("scope", "id", "vector", F.lit(0.0).alias("angle"))
-    return offered.mapInArrow(search, _hit_schema(asked, corpus))
+    return wanted.select("scope", "id", "vector").mapInArrow(search, _hit_schema(asked, corpus))

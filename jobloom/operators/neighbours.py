@@ -8,7 +8,9 @@ The exact search picks its plan from the measured sizes:
 * few queries are broadcast, and the corpus is scanned where it lies;
 * otherwise both sides meet in tiles of bounded size;
 * where both sides are large, the corpus is partitioned into cells. A query first searches its home cell, and
-  its k-th score then rules out the cells, and the inner parts of cells, that cannot hold a better hit.
+  its k-th score then rules out the cells that cannot hold a better hit.
+
+Within a task, a further bound skips most pairs of vectors that belong to different topics.
 
 The approximate search is the last plan with each query confined to its nearest cells.
 """
@@ -31,7 +33,7 @@ from jobloom.session import materialize
 BROADCAST_QUERIES = 4_096
 CROWDED_SCOPE_ROWS = 50_000
 # Cells per square root of the corpus size. The exact search visits most cells, so it is served by larger ones.
-EXACT_CELLS_PER_ROOT = 1 / 16
+EXACT_CELLS_PER_ROOT = 1 / 24
 APPROXIMATE_CELLS_PER_ROOT = 1 / 4
 
 _MAX_CROWDED_SCOPES = 256
@@ -75,7 +77,7 @@ def _search_cells(queries: DataFrame, placed: DataFrame, cells: Cells, k: int, p
     informed = at_home.withColumnRenamed("cell", "home").join(floors, "id", "left").fillna({"floor": NO_FLOOR})
     informed = spread_for_copying(informed, at_home.count() * min(probes, len(radii)))
     routed = materialize(informed.withColumn("visits", cells.visits(radii, probes)))
-    visiting = routed.select("*", F.inline("visits")).where(F.col("cell") != F.col("home"))
+    visiting = routed.withColumn("cell", F.explode("visits")).where(F.col("cell") != F.col("home"))
     return first_hits.drop("rank").unionByName(score_in_tiles(visiting, placed, keys, k))
 
 

@@ -10,7 +10,7 @@ from jobloom.functions.numeric import total
 from jobloom.operators.joins import fits_broadcast, lookup_join
 from jobloom.session import materialize
 
-MIN_TILE_EDGE = 2_048
+MIN_TILE_EDGE = 8_192
 MAX_TILE_EDGE = 32_768
 # Rows that go into more tiles than this are spread out first, so that no task has to write all their copies.
 COPIES_IN_PLACE = 16

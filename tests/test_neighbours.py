@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from jobloom.operators.cells import MAX_CELLS, Cells
 from jobloom.operators.neighbours import nearest, nearest_approx, once_per_vector
+from jobloom.operators.sphere import blocks_in_reach
 from jobloom.sources.outputs import small_frame
 from tests.compare import rows_of
 
@@ -46,6 +47,7 @@ def any_plan(spark, request, monkeypatch):
     if request.param == "cells":
         monkeypatch.setattr("jobloom.operators.neighbours.CROWDED_SCOPE_ROWS", 60)
         monkeypatch.setattr("jobloom.operators.neighbours.EXACT_CELLS_PER_ROOT", 0.4)
+    monkeypatch.setattr("jobloom.operators.sphere.PAIRS_WORTH_GROUPING", 2_000)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
     yield
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
@@ -86,6 +88,21 @@ def test_a_good_floor_rules_out_distant_cells(spark):
     assert visits < len(radii) / 2
 
 
+@pytest.mark.parametrize("floor, most_covered", [(-2.0, 1), (0.0, 1), (0.75, 0.5), (1.0, 0.3)])
+def test_blocks_cover_every_pair_above_the_floor_once_and_few_others(monkeypatch, floor, most_covered):
+    monkeypatch.setattr("jobloom.operators.sphere.PAIRS_WORTH_GROUPING", 0)
+    generator = np.random.default_rng(9)
+    vectors = generator.normal(size=(8, 64))[generator.integers(8, size=4000)] + generator.normal(size=(4000, 64)) * 0.8
+    vectors[::50] = vectors[1]
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    covered, rough = np.zeros((4000, 4000), int), vectors.astype(np.float32)
+    for askers, offered in blocks_in_reach(rough, rough, np.full(4000, floor)):
+        covered[np.ix_(askers, offered)] += 1
+    assert covered.max() == 1
+    assert covered[np.round(vectors @ vectors.T, 6) >= floor].all()
+    assert covered.mean() <= most_covered
+
+
 def test_approximate_search_reaches_its_recall_with_true_scores(spark):
     generator = np.random.default_rng(5)
     rows = [(f"id{number}", generator.normal(size=8).astype(np.float32), None) for number in range(2000)]
