@@ -10,7 +10,7 @@ import sys
 import typing
 from collections.abc import Callable, Sequence
 
-from jobloom.errors import InputError, TasksFailed
+from jobloom.errors import InputError, OptionError, TasksFailed
 from jobloom.plans import nightly
 from jobloom.plans.behavior import audience, features, quality, reports, sessions
 from jobloom.plans.catalog import indexing, loading, normalize, records, upkeep
@@ -28,8 +28,45 @@ from jobloom.sources.index import IndexSink, index_at
 from jobloom.streaming import delays, ingest, publishing, replay, views, windows
 
 EXIT_TASKS_FAILED = 1
+EXIT_BAD_OPTION = 2
 EXIT_UNFIT_INPUT = 3
 
+# A parameter means the same in every job that has it.
+OPTION_HELP = {
+    "data_dir": "the folder with the inputs",
+    "out_dir": "the folder for reports, tables, models and checkpoints; without it the run is a one-off",
+    "step": "the part of the job to run",
+    "enforce": "fail if an input is empty",
+    "k": "the number of hits per list, or of clusters",
+    "limit": "the number of postings to list",
+    "related": "the number of related postings per posting",
+    "recommended": "the number of postings per user",
+    "recall": "the share of the exact neighbours to find",
+    "mode": "keyword, neural, hybrid or all",
+    "metric": "recall, ndcg or mrr",
+    "region": "only postings in this region",
+    "career_type": "only postings of this career type",
+    "skill": "only postings that ask for this skill",
+    "doc_type": "only documents of this type",
+    "company_ids": "only the pages of these companies",
+    "sentence_model": "a folder with model.onnx and tokenizer.json",
+    "model": "a chat-completions address, as http://host/v1/chat/completions#model-name",
+    "index": "the http(s) URL of a search index, or the URI of a folder in its place",
+    "topic": "kafka://host:port/topic, or a folder in its place",
+    "live": "keep running instead of stopping once all that has arrived is done",
+    "console": "show closed windows on the console instead of in JSON files",
+    "required_keys": "the keys that every event must have",
+    "watermark": "how long a window waits for late events, such as 60s or 2m",
+    "lateness": "how late an event may be and still find its partner",
+    "resend_horizon": "how long an event is remembered so that its copies are dropped",
+    "batch": "how much clock time is replayed at once",
+    "database": "postgresql://user@host/name",
+    "url": "the JDBC address of the database",
+    "table": "the name of the table in the database",
+    "name": "the input that the table becomes",
+    "key": "the UUID column by which the table is split between tasks",
+}
+
 _JOB_MODULES = (
     *(reports, features, quality, sessions, audience, trends, demand, nightly),
     *(segments, popularity, text_vectors, embeddings, prompts),
@@ -37,6 +74,7 @@ _JOB_MODULES = (
     *(listing, ranked, evaluation, chat, related, from_profiles, from_resumes),
     *(ingest, publishing, windows, replay, delays, views, database),
 )
+_EXIT_STATUSES = {TasksFailed: EXIT_TASKS_FAILED, OptionError: EXIT_BAD_OPTION, InputError: EXIT_UNFIT_INPUT}
 _CONVERTERS = {IndexSink: index_at, ChatModel: HttpChatModel.at, database.Database: database.Database.at}
 
 
@@ -53,19 +91,18 @@ def jobs() -> dict[str, Callable]:
     }
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    flag, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
+def _option(parameter: inspect.Parameter) -> dict:
+    """How argparse is to read the option for a job's ``parameter``."""
+    kind, default, text = parameter.annotation, parameter.default, OPTION_HELP[parameter.name]
     if type(None) in typing.get_args(kind):
         kind = typing.get_args(kind)[0]
     if kind is bool:
-        command.add_argument(flag, action="store_true")
-    elif typing.get_origin(kind) is list:
-        command.add_argument(flag, type=typing.get_args(kind)[0], nargs="+")
-    elif parameter.default is parameter.empty:
-        command.add_argument(flag, type=kind, required=True)
-    else:
-        convert = _CONVERTERS.get(kind, kind)
-        command.add_argument(flag, type=convert, default=parameter.default, help="default: %(default)s")
+        return {"help": text, "action": "store_true"}
+    if typing.get_origin(kind) is list:
+        return {"help": text, "type": typing.get_args(kind)[0], "nargs": "+"}
+    if default is parameter.empty or default is None:
+        return {"help": text, "type": _CONVERTERS.get(kind, kind), "required": default is not None}
+    return {"help": f"{text} (default: {default})", "type": kind, "default": default}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -76,7 +113,7 @@ def build_parser() -> argparse.ArgumentParser:
         first_line = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=first_line, description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_option(command, parameter)
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
         command.add_argument("--save", metavar="NEW_FOLDER", help="write the result as Parquet instead of showing it")
     return parser
 
@@ -89,9 +126,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("jobloom").setLevel(logging.INFO)
     try:
         result = job(build_session(), **options)
-    except (InputError, TasksFailed) as error:
+    except tuple(_EXIT_STATUSES) as error:
         print(f"{job.__name__}: {error}", file=sys.stderr)
-        return EXIT_UNFIT_INPUT if isinstance(error, InputError) else EXIT_TASKS_FAILED
+        return _EXIT_STATUSES[type(error)]
     if save:
         result.write.parquet(save)
     else:

@@ -1,5 +1,11 @@
 """Failures that a scheduler has to tell apart."""
 
+from collections.abc import Collection
+
+
+class OptionError(ValueError):
+    """A job was given an option that it cannot use."""
+
 
 class InputError(Exception):
     """An input is missing, empty or unfit for the job. Running the job again will not help."""
@@ -11,3 +17,9 @@ class TasksFailed(Exception):
     def __init__(self, errors: dict[str, str]):
         super().__init__("; ".join(f"{task} failed: {error}" for task, error in errors.items()))
         self.errors = errors
+
+
+def require_choice(option: str, value: str, choices: Collection[str]) -> None:
+    """Refuse a ``value`` of ``option`` that is not one of the ``choices``."""
+    if value not in choices:
+        raise OptionError(f"{option} must be one of {', '.join(choices)}, not {value!r}")

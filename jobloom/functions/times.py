@@ -6,6 +6,8 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jobloom.errors import OptionError
+
 MICROS_PER_SECOND = 1_000_000
 
 # The ISO 8601 forms that clients may send.
@@ -89,5 +91,5 @@ def duration_seconds(text: str) -> int:
     """The length of a duration option such as ``60s``, ``2m`` or ``3 days``."""
     match = re.fullmatch(r"(\d+) *(?:([smhd])|(second|minute|hour|day)s?)", text.strip())
     if not match:
-        raise ValueError(f"{text!r} is not a duration; write it like 60s, 2m or 3 days")
+        raise OptionError(f"{text!r} is not a duration; write it like 60s, 2m or 3 days")
     return int(match[1]) * _UNIT_SECONDS[match[2] or match[3]]

@@ -52,3 +52,10 @@ def measured_lookup_join(facts: DataFrame, dimension: DataFrame, keys: list[str]
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
     return lookup_join(facts, dimension, keys, how)
+
+
+def fetch_join(facts: DataFrame, dimension: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner ``lookup_join`` of materialized facts that are usually few. If so, the dimension is not shuffled."""
+    if fits_broadcast(facts):
+        return F.broadcast(facts).join(dimension, keys)
+    return lookup_join(facts, dimension, keys)

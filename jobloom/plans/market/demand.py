@@ -34,13 +34,19 @@ def facet_counts(postings: DataFrame) -> DataFrame:
 
 
 def filtered_feed(postings: DataFrame, region: str | None, career_type: str | None, skill: str | None) -> DataFrame:
-    """The nested postings that pass the given filters, which compare exactly."""
-    passing = latest_postings(postings, *(F.col(name) for name in postings.columns if name != "job_id"))
+    """The nested postings whose last revision passes the given filters, which compare exactly.
+
+    A revision that fails them can still supersede one that passes, so it is shuffled too, but without its content.
+    """
+    passes = F.lit(True)
     if region:
-        passing = passing.where(trait("region") == region)
+        passes &= trait("region") == region
     if career_type:
-        passing = passing.where(trait("career_type") == career_type)
-    return passing.where(F.array_contains("skills", skill)) if skill else passing
+        passes &= trait("career_type") == career_type
+    if skill:
+        passes &= F.array_contains("skills", skill)
+    latest = latest_postings(postings, F.when(passes, F.struct(*postings.columns)).alias("posting"))
+    return latest.where(F.col("posting").isNotNull()).select("posting.*")
 
 
 def conversion_by_skill(postings: DataFrame, events: DataFrame) -> DataFrame:

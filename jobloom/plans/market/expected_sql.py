@@ -74,3 +74,7 @@ FROM (SELECT DISTINCT job_id, unnest(skills) AS skill FROM ({LATEST_POSTINGS}))
 LEFT JOIN ({POSTING_EVENT_STATS_SQL}) USING (job_id)
 WHERE skill <> '' GROUP BY skill
 """
+
+POSTING_FEED_FILTER_SQL = """
+FROM postings WHERE job_id IS NOT NULL QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY feed_seq DESC) = 1
+"""

@@ -13,7 +13,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.errors import InputError
+from jobloom.errors import InputError, require_choice
 from jobloom.functions.times import utc_now
 from jobloom.operators.ranking import top_overall
 from jobloom.operators.tasks import side_by_side
@@ -37,6 +37,8 @@ LABEL = "apply_rate"
 SEED = 42
 TREE_SETTINGS = {"maxIter": 30, "maxDepth": 4, "stepSize": 0.1, "seed": SEED}
 TEST_PERCENT = 20
+# The model holds the values of each category in memory, so it tells only this many apart.
+MAX_CATEGORY_VALUES = 2_000
 
 # The lowest score of each grade; anything lower gets the last one.
 GRADE_FLOORS = {"A": 15, "B": 8, "C": 3}
@@ -66,23 +68,37 @@ def split_of_posting() -> Column:
     return F.when(lot < TEST_PERCENT, "test").otherwise("train")
 
 
+def _common_values(training: DataFrame, category: str) -> Column:
+    """``category``, with null in place of all but its ``MAX_CATEGORY_VALUES`` most frequent values."""
+    frequent = training.groupBy(category).count().orderBy(F.desc("count"), category).take(MAX_CATEGORY_VALUES)
+    return F.when(F.col(category).isin([value for value, _ in frequent]), F.col(category))
+
+
 def fit_model(table: DataFrame) -> PipelineModel:
     """Fit encoding and trees on the training side of a materialized ``training_table``.
 
-    The scaler turns category indexes into plain numbers, so the trees take any number of categories.
+    Categories are numbered by frequency, and the scaler turns those indexes into plain numbers for the trees. The
+    rarest values of an overlong category share the last index with those that training has not seen.
     """
-    if table.isEmpty():
+    in_training = split_of_posting() == "train"
+    figures = [F.count("*"), F.count_if(in_training), *map(F.approx_count_distinct, CATEGORICAL_DEFAULTS)]
+    postings, training_postings, *value_counts = table.agg(*figures).first()
+    if not postings:
         raise InputError("There are no postings to train on")
-    training = table.where(split_of_posting() == "train")
+    # In a feed of one or two postings the hash may leave nothing to train on.
+    training = table.where(in_training) if training_postings else table
+    overlong = [name for name, values in zip(CATEGORICAL_DEFAULTS, value_counts) if values > MAX_CATEGORY_VALUES]
+    training = training.withColumns({name: _common_values(training, name) for name in overlong})
+
     indexes = [f"{name}_index" for name in CATEGORICAL_DEFAULTS]
     stages = [
         StringIndexer(inputCols=list(CATEGORICAL_DEFAULTS), outputCols=indexes, handleInvalid="keep"),
         VectorAssembler(inputCols=[*indexes, *NUMERIC_FEATURES], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),
-        GBTRegressor(labelCol=LABEL, **TREE_SETTINGS),
     ]
-    # In a feed of one or two postings the hash may leave nothing to train on.
-    return Pipeline(stages=stages).fit(table if training.isEmpty() else training)
+    encoding = Pipeline(stages=stages).fit(training)
+    examples = materialize(encoding.transform(training).select("features", LABEL))
+    return PipelineModel([*encoding.stages, GBTRegressor(labelCol=LABEL, **TREE_SETTINGS).fit(examples)])
 
 
 def grade(score: Column) -> Column:
@@ -195,8 +211,7 @@ def job_popularity_train(
     ``step`` may confine the run to ``train`` (returns the errors), ``predict`` (with the saved model) or
     ``validate`` (sums up the training table).
     """
-    if step not in ("all", "train", "predict", "validate"):
-        raise ValueError(f"step must be all, train, predict or validate, not {step!r}")
+    require_choice("step", step, ("all", "train", "predict", "validate"))
     out_dir = output_folder(spark, out_dir)
     if step == "predict":
         return job_popularity_predict(spark, data_dir, out_dir)

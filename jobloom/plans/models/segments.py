@@ -6,6 +6,7 @@ from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from jobloom.errors import require_choice
 from jobloom.functions.times import utc_now
 from jobloom.operators.kmeans import lloyd
 from jobloom.operators.positions import with_positions
@@ -87,8 +88,7 @@ def user_segmentation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = CLUSTERS, step: str = "all"
 ) -> DataFrame:
     """Cluster users by behaviour, name the segments and replace the segment table; ``validate`` only counts."""
-    if step not in ("all", "validate"):
-        raise ValueError(f"step must be all or validate, not {step!r}")
+    require_choice("step", step, ("all", "validate"))
     events = find_input(spark, data_dir, "behavior_events").read_required()
     if step == "validate":
         figures = [F.count("*").alias("events"), F.count_distinct("user_id").alias("users")]

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.errors import require_choice
 from jobloom.functions.numeric import total
 from jobloom.operators.tasks import raise_failures, run_tasks
 from jobloom.sources.outputs import small_frame, write_report, write_summary
@@ -31,8 +32,7 @@ class Report:
 def chosen_steps(reports: dict[int, Report], step: str) -> list[int]:
     """The report numbers that the choice ``all``, ``validate`` or a single number stands for."""
     choices = {"all": list(reports), "validate": [], **{str(number): [number] for number in reports}}
-    if str(step) not in choices:
-        raise ValueError(f"step must be one of {', '.join(choices)}, not {step!r}")
+    require_choice("step", str(step), choices)
     return choices[str(step)]
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import is_filled, words
-from jobloom.operators.joins import lookup_join
+from jobloom.operators.joins import fetch_join, lookup_join
 from jobloom.operators.ranking import ranked_list, top_per_group
 from jobloom.operators.substring import substring_join
 from jobloom.session import materialize
@@ -64,7 +64,7 @@ def chat_contexts(queries: DataFrame, catalog: DataFrame) -> DataFrame:
     candidates = lookup_join(needles, leaders, ["needle"]).select("query_id", F.explode("ids").alias("id")).distinct()
     sources = materialize(top_per_group(candidates, ["query_id"], ["id"], CONTEXT_POSTINGS))
 
-    described = lookup_join(sources, catalog.select("id", _posting_lines().alias("lines")), ["id"])
+    described = fetch_join(sources, catalog.select("id", _posting_lines().alias("lines")), ["id"])
     block = F.concat(F.format_string(_BLOCK_HEADING, "rank"), "lines").alias("block")
     per_question = described.groupBy("query_id").agg(ranked_list("id", block).alias("sources"))
     return questions.join(per_question, "query_id", "left").select(

@@ -7,8 +7,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.errors import InputError
+from jobloom.errors import InputError, require_choice
 from jobloom.functions.numeric import total
+from jobloom.operators.joins import fetch_join
 from jobloom.operators.statistics import bootstrap_interval, sign_test_p_value
 from jobloom.operators.tasks import side_by_side
 from jobloom.plans.search.ranked import HYBRID, KEYWORD, NEURAL, RANKED_HITS, keyword_hits, vector_hits, with_fallback
@@ -41,18 +42,17 @@ _COMPARISON_SCHEMA = """
 
 def metric_at(kind: str, k: int) -> Column:
     """A ranking metric over one query's hits, which have ``rank``, ``relevant`` and the query's ``gold_count``."""
+    require_choice("metric", kind, ("recall", "ndcg", "mrr"))
     rank, attainable = F.col("rank"), F.least(F.max("gold_count"), F.lit(k))
     found = F.col("relevant") & (rank <= k)
     if kind == "recall":
         return F.count_if(found) / attainable
     if kind == "mrr":
         return F.coalesce(1 / F.min(F.when(found, rank)), F.lit(0.0))
-    if kind == "ndcg":
-        ideal_gains = F.lit(list(accumulate(1 / math.log2(place + 1) for place in range(1, k + 1))))
-        # Adding the gains as decimals makes equal rankings score exactly alike, whatever the row order.
-        gain = total(F.when(found, 1 / F.log2(rank + 1)).cast("decimal(20, 18)")).cast("double")
-        return gain / F.element_at(ideal_gains, attainable.cast("int"))
-    raise ValueError(f"metric must be recall, ndcg or mrr, not {kind!r}")
+    ideal_gains = F.lit(list(accumulate(1 / math.log2(place + 1) for place in range(1, k + 1))))
+    # Adding the gains as decimals makes equal rankings score exactly alike, whatever the row order.
+    gain = total(F.when(found, 1 / F.log2(rank + 1)).cast("decimal(20, 18)")).cast("double")
+    return gain / F.element_at(ideal_gains, attainable.cast("int"))
 
 
 def hits_by_mode(queries: DataFrame, catalog: DataFrame, modes: tuple[str, ...], depth: int) -> DataFrame:
@@ -76,7 +76,7 @@ def metrics_per_query(
     gold = catalog.groupBy(F.col("job_type").alias("category")).agg(F.count("*").alias("gold_count"))
     each_mode = F.explode(F.lit(list(modes))).alias("mode")
     judged = queries.join(gold, "category").select("query_id", "category", "gold_count", each_mode)
-    typed_hits = hits.join(catalog.select(F.col("id").alias("job_id"), "job_type"), "job_id")
+    typed_hits = fetch_join(hits, catalog.select(F.col("id").alias("job_id"), "job_type"), ["job_id"])
     rows = judged.join(typed_hits, ["mode", "query_id"], "left")
     rows = rows.withColumn("relevant", F.col("job_type").eqNullSafe(F.col("category")))
     listed = F.when(F.col("rank") <= LISTED_HITS, F.struct("rank", "job_id", "relevant"))
@@ -117,8 +117,7 @@ def search_quality_evaluation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, mode: str = "all"
 ) -> DataFrame:
     """Write recall, reciprocal rank and nDCG of one search ``mode`` or all: per query, per category and overall."""
-    if mode not in ("all", *MODES):
-        raise ValueError(f"mode must be all or one of {', '.join(MODES)}, not {mode!r}")
+    require_choice("mode", mode, ("all", *MODES))
     out_dir = output_folder(spark, out_dir)
     per_query = _evaluate(spark, data_dir, MODES if mode == "all" else (mode,), REPORTED_METRICS)
     write_report(per_query, out_dir, "search_quality_per_query")

@@ -5,6 +5,8 @@ import urllib.request
 from dataclasses import dataclass
 from typing import Protocol
 
+from jobloom.errors import OptionError
+
 
 class ChatModel(Protocol):
     name: str
@@ -26,7 +28,7 @@ class HttpChatModel:
         """From an address such as ``http://host:8000/v1/chat/completions#model-name``."""
         url, _, name = address.partition("#")
         if not name:
-            raise ValueError(f"{address!r} names no model; append #model-name")
+            raise OptionError(f"{address!r} names no model; append #model-name")
         return cls(url, name)
 
     def reply(self, messages: list[dict[str, str]], temperature: float) -> str:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampType
 
+from jobloom.errors import require_choice
 from jobloom.functions.times import utc_wall_clock
 from jobloom.sources.schemas import INPUT_SCHEMAS
 from jobloom.sources.stored import StoredTable
@@ -34,8 +35,7 @@ class Database:
     def at(cls, url: str) -> "Database":
         """From ``postgresql://user@host/name`` or, for trials on one machine, ``sqlite:///path/to/file``."""
         scheme = url.partition("://")[0]
-        if scheme not in _CLIENT_MODULES:
-            raise ValueError(f"A database address starts with one of: {', '.join(_CLIENT_MODULES)}")
+        require_choice("the kind of database", scheme, _CLIENT_MODULES)
         return cls(_CLIENT_MODULES[scheme], url.removeprefix("sqlite://"))
 
     def upsert(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
@@ -95,8 +95,7 @@ def table_import(spark: SparkSession, out_dir: str, table: str, url: str, name:
 
     It is read in parallel, by ranges of its UUID column ``key``.
     """
-    if name not in INPUT_SCHEMAS:
-        raise ValueError(f"name must be one of {', '.join(INPUT_SCHEMAS)}, not {name!r}")
+    require_choice("name", name, INPUT_SCHEMAS)
     options = {"fetchsize": str(ROWS_PER_CALL), "preferTimestampNTZ": "true"}
     rows = spark.read.jdbc(url, table, predicates=id_ranges(key), properties=options)
     return StoredTable(spark, out_dir, name).replace(in_declared_schema(rows, name))

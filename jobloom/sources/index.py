@@ -12,6 +12,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobloom.errors import OptionError
 from jobloom.operators.ranking import first_per_group
 from jobloom.sources import files
 
@@ -86,5 +87,5 @@ def index_at(location: str) -> IndexSink:
     """The sink for the ``http(s)`` URL of an index, or for the URI of a folder."""
     scheme = urllib.parse.urlparse(location).scheme
     if not scheme:
-        raise ValueError(f"{location!r} has no scheme such as https:// or hdfs://")
+        raise OptionError(f"{location!r} has no scheme such as https:// or hdfs://")
     return BulkHttpIndex(location) if scheme in ("http", "https") else FolderIndex(location)

@@ -6,6 +6,7 @@ Kafka needs Spark's ``spark-sql-kafka`` connector on the class path.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobloom.errors import OptionError
 from jobloom.functions.times import utc_wall_clock
 
 _KAFKA = "kafka://"
@@ -15,7 +16,7 @@ def kafka_options(topic: str, topic_option: str) -> dict[str, str]:
     """The connector options for a ``kafka://`` address, with the topic's name under ``topic_option``."""
     servers, _, name = topic.removeprefix(_KAFKA).partition("/")
     if not servers or not name:
-        raise ValueError(f"{topic!r} is not of the form kafka://host:port/topic")
+        raise OptionError(f"{topic!r} is not of the form kafka://host:port/topic")
     return {"kafka.bootstrap.servers": servers, topic_option: name}
 
 

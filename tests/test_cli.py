@@ -32,3 +32,10 @@ def test_a_job_saves_its_result_or_says_why_not(spark, odd_dir, out_dir, monkeyp
     assert rows_of(spark.read.parquet(out_dir), "step", "status") == [(3, "ok")]
     assert cli.main(["input_gate", "--data-dir", out_dir, "--enforce"]) == cli.EXIT_UNFIT_INPUT
     assert "Empty input: postings, events" in capsys.readouterr().err
+    assert cli.main(["realtime_event_stats", "--data-dir", odd_dir, "--watermark", "soon"]) == cli.EXIT_BAD_OPTION
+    assert "'soon' is not a duration" in capsys.readouterr().err
+
+
+def test_every_help_text_belongs_to_an_option():
+    parameters = {name for job in cli.jobs().values() for name in inspect.signature(job).parameters}
+    assert set(cli.OPTION_HELP) == parameters - {"spark"}

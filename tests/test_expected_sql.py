@@ -46,6 +46,7 @@ def test_job_matches_its_sql(results, request, name, data):
         "general_recommendations_refresh",
         "delivery_delay_summary",
         "orphan_events",
+        "chat_context_retrieval",
     ],
 )
 def test_plans_for_large_data_give_the_same_result(spark, sample_dir, nothing_fits, name):

@@ -128,6 +128,16 @@ def test_unseen_postings_without_any_events_are_scored(spark, trained, make_data
     assert np.isfinite(score)
 
 
+def test_an_overlong_category_keeps_its_common_values_and_loses_no_posting(spark, make_data, monkeypatch):
+    monkeypatch.setattr(popularity, "MAX_CATEGORY_VALUES", 2)
+    sizes = ["small"] * 40 + ["large"] * 20 + [f"{people} people" for people in range(30)]
+    postings = [{"job_id": str(number), "company": {"size": size}} for number, size in enumerate(sizes)]
+    table = popularity.popularity_features(spark, make_data(postings=postings))
+    model = popularity.fit_model(table)
+    assert list(model.stages[0].labelsArray[2]) == ["small", "large"]
+    assert len(rows_of(popularity.scored_postings(model, table).dropna())) == len(postings)
+
+
 def test_scoring_needs_a_model_and_training_needs_postings(spark, odd_dir, make_data, out_dir):
     with pytest.raises(InputError, match="No saved popularity model"):
         popularity.job_popularity_predict(spark, odd_dir, out_dir)
