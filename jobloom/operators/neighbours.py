@@ -55,11 +55,15 @@ def _in_scopes(queries: DataFrame, corpus: DataFrame, filters: Sequence[str]) ->
     )
 
 
+def _fingerprint(*columns: str) -> Column:
+    """128 bits that stand for the values of ``columns``, so that no sort has to compare whole vectors."""
+    return F.concat_ws(" ", *(F.hex(F.xxhash64(F.lit(seed), *columns)) for seed in (1, 2)))
+
+
 def _without_surplus_copies(corpus: DataFrame, k: int) -> DataFrame:
     """Equal vectors score alike and ties go by id, so only the first ``k`` of any group of copies can be found."""
-    # The hash only leads the key so that the sort seldom has to compare whole vectors.
-    hashed = corpus.withColumn("hash", F.xxhash64("vector", "scope"))
-    return materialize(top_per_group(hashed, ["hash", "scope", "vector"], ["id"], k).drop("hash", "rank"))
+    keyed = corpus.withColumn("key", _fingerprint("vector", "scope"))
+    return materialize(top_per_group(keyed, ["key"], ["id"], k).drop("key", "rank"))
 
 
 def _ranked(hits: DataFrame, k: int, exclude_self: bool = False) -> DataFrame:
@@ -150,7 +154,7 @@ def nearest_approx(
 
 def once_per_vector(queries: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The result of ``search(queries)`` where many queries are alike: each distinct vector is searched for once."""
-    keyed = materialize(queries.select("id", "vector", F.md5(F.to_json("vector")).alias("key")))
+    keyed = materialize(queries.select("id", "vector", _fingerprint("vector").alias("key")))
     distinct = first_per_group(keyed, ["key"], ["id"]).select(F.col("key").alias("id"), "vector")
     hits = ranked_list("id", "score", "cosine").alias("hits")
     lists = search(distinct).groupBy(F.col("query_id").alias("key")).agg(hits)

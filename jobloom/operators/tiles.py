@@ -33,6 +33,16 @@ def spread_for_copying(rows: DataFrame, copies: float) -> DataFrame:
     return rows.repartition(tasks, "id")
 
 
+def _part_counts(left_rows: Column, right_rows: Column, edge: float) -> tuple[Column, Column]:
+    """Into how many ``_columns`` and ``_rows`` to cut the sides, for tiles of about ``edge`` squared pairs.
+
+    Every right part adds its own finds for each left row, so the right side gets the longer parts.
+    """
+    right_parts = F.ceil(right_rows / min(MAX_TILE_EDGE, 2 * edge))
+    left_part_rows = F.least(F.lit(MAX_TILE_EDGE), edge**2 / (right_rows / right_parts))
+    return F.ceil(left_rows / left_part_rows).alias("_columns"), right_parts.alias("_rows")
+
+
 def _one_of(parts: str) -> Column:
     return F.pmod(F.xxhash64("id"), F.col(parts))
 
@@ -56,7 +66,7 @@ def cogroup_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> PandasC
     edge = min(MAX_TILE_EDGE, max(MIN_TILE_EDGE, math.sqrt(pairs / (_TILES_PER_CORE * cores))))
     # Adaptive execution would size tasks by their bytes, but the cost of a tile is the product of its sides.
     tasks = min(_MAX_TASKS_PER_CORE * cores, 1 + int(2 * pairs / edge**2 + rows / MAX_TILE_EDGE))
-    grid = sizes.select(*keys, F.ceil(left_rows / edge).alias("_columns"), F.ceil(right_rows / edge).alias("_rows"))
+    grid = sizes.select(*keys, *_part_counts(left_rows, right_rows, edge))
     small_grid = fits_broadcast(grid)
 
     def tiled(side: DataFrame, column: Column, row: Column, most_partners: float) -> GroupedData:
