@@ -1,6 +1,7 @@
 """Running independent Spark jobs side by side in one session."""
 
 import logging
+import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from jobloom.errors import InputError, TasksFailed
 log = logging.getLogger(__name__)
 
 TASKS_AT_ONCE = 4
+FIRST_PAUSE_SECONDS = 10
 
 
 @dataclass(frozen=True)
@@ -22,6 +24,7 @@ class Outcome:
     """What a task returned, or why it failed."""
 
     attempts: int
+    seconds: float
     result: Any = None
     error: str | None = None
 
@@ -31,15 +34,20 @@ class Outcome:
 
 
 def _attempt(name: str, task: Callable[[], Any], retries: int) -> Outcome:
-    attempts = 0
+    attempts, start = 0, time.monotonic()
+
+    def outcome(**ending: Any) -> Outcome:
+        return Outcome(attempts, round(time.monotonic() - start, 3), **ending)
+
     while True:
+        time.sleep(FIRST_PAUSE_SECONDS * attempts)
         attempts += 1
         try:
-            return Outcome(attempts, task())
+            return outcome(result=task())
         except Exception as error:
             log.exception("Attempt %d of %s failed", attempts, name)
             if attempts > retries or isinstance(error, InputError):
-                return Outcome(attempts, error=f"{type(error).__name__}: {error}")
+                return outcome(error=f"{type(error).__name__}: {error}")
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -1,8 +1,11 @@
 """Message topics: a Kafka topic, written ``kafka://host:port/topic``, or a folder of text files in its place.
 
-Kafka needs Spark's ``spark-sql-kafka`` connector on the class path.
+Kafka needs Spark's ``spark-sql-kafka`` connector on the class path. Further options of the connector follow the
+topic, as in ``kafka://host:port/topic?maxOffsetsPerTrigger=100000&kafka.security.protocol=SSL``.
 """
 
+from urllib.parse import parse_qsl
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +17,11 @@ _KAFKA = "kafka://"
 
 def kafka_options(topic: str, topic_option: str) -> dict[str, str]:
     """The connector options for a ``kafka://`` address, with the topic's name under ``topic_option``."""
-    servers, _, name = topic.removeprefix(_KAFKA).partition("/")
+    address, _, further = topic.partition("?")
+    servers, _, name = address.removeprefix(_KAFKA).partition("/")
     if not servers or not name:
-        raise OptionError(f"{topic!r} is not of the form kafka://host:port/topic")
-    return {"kafka.bootstrap.servers": servers, topic_option: name}
+        raise OptionError(f"{address!r} is not of the form kafka://host:port/topic")
+    return {"kafka.bootstrap.servers": servers, topic_option: name} | dict(parse_qsl(further))
 
 
 def kafka_messages(records: DataFrame) -> DataFrame:
@@ -29,14 +33,14 @@ def kafka_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def subscribe(spark: SparkSession, topic: str) -> DataFrame:
+def subscribe(spark: SparkSession, topic: str, start: str) -> DataFrame:
     """The stream of a topic's messages: ``message_id``, ``received_at`` and ``payload``.
 
-    A Kafka subscription without a checkpoint starts at the latest offset. Lines of a folder have no id.
+    A Kafka subscription without a checkpoint begins at ``start``, earliest or latest. Lines of a folder have no id.
     """
     if topic.startswith(_KAFKA):
-        reader = spark.readStream.format("kafka").options(**kafka_options(topic, "subscribe"), startingOffsets="latest")
-        return kafka_messages(reader.load())
+        options = {"startingOffsets": start} | kafka_options(topic, "subscribe")
+        return kafka_messages(spark.readStream.load(format="kafka", **options))
     return spark.readStream.text(topic).select(
         F.lit(None).cast("long").alias("message_id"),
         utc_wall_clock("_metadata.file_modification_time").alias("received_at"),

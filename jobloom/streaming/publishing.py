@@ -25,5 +25,5 @@ def event_topic_publish(
     messages = with_payload(read_input(spark, data_dir, "behavior_events"))
     figures = Observation()
     publish(messages.observe(figures, F.count("*").alias("sent")), topic)
-    write_summary(spark, out_dir, "event_topic_publish", {"topic": topic, **figures.get})
+    write_summary(spark, out_dir, "event_topic_publish", {"topic": topic.partition("?")[0], **figures.get})
     return messages.select("event_id", "event_type", "timestamp", "payload")

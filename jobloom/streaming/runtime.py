@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from jobloom.functions.times import duration_seconds, plus_seconds
 from jobloom.sources.inputs import find_input
+from jobloom.sources.outputs import write_summary
 from jobloom.sources.topics import subscribe
 
 TRIGGER_SECONDS = 30
@@ -27,9 +28,9 @@ _POLL_SECONDS = 1
 _STARTING = threading.Lock()
 
 
-def message_stream(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
+def message_stream(spark: SparkSession, data_dir: str, topic: str | None, start: str = "earliest") -> DataFrame:
     """Event messages from ``topic`` or, without one, from the input ``event_messages``."""
-    return subscribe(spark, topic) if topic else find_input(spark, data_dir, "event_messages").read_stream()
+    return subscribe(spark, topic, start) if topic else find_input(spark, data_dir, "event_messages").read_stream()
 
 
 def with_stream_clock(events: DataFrame, time: str, clock: str, watermark: str) -> DataFrame:
@@ -54,6 +55,16 @@ def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(name)
 
 
+def _recent_figures(query: StreamingQuery) -> dict:
+    """What the batches that Spark still remembers have read, and what their stateful steps dropped as late."""
+    batches = query.recentProgress
+    return {
+        "batches": len(batches),
+        "input_rows": sum(batch.numInputRows for batch in batches),
+        "late_rows": sum(step.numRowsDroppedByWatermark for batch in batches for step in batch.stateOperators),
+    }
+
+
 def run_streams(
     spark: SparkSession,
     writers: dict[str, DataStreamWriter],
@@ -77,6 +88,8 @@ def run_streams(
                 queries[-1].awaitTermination()
         while not any(query.awaitTermination(_POLL_SECONDS) for query in queries):
             continue
+        for name, query in zip(writers, queries):
+            write_summary(spark, out_dir, f"stream_{name}", _recent_figures(query))
     finally:
         for query in queries:
             query.stop()

@@ -68,7 +68,7 @@ def realtime_event_stats(
         if database:
             database.upsert(counts, "realtime_event_stats", WINDOW_KEY)
 
-    closed = closed_window_counts(timed_events(message_stream(spark, data_dir, topic)), watermark)
+    closed = closed_window_counts(timed_events(message_stream(spark, data_dir, topic, start="latest")), watermark)
     monitor = spark.readStream.schema(closed.schema).parquet(f"{changes}/*").writeStream
     writers = {
         "realtime_event_stats": closed.writeStream.foreachBatch(store),

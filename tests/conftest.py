@@ -48,6 +48,12 @@ def out_dir(tmp_path):
     return str(tmp_path / "out")
 
 
+@pytest.fixture(autouse=True)
+def retries_without_pause(monkeypatch):
+    for module in ("tasks", "prompting"):
+        monkeypatch.setattr(f"jobloom.operators.{module}.FIRST_PAUSE_SECONDS", 0)
+
+
 @pytest.fixture
 def many_partitions(spark):
     """Keeps adaptive execution from merging the tiny shuffle partitions of a test into one."""

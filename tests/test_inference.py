@@ -35,10 +35,7 @@ def document(name: str, user: str, text: str, **fields) -> dict:
     return dict(document_id=name, user_id=user, doc_type="resume", created_at=at(), original_text=text, **fields)
 
 
-def test_grading_asks_once_per_distinct_prompt_and_again_only_after_failure(
-    spark, make_data, out_dir, tmp_path, monkeypatch
-):
-    monkeypatch.setattr("jobloom.operators.prompting.FIRST_PAUSE_SECONDS", 0)
+def test_grading_asks_once_per_distinct_prompt_and_again_only_after_failure(spark, make_data, out_dir, tmp_path):
     documents = [
         document("a", "surveyed", LONG_TEXT),
         document("b", "surveyed", LONG_TEXT),
@@ -84,10 +81,7 @@ def test_candidates_are_scored_by_the_model_or_else_by_cosine(spark, make_data,
     assert rows_of(unscored, *figures) == [("a", "cosine", 100, ""), ("b", "cosine", 60, "")]
 
 
-def test_scores_become_recommendations_once_all_of_a_users_calls_succeed(
-    spark, make_data, out_dir, tmp_path, monkeypatch
-):
-    monkeypatch.setattr("jobloom.operators.prompting.FIRST_PAUSE_SECONDS", 0)
+def test_scores_become_recommendations_once_all_of_a_users_calls_succeed(spark, make_data, out_dir, tmp_path):
     catalog = [catalog_row(f"job {score}", title=str(score)) for score in range(7)]
     data_dir = make_data(job_catalog=catalog, user_documents=[document(user, user, user) for user in ("easy", "hard")])
 

@@ -73,6 +73,7 @@ def test_kafka_records_become_messages(spark):
     records = small_frame(spark, [(1, 5, at(3 * 3600).replace(tzinfo=UTC), "공고".encode())], schema)
     assert rows_of(kafka_messages(records)) == [(2**48 + 5, at(3 * 3600), "공고")]
     assert kafka_options("kafka://a:1,b:2/events", "topic") == {"kafka.bootstrap.servers": "a:1,b:2", "topic": "events"}
+    assert kafka_options("kafka://a:1/events?startingOffsets=latest", "subscribe")["startingOffsets"] == "latest"
     with pytest.raises(ValueError, match="kafka://host:port/topic"):
         kafka_options("kafka://a:1", "topic")
 

@@ -90,6 +90,7 @@ def test_open_windows_survive_a_restart_and_a_repeated_batch(spark, make_data, o
     write_tables(data_dir, event_messages=[message(3, 2), message(4, 310), message(5, 449), message(6, 450)])
     assert window_counts(windows.realtime_event_stats(spark, data_dir, out_dir, watermark="2m")) == [(0, 1), (300, 2)]
     assert sorted(row["event_count"] for row in read_lines(f"{out_dir}/realtime_event_monitor")) == [1, 2]
+    assert summary(out_dir, "stream_realtime_event_stats")["late_rows"] == 1
 
 
 def test_a_replay_without_checkpoint_adds_no_rows_and_clears_duplicates(spark, make_data, out_dir):
