@@ -43,6 +43,17 @@ def test_distinct_kinds_of_users_get_their_segments(spark, make_data, out_dir):
     )
 
 
+@pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
+def test_every_user_is_nearest_to_the_centre_of_their_own_cluster(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    users, points = standardized_features(data_dir)
+    found = dict(rows_of(segments.user_segmentation(spark, data_dir), "user_id", "cluster_id"))
+    clusters = np.array([found[user] for user in users])
+    ids = np.unique(clusters)
+    distances = np.stack([np.linalg.norm(points - points[clusters == each].mean(axis=0), axis=1) for each in ids])
+    assert list(ids[distances.argmin(axis=0)]) == list(clusters)
+
+
 def test_a_second_segmentation_replaces_the_first(spark, odd_dir, sample_dir, out_dir):
     segments.segment_dashboard(spark, odd_dir, out_dir)
     segments.user_segmentation(spark, sample_dir, out_dir, k=3)
