@@ -128,12 +128,11 @@ class SqlTokenizer:
         size_of = np.zeros(self._ranks.ids.max() + 1, np.int64)
         size_of[self._ranks.ids] = pc.binary_length(self._ranks.tokens).to_numpy()
         placed: dict[int, int] = {}
-        width, reached = WINDOW_BYTES, 0
+        width, reached, furthest = WINDOW_BYTES, 0, 0
         while reached < len(word):
             first = next((start for start in reversed(placed) if start <= reached - width // 2), 0)
             starts = range(first, max(first + 1, len(word) - width // 2), width // 2)[:_WINDOWS_AT_ONCE]
             windows = pa.array([word[start : start + width] for start in starts]).dictionary_encode()
-            before = reached
             for start, ids in zip(starts, self._contract(windows.dictionary).take(windows.indices).to_pylist()):
                 tokens = list(zip((start + offsets_of(size_of[ids])).tolist(), ids))
                 shared = next((n for n, (at, token) in enumerate(tokens) if not at or placed.get(at) == token), None)
@@ -143,7 +142,7 @@ class SqlTokenizer:
                     placed.popitem()
                 placed.update(tokens[shared:])
                 reached = start + width
-            width = WINDOW_BYTES if reached > before else 2 * width
+            width, furthest = WINDOW_BYTES if reached > furthest else 2 * width, max(reached, furthest)
         return list(placed.values())
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
