@@ -1,7 +1,5 @@
 """Column helpers for operators that work on whole texts inside one row."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,27 +14,6 @@ def or_empty(name: str) -> Column:
     return F.coalesce(named(name), F.lit(""))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` evaluated once. Inside array functions Spark would evaluate it at every use."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """The running sum or maximum of an array of non-negative integers.
-
-    Each pass doubles the reach of every element. Appending to an array in a fold would take quadratic time.
-    """
-
-    def widen(totals: Column, reach: Column) -> Column:
-        return F.transform(totals, lambda total, i: combine(total, F.coalesce(F.get(totals, i - reach), F.lit(0))))
-
-    def scan(array: Column) -> Column:
-        passes = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(array), F.lit(1)))))
-        return F.aggregate(F.transform(passes, lambda number: F.pow(F.lit(2), number).cast("int")), array, widen)
-
-    return let(values, scan)
-
-
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, in place of any columns of the same names.
 

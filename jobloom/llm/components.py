@@ -43,7 +43,8 @@ def _leaders(links: DataFrame, order: int) -> DataFrame:
 def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their components. A node that has none stands for itself."""
     labels = components.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    return lookup_join(rows, labels, [column], "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+    labelled = lookup_join(rows, labels, [column], "left")
+    return labelled.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.llm.columns import let, named, or_empty, with_fields
+from jobloom.functions.arrays import let
+from jobloom.llm.columns import named, or_empty, with_fields
 from jobloom.llm.pii.labelers import KINDS, candidates
 from jobloom.llm.pii.model import SpanClassifier
 from jobloom.llm.pii.spans import BASE_KINDS, base_spans, masked, outermost, span

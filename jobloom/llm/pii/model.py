@@ -11,7 +11,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.llm.columns import let, or_empty
+from jobloom.functions.arrays import let
+from jobloom.llm.columns import or_empty
 from jobloom.llm.pii.labelers import KINDS, LABELERS, candidates
 
 # Before the corpus is seen, a labeler is believed to be this reliable, as firmly as if so many votes had shown it.

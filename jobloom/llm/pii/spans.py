@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobloom.llm.columns import let, running
+from jobloom.functions.arrays import let, running
 
 CONTEXT_CHARS = 40
 

@@ -12,8 +12,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from jobloom.functions.arrays import let
 from jobloom.llm.batches import in_portions, offsets_of
-from jobloom.llm.columns import let, or_empty, with_fields
+from jobloom.llm.columns import or_empty, with_fields
 from jobloom.llm.words import WORD, Words, split_words, word_count
 
 REPEAT_WINDOW = 8

@@ -7,7 +7,8 @@ joined to the messages that wrote them, which gives each reply its parent. Only
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobloom.llm.columns import let, or_empty
+from jobloom.functions.arrays import let
+from jobloom.llm.columns import or_empty
 from jobloom.llm.storage import stored
 from jobloom.operators.joins import lookup_join
 from jobloom.operators.positions import sliced, with_positions
