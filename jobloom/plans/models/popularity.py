@@ -37,8 +37,6 @@ LABEL = "apply_rate"
 SEED = 42
 TREE_SETTINGS = {"maxIter": 30, "maxDepth": 4, "stepSize": 0.1, "seed": SEED}
 TEST_PERCENT = 20
-# The model holds the values of each category in memory, so it tells only this many apart.
-MAX_CATEGORY_VALUES = 2_000
 
 # The lowest score of each grade; anything lower gets the last one.
 GRADE_FLOORS = {"A": 15, "B": 8, "C": 3}
@@ -68,27 +66,18 @@ def split_of_posting() -> Column:
     return F.when(lot < TEST_PERCENT, "test").otherwise("train")
 
 
-def _common_values(training: DataFrame, category: str) -> Column:
-    """``category``, with null in place of all but its ``MAX_CATEGORY_VALUES`` most frequent values."""
-    frequent = training.groupBy(category).count().orderBy(F.desc("count"), category).take(MAX_CATEGORY_VALUES)
-    return F.when(F.col(category).isin([value for value, _ in frequent]), F.col(category))
-
-
 def fit_model(table: DataFrame) -> PipelineModel:
     """Fit encoding and trees on the training side of a materialized ``training_table``.
 
-    Categories are numbered by frequency, and the scaler turns those indexes into plain numbers for the trees. The
-    rarest values of an overlong category share the last index with those that training has not seen.
+    Categories are numbered by frequency, and the scaler turns those indexes into plain numbers for the trees.
+    Every value in training has an index of its own, and those that training has not seen share the next one.
     """
     in_training = split_of_posting() == "train"
-    figures = [F.count("*"), F.count_if(in_training), *map(F.approx_count_distinct, CATEGORICAL_DEFAULTS)]
-    postings, training_postings, *value_counts = table.agg(*figures).first()
+    postings, training_postings = table.agg(F.count("*"), F.count_if(in_training)).first()
     if not postings:
         raise InputError("There are no postings to train on")
     # In a feed of one or two postings the hash may leave nothing to train on.
     training = table.where(in_training) if training_postings else table
-    overlong = [name for name, values in zip(CATEGORICAL_DEFAULTS, value_counts) if values > MAX_CATEGORY_VALUES]
-    training = training.withColumns({name: _common_values(training, name) for name in overlong})
 
     indexes = [f"{name}_index" for name in CATEGORICAL_DEFAULTS]
     stages = [

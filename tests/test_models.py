@@ -139,14 +139,12 @@ def test_unseen_postings_without_any_events_are_scored(spark, trained, make_data
     assert np.isfinite(score)
 
 
-def test_an_overlong_category_keeps_its_common_values_and_loses_no_posting(spark, make_data, monkeypatch):
-    monkeypatch.setattr(popularity, "MAX_CATEGORY_VALUES", 2)
-    sizes = ["small"] * 40 + ["large"] * 20 + [f"{people} people" for people in range(30)]
-    postings = [{"job_id": str(number), "company": {"size": size}} for number, size in enumerate(sizes)]
+def test_the_model_keeps_every_value_of_a_long_category(spark, make_data):
+    postings = [{"job_id": str(number), "company": {"size": f"{number} people"}} for number in range(4000)]
     table = popularity.popularity_features(spark, make_data(postings=postings))
-    model = popularity.fit_model(table)
-    assert list(model.stages[0].labelsArray[2]) == ["small", "large"]
-    assert len(rows_of(popularity.scored_postings(model, table).dropna())) == len(postings)
+    trained_on = rows_of(table.where(popularity.split_of_posting() == "train"), "company_size")
+    assert len(trained_on) > 3000
+    assert sorted(zip(popularity.fit_model(table).stages[0].labelsArray[2])) == trained_on
 
 
 def test_scoring_needs_a_model_and_training_needs_postings(spark, odd_dir, make_data, out_dir):
