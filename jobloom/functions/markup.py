@@ -5,12 +5,14 @@ any length. Python only decodes character entities and resolves links, for which
 """
 
 import html.entities
+import operator
 import re
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jobloom.functions.arrays import let, running
 from jobloom.functions.text import WHITE_SPACE
 
 # Elements that frame a page and say nothing about the opening.
@@ -45,29 +47,37 @@ def _sections(page: Column | str, names: tuple[str, ...]) -> Column:
     return F.transform(pieces, section)
 
 
-def _body_outside_frames(page: Column | str) -> Column:
+def _body_outside_frames(sections: Column) -> Column:
     """The text of the body, or of a page without one, that no frame encloses, however frames are nested."""
 
-    def state(depth: Column, ended: Column, text: Column) -> Column:
-        return F.struct(depth.alias("depth"), ended.alias("ended"), text.alias("text"))
+    def change(tag: Column) -> Column:
+        return F.when(tag.isin(*_FRAMES), 1).when(tag.isin(*(f"/{name}" for name in _FRAMES)), -1).otherwise(0)
 
-    def read(before: Column, section: Column) -> Column:
-        tag = section["tag"]
-        change = F.when(tag.isin(*_FRAMES), 1).when(tag.isin(*(f"/{name}" for name in _FRAMES)), -1).otherwise(0)
-        depth, ended = F.greatest(before["depth"] + change, F.lit(0)), before["ended"] | (tag == "/body")
-        shown = F.when((depth == 0) & ~ended, section["text"])
-        return state(depth, ended, F.concat_ws(" ", F.when(tag != "body", before["text"]), shown))
+    def unframed(levels: Column) -> Column:
+        """A closing tag that closes nothing is ignored, so a section is outside all frames at the lowest level yet."""
+        return F.zip_with(levels, running(levels, F.least), lambda level, lowest: level == lowest)
 
-    return F.aggregate(_sections(page, ("body", *_FRAMES)), state(F.lit(0), F.lit(False), F.lit("")), read)["text"]
+    def position(tags: Column, tag: str, otherwise: Column) -> Column:
+        return F.when(F.array_contains(tags, tag), F.array_position(tags, tag).cast("int")).otherwise(otherwise)
 
+    tags, count = sections["tag"], F.size(sections)
+    outside = let(running(F.transform(tags, change), operator.add), unframed)
+    shown = F.zip_with(sections["text"], outside, lambda text, is_outside: F.when(is_outside, text))
+    first, stop = count + 1 - position(F.reverse(tags), "body", count), position(tags, "/body", count + 1)
+    return F.array_join(F.slice(shown, first, F.greatest(stop - first, F.lit(0))), " ")
 
-def _decode_entities(texts: pa.Array) -> pa.Array:
-    return pa.array([text and html.unescape(text) for text in texts.to_pylist()], pa.string())
+
+def _decode_entities(pages: pa.Array) -> pa.Array:
+    tags, texts = pages.values.flatten()
+    decoded = pa.array([text and html.unescape(text) for text in texts.to_pylist()], pa.string())
+    sections = pa.StructArray.from_arrays([tags, decoded], ["tag", "text"])
+    return pa.ListArray.from_arrays(pages.offsets, sections, mask=pages.is_null())
 
 
 def visible_text(page: Column | str) -> Column:
     """What a visitor reads in the body of ``page``, without its frame, on one line."""
-    decoded = F.arrow_udf(_decode_entities, "string")(_body_outside_frames(page))
+    decode = F.arrow_udf(_decode_entities, "array<struct<tag: string, text: string>>")
+    decoded = let(decode(_sections(page, ("body", *_FRAMES))), _body_outside_frames)
     all_but_a_single_space = r"\p{IsWhite_Space}{2,}|[\p{IsWhite_Space}&&[^ ]]"
     return F.trim(F.regexp_replace(decoded, all_but_a_single_space, " "))
 
