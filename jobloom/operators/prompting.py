@@ -1,5 +1,6 @@
 """Putting a table of prompts to a language model, paying for each distinct prompt only once."""
 
+import logging
 import time
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -12,9 +13,12 @@ from pyspark.sql import functions as F
 from jobloom.operators.remembering import with_remembered
 from jobloom.sources.chat_model import ChatModel
 
+log = logging.getLogger(__name__)
+
 ATTEMPTS = 3
 FIRST_PAUSE_SECONDS = 2.0
 CALLS_PER_TASK = 4
+REPLIES_PER_CORE_AND_COMMIT = 500
 
 ANSWERED, RECORDED, FAILED, PENDING = "answered", "recorded", "failed", "pending"
 
@@ -31,9 +35,10 @@ def _ask(prompts: DataFrame, model: ChatModel, temperature: float) -> DataFrame:
         for attempt in range(ATTEMPTS):
             time.sleep(FIRST_PAUSE_SECONDS * attempt)
             try:
-                return model.reply(messages, temperature)
-            except OSError:
-                continue
+                # A reply may hold half a surrogate pair, which no table can store.
+                return model.reply(messages, temperature).encode(errors="replace").decode()
+            except Exception as error:
+                log.warning("Attempt %d to ask %s failed: %r", attempt + 1, model.name, error)
         return None
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,7 +61,8 @@ def with_replies(requests: DataFrame, model: ChatModel | None, temperature: floa
         return requests.withColumn("reply_status", F.when(recorded, RECORDED).otherwise(PENDING))
 
     ask, version = partial(_ask, model=model, temperature=temperature), f"{model.name} {temperature}"
-    answered = with_remembered(requests, F.when(~recorded, F.col("messages")), ask, version, f"{out_dir}/model_replies")
+    prompt = F.when(~recorded, F.col("messages"))
+    answered = with_remembered(requests, prompt, ask, version, f"{out_dir}/model_replies", REPLIES_PER_CORE_AND_COMMIT)
     status = F.when(recorded, RECORDED).when(F.col("reply").isNotNull(), ANSWERED).otherwise(FAILED)
     filled_in = {"reply_status": status, "model_reply": F.coalesce("model_reply", "reply")}
     return answered.withColumns(filled_in).drop("reply")

@@ -1,5 +1,6 @@
 """Paying only once, over all runs, for results that are costly to compute, such as a model's."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -11,13 +12,18 @@ from jobloom.sources import files
 
 
 def with_remembered(
-    rows: DataFrame, argument: Column, compute: Callable[[DataFrame], DataFrame], version: str, path: str
+    rows: DataFrame,
+    argument: Column,
+    compute: Callable[[DataFrame], DataFrame],
+    version: str,
+    path: str,
+    per_core_and_commit: int,
 ) -> DataFrame:
     """Add the columns that ``compute`` makes of each row's ``argument``; they are null where that is null.
 
     ``compute`` gets a ``key`` and ``argument`` for each distinct argument that the Parquet folder ``path`` does not
     know under this ``version``, and returns the ``key`` with its results. A key that it leaves out is asked for
-    again by the next run.
+    again by the next run. Results are committed in chunks, so a run that dies loses only the last of them.
     """
     spark, given = rows.sparkSession, F.col("argument").isNotNull()
     key = F.when(given, F.sha2(F.to_json(F.struct(F.lit(version), "argument")), 256))
@@ -25,7 +31,11 @@ def with_remembered(
     unknown = keyed.where(given).select("key", "argument").dropDuplicates(["key"])
     if files.exists(spark, path):
         unknown = unknown.join(spark.read.schema("key string").parquet(path), "key", "left_anti")
-    # Arguments are small but slow, so they are spread by count; partitioning by size would leave most cores idle.
-    results = compute(unknown.repartition(spark.sparkContext.defaultParallelism, "key"))
-    results.write.mode("append").parquet(path)
+    unknown, cores = materialize(unknown), spark.sparkContext.defaultParallelism
+    commits = max(1, math.ceil(unknown.count() / (cores * per_core_and_commit)))
+    for number in range(commits):
+        chunk = unknown.where(F.pmod(F.xxhash64("key"), F.lit(commits)) == number)
+        # Arguments are small but slow, so they are spread by count; partitioning by size would leave most cores idle.
+        results = compute(chunk.repartition(cores, "key"))
+        results.write.mode("append").parquet(path)
     return lookup_join(keyed, spark.read.schema(results.schema).parquet(path), ["key"], "left").drop("key", "argument")

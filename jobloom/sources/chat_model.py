@@ -12,7 +12,7 @@ class ChatModel(Protocol):
     name: str
 
     def reply(self, messages: list[dict[str, str]], temperature: float) -> str:
-        """The answer to a list of ``role`` and ``content`` messages. A failed call raises ``OSError``."""
+        """The answer to a list of ``role`` and ``content`` messages. A failed call raises any error."""
 
 
 @dataclass(frozen=True)
