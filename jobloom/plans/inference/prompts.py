@@ -13,6 +13,7 @@ from jobloom.functions.times import utc_now
 from jobloom.operators.joins import lookup_join
 from jobloom.operators.prompting import message, with_replies
 from jobloom.operators.ranking import ranked_list
+from jobloom.plans.catalog.columns import TEXT_COLUMNS
 from jobloom.plans.crawl.openings import OPENING_FIELDS, store_openings, with_opening_fields
 from jobloom.plans.crawl.pages import with_visible_text
 from jobloom.plans.people.documents import resume_texts, store_gradings, with_grading
@@ -67,9 +68,7 @@ def grading_requests(documents: DataFrame, submissions: DataFrame) -> DataFrame:
 
 def matching_requests(documents: DataFrame, catalog: DataFrame) -> DataFrame:
     """The ``resume_candidates``, each with the ``messages`` that ask how well resume and posting fit."""
-    postings = catalog.select(
-        F.col("id").alias("job_id"), _facts("posting", "title", "company", "job_type", "requirements").alias("posting")
-    )
+    postings = catalog.select(F.col("id").alias("job_id"), _facts("posting", *TEXT_COLUMNS).alias("posting"))
     pairs = lookup_join(materialize(resume_candidates(documents, catalog)), postings, ["job_id"])
     pairs = pairs.join(resume_texts(documents), ["user_id", "document_id"])
     return _with_messages(pairs, MATCHING_TASK, _facts("applicant", "resume_text"), F.col("posting"))

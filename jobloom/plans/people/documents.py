@@ -15,7 +15,6 @@ from jobloom.functions.json_values import (
     or_default,
     outermost_braces,
 )
-from jobloom.functions.text import first_filled
 from jobloom.operators.merge import replace_groups
 from jobloom.operators.parsing import computed_once, with_json
 from jobloom.operators.positions import with_positions
@@ -73,10 +72,8 @@ def latest_resumes(documents: DataFrame, *columns: str) -> DataFrame:
 
 
 def resume_texts(documents: DataFrame) -> DataFrame:
-    """Each user's newest resume as ``resume_text``: the grading's summary or, without one, the text itself."""
-    graded = with_grading(latest_resumes(documents, "original_text", "model_reply"))
-    text = first_filled(F.when(F.col("parsed"), F.col("ai_summary")), "original_text")
-    return graded.select("user_id", "document_id", text.alias("resume_text"))
+    """The whole text of each user's newest resume, as ``resume_text``."""
+    return latest_resumes(documents, "original_text").withColumnRenamed("original_text", "resume_text")
 
 
 def document_histories(documents: DataFrame) -> DataFrame:

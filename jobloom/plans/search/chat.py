@@ -45,14 +45,15 @@ def _posting_lines() -> Column:
     return F.concat(*(line(*rule) for rule in _BLOCK_LINES))
 
 
-def chat_contexts(queries: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Per question: the ``source_ids`` of the postings that contain one of its first words, and their ``context``.
+def chat_contexts(queries: DataFrame, catalog: DataFrame, first_words: int | None = None) -> DataFrame:
+    """Per question: the ``source_ids`` of the postings that contain one of its words, and their ``context``.
 
-    The smallest ids of a question are among the smallest ids of its words, so the catalog is cut to a few
-    postings per word before it meets any question.
+    With ``first_words`` only so many of them count. The smallest ids of a question are among the smallest ids of
+    its words, so the catalog is cut to a few postings per word before it meets any question.
     """
     questions = queries.where(is_filled("query_text"))
-    asked = F.slice(words(F.lower("query_text")), 1, QUESTION_WORDS)
+    asked = words(F.lower("query_text"))
+    asked = F.array_distinct(F.slice(asked, 1, first_words) if first_words else asked)
     field = F.lit("posting").alias("field")
     # A question without words gets the empty needle, which every posting contains.
     needles = questions.select("query_id", field, F.explode_outer(asked).alias("needle")).fillna({"needle": ""})
@@ -87,7 +88,7 @@ def recent_turns(conversations: DataFrame, turns: int = HISTORY_TURNS) -> DataFr
 
 def chat_context_retrieval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrieve three postings for each chat question and build the assistant's context from them."""
-    return chat_contexts(*read_inputs(spark, data_dir, "search_queries", "job_catalog"))
+    return chat_contexts(*read_inputs(spark, data_dir, "search_queries", "job_catalog"), QUESTION_WORDS)
 
 
 def chat_history_window(spark: SparkSession, data_dir: str) -> DataFrame:
