@@ -1,18 +1,23 @@
 """Best-field BM25 ranking (Robertson and Zaragoza, "The Probabilistic Relevance Framework", 2009)."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.joins import fits_broadcast
-from jobloom.operators.ranking import top_per_group
+from jobloom.operators.joins import fits_broadcast, lookup_join
+from jobloom.operators.ranking import ranked_list, top_per_group
 from jobloom.session import materialize
 
 K1 = 1.2
 B = 0.75
 
+# Scores this close may round to the same value, and then tie.
+_ROUNDING = 2e-6
+
+Join = Callable[..., DataFrame]
+
 
 class Field(NamedTuple):
     """A search field: its weight, and the columns of terms that together make it up."""
@@ -22,7 +27,11 @@ class Field(NamedTuple):
     parts: tuple[str, ...]
 
 
-def _term_frequencies(documents: DataFrame, vocabulary: DataFrame, fields: Sequence[Field]) -> DataFrame:
+def _broadcast_join(rows: DataFrame, small: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    return rows.join(F.broadcast(small), keys, how)
+
+
+def _term_frequencies(documents: DataFrame, vocabulary: DataFrame, fields: Sequence[Field], join: Join) -> DataFrame:
     """Per document and asked-for term: its count ``tf_<field>`` and the length ``len_<field>`` of each field.
 
     Every document also gets one row with a null term, from which the field statistics are taken, so that the
@@ -36,17 +45,50 @@ def _term_frequencies(documents: DataFrame, vocabulary: DataFrame, fields: Seque
         .select("id", *lengths, F.posexplode(lists).alias("part", "terms"))
         .select("id", *lengths, "part", F.explode("terms").alias("term"))
     )
-    asked = tokens.join(vocabulary, "term", "left").where(F.col("term").isNull() | F.col("asked"))
+    asked = join(tokens, vocabulary, ["term"], "left").where(F.col("term").isNull() | F.col("asked"))
     return asked.groupBy("id", *lengths, "term").agg(
         *(F.count_if(F.col("part").isin(*map(parts.index, field.parts))).alias(f"tf_{field.name}") for field in fields)
     )
 
 
-def _field_score(field: Field, documents: int, mean_length: float | None) -> Column:
+def _field_weight(field: Field, documents: int, mean_length: float | None) -> Column:
     tf, df, length = (F.col(f"{figure}_{field.name}") for figure in ("tf", "df", "len"))
     idf = F.log(1 + (documents - df + 0.5) / (df + 0.5))
     weight = idf * (K1 + 1) * tf / (tf + K1 * (1 - B + B * length / mean_length))
-    return F.sum(F.when(tf > 0, weight * F.col("repeats"))) * field.boost
+    return F.when(tf > 0, weight * field.boost).otherwise(0.0)
+
+
+def _term_weights(documents: DataFrame, terms: DataFrame, fields: Sequence[Field], join: Join) -> DataFrame:
+    """Per document and asked-for ``term``: the ``weights`` that one mention in a query adds to each field."""
+    vocabulary = terms.select("term", F.lit(True).alias("asked")).distinct()
+    frequencies = materialize(_term_frequencies(documents, vocabulary, fields, join))
+    used_lengths = [F.nullif(f"len_{field.name}", F.lit(0)) for field in fields]
+    statistics = frequencies.where(F.col("term").isNull()).agg(
+        *(F.struct(F.count(length), F.avg(length)) for length in used_lengths)
+    )
+    weights = [_field_weight(field, *figures) for field, figures in zip(fields, statistics.first())]
+    rarity = frequencies.groupBy("term").agg(
+        *(F.count_if(F.col(f"tf_{field.name}") > 0).alias(f"df_{field.name}") for field in fields)
+    )
+    return join(frequencies, rarity, ["term"]).select("id", "term", F.array(*weights).alias("weights"))
+
+
+def _essential_terms(asked: DataFrame, weighted: DataFrame, k: int, join: Join) -> DataFrame:
+    """Per search, one row for each ``term`` through which its best documents must be looked for (MaxScore).
+
+    The k-th best document of any single term is a floor for the search. The weakest terms, which even together
+    cannot reach it, propose no candidates; they only add to the scores of those that other terms propose. Each row
+    has the search's ``terms``, strongest first, and the ``place`` of its own among them.
+    """
+    leaders = top_per_group(weighted.select("term", F.array_max("weights").alias("top")), ["term"], [F.desc("top")], k)
+    kth = F.max(F.when(F.col("rank") == k, F.col("top")).otherwise(0.0))
+    bounded = join(asked, leaders.groupBy("term").agg(F.max("top").alias("top"), kth.alias("kth")), ["term"])
+    most, floor = F.col("top") * F.col("repeats"), F.col("kth") * F.col("repeats")
+    entries = F.sort_array(F.collect_list(F.struct(most.alias("most"), "term", "repeats")), asc=False)
+    searches = bounded.groupBy("search").agg(entries.alias("terms"), F.max(floor).alias("floor"))
+    placed = searches.select("*", F.posexplode("terms.term").alias("place", "term"))
+    reach = F.aggregate(F.slice("terms.most", F.col("place") + 1, F.size("terms")), F.lit(0.0), lambda a, b: a + b)
+    return placed.where(reach >= F.col("floor") - _ROUNDING).drop("floor")
 
 
 def best_field_bm25(documents: DataFrame, queries: DataFrame, fields: Sequence[Field], k: int) -> DataFrame:
@@ -54,27 +96,27 @@ def best_field_bm25(documents: DataFrame, queries: DataFrame, fields: Sequence[F
 
     ``documents`` has ``id`` and a list of terms for each part of a field; ``queries`` has ``query_id`` and
     ``terms``, in which repeats count. Each field is scored with its own statistics, over the documents that
-    have terms in it, and a document's score is its best boosted field, to 6 decimals.
+    have terms in it, and a document's score is its best boosted field, to 6 decimals. Queries with the same terms
+    are one search. Their side of each join is broadcast if it is measured to be small; else common terms are salted.
     """
-    query_terms = queries.select("query_id", F.explode("terms").alias("term"))
-    query_terms = materialize(query_terms.groupBy("query_id", "term").agg(F.count("*").alias("repeats")))
-    few_terms = fits_broadcast(query_terms)
+    keyed = materialize(queries.select("query_id", "terms", F.md5(F.to_json(F.sort_array("terms"))).alias("search")))
+    mentions = keyed.dropDuplicates(["search"]).select("search", F.explode("terms").alias("term"))
+    asked = mentions.groupBy("search", "term").agg(F.count("*").alias("repeats"))
+    join = _broadcast_join if fits_broadcast(keyed.select("terms", F.explode("terms"))) else lookup_join
+
+    weighted = materialize(_term_weights(documents, keyed.select(F.explode("terms").alias("term")), fields, join))
+    bags = weighted.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("term", "weights"))).alias("bag"))
+    offered = bags.withColumn("term", F.explode(F.map_keys("bag")))
+    # A document with several essential terms is taken only under the first of them.
+    pairs = join(offered, _essential_terms(asked, weighted, k, join), ["term"]).where(
+        ~F.arrays_overlap(F.slice("terms.term", 1, F.col("place")), F.map_keys("bag"))
+    )
 
-    def term_side(rows: DataFrame) -> DataFrame:
-        """No longer than ``query_terms``. If shuffled, it is a plain scan, so that Spark can split common terms."""
-        return F.broadcast(rows) if few_terms else materialize(rows).hint("merge")
+    def add_term(sums: Column, entry: Column) -> Column:
+        added = F.zip_with(sums, F.try_element_at("bag", entry.term), lambda total, one: total + one * entry.repeats)
+        return F.coalesce(added, sums)
 
-    vocabulary = query_terms.select("term", F.lit(True).alias("asked")).distinct()
-    frequencies = materialize(_term_frequencies(documents, term_side(vocabulary), fields))
-    used_lengths = [F.nullif(f"len_{field.name}", F.lit(0)) for field in fields]
-    statistics = frequencies.where(F.col("term").isNull()).agg(
-        *(F.struct(F.count(length), F.avg(length)) for length in used_lengths)
-    )
-    field_scores = [_field_score(field, *figures) for field, figures in zip(fields, statistics.first())]
-    rarity = frequencies.groupBy("term").agg(
-        *(F.count_if(F.col(f"tf_{field.name}") > 0).alias(f"df_{field.name}") for field in fields)
-    )
-    # Partitioned by document, the query-document sums need no shuffle and only each task's best move on.
-    matches = frequencies.repartition("id").join(term_side(query_terms.join(rarity, "term")), "term")
-    scores = matches.groupBy("id", "query_id").agg(F.round(F.greatest(F.lit(0.0), *field_scores), 6).alias("score"))
-    return top_per_group(scores, ["query_id"], [F.desc("score"), "id"], k)
+    score = F.round(F.array_max(F.aggregate("terms", F.lit([0.0] * len(fields)), add_term)), 6).alias("score")
+    best = top_per_group(pairs.select("search", "id", score), ["search"], [F.desc("score"), "id"], k)
+    lists = best.groupBy("search").agg(ranked_list("id", "score").alias("hits"))
+    return lookup_join(keyed.select("query_id", "search"), lists, ["search"]).select("query_id", F.inline("hits"))

@@ -1,15 +1,16 @@
-"""Joining texts to the needles that they contain, without trying every pair."""
+"""Joining texts to the needles that they contain, without trying every pair.
 
-from collections import defaultdict
-from collections.abc import Callable, Iterator
+A text that contains a needle also contains each of its n-grams. Every needle is filed under one of them, an equi-join
+on the n-grams of the texts proposes candidates, and ``contains`` confirms them.
+"""
 
-import ahocorasick
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.joins import fits_broadcast
-from jobloom.operators.tiles import cogroup_tiles
+from jobloom.operators.joins import fits_broadcast, lookup_join
+from jobloom.session import materialize
+
+GRAM_CHARS = 4
 
 
 def row_per_field(column: str, values: dict[str, Column]) -> Column:
@@ -18,55 +19,37 @@ def row_per_field(column: str, values: dict[str, Column]) -> Column:
     return F.inline(F.array(*entries))
 
 
-def _matcher(needles: pa.Table, columns: list[str]) -> Callable[[pa.Table], pa.Table]:
-    """Build one Aho-Corasick automaton per field, which reads a text once whatever the number of needles."""
-    automata: dict[str, ahocorasick.Automaton] = defaultdict(ahocorasick.Automaton)
-    match_anything = set()
-    for field, needle in zip(needles["field"].to_pylist(), needles["needle"].to_pylist()):
-        if needle:
-            automata[field].add_word(needle, needle)
-        else:
-            match_anything.add(field)
-    for automaton in automata.values():
-        automaton.make_automaton()
-
-    def needles_in(field: str, texts: list[str]) -> set[str]:
-        hits = {""} if texts and field in match_anything else set()
-        if field in automata:
-            hits.update(needle for text in texts for _, needle in automata[field].iter(text))
-        return hits
+def _grams(text: Column | str, width: int) -> Column:
+    return F.regexp_extract_all(text, F.lit(rf"(?s)(?=(.{{{width}}})).")) if width else F.array(F.lit(""))
 
-    def match(haystacks: pa.Table) -> pa.Table:
-        rows, found = [], []
-        for row, hits in enumerate(map(needles_in, haystacks["field"].to_pylist(), haystacks["texts"].to_pylist())):
-            rows += [row] * len(hits)
-            found += hits
-        matched = haystacks.select(columns).take(pa.array(rows, pa.int64()))
-        return matched.append_column("needle", pa.array(found, pa.string()))
 
-    return match
+def _anchored(needles: DataFrame) -> DataFrame:
+    """Each distinct needle with its ``gram``. Choosing it by the needle's hash spreads needles that begin alike."""
+    places = F.greatest(F.length("needle") - GRAM_CHARS + 1, F.lit(1))
+    gram = F.substring("needle", F.pmod(F.hash("needle"), places) + 1, GRAM_CHARS)
+    return materialize(needles.select("field", "needle").dropna().distinct().withColumn("gram", gram))
 
 
 def substring_join(haystacks: DataFrame, needles: DataFrame) -> DataFrame:
     """One row per haystack and distinct ``needle`` of the same ``field`` that one of its ``texts`` contains.
 
-    ``haystacks`` has ``id``, ``field``, the list ``texts`` and any other columns; the result has ``needle`` in
-    place of ``texts``. Matching is literal, and a null text contains nothing. Needles of a measured small size
-    are broadcast; beyond it, they meet the texts in tiles.
+    ``haystacks`` has one row per ``id`` and ``field``, with the list ``texts`` and any other columns; the result has
+    ``needle`` in place of ``texts``. Matching is literal, and a null text contains nothing. Needles of a measured
+    small size are broadcast; beyond it, only ids travel with the n-grams, and common n-grams are salted.
     """
-    needles = needles.select("field", "needle").dropna().distinct()
-    haystacks = haystacks.withColumn("texts", F.array_compact("texts"))
-    columns = [name for name in haystacks.columns if name != "texts"]
-    schema = haystacks.select(*columns, F.lit(None).cast("string").alias("needle")).schema
-    if not fits_broadcast(needles):
-        tiles = cogroup_tiles(needles.withColumn("id", F.col("needle")), haystacks, ["field"])
-        return tiles.applyInArrow(lambda some, texts: _matcher(some, columns)(texts), schema)
-
-    shared = haystacks.sparkSession.sparkContext.broadcast(needles.toArrow())
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        match = _matcher(shared.value, columns)
-        for batch in batches:
-            yield from match(pa.table(batch)).to_batches()
-
-    return haystacks.mapInArrow(scan, schema)
+    anchored, haystacks = _anchored(needles), haystacks.withColumn("texts", F.array_compact("texts"))
+    # A field needs the n-grams of only those few widths that its needles have.
+    widths = anchored.groupBy(F.length("gram")).agg(F.collect_set("field")).collect()
+
+    def wanted_grams(text: Column) -> Column:
+        lists = (F.when(F.col("field").isin(fields), _grams(text, width)) for width, fields in widths)
+        return F.flatten(F.array_compact(F.array(*lists).cast("array<array<string>>")))
+
+    offered = haystacks.withColumn("gram", F.explode(F.array_distinct(F.flatten(F.transform("texts", wanted_grams)))))
+    if fits_broadcast(anchored):
+        candidates = offered.join(F.broadcast(anchored), ["field", "gram"])
+    else:
+        proposed = lookup_join(offered.select("id", "field", "gram"), anchored, ["field", "gram"])
+        candidates = haystacks.join(proposed, ["id", "field"])
+    confirmed = candidates.where(F.exists("texts", lambda text: text.contains(F.col("needle"))))
+    return confirmed.select(*(name for name in haystacks.columns if name != "texts"), "needle")

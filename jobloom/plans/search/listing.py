@@ -2,8 +2,9 @@
 
 Requests never meet postings pair by pair. Each distinct search names anchors, a ``field`` and a ``needle`` of
 which a matching posting must have one. Postings are read once for the anchors they have, an equi-join on the
-anchor proposes the candidates, and the search's remaining conditions decide. Matches are then only counted
-per slice of the catalog; just the slices that hold a requested page are sorted.
+anchor and on the search's first exact filter, its ``scope``, proposes the candidates, and the remaining conditions
+decide. Matches are then only counted per slice of the catalog; just the slices that hold a requested page are joined
+again and sorted.
 """
 
 from functools import reduce
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import filled, terms
-from jobloom.operators.joins import join_strategy
+from jobloom.operators.joins import fits_broadcast, lookup_join, measured_lookup_join
 from jobloom.operators.positions import numbered, slice_spans, sliced
 from jobloom.operators.substring import row_per_field, substring_join
 from jobloom.plans.catalog.columns import newest_first
@@ -55,19 +56,26 @@ def _page_requests(queries: DataFrame, parameters: dict[str, Column]) -> DataFra
 
 
 def _answer(requests: DataFrame, searches: DataFrame, postings: DataFrame, decides: Column) -> DataFrame:
-    """Every request's page and total, from anchored ``searches`` and ``postings`` with their lists of ``anchors``.
+    """Every request's page and total, from anchored ``searches`` and ``postings`` with ``anchors`` and ``scopes``.
 
     An empty page is one row without a hit, so that the total still shows.
     """
+    few_searches, keys = fits_broadcast(searches), [*_ANCHOR, "scope"]
+
+    def matches(rows: DataFrame) -> DataFrame:
+        offered = rows.select("*", F.inline("anchors")).withColumn("scope", F.explode("scopes"))
+        proposed = offered.join(F.broadcast(searches), keys) if few_searches else lookup_join(offered, searches, keys)
+        return proposed.where(decides).select("search_id", "slice", "created_at", "id", "title")
+
     in_order = sliced(materialize(postings), newest_first())
-    matches = in_order.select("*", F.inline("anchors")).join(searches, _ANCHOR).where(decides)
-    matches = matches.select("search_id", "slice", "created_at", "id", "title")
-    spans = materialize(slice_spans(matches, "search_id"))
+    spans = materialize(slice_spans(matches(in_order), "search_id"))
 
     pages = requests.select(F.col("search_id").alias("paged_id"), "first_hit", "last_hit").distinct()
     overlaps = (F.col("first_hit") <= F.col("span_last")) & (F.col("last_hit") >= F.col("span_first"))
-    needed = spans.join(pages, (F.col("search_id") == F.col("paged_id")) & overlaps, "left_semi")
-    hits = numbered(matches, needed, "search_id", newest_first()).select(
+    needed = materialize(spans.join(pages, (F.col("search_id") == F.col("paged_id")) & overlaps, "left_semi"))
+    # There are a few dozen slices per partition at most.
+    in_needed_slices = in_order.join(F.broadcast(needed.select("slice").distinct()), "slice", "left_semi")
+    hits = numbered(matches(in_needed_slices), needed, "search_id", newest_first()).select(
         "search_id", F.col("position").alias("hit_no"), F.col("id").alias("job_id"), "title"
     )
 
@@ -88,7 +96,6 @@ def substring_pages(queries: DataFrame, catalog: DataFrame) -> DataFrame:
     requests = _page_requests(queries, {name: F.lower(filled(name)) for name in parameters})
     searches = requests.select("search_id", "search").distinct()
     anchored = materialize(searches.select("*", F.inline(F.array(_first_set_anchor(parameters)))))
-    strategy = join_strategy(anchored)
 
     texts = {
         "query_text": F.array(*map(F.lower, ("title", "company", "description"))),
@@ -98,7 +105,8 @@ def substring_pages(queries: DataFrame, catalog: DataFrame) -> DataFrame:
     lowered = catalog.withColumns({name: F.lower(name) for name in SUBSTRING_FILTERS})
     haystacks = lowered.select("id", "created_at", "title", *SUBSTRING_FILTERS, row_per_field("texts", texts))
     found = substring_join(haystacks, anchored).withColumn("anchors", F.array(F.struct(*_ANCHOR))).drop(*_ANCHOR)
-    return _answer(requests, anchored.hint(strategy), found, _passes(SUBSTRING_FILTERS, F.contains))
+    searches, postings = anchored.withColumn("scope", F.lit("all")), found.withColumn("scopes", F.lit(["all"]))
+    return _answer(requests, searches, postings, _passes(SUBSTRING_FILTERS, F.contains))
 
 
 def keyword_pages(queries: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -117,8 +125,8 @@ def keyword_pages(queries: DataFrame, catalog: DataFrame) -> DataFrame:
     by_word = searches.where(text.isNotNull()).select("*", F.posexplode(keywords(text, text)).alias("place", "needle"))
     by_word = by_word.withColumns({"field": F.lit("word"), "earlier": F.slice(keywords(text, text), 1, F.col("place"))})
     by_filter = searches.where(text.isNull()).select("*", F.inline(F.array(_first_set_anchor(EXACT_FILTERS))))
-    anchored = materialize(by_word.drop("place").unionByName(by_filter, allowMissingColumns=True))
-    strategy = join_strategy(anchored)
+    anchored = by_word.drop("place").unionByName(by_filter, allowMissingColumns=True)
+    anchored = materialize(anchored.withColumn("scope", _first_set_anchor(EXACT_FILTERS)))
 
     needles = {
         "word": keywords(F.concat_ws(" ", "title", "description", "requirements"), F.col("company")),
@@ -128,14 +136,15 @@ def keyword_pages(queries: DataFrame, catalog: DataFrame) -> DataFrame:
     posting = ["id", "created_at", "title", *EXACT_FILTERS]
     offered = catalog.select(*posting, row_per_field("needles", needles))
     offered = offered.select(*posting, "field", F.explode("needles").alias("needle"))
-    asked_for = offered.join(materialize(anchored.select(*_ANCHOR).distinct()).hint(strategy), _ANCHOR, "left_semi")
+    asked_for = measured_lookup_join(offered, anchored.select(*_ANCHOR).distinct(), _ANCHOR, "left_semi")
     per_posting = asked_for.groupBy(*posting).agg(
         F.collect_list(F.when(F.col("field") == "word", F.col("needle"))).alias("words"),
         F.collect_list(F.struct(*_ANCHOR)).alias("anchors"),
     )
     is_first_word = ~F.coalesce(F.arrays_overlap("earlier", "words"), F.lit(False))
     decides = _passes(EXACT_FILTERS, lambda value, wanted: value == wanted) & is_first_word
-    return _answer(requests, anchored.hint(strategy), per_posting, decides)
+    scopes = F.array(*(_anchor(name, F.col(name)) for name in EXACT_FILTERS), _anchor("all", F.lit("")))
+    return _answer(requests, anchored, per_posting.withColumn("scopes", scopes), decides)
 
 
 def posting_list_search(spark: SparkSession, data_dir: str) -> DataFrame:
