@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from jobloom.operators.sphere import MARGIN, find_centres, nearest_centre, unit_matrix
 
-MAX_CELLS = 4_096
+SAMPLES_PER_CELL = 32
 
-_SAMPLES_PER_CELL = 32
 _ROWS_PER_STEP = 2_048
 
 
@@ -34,15 +33,15 @@ def _stepwise_udf(function: Callable[..., pa.Array], return_type: str) -> Callab
 
 @dataclass(frozen=True)
 class Cells:
-    """At most ``MAX_CELLS`` centres. A vector's home is the cell of the nearest one."""
+    """Some centres, far fewer than the square root of the corpus size. A vector's home is the nearest one."""
 
     centres: Broadcast
 
     @classmethod
     def fit(cls, corpus: DataFrame, corpus_rows: int, count: int) -> "Cells":
-        """Place centres by spherical k-means on a bounded sample. They only lay out the work."""
-        count = max(1, min(count, MAX_CELLS))
-        wanted = count * _SAMPLES_PER_CELL
+        """Place centres by spherical k-means on a few rows per cell. They only lay out the work."""
+        count = max(1, count)
+        wanted = count * SAMPLES_PER_CELL
         drawn = corpus.where(F.pmod(F.xxhash64("id"), F.lit(corpus_rows)) < wanted)
         sample = unit_matrix(drawn.select(F.hash("id").alias("lot"), "vector").toArrow().sort_by("lot")["vector"])
         return cls(corpus.sparkSession.sparkContext.broadcast(find_centres(sample, count)))

@@ -6,38 +6,41 @@ double precision, the ``score`` (the same to 6 decimals) and ``rank``; equal sco
 The exact search picks its plan from the measured sizes:
 
 * few queries are broadcast, and the corpus is scanned where it lies;
-* otherwise both sides meet in tiles of bounded size;
+* otherwise the distinct queries meet the corpus in tiles of bounded size;
 * where both sides are large, the corpus is partitioned into cells. A query first searches its home cell, and
   its k-th score then rules out the cells that cannot hold a better hit.
 
 Within a task, a further bound skips most pairs of vectors that belong to different topics.
 
-The approximate search is the last plan with each query confined to its nearest cells.
+The approximate search confines each query to its nearest leaves of a two-level partition.
 """
 
 import math
 from collections.abc import Callable, Sequence
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import filled
-from jobloom.operators.cells import MAX_CELLS, Cells
+from jobloom.operators.cells import Cells
 from jobloom.operators.cosine import NO_FLOOR, score_in_scan, score_in_tiles
 from jobloom.operators.joins import lookup_join
+from jobloom.operators.leaves import Leaves
 from jobloom.operators.ranking import first_per_group, ranked_list, top_per_group
 from jobloom.operators.tiles import group_sizes, spread_for_copying
 from jobloom.session import materialize
 
 BROADCAST_QUERIES = 4_096
 CROWDED_SCOPE_ROWS = 50_000
-# Cells per square root of the corpus size. The exact search visits most cells, so it is served by larger ones.
+# Cells per square root of the corpus size. The exact search visits most cells, so it is served by large ones.
 EXACT_CELLS_PER_ROOT = 1 / 24
-APPROXIMATE_CELLS_PER_ROOT = 1 / 4
 
 _MAX_CROWDED_SCOPES = 256
 _CALIBRATION_QUERIES = 1_024
+# Of the neighbours that may be missed, this share may lie in regions that a query does not look at.
+_LOSS_TO_REGIONS = 0.25
 
 
 def _scope(filters: Sequence[str]) -> Column:
@@ -55,7 +58,7 @@ def _in_scopes(queries: DataFrame, corpus: DataFrame, filters: Sequence[str]) ->
     )
 
 
-def _fingerprint(*columns: str) -> Column:
+def _fingerprint(*columns: Column | str) -> Column:
     """128 bits that stand for the values of ``columns``, so that no sort has to compare whole vectors."""
     return F.concat_ws(" ", *(F.hex(F.xxhash64(F.lit(seed), *columns)) for seed in (1, 2)))
 
@@ -71,7 +74,7 @@ def _ranked(hits: DataFrame, k: int, exclude_self: bool = False) -> DataFrame:
     return top_per_group(others, ["query_id"], [F.desc("score"), "id"], k)
 
 
-def _search_cells(queries: DataFrame, placed: DataFrame, cells: Cells, k: int, probes: int) -> DataFrame:
+def _search_cells(queries: DataFrame, placed: DataFrame, cells: Cells, k: int) -> DataFrame:
     """Search every query's home cell, then the other cells that its k-th score leaves in question."""
     keys = ["scope", "cell"]
     at_home = materialize(cells.with_home(queries).drop("angle"))
@@ -79,8 +82,8 @@ def _search_cells(queries: DataFrame, placed: DataFrame, cells: Cells, k: int, p
     floors = first_hits.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
     radii = dict(placed.groupBy("cell").agg(F.max("angle")).collect())
     informed = at_home.withColumnRenamed("cell", "home").join(floors, "id", "left").fillna({"floor": NO_FLOOR})
-    informed = spread_for_copying(informed, at_home.count() * min(probes, len(radii)))
-    routed = materialize(informed.withColumn("visits", cells.visits(radii, probes)))
+    informed = spread_for_copying(informed, at_home.count() * len(radii))
+    routed = materialize(informed.withColumn("visits", cells.visits(radii, len(radii))))
     visiting = routed.withColumn("cell", F.explode("visits")).where(F.col("cell") != F.col("home"))
     return first_hits.drop("rank").unionByName(score_in_tiles(visiting, placed, keys, k))
 
@@ -96,21 +99,34 @@ def _search_many(queries: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
     cell_count = round(math.sqrt(widest.right_rows) * EXACT_CELLS_PER_ROOT)
     cells = Cells.fit(corpus.where(F.col("scope") == widest.scope), widest.right_rows, cell_count)
     placed = materialize(cells.with_home(corpus.where(is_crowded)))
-    in_cells = _search_cells(queries.where(is_crowded), placed, cells, k, MAX_CELLS)
+    in_cells = _search_cells(queries.where(is_crowded), placed, cells, k)
     return in_cells.unionByName(score_in_tiles(queries.where(~is_crowded), corpus.where(~is_crowded), ["scope"], k))
 
 
-def _probes_for(recall: float, queries: DataFrame, placed: DataFrame, cells: Cells, k: int, exclude_self: bool) -> int:
-    """How many cells a sample of queries must probe to reach the share ``recall`` of its exact neighbours.
+def _probes_for(
+    recall: float, queries: DataFrame, placed: DataFrame, leaves: Leaves, k: int, exclude_self: bool
+) -> tuple[int, int]:
+    """How many regions and leaves a sample of queries must probe to reach the share ``recall`` of its neighbours.
 
     The sample has a fixed size, so it and its ``k`` hits per query can be broadcast.
     """
     sample = queries.orderBy(F.xxhash64("id"), "id").limit(_CALIBRATION_QUERIES).toArrow()
     truth = _ranked(score_in_scan(sample, placed, k + exclude_self), k, exclude_self)
-    askers = queries.sparkSession.createDataFrame(sample).select(F.col("id").alias("query_id"), "vector")
-    found = placed.select("id", "cell").join(F.broadcast(truth), "id").join(F.broadcast(askers), "query_id")
-    needed = found.select(cells.probes_to_reach("vector", "cell").alias("probes"))
-    return needed.agg(F.ceil(F.percentile("probes", recall))).first()[0] or 1
+    askers = queries.sparkSession.createDataFrame(sample)
+    homes = placed.select("id", "leaf").join(F.broadcast(truth), "id")
+    homes = materialize(homes.select(F.col("query_id").alias("id"), "leaf"))
+
+    def enough(asked: DataFrame, probes: Column, share: float) -> float:
+        needed = homes.join(F.broadcast(asked), "id").select(probes.cast("double")).toArrow().column(0)
+        return np.quantile(needed, share, method="higher") if len(needed) else 1
+
+    to_region = leaves.regions.probes_to_reach("vector", F.shiftright("leaf", 32))
+    regions, limit, needed = int(enough(askers, to_region, 1 - (1 - recall) * _LOSS_TO_REGIONS)), 8, math.inf
+    while needed > limit:
+        limit *= 4
+        place = F.coalesce(F.nullif(F.array_position("leaves", F.col("leaf")), F.lit(0)), F.lit(math.inf))
+        needed = enough(leaves.with_nearest(askers, regions, limit), place, recall)
+    return regions, int(needed)
 
 
 def nearest(
@@ -122,12 +138,14 @@ def nearest(
     empty. With ``exclude_self`` a query never finds the row that has its own id.
     """
     queries, corpus = _in_scopes(queries, corpus, filters)
-    few = queries.limit(BROADCAST_QUERIES + 1).toArrow()
+    few, wanted = queries.limit(BROADCAST_QUERIES + 1).toArrow(), k + exclude_self
     if len(few) <= BROADCAST_QUERIES:
-        hits = score_in_scan(few, corpus, k + exclude_self)
-    else:
-        hits = _search_many(materialize(queries), _without_surplus_copies(corpus, k + exclude_self), k + exclude_self)
-    return _ranked(hits, k, exclude_self)
+        return _ranked(score_in_scan(few, corpus, wanted), k, exclude_self)
+
+    def search(distinct: DataFrame) -> DataFrame:
+        return _ranked(_search_many(materialize(distinct), _without_surplus_copies(corpus, wanted), wanted), wanted)
+
+    return _ranked(once_per_vector(queries, search, ["scope"]).drop("rank"), k, exclude_self)
 
 
 def nearest_approx(
@@ -135,7 +153,7 @@ def nearest_approx(
 ) -> DataFrame:
     """About the share ``recall`` of the exact neighbours, with their true scores, for less work.
 
-    The number of cells to probe is not guessed. A sample of queries is answered exactly, and the smallest
+    The number of leaves to probe is not guessed. A sample of queries is answered exactly, and the smallest
     number that would have found the wanted share of their neighbours is used for all.
     """
     if recall >= 1:
@@ -145,17 +163,21 @@ def nearest_approx(
     corpus_rows = corpus.count()
     if not corpus_rows:
         return nearest(queries, corpus, k)
-    queries = materialize(queries)
-    cells = Cells.fit(corpus, corpus_rows, round(math.sqrt(corpus_rows) * APPROXIMATE_CELLS_PER_ROOT))
-    placed = materialize(cells.with_home(corpus))
-    probes = _probes_for(recall, queries, placed, cells, k, exclude_self)
-    return _ranked(_search_cells(queries, placed, cells, k + exclude_self, probes), k, exclude_self)
+    queries, leaves = materialize(queries), Leaves.fit(corpus, corpus_rows)
+    placed = materialize(leaves.with_nearest(corpus, 1, 1).withColumn("leaf", F.explode("leaves")))
+    regions, probes = _probes_for(recall, queries, placed, leaves, k, exclude_self)
+    routed = materialize(spread_for_copying(leaves.with_nearest(queries, regions, probes), queries.count() * probes))
+    visiting = routed.withColumn("leaf", F.explode("leaves"))
+    return _ranked(score_in_tiles(visiting, placed, ["leaf"], k + exclude_self), k, exclude_self)
 
 
-def once_per_vector(queries: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The result of ``search(queries)`` where many queries are alike: each distinct vector is searched for once."""
-    keyed = materialize(queries.select("id", "vector", _fingerprint("vector").alias("key")))
-    distinct = first_per_group(keyed, ["key"], ["id"]).select(F.col("key").alias("id"), "vector")
+def once_per_vector(
+    queries: DataFrame, search: Callable[[DataFrame], DataFrame], filters: Sequence[str] = ()
+) -> DataFrame:
+    """The result of ``search(queries)`` where many queries are alike: equal vectors and filters are searched once."""
+    key = _fingerprint("vector", _scope(filters)).alias("key")
+    keyed = materialize(queries.select("id", "vector", *filters, key))
+    distinct = first_per_group(keyed, ["key"], ["id"]).select(F.col("key").alias("id"), "vector", *filters)
     hits = ranked_list("id", "score", "cosine").alias("hits")
     lists = search(distinct).groupBy(F.col("query_id").alias("key")).agg(hits)
     askers = keyed.select(F.col("id").alias("query_id"), "key")

@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from jobloom.operators.cells import MAX_CELLS, Cells
+from jobloom.operators import neighbours
+from jobloom.operators.cells import Cells
 from jobloom.operators.neighbours import nearest, nearest_approx, once_per_vector
 from jobloom.operators.sphere import blocks_in_reach
+from jobloom.operators.tiles import group_sizes
 from jobloom.sources.outputs import small_frame
 from tests.compare import rows_of
 
@@ -84,7 +86,7 @@ def test_a_good_floor_rules_out_distant_cells(spark):
     corpus = small_frame(spark, rows, SCHEMA)
     cells = Cells.fit(corpus, len(rows), 18)
     radii = dict(cells.with_home(corpus).groupBy("cell").agg(F.max("angle")).collect())
-    visits = corpus.withColumn("floor", F.lit(0.95)).agg(F.avg(F.size(cells.visits(radii, MAX_CELLS)))).first()[0]
+    visits = corpus.withColumn("floor", F.lit(0.95)).agg(F.avg(F.size(cells.visits(radii, len(radii))))).first()[0]
     assert visits < len(radii) / 2
 
 
@@ -113,6 +115,25 @@ def test_approximate_search_reaches_its_recall_with_true_scores(spark):
     assert 0.88 <= len(exact.intersection(found)) / len(exact) < 1
 
 
+def test_scored_pairs_per_query_grow_far_more_slowly_than_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr("jobloom.operators.leaves.LEAF_ROWS", 64)
+    score_in_tiles, pairs = neighbours.score_in_tiles, []
+
+    def counting(queries, corpus, keys, k):
+        pairs.append(group_sizes(queries, corpus, keys).selectExpr("sum(left_rows * right_rows)").first()[0])
+        return score_in_tiles(queries, corpus, keys, k)
+
+    monkeypatch.setattr(neighbours, "score_in_tiles", counting)
+    generator = np.random.default_rng(5)
+    rows = [(f"id{number}", generator.normal(size=6).astype(np.float32), None) for number in range(16_100)]
+    queries, corpus = rows[:100], rows[100:]
+    for size in (1000, 16_000):
+        found = nearest_approx(small_frame(spark, queries, SCHEMA), small_frame(spark, corpus[:size], SCHEMA), 5)
+        exact = {(asker, hit) for asker, _, hit, _ in all_pairs_top(queries, corpus[:size], 5)}
+        assert len(exact.intersection(rows_of(found, "query_id", "id"))) >= 0.9 * len(exact)
+    assert pairs[1] < 2.5 * pairs[0]
+
+
 @pytest.mark.parametrize("search", [nearest, nearest_approx])
 def test_sides_without_rows(spark, search):
     one = small_frame(spark, clustered_rows(1, seed=6), SCHEMA)
