@@ -5,8 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.joins import fits_broadcast
-
 
 def _keyed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Structs compare their null fields as equal, so a join on ``_key`` is null-safe."""
@@ -38,17 +36,6 @@ def upsert(stored: DataFrame, fresh: DataFrame, keys: Sequence[str], updated: Se
     return _combine(stored, fresh, keys, lambda name, old, new: new if name in updated else old)
 
 
-def upsert_into_large(stored: DataFrame, fresh: DataFrame, keys: Sequence[str], updated: Sequence[str]) -> DataFrame:
-    """An ``upsert`` of materialized rows. If their keys are few, the untouched rows pass without a shuffle."""
-    touched = _keyed(fresh, keys).select("_key")
-    if not fits_broadcast(touched):
-        return upsert(stored, fresh, keys, updated)
-    matched, untouched = (
-        _keyed(stored, keys).join(F.broadcast(touched), "_key", how).drop("_key") for how in ("left_semi", "left_anti")
-    )
-    return upsert(matched, fresh, keys, updated).unionByName(untouched.withColumn("action", F.lit("kept")))
-
-
 def upsert_non_null(stored: DataFrame, fresh: DataFrame, keys: Sequence[str], updated: Sequence[str]) -> DataFrame:
     """Insert new keys, and for stored keys replace the ``updated`` columns where the fresh value is not null."""
     merged = _combine(stored, fresh, keys, lambda name, old, new: F.coalesce(new, old) if name in updated else old)

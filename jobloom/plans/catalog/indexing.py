@@ -1,18 +1,20 @@
 """Loading the search index, and finding out from the server's answers what went wrong."""
 
+import time
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobloom.functions.numeric import total
 from jobloom.functions.times import iso_seconds_text, utc_now
+from jobloom.operators.tasks import side_by_side
 from jobloom.plans.catalog.columns import FEED_SOURCE, TEXT_COLUMNS, search_text
-from jobloom.session import materialize, output_folder
-from jobloom.sources.index import Document, FolderIndex, IndexSink
+from jobloom.session import output_folder
+from jobloom.sources.index import Document, FolderIndex, IndexSink, bulk_entry
 from jobloom.sources.inputs import read_input, read_inputs
 from jobloom.sources.outputs import append_json, write_report, write_summary
 
@@ -20,6 +22,7 @@ from jobloom.sources.outputs import append_json, write_report, write_summary
 MAX_BATCH_DOCUMENTS = 2_000
 MAX_BATCH_BYTES = 10 * 1024 * 1024
 RETRYABLE_STATUSES = (429, 502, 503, 504)
+FIRST_PAUSE_SECONDS = 2.0
 
 
 def _succeeded() -> Column:
@@ -54,12 +57,17 @@ def batch_bounds(sizes: Iterable[int], max_documents: int, max_bytes: int) -> It
         yield start, length
 
 
+def _documents(batch: pa.RecordBatch) -> list[Document]:
+    return list(map(Document, batch["id"].to_pylist(), batch["document"].to_pylist()))
+
+
 def _deliver(sink: IndexSink, batch_id: str, batch: pa.RecordBatch) -> pa.RecordBatch:
     """Send a batch, send its passing failures once more, and put the ``answers`` in place of the documents."""
-    documents = list(map(Document, batch["id"].to_pylist(), batch["document"].to_pylist()))
+    documents = _documents(batch)
     answers = [[answer] for answer in sink.send(batch_id, documents)]
     again = [place for place, [answer] in enumerate(answers) if answer.status in RETRYABLE_STATUSES]
     if again:
+        time.sleep(FIRST_PAUSE_SECONDS)
         for place, answer in zip(again, sink.send(f"{batch_id}-retry", [documents[place] for place in again])):
             answers[place].append(answer)
     answer_type = pa.struct({"status": pa.int32(), "error_type": pa.string()})
@@ -72,20 +80,21 @@ def send_documents(
 ) -> DataFrame:
     """Send ``search_documents`` from the tasks that hold them; add ``doc_bytes``, ``batch_id`` and ``answers``.
 
-    The result is materialized, so reading it sends nothing again. A retried task does resend, which is harmless
-    because documents are keyed by id.
+    The documents are sent whenever the result is computed, so store it once. A retried task resends too, which is
+    harmless because documents are keyed by id.
     """
-    sized = documents.withColumn("doc_bytes", F.octet_length("document").cast("long"))
-    answer_fields = StructType.fromDDL("batch_id string, answers array<struct<status: int, error_type: string>>")
-    schema = StructType([*sized.drop("document").schema, *answer_fields])
+    added = "doc_bytes long, batch_id string, answers array<struct<status: int, error_type: string>>"
+    schema = StructType([*documents.drop("document").schema, *StructType.fromDDL(added)])
 
     def send(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
         for number, chunk in enumerate(chunks):
-            for start, length in batch_bounds(chunk["doc_bytes"].to_pylist(), max_documents, max_bytes):
-                yield _deliver(sink, f"{partition}-{number}-{start}", chunk.slice(start, length))
+            sizes = [len(bulk_entry(document)) for document in _documents(chunk)]
+            sized = chunk.append_column("doc_bytes", pa.array(sizes, pa.int64()))
+            for start, length in batch_bounds(sizes, max_documents, max_bytes):
+                yield _deliver(sink, f"{partition}-{number}-{start}", sized.slice(start, length))
 
-    return materialize(sized.mapInArrow(send, schema))
+    return documents.mapInArrow(send, schema)
 
 
 def response_rows(sent: DataFrame) -> DataFrame:
@@ -103,13 +112,20 @@ def response_rows(sent: DataFrame) -> DataFrame:
 
 def load_index(catalog: DataFrame, sink: IndexSink, out_dir: str) -> DataFrame:
     """Index ``catalog`` rows, log the answers, report the failures per reason, and return every outcome."""
+    spark, figures = catalog.sparkSession, Observation()
     sent = send_documents(search_documents(catalog), sink)
-    append_json(response_rows(sent), f"{out_dir}/index_responses")
-    outcomes = sent.withColumn("last", F.element_at("answers", -1)).select(*sent.columns, "last.*")
+    last = sent.withColumn("last", F.element_at("answers", -1)).select(*sent.columns, "last.*")
+    counted = last.observe(figures, F.count_if(_succeeded()).alias("loaded"), F.count_if(~_succeeded()).alias("failed"))
+    # In Parquet, the two reports read only their own few columns and none of the texts.
+    counted.write.parquet(path := output_folder(spark, None))
+    outcomes = spark.read.schema(last.schema).parquet(path)
     failures = outcomes.where(~_succeeded()).groupBy(_reason(), _retryable().alias("retryable")).count()
-    write_report(failures, out_dir, "index_load_failures")
-    figures = outcomes.agg(F.count_if(_succeeded()).alias("loaded"), F.count_if(~_succeeded()).alias("failed"))
-    write_summary(catalog.sparkSession, out_dir, "search_index_load", figures.first().asDict())
+    side_by_side(
+        spark,
+        lambda: append_json(response_rows(outcomes), f"{out_dir}/index_responses"),
+        lambda: write_report(failures, out_dir, "index_load_failures"),
+    )
+    write_summary(spark, out_dir, "search_index_load", figures.get)
     return outcomes
 
 

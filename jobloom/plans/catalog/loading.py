@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from jobloom.errors import InputError
 from jobloom.functions.numeric import total
 from jobloom.functions.times import utc_now
-from jobloom.operators.merge import upsert_into_large
+from jobloom.operators.joins import join_strategy
+from jobloom.operators.merge import upsert
 from jobloom.operators.ranking import first_per_group
 from jobloom.operators.tasks import side_by_side
 from jobloom.plans.catalog.columns import FEED_SOURCE
@@ -17,7 +18,7 @@ from jobloom.plans.catalog.normalize import normalized_feed
 from jobloom.plans.catalog.records import BROKEN, file_accounts, is_kind, line_records, normalized_records
 from jobloom.session import materialize, output_folder
 from jobloom.sources.index import FolderIndex, IndexSink
-from jobloom.sources.inputs import read_import_lines, read_input, read_upload_feed
+from jobloom.sources.inputs import read_current_catalog, read_import_lines, read_input, read_upload_feed
 from jobloom.sources.outputs import write_report, write_summary
 from jobloom.sources.stored import StoredTable
 
@@ -28,21 +29,33 @@ REFRESHED_COLUMNS = ("title", "company", "description", "requirements", "updated
 
 
 def upsert_catalog(postings: DataFrame, data_dir: str, out_dir: str) -> DataFrame:
-    """Upsert normalized ``postings``, one per id, and return the stored catalog.
+    """Upsert normalized ``postings``, one per id, and return the changed rows with the ``action`` taken on each.
 
-    The first load starts from the input ``job_catalog``. ``action`` records what the last load did to each row.
+    The first load stores the whole catalog. A later one writes only what has changed.
     """
     spark, now = postings.sparkSession, utc_now()
-    table = StoredTable(spark, out_dir, "job_catalog")
-    stored = table.read().drop("action") if table.exists() else read_input(spark, data_dir, "job_catalog")
+    table, stored = StoredTable(spark, out_dir, "job_catalog"), read_current_catalog(spark, data_dir, out_dir)
     fresh = postings.withColumns({"created_at": now, "updated_at": now, "embedding": F.lit(None).cast("array<float>")})
-    return table.replace(upsert_into_large(stored, materialize(fresh), ["id"], REFRESHED_COLUMNS))
+    fresh = materialize(fresh)
+    touched = fresh.select("id").hint(join_strategy(fresh.select("id")))
+    changed = materialize(upsert(stored.join(touched, "id", "left_semi"), fresh, ["id"], REFRESHED_COLUMNS))
+    if table.exists():
+        table.update(changed.drop("action"), "id")
+    else:
+        table.replace(changed.drop("action").unionByName(stored.join(touched, "id", "left_anti")))
+    return changed
 
 
-def _hand_to_index(catalog: DataFrame, index: IndexSink, out_dir: str) -> str:
+def _with_actions(changed: DataFrame, out_dir: str) -> DataFrame:
+    """The stored catalog, with what the load that made the ``changed`` rows did to each posting."""
+    catalog = read_input(changed.sparkSession, out_dir, "job_catalog")
+    return catalog.join(changed.select("id", "action"), "id", "left").fillna({"action": "kept"})
+
+
+def _hand_to_index(changed: DataFrame, index: IndexSink, out_dir: str) -> str:
     """Index the feed postings of this load. The catalog is already stored, so a failure is only reported."""
     try:
-        load_index(catalog.where((F.col("action") != "kept") & (F.col("source") == FEED_SOURCE)), index, out_dir)
+        load_index(changed.where(F.col("source") == FEED_SOURCE), index, out_dir)
     except Exception:
         log.exception("The import is stored, but indexing failed; run search_index_load to catch up")
         return "failed"
@@ -73,26 +86,30 @@ def posting_import(
     last_first = [F.desc("file_name"), F.desc("line_id"), F.desc("record_no")]
     latest = first_per_group(titled, ["posting.id"], last_first).select("posting.*")
     broken_lines = records.where(is_kind(BROKEN)).select("file_name", "line")
-    catalog, figures, _ = side_by_side(
+    changed, figures, _ = side_by_side(
         spark,
         lambda: upsert_catalog(latest, data_dir, out_dir),
         lambda: _import_figures(records),
         lambda: write_report(broken_lines, out_dir, "broken_import_lines"),
     )
-    figures["imported"] = catalog.where(F.col("action") != "kept").count()
-    figures["indexing"] = _hand_to_index(catalog, index or FolderIndex.under(spark, out_dir), out_dir)
+    figures["imported"] = changed.count()
+    figures["indexing"] = _hand_to_index(changed, index or FolderIndex.under(spark, out_dir), out_dir)
     write_summary(spark, out_dir, "posting_import", figures)
-    return catalog.select("id", "title", "company", "source", "action")
+    return _with_actions(changed, out_dir).select("id", "title", "company", "source", "action")
 
 
-def posting_upload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert uploaded feed postings into the catalog. The last revision of an id wins; untitled ones are skipped."""
-    out_dir = output_folder(spark, out_dir)
-    postings = materialize(normalized_feed(read_upload_feed(spark, data_dir)))
+def upload_postings(feed: DataFrame, data_dir: str, out_dir: str) -> DataFrame:
+    """Upsert nested ``feed`` postings, and return the whole catalog with each posting's ``action``."""
+    spark, postings = feed.sparkSession, materialize(normalized_feed(feed))
     rows, titled = postings.agg(F.count("*"), F.count("title")).first()
     write_summary(spark, out_dir, "posting_upload", {"uploaded": titled, "skipped": rows - titled})
     if not titled:
         raise InputError(f"No posting with a title to upload from {data_dir}; {rows} skipped")
     latest = first_per_group(postings.where(F.col("title").isNotNull()), ["id"], [F.desc("feed_seq")])
-    catalog = upsert_catalog(latest, data_dir, out_dir)
+    return _with_actions(upsert_catalog(latest, data_dir, out_dir), out_dir)
+
+
+def posting_upload(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert uploaded feed postings into the catalog. The last revision of an id wins; untitled ones are skipped."""
+    catalog = upload_postings(read_upload_feed(spark, data_dir), data_dir, output_folder(spark, out_dir))
     return catalog.select("id", "title", "company", "location", "description", "view_count", "action")

@@ -22,6 +22,11 @@ class Document(NamedTuple):
     body: bytes
 
 
+def bulk_entry(document: Document) -> bytes:
+    """A document as a bulk request carries it: a line that says what to do, and a line with the body."""
+    return b"%s\n%s\n" % (json.dumps({"index": {"_id": document.id}}).encode(), document.body)
+
+
 class Answer(NamedTuple):
     status: int
     error_type: str | None = None
@@ -71,8 +76,7 @@ class BulkHttpIndex:
     timeout_seconds: float = 120.0
 
     def send(self, batch_id: str, documents: list[Document]) -> list[Answer]:
-        actions = [json.dumps({"index": {"_id": document.id}}).encode() for document in documents]
-        body = b"".join(b"%s\n%s\n" % (action, document.body) for action, document in zip(actions, documents))
+        body = b"".join(map(bulk_entry, documents))
         headers = {"Content-Type": "application/x-ndjson", "X-Opaque-Id": batch_id}
         try:
             request = urllib.request.Request(f"{self.url}/_bulk", body, headers)

@@ -1,61 +1,162 @@
-"""Parquet tables that jobs read, change and write back."""
+"""Parquet tables that jobs read, change and write back.
 
-from collections.abc import Callable
+Overwriting in place would destroy the rows that a merge is still reading, and a failure would leave half a table.
+Every change is therefore a new, numbered snapshot that counts only once its marker is written. One writer at a time
+is assumed. A long-running writer discards its own outdated snapshots; those of earlier runs are left to the storage's
+retention rules.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+from collections.abc import Callable, Collection, Iterable
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
 from jobloom.errors import InputError
+from jobloom.operators.joins import fits_broadcast
 from jobloom.sources import files
+from jobloom.sources.outputs import small_frame
+
+# Changes are kept apart from the rest of a table until they have this share of its rows.
+MAX_CHANGED_SHARE = 0.2
 
 _COMMIT_MARKER = "_COMMITTED"
+_LAYOUT_FILE = "_LAYOUT"
+_CHANGES = "changes-by-"
 _OWN_SNAPSHOTS_KEPT = 3
 
 
-class StoredTable:
-    """The table ``out_dir/tables/name``, kept as numbered snapshots of which readers see the newest.
-
-    Overwriting in place would destroy the rows that a merge is still reading, and a failure would leave half
-    a table. A snapshot counts only once its marker is written, so a failed run changes nothing. One writer
-    at a time is assumed. A long-running writer discards its own older snapshots; those of earlier runs are
-    left to the storage's retention rules.
-    """
+class _Snapshots:
+    """The numbered folders of the table ``out_dir/tables/name``."""
 
     def __init__(self, spark: SparkSession, out_dir: str, name: str):
         self.spark = spark
         self.path = f"{out_dir}/tables/{name}"
-        self._own_snapshots: list[files.NewFolder] = []
+        self._own: list[files.NewFolder] = []
+
+    def _committed(self) -> list[str]:
+        return [marker.split("/")[-2] for marker in files.glob(self.spark, f"{self.path}/v*/{_COMMIT_MARKER}")]
 
     def snapshot(self) -> str | None:
         """The folder name of the newest complete snapshot, or None for a table that was never written."""
-        markers = files.glob(self.spark, f"{self.path}/v*/{_COMMIT_MARKER}")
-        return markers[-1].split("/")[-2] if markers else None
+        return max(self._committed(), default=None)
 
     def exists(self) -> bool:
         return self.snapshot() is not None
 
+    def _begin(self, tag: str = "") -> files.NewFolder:
+        # Unfinished snapshots keep their numbers, so that a new one never mixes with their leftovers.
+        taken = files.glob(self.spark, f"{self.path}/v*")
+        number = int(taken[-1].rpartition("/v")[2].partition("_")[0]) + 1 if taken else 1
+        return files.NewFolder(self.spark, f"{self.path}/v{number:010d}" + (f"_{tag}" if tag else ""))
+
+    def _commit(self, folder: files.NewFolder, still_read: Collection[str] = ()) -> None:
+        files.write_text(self.spark, f"{folder.path}/{_COMMIT_MARKER}", "")
+        self._own.append(folder)
+        for old in self._own[:-_OWN_SNAPSHOTS_KEPT]:
+            if old.path.rpartition("/")[2] not in still_read:
+                self._own.remove(old)
+                old.discard()
+
+
+class StoredTable(_Snapshots):
+    """A table whose newest snapshot holds either all rows, or those that changed since the last one that does."""
+
     def tag(self) -> str:
         """The label that was committed together with the newest snapshot."""
         return (self.snapshot() or "").partition("_")[2]
 
-    def read(self) -> DataFrame:
-        snapshot = self.snapshot()
-        if snapshot is None:
+    def _current(self) -> tuple[str, str | None]:
+        """The newest snapshot of all rows, and the snapshot of the changes since, if any."""
+        snapshots = self._committed()
+        if not snapshots:
             raise InputError(f"There is no table in {self.path}")
-        return self.spark.read.parquet(f"{self.path}/{snapshot}")
+        whole = max(name for name in snapshots if _CHANGES not in name)
+        return whole, None if whole == snapshots[-1] else snapshots[-1]
+
+    def outdated(self) -> list[str]:
+        """The paths of the snapshots that no new reader needs, for a retention rule to remove."""
+        current = self._current()
+        return [f"{self.path}/{name}" for name in self._committed() if name not in current]
+
+    def read(self, reader: DataFrameReader | None = None) -> DataFrame:
+        reader, (whole, changes) = reader or self.spark.read, self._current()
+        rows = reader.parquet(f"{self.path}/{whole}")
+        if changes is None:
+            return rows
+        changed, key = reader.parquet(f"{self.path}/{changes}"), changes.partition(_CHANGES)[2]
+        # The keys were measured when the changes were stored.
+        return changed.unionByName(rows.join(F.broadcast(changed.select(key)), key, "left_anti"))
+
+    def _write(self, rows: DataFrame, tag: str, still_read: Collection[str] = ()) -> str:
+        folder = self._begin(tag)
+        rows.write.mode("append").parquet(folder.path)
+        self._commit(folder, still_read)
+        return folder.path
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        # Unfinished snapshots keep their numbers, so that a new one never mixes with their leftovers.
-        taken = files.glob(self.spark, f"{self.path}/v*")
-        number = int(taken[-1].rpartition("/v")[2].partition("_")[0]) + 1 if taken else 1
-        folder = files.NewFolder(self.spark, f"{self.path}/v{number:010d}" + (f"_{tag}" if tag else ""))
-        rows.write.mode("append").parquet(folder.path)
-        files.write_text(self.spark, f"{folder.path}/{_COMMIT_MARKER}", "")
-        self._own_snapshots.append(folder)
-        if len(self._own_snapshots) > _OWN_SNAPSHOTS_KEPT:
-            self._own_snapshots.pop(0).discard()
-        return self.spark.read.schema(rows.schema).parquet(folder.path)
+        return self.spark.read.schema(rows.schema).parquet(self._write(rows, tag))
 
     def merge(self, rows: DataFrame, combine: Callable[..., DataFrame], *args) -> DataFrame:
         """Store ``combine(stored, rows, *args)``, or just ``rows`` if the table is new."""
         return self.replace(combine(self.read(), rows, *args) if self.exists() else rows)
+
+    def update(self, rows: DataFrame, key: str) -> DataFrame:
+        """Put materialized ``rows`` in place of those with the same ``key``, or add them, and return the table.
+
+        While the changes are few, only they are written. Once they are many, the table is written whole again.
+        """
+        if not self.exists():
+            return self.replace(rows)
+        whole, changes = self._current()
+        base = self.spark.read.parquet(f"{self.path}/{whole}")
+        rows = rows.select(*base.columns)
+        if changes:
+            rows = rows.unionByName(self.spark.read.parquet(f"{self.path}/{changes}").join(rows, key, "left_anti"))
+        if rows.count() > MAX_CHANGED_SHARE * base.count() or not fits_broadcast(rows.select(key)):
+            return self.replace(rows.unionByName(base.join(rows, key, "left_anti")))
+        self._write(rows, f"{_CHANGES}{key}", still_read=[whole])
+        return self.read()
+
+
+class PartitionedTable(_Snapshots):
+    """A table of which a change writes only the partitions that it touches, and still takes effect all at once.
+
+    ``column`` holds integers, such as the number of an hour. Each snapshot names the folders of every partition.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str, name: str, schema: str, column: str):
+        super().__init__(spark, out_dir, name)
+        self._schema, self._column = schema, column
+
+    def _layout(self) -> dict:
+        if snapshot := self.snapshot():
+            return json.loads(files.read_text(self.spark, f"{self.path}/{snapshot}/{_LAYOUT_FILE}"))
+        return {"folders": {}, "appended": []}
+
+    def appended(self) -> list[int]:
+        """The partitions that have had rows appended since they were last replaced."""
+        return list(map(int, self._layout()["appended"]))
+
+    def read(self, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The rows of some partitions or of all, without the partition column."""
+        folders = self._layout()["folders"]
+        wanted = folders if partitions is None else map(str, partitions)
+        paths = [f"{self.path}/{folder}" for partition in wanted for folder in folders.get(partition, ())]
+        if not paths:
+            return small_frame(self.spark, [], self._schema)
+        return self.spark.read.schema(self._schema).parquet(*paths)
+
+    def write(self, rows: DataFrame, append: bool = False) -> None:
+        """Make ``rows`` the whole of the partitions in which they lie, or ``append`` them to those."""
+        layout, snapshot = self._layout(), self._begin()
+        rows.write.parquet(snapshot.path, "append", self._column)
+        folders, written = layout["folders"], set()
+        for path in files.glob(self.spark, f"{snapshot.path}/{self._column}=*"):
+            written.add(partition := path.rpartition("=")[2])
+            folders[partition] = [*(folders.get(partition, ()) if append else ()), "/".join(path.split("/")[-2:])]
+        appended = {*layout["appended"], *written} if append else {*layout["appended"]} - written
+        layout["appended"] = sorted(appended)
+        files.write_text(self.spark, f"{snapshot.path}/{_LAYOUT_FILE}", json.dumps(layout))
+        self._commit(snapshot, {folder.partition("/")[0] for listed in folders.values() for folder in listed})

@@ -22,14 +22,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def _sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -50,8 +56,8 @@ def out_dir(tmp_path):
 
 @pytest.fixture(autouse=True)
 def retries_without_pause(monkeypatch):
-    for module in ("tasks", "prompting"):
-        monkeypatch.setattr(f"jobloom.operators.{module}.FIRST_PAUSE_SECONDS", 0)
+    for module in ("operators.tasks", "operators.prompting", "plans.catalog.indexing"):
+        monkeypatch.setattr(f"jobloom.{module}.FIRST_PAUSE_SECONDS", 0)
 
 
 @pytest.fixture

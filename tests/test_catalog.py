@@ -10,7 +10,7 @@ from jobloom.errors import InputError
 from jobloom.plans.catalog import indexing
 from jobloom.plans.catalog.loading import posting_import, posting_upload
 from jobloom.plans.catalog.upkeep import posting_id_repair
-from jobloom.sources.index import Answer, FolderIndex
+from jobloom.sources.index import Answer, Document, FolderIndex, bulk_entry
 from jobloom.sources.inputs import read_input
 from jobloom.sources.stored import StoredTable
 from tests.compare import rows_of
@@ -114,12 +114,12 @@ def test_batches_respect_both_limits():
 def test_sent_batches_are_bounded_and_arrive_whole(spark, sample_dir, out_dir):
     documents = indexing.search_documents(read_input(spark, sample_dir, "job_catalog"))
     index = FolderIndex.under(spark, f"{out_dir}/with space")
-    sent = indexing.send_documents(documents.repartition(3), index, max_documents=8, max_bytes=11_000)
+    sent = indexing.send_documents(documents.repartition(3), index, max_documents=8, max_bytes=11_000).toArrow()
     batches = defaultdict(list)
     for batch_id, size in rows_of(sent, "batch_id", "doc_bytes"):
         batches[batch_id].append(size)
     assert all(len(sizes) == 1 or (len(sizes) <= 8 and sum(sizes) <= 11_000) for sizes in batches.values())
-    arrived = [(job_id, len(document.encode())) for job_id, document in rows_of(index.read(spark))]
+    arrived = [(key, len(bulk_entry(Document(key, body.encode())))) for key, body in rows_of(index.read(spark))]
     assert arrived == rows_of(sent, "id", "doc_bytes")
     assert len(arrived) == len(read_rows(sample_dir, "job_catalog"))
 

@@ -68,6 +68,20 @@ def test_a_writer_discards_only_its_own_old_snapshots(spark, out_dir):
     assert sorted(int(folder.name[1:]) for folder in Path(table.path).iterdir()) == [1, 4, 5, 6]
 
 
+def test_few_changes_are_written_alone_and_many_with_the_whole_table(spark, out_dir):
+    def update(start, stop, value):
+        table = StoredTable(spark, out_dir, "numbers")
+        rows = table.update(spark.range(start, stop).selectExpr("id", f"{value} AS value"), "id")
+        return dict(rows_of(rows)), spark.read.parquet(f"{table.path}/{table.snapshot()}").count()
+
+    expected = dict.fromkeys(range(100), 0)
+    assert update(0, 100, 0) == (expected, 100)
+    assert update(99, 101, 1) == (expected := expected | {99: 1, 100: 1}, 2)
+    assert update(100, 102, 2) == (expected := expected | {100: 2, 101: 2}, 3)
+    assert len(StoredTable(spark, out_dir, "numbers").outdated()) == 1
+    assert update(0, 30, 3) == (expected | dict.fromkeys(range(30), 3), 102)
+
+
 def test_kafka_records_become_messages(spark):
     schema = "partition int, offset bigint, timestamp timestamp, value binary"
     records = small_frame(spark, [(1, 5, at(3 * 3600).replace(tzinfo=UTC), "공고".encode())], schema)
