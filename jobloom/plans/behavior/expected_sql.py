@@ -1,6 +1,18 @@
 """What the behaviour jobs must return, as DuckDB SQL for the tests."""
 
-from jobloom.functions.expected_sql import APPLY, BOOKMARK, VIEW, half_up, instant, tally
+from jobloom.functions.expected_sql import (
+    APPLY,
+    BOOKMARK,
+    VIEW,
+    boolean_at,
+    half_up,
+    instant,
+    int_at,
+    strict_json,
+    string_at,
+    tally,
+)
+from jobloom.streaming.expected_sql import EVENT_LOG_INGEST_SQL
 
 AI_CONVERSION_REPORT_SQL = f"""
 SELECT CASE is_ai_recommended WHEN true THEN 'AI 추천' WHEN false THEN '일반 공고' ELSE '미분류' END AS label,
@@ -56,6 +68,27 @@ BEHAVIOR_REPORT_RUN_SQL = " UNION ALL ".join(
     for step, (report, counted) in REPORTS_BY_STEP.items()
 )
 
+COMBINED_LOG_REPORT_RUN_SQL = f"""
+WITH collected AS MATERIALIZED (
+    SELECT {strict_json("payload")} AS event FROM event_messages
+    WHERE message_id IN (SELECT message_id FROM ({EVENT_LOG_INGEST_SQL}) WHERE accepted)
+), combined AS (
+    SELECT event_type, timestamp, region, is_ai_recommended, session_duration FROM behavior_events
+    UNION ALL
+    SELECT event_type, timestamp, region_sido, is_ai_recommended, time_on_page_sec FROM session_events
+    UNION ALL
+    SELECT {string_at("event", "event_type")}, {string_at("event", "timestamp")},
+           coalesce({string_at("event", "region")}, {string_at("event", "region_sido")}),
+           {boolean_at("event", "is_ai_recommended")},
+           coalesce({int_at("event", "session_duration")}, {int_at("event", "time_on_page_sec")})
+    FROM collected
+)
+SELECT left(timestamp, 10) AS event_date, region, is_ai_recommended,
+       {tally(VIEW)} AS views, {tally(BOOKMARK)} AS bookmarks, {tally(APPLY)} AS applies,
+       applies / nullif(views, 0) * 100 AS apply_pct, avg(session_duration) FILTER ({VIEW}) AS avg_seconds
+FROM combined WHERE {VIEW} OR {BOOKMARK} OR {APPLY} GROUP BY event_date, region, is_ai_recommended
+"""
+
 USER_FEATURES_SQL = f"""
 SELECT user_id, {tally(VIEW)} AS view_count, {tally(BOOKMARK)} AS bookmark_count, {tally(APPLY)} AS apply_count,
        apply_count / view_count AS apply_rate, bookmark_count / view_count AS bookmark_rate,
@@ -87,6 +120,11 @@ WHERE ({BOOKMARK} OR {APPLY})
   AND NOT EXISTS (FROM behavior_events WHERE {VIEW} AND view_id = follower.view_id AND view_id <> '')
 """
 
+EVENTS_WITH_VIEW_SQL = f"""
+SELECT event_id, view_id, event_type, user_id, job_id, timestamp FROM behavior_events
+WHERE ({BOOKMARK} OR {APPLY}) AND view_id IN (SELECT view_id FROM behavior_events WHERE {VIEW} AND view_id <> '')
+"""
+
 EVENT_INVARIANT_CHECKS_SQL = f"""
 SELECT *, violations = 0 AS passed FROM (
     SELECT 'view_id_present' AS check_name, count(*) AS violations FROM behavior_events WHERE coalesce(view_id, '') = ''

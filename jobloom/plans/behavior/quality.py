@@ -16,17 +16,23 @@ BOOKMARK_TOLERANCE = 0.03
 APPLY_TOLERANCE = 0.05
 
 
-def orphans(events: DataFrame) -> DataFrame:
-    """Every bookmark and apply that no view accounts for, with the ``reason``.
+def _followers(events: DataFrame, with_view: bool) -> DataFrame:
+    """The bookmarks and applies that have a view, or those that have none.
 
     Only ids are shuffled to find those without a view. They are few, so the rows are then picked out in place.
     """
     keyed = events.where(is_type(VIEW, BOOKMARK, APPLY)).withColumn("key", F.coalesce("view_id", F.lit("")))
     ids = keyed.groupBy("key").agg(F.bool_or(is_type(VIEW) & is_filled("key")).alias("viewed"))
     viewless = materialize(ids.where(~F.col("viewed")).select("key"))
-    unmatched = measured_lookup_join(keyed.where(~is_type(VIEW)), viewless, ["key"], "left_semi")
-    reason = F.when(is_filled("key"), "no_view").otherwise("no_view_id").alias("reason")
-    return unmatched.select("event_id", "view_id", "event_type", "user_id", "job_id", "timestamp", reason)
+    how = "left_anti" if with_view else "left_semi"
+    chosen = measured_lookup_join(keyed.where(~is_type(VIEW)), viewless, ["key"], how)
+    return chosen.select("event_id", "view_id", "event_type", "user_id", "job_id", "timestamp")
+
+
+def orphans(events: DataFrame) -> DataFrame:
+    """Every bookmark and apply that no view accounts for, with the ``reason``."""
+    reason = F.when(is_filled("view_id"), "no_view").otherwise("no_view_id")
+    return _followers(events, with_view=False).withColumn("reason", reason)
 
 
 def view_id_violations(events: DataFrame) -> DataFrame:
@@ -100,6 +106,11 @@ def orphan_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans(read_input(spark, data_dir, "behavior_events"))
 
 
+def events_with_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the bookmarks and applies that can be traced to a view."""
+    return _followers(read_input(spark, data_dir, "behavior_events"), with_view=True)
+
+
 def event_invariant_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the rules on view ids on which the conversion reports rely."""
     return view_id_violations(read_input(spark, data_dir, "behavior_events"))

@@ -104,7 +104,7 @@ def behavior_reports(log: Input) -> dict[int, Report]:
 
     def by_match_score(events: DataFrame) -> DataFrame:
         if not log.has_field("view_id"):
-            raise InputError(f"The event log has no view_id field: {log.path}")
+            raise InputError(f"The event log has no view_id field: {log}")
         return conversion_by_match_score(events)
 
     return {

@@ -8,6 +8,7 @@ from jobloom.functions.times import iso_instant
 from jobloom.operators.joins import lookup_join
 from jobloom.session import materialize
 from jobloom.sources.inputs import read_input, read_inputs
+from jobloom.sources.schemas import CLIENT_FIELD_NAMES
 
 FUNNEL_STAGES = {
     "searched": SEARCH,
@@ -17,13 +18,10 @@ FUNNEL_STAGES = {
     "applied": APPLY,
 }
 
-# The web client's names for fields of the main event log.
-_CLIENT_FIELD_NAMES = {"region_sido": "region", "time_on_page_sec": "session_duration"}
-
 
 def unified_events(behavior: DataFrame, sessions: DataFrame) -> DataFrame:
     """The rows of both logs in one schema, with their ``origin`` and a typed ``event_time``."""
-    client = sessions.withColumnsRenamed(_CLIENT_FIELD_NAMES).withColumn("origin", F.lit("session"))
+    client = sessions.withColumnsRenamed(CLIENT_FIELD_NAMES).withColumn("origin", F.lit("session"))
     both = behavior.withColumn("origin", F.lit("behavior")).unionByName(client, allowMissingColumns=True)
     return both.select(
         "origin",

@@ -1,7 +1,6 @@
 """The nightly analysis and the gate in front of it."""
 
 from collections.abc import Callable
-from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +16,7 @@ from jobloom.plans.market.trends import TREND_REPORTS
 from jobloom.plans.models.popularity import train_and_score, training_table
 from jobloom.plans.models.segments import store_segments
 from jobloom.session import output_folder
-from jobloom.sources.inputs import DAILY_FILE_PREFIXES, DAILY_FILE_SUFFIX, Input, find_input
+from jobloom.sources.inputs import DAILY_FILE_PREFIXES, DAILY_FILE_SUFFIX, JSON, Input, Source, find_input, find_sources
 from jobloom.sources.outputs import small_frame, write_summary
 
 TASK_RETRIES = 2
@@ -35,23 +34,24 @@ def _files_and_records(rows: DataFrame, file: Column, is_record: Column) -> tupl
     return tuple(per_file.agg(F.count("*"), total("records")).first())
 
 
-def _count_lines(source: Input) -> tuple[int, int]:
-    """The files and non-blank lines of an input: the files themselves, or those from which a table was loaded."""
-    if source.name == "posting_lines":
-        name = F.col("file_name")
-        is_feed = name.startswith(DAILY_FILE_PREFIXES["postings"]) & name.endswith(DAILY_FILE_SUFFIX)
-        return _files_and_records(source.read().where(is_feed), name, trimmed("line") != "")
-    if source.format == "json" and not source.has_quarantine:
-        lines = source.spark.read.text(source.path)
+def _count_lines(spark: SparkSession, name: str, source: Source) -> tuple[int, int]:
+    """The files and non-blank lines of a source: the files themselves, or those from which a table was loaded."""
+    rows = Input(spark, name, (source,)).read()
+    if name == "posting_lines":
+        file = F.col("file_name")
+        is_feed = file.startswith(DAILY_FILE_PREFIXES["postings"]) & file.endswith(DAILY_FILE_SUFFIX)
+        return _files_and_records(rows.where(is_feed), file, trimmed("line") != "")
+    if source.kind == JSON:
+        lines = spark.read.text(source.path)
         return len(lines.inputFiles()), lines.where(trimmed("value") != "").count()
-    day = date_prefix("timestamp" if source.name == "behavior_events" else "dates.posted_at")
-    return _files_and_records(source.read(), day, F.lit(True))
+    day = date_prefix("timestamp" if name == "behavior_events" else "dates.posted_at")
+    return _files_and_records(rows, day, F.lit(True))
 
 
 def _count_first_found(spark: SparkSession, data_dir: str, *names: str) -> tuple[int, int]:
     for name in names:
-        with suppress(InputError):
-            return _count_lines(find_input(spark, data_dir, name))
+        if counts := [_count_lines(spark, name, source) for source in find_sources(spark, data_dir, name)]:
+            return tuple(map(sum, zip(*counts)))
     return 0, 0
 
 
@@ -95,6 +95,7 @@ def daily_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     out_dir = output_folder(spark, out_dir)
     input_rows: dict[str, int] = {}
+    broken_lines: dict[str, int] = {}
     outcomes: dict[str, Outcome] = {}
     try:
         log, feed = find_input(spark, data_dir, "behavior_events"), find_input(spark, data_dir, "postings")
@@ -102,14 +103,16 @@ def daily_analysis_run(spark: SparkSession, data_dir: str, out_dir: str | None =
             log.shared(lambda rows: rows.drop("category")) as events,
             feed.shared(lambda rows: rows.select(*ANALYZED_COLUMNS)) as postings,
         ):
-            input_rows = {"postings": postings.count(), "events": events.count()}
+            input_rows = {"postings": postings.row_count, "events": events.row_count}
+            broken_lines = {"postings": postings.broken_lines, "events": events.broken_lines}
             require_rows(input_rows)
-            analyses = _analyses(log, events, postings, out_dir)
+            analyses = _analyses(log, events.rows, postings.rows, out_dir)
             tasks = {name: partial(_stored_rows, analysis) for name, analysis in analyses.items()}
             outcomes = run_tasks(spark, tasks, TASK_RETRIES)
     finally:
         details = {name: {"status": outcome.status, **vars(outcome)} for name, outcome in outcomes.items()}
-        write_summary(spark, out_dir, "daily_analysis_run", {"input_rows": input_rows, "tasks": details})
+        figures = {"input_rows": input_rows, "broken_lines": broken_lines, "tasks": details}
+        write_summary(spark, out_dir, "daily_analysis_run", figures)
     raise_failures(outcomes)
     rows = [(name, outcome.status, outcome.result) for name, outcome in outcomes.items()]
     return small_frame(spark, rows, "task string, status string, output_rows bigint")

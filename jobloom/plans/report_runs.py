@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from jobloom.errors import require_choice
 from jobloom.functions.numeric import total
 from jobloom.operators.tasks import raise_failures, run_tasks
+from jobloom.sources.inputs import SharedInput
 from jobloom.sources.outputs import small_frame, write_report, write_summary
 
 
@@ -37,19 +38,19 @@ def chosen_steps(reports: dict[int, Report], step: str) -> list[int]:
 
 
 def run_reports(
-    job: str, reports: dict[int, Report], step: str, rows: DataFrame, out_dir: str, counted_as: str
+    job: str, reports: dict[int, Report], step: str, shared: SharedInput, out_dir: str, counted_as: str
 ) -> DataFrame:
     """Write the chosen reports side by side and return one row about each.
 
     A failing report does not stop the others. The run's summary is written either way, and the run then fails
     with the names of the failed reports.
     """
+    rows, input_rows, broken_lines = shared
     spark, steps = rows.sparkSession, chosen_steps(reports, step)
-    input_rows = rows.count()
     tasks = {reports[number].name: partial(reports[number].write_and_measure, rows, out_dir) for number in steps}
     outcomes = run_tasks(spark, tasks)
     statuses = {name: outcome.status for name, outcome in outcomes.items()}
-    write_summary(spark, out_dir, job, {"input_rows": input_rows, "reports": statuses})
+    write_summary(spark, out_dir, job, {"input_rows": input_rows, "broken_lines": broken_lines, "reports": statuses})
     raise_failures(outcomes)
     return small_frame(
         spark,

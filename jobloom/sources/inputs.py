@@ -4,112 +4,201 @@ An input called ``name`` is the first of these that exists:
 
 * the stored table ``tables/name``, which is how one job's output becomes the next one's input;
 * Parquet in ``name.parquet``;
-* JSON lines in ``name.jsonl`` or in the folder ``name``;
-* for the event log and the posting feed, their daily JSON-lines files;
-* for the event log, the folder that the ingest job writes.
+* JSON lines in ``name.jsonl`` or in the folder ``name``.
+
+The event log and the posting feed also take in their daily JSON-lines files, and the event log the folder that the
+ingest job writes. All of those that exist are read together.
 """
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from jobloom.errors import InputError
+from jobloom.functions.json_values import as_boolean, as_int, as_number, as_string, is_object, member
+from jobloom.operators.parsing import with_json
 from jobloom.session import output_folder
 from jobloom.sources import files
-from jobloom.sources.schemas import INPUT_SCHEMAS, POSTINGS
+from jobloom.sources.schemas import CLIENT_FIELD_NAMES, INPUT_SCHEMAS, POSTINGS
 from jobloom.sources.stored import StoredTable
 
+EVENT_LOG = "behavior_events"
+
 # How the daily JSON-lines files of the event log and the posting feed are named.
-DAILY_FILE_PREFIXES = {"behavior_events": "user-events-", "postings": "dummy-jobs-"}
+DAILY_FILE_PREFIXES = {EVENT_LOG: "user-events-", "postings": "dummy-jobs-"}
 DAILY_FILE_SUFFIX = ".jsonl"
 
 # The folder of ingested events, and the values of its partition column ``outcome``.
 INGESTED_LOG = "event_log"
 STORED, QUARANTINED = "stored", "quarantined"
 
+TABLE, PARQUET, JSON, INGESTED = "table", "parquet", "json", "ingested"
+
+_STRICT_READERS = {"string": as_string, "boolean": as_boolean, "double": as_number, "integer": as_int}
+
+
+class Source(NamedTuple):
+    """Files of one ``kind``. With ``both_spellings``, events may name their fields as the web client does."""
+
+    kind: str
+    path: str
+    both_spellings: bool = False
+
+
+class SharedInput(NamedTuple):
+    rows: DataFrame
+    row_count: int
+    broken_lines: int
+
+
+def _json_lines(reader, path: str, schema: StructType) -> DataFrame:
+    # Spark refuses a query that reads nothing but the corrupt-record column, so a second, always null one goes with it.
+    declared = StructType(list(schema)).add("_line", "string").add("_nothing", "string")
+    rows = reader.json(path, declared, columnNameOfCorruptRecord="_line")
+    # That column also holds lines that merely have a value of the wrong type.
+    line = F.coalesce("_line", "_nothing")
+    return rows.withColumn("_broken", line.isNotNull() & F.json_object_keys(line).isNull())
+
+
+def _ingested_lines(reader, path: str, schema: StructType) -> DataFrame:
+    """These lines come from clients, so a value of the wrong type is null rather than converted."""
+    lines = reader.load(path, "text", "value string, outcome string, log_date string")
+    line = F.col("_line")
+    readers = {field.name: _STRICT_READERS[field.dataType.typeName()] for field in schema}
+    fields = [read(member(line, name)).alias(name) for name, read in readers.items()]
+    parsed = with_json(lines.where(F.col("outcome") == STORED), "_line", F.col("value"))
+    return parsed.select(*fields, (~is_object(line).eqNullSafe(True)).alias("_broken"))
+
 
 @dataclass(frozen=True)
 class Input:
-    """One input of a data folder, with its format and declared schema."""
+    """One input of a data folder: its declared schema and the sources that hold it."""
 
     spark: SparkSession
     name: str
-    format: str
-    path: str
-    has_quarantine: bool = False
+    sources: tuple[Source, ...]
 
-    def _load(self, reader, path: str) -> DataFrame:
+    def __str__(self) -> str:
+        return ", ".join(source.path for source in self.sources)
+
+    def _load(self, reader, source: Source) -> DataFrame:
+        """The declared columns, and whether the row is a ``_broken`` line: one that is not a JSON object."""
         schema = StructType.fromDDL(INPUT_SCHEMAS[self.name])
-        columns = list(schema.names)
-        if not self.has_quarantine:
-            return reader.load(path, self.format, schema).select(*columns)
-        rows = reader.load(path, self.format, schema.add("outcome", "string").add("log_date", "string"))
-        return rows.where(F.col("outcome") == STORED).select(*columns)
+        columns = {name: F.col(name) for name in schema.names}
+        for other, name in CLIENT_FIELD_NAMES.items() if source.both_spellings else ():
+            schema.add(other, schema[name].dataType)
+            columns[name] = F.coalesce(name, other).alias(name)
+        if source.kind in (JSON, INGESTED):
+            rows = (_json_lines if source.kind == JSON else _ingested_lines)(reader, source.path, schema)
+            return rows.select(*columns.values(), "_broken")
+        if source.kind == TABLE:
+            rows = StoredTable(self.spark, source.path, self.name).read(reader.schema(schema))
+        else:
+            rows = reader.schema(schema).parquet(source.path)
+        return rows.select(*columns.values(), F.lit(False).alias("_broken"))
+
+    def _all_lines(self) -> DataFrame:
+        return reduce(DataFrame.union, (self._load(self.spark.read, source) for source in self.sources))
 
     def read(self) -> DataFrame:
-        """The rows, with exactly the declared columns."""
-        return self._load(self.spark.read, self.path)
+        """The rows, with exactly the declared columns. Lines that are not JSON objects are left out."""
+        return _intact(self._all_lines())
 
     def read_required(self) -> DataFrame:
         """Like ``read``, but an input without rows is an error."""
         rows = self.read()
         if rows.isEmpty():
-            raise InputError(f"{self.name} has no rows: {self.path}")
+            raise InputError(f"{self.name} has no rows: {self}")
         return rows
 
-    def read_stream(self) -> DataFrame:
-        """The input as a stream that also picks up files added later."""
-        # The file source takes folders and patterns; braces turn the name of a single file into a pattern.
-        folder, _, leaf = self.path.rpartition("/")
-        is_folder = files.exists(self.spark, f"{self.path}/*")
-        return self._load(self.spark.readStream, self.path if is_folder else f"{folder}/{{{leaf}}}")
+    def read_stream(self, batch_bytes: int | None = None) -> DataFrame:
+        """The input as a stream that also picks up files added later, in batches of about ``batch_bytes``."""
+
+        def follow(source: Source) -> DataFrame:
+            if not files.exists(self.spark, f"{source.path}/*"):
+                # The file source takes folders and patterns; braces turn the name of a single file into a pattern.
+                folder, _, leaf = source.path.rpartition("/")
+                source = source._replace(path=f"{folder}/{{{leaf}}}")
+            limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+            return self._load(self.spark.readStream.options(**limit), source)
+
+        return _intact(reduce(DataFrame.union, map(follow, self.sources)))
 
     @contextmanager
-    def shared(self, prepare: Callable[[DataFrame], DataFrame]) -> Iterator[DataFrame]:
-        """The prepared rows, for several readers. Parquet is read in place; JSON is parsed only once.
+    def shared(self, prepare: Callable[[DataFrame], DataFrame]) -> Iterator[SharedInput]:
+        """The prepared rows and their counts, for several readers. Parquet is read in place; JSON is parsed once.
 
         The parsed rows go to Parquet in the shared folder rather than to a cache: each reader then scans only
         its own columns, and a lost executor takes nothing with it.
         """
-        rows = prepare(self.read())
-        if self.format == "parquet":
-            yield rows
+        if all(source.kind in (TABLE, PARQUET) for source in self.sources):
+            rows = prepare(self.read())
+            yield SharedInput(rows, rows.count(), 0)
             return
+        counts, broken = Observation(), F.col("_broken")
+        figures = F.count_if(~broken).alias("row_count"), F.count_if(broken).alias("broken_lines")
+        rows = prepare(_intact(self._all_lines().observe(counts, *figures)))
         folder = files.NewFolder(self.spark, output_folder(self.spark, None))
         try:
             rows.write.mode("append").parquet(folder.path)
-            yield self.spark.read.schema(rows.schema).parquet(folder.path)
+            yield SharedInput(self.spark.read.schema(rows.schema).parquet(folder.path), **counts.get)
         finally:
             folder.discard()
 
     def has_field(self, field: str) -> bool:
-        """Whether the files carry ``field`` at all. The declared schema would hide its absence as nulls."""
-        if self.format == "parquet":
-            return field in self.spark.read.parquet(self.path).columns
-        lines = self.spark.read.text(self.path)
-        return not lines.where(F.array_contains(F.json_object_keys("value"), field)).isEmpty()
+        """Whether any file carries ``field`` at all. The declared schema would hide its absence as nulls."""
+
+        def carries(source: Source) -> bool:
+            if source.kind == TABLE:
+                return field in StoredTable(self.spark, source.path, self.name).read().columns
+            if source.kind == PARQUET:
+                return field in self.spark.read.parquet(source.path).columns
+            lines = self.spark.read.text(source.path).where(F.col("value").contains(field))
+            return not lines.where(F.array_contains(F.json_object_keys("value"), field)).isEmpty()
+
+        return any(map(carries, self.sources))
+
+
+def _intact(lines: DataFrame) -> DataFrame:
+    return lines.where(~F.col("_broken")).drop("_broken")
+
+
+def find_sources(spark: SparkSession, data_dir: str, name: str) -> tuple[Source, ...]:
+    """All the sources of an input, which may be none."""
+    base, is_log = f"{data_dir}/{name}", name == EVENT_LOG
+    found = []
+    if StoredTable(spark, data_dir, name).exists():
+        found.append(Source(TABLE, data_dir))
+    elif files.exists(spark, f"{base}.parquet"):
+        found.append(Source(PARQUET, f"{base}.parquet"))
+    elif files.exists(spark, f"{base}.jsonl"):
+        found.append(Source(JSON, f"{base}.jsonl", is_log))
+    elif files.exists(spark, f"{base}/[!_.]*"):
+        found.append(Source(JSON, base, is_log))
+    if name in DAILY_FILE_PREFIXES and files.exists(spark, daily_files(data_dir, name)):
+        found.append(Source(JSON, daily_files(data_dir, name), is_log))
+    if is_log and files.exists(spark, f"{data_dir}/{INGESTED_LOG}"):
+        found.append(ingested_log(data_dir))
+    return tuple(found)
+
+
+def ingested_log(folder: str) -> Source:
+    """The events that the ingest job has stored under ``folder``."""
+    return Source(INGESTED, f"{folder.rstrip('/')}/{INGESTED_LOG}", both_spellings=True)
 
 
 def find_input(spark: SparkSession, data_dir: str, name: str) -> Input:
     """Locate an input; it is an error if no file holds it."""
-    table, base = StoredTable(spark, data_dir, name), f"{data_dir}/{name}"
-    if snapshot := table.snapshot():
-        return Input(spark, name, "parquet", f"{table.path}/{snapshot}")
-    if files.exists(spark, f"{base}.parquet"):
-        return Input(spark, name, "parquet", f"{base}.parquet")
-    if files.exists(spark, f"{base}.jsonl"):
-        return Input(spark, name, "json", f"{base}.jsonl")
-    if files.exists(spark, f"{base}/[!_.]*"):
-        return Input(spark, name, "json", base)
-    if name in DAILY_FILE_PREFIXES and files.exists(spark, daily_files(data_dir, name)):
-        return Input(spark, name, "json", daily_files(data_dir, name))
-    if name == "behavior_events" and files.exists(spark, f"{data_dir}/{INGESTED_LOG}"):
-        return Input(spark, name, "json", f"{data_dir}/{INGESTED_LOG}", has_quarantine=True)
-    raise InputError(f"No file of {name} in {data_dir}")
+    sources = find_sources(spark, data_dir, name)
+    if not sources:
+        raise InputError(f"No file of {name} in {data_dir}")
+    return Input(spark, name, sources)
 
 
 def daily_files(data_dir: str, name: str) -> str:
@@ -127,6 +216,16 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_input(spark, data_dir, name) for name in names]
 
 
+def read_current_catalog(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """The catalog stored under ``out_dir`` or, before the first load, the input of that name."""
+    is_stored = StoredTable(spark, out_dir, "job_catalog").exists()
+    return read_input(spark, out_dir if is_stored else data_dir, "job_catalog")
+
+
+def _unescaped(name: Column) -> Column:
+    return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+
+
 def read_import_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines of the import folder: ``file_name``, ``line`` and a ``line_id`` that orders each file.
 
@@ -135,9 +234,12 @@ def read_import_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     if not files.exists(spark, f"{data_dir}/import"):
         return read_input(spark, data_dir, "posting_lines")
-    lines = spark.read.text(f"{data_dir}/import", lineSep="\n", pathGlobFilter="{*.jsonl,part-*}")
-    in_parts = "file_name" in lines.columns
-    name = F.coalesce(F.col("file_name").cast("string"), F.lit("")) if in_parts else F.col("_metadata.file_name")
+    lines = spark.read.text(
+        f"{data_dir}/import", lineSep="\n", pathGlobFilter="{*.jsonl,part-*}", recursiveFileLookup=True
+    )
+    # The name of such a folder is escaped once as a partition value, and once more as part of a URI.
+    folder = _unescaped(_unescaped(F.regexp_substr("_metadata.file_path", F.lit("(?<=/file_name=)[^/]*(?=/[^/]*$)"))))
+    name = F.coalesce(F.replace(folder, F.lit("__HIVE_DEFAULT_PARTITION__")), _unescaped(F.col("_metadata.file_name")))
     place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id())
     return lines.select(place.alias("line_id"), name.alias("file_name"), F.col("value").alias("line"))
 

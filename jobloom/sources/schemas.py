@@ -17,6 +17,9 @@ SESSION_EVENTS = """
     time_on_page_sec int, apply_method string
 """
 
+# The web client's names for fields of the main event log.
+CLIENT_FIELD_NAMES = {"region_sido": "region", "time_on_page_sec": "session_duration"}
+
 EVENT_MESSAGES = "message_id bigint, received_at timestamp_ntz, payload string"
 
 POSTINGS = """

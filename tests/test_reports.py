@@ -47,7 +47,8 @@ def test_the_region_report_replaces_the_last_one_highest_rate_first(spark, odd_d
 
 def test_a_run_can_be_confined_to_one_step(spark, odd_dir, out_dir):
     assert trends.posting_trend_run(spark, odd_dir, out_dir, step="validate").isEmpty()
-    assert summary(out_dir, "posting_trend_run") == {"input_rows": len(ODD_TABLES["postings"]), "reports": {}}
+    counted = {"input_rows": len(ODD_TABLES["postings"]), "broken_lines": 0}
+    assert summary(out_dir, "posting_trend_run") == counted | {"reports": {}}
     assert rows_of(trends.posting_trend_run(spark, odd_dir, out_dir, step="2"), "step") == [(2,)]
     assert [folder.name for folder in Path(out_dir, "reports").iterdir()] == ["top_skills"]
     with pytest.raises(ValueError, match="all, validate, 1"):
@@ -78,7 +79,8 @@ def test_the_gate_records_counts_and_names_the_empty_input(spark, daily_files, o
 def test_the_nightly_run_stops_at_an_empty_input(spark, make_data, out_dir):
     with pytest.raises(InputError, match="Empty input: events"):
         nightly.daily_analysis_run(spark, make_data(behavior_events=[], postings=[{}]), out_dir)
-    assert summary(out_dir, "daily_analysis_run") == {"input_rows": {"postings": 1, "events": 0}, "tasks": {}}
+    counted = {"input_rows": {"postings": 1, "events": 0}, "broken_lines": {"postings": 0, "events": 0}}
+    assert summary(out_dir, "daily_analysis_run") == counted | {"tasks": {}}
 
 
 def test_the_nightly_run_retries_a_failing_task_and_finishes_the_others(spark, daily_files, out_dir, monkeypatch):
