@@ -4,8 +4,12 @@ Kafka needs Spark's ``spark-sql-kafka`` connector on the class path. Further opt
 topic, as in ``kafka://host:port/topic?maxOffsetsPerTrigger=100000&kafka.security.protocol=SSL``.
 """
 
+from collections import Counter
+from collections.abc import Iterator
 from urllib.parse import parse_qsl
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,16 +37,31 @@ def kafka_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def subscribe(spark: SparkSession, topic: str, start: str) -> DataFrame:
+def _places_in_split(splits: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Number the lines of each file split. Streams offer no increasing id, and a task reads its splits in order."""
+    seen: Counter[int] = Counter()
+    for batch in splits:
+        keys, places = batch.to_numpy(), np.empty(len(batch), np.int64)
+        for key, first, count in zip(*np.unique(keys, return_index=True, return_counts=True)):
+            places[first : first + count] = seen[key] + np.arange(count)
+            seen[key] += count
+        yield pa.array(places)
+
+
+def subscribe(spark: SparkSession, topic: str, start: str, batch_bytes: int | None = None) -> DataFrame:
     """The stream of a topic's messages: ``message_id``, ``received_at`` and ``payload``.
 
-    A Kafka subscription without a checkpoint begins at ``start``, earliest or latest. Lines of a folder have no id.
+    A Kafka subscription without a checkpoint begins at ``start``, earliest or latest. A folder is read in batches of
+    about ``batch_bytes``, and the id of a line comes from its file and its place there.
     """
     if topic.startswith(_KAFKA):
         options = {"startingOffsets": start} | kafka_options(topic, "subscribe")
         return kafka_messages(spark.readStream.load(format="kafka", **options))
-    return spark.readStream.text(topic).select(
-        F.lit(None).cast("long").alias("message_id"),
+    split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start")
+    place = F.arrow_udf(_places_in_split, "long").asNondeterministic()(split)
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.options(**limit).text(topic).select(
+        F.xxhash64(split, place).alias("message_id"),
         utc_wall_clock("_metadata.file_modification_time").alias("received_at"),
         F.col("value").alias("payload"),
     )

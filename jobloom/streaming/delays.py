@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobloom.functions.numeric import total
-from jobloom.functions.times import duration_seconds, plus_seconds, seconds_between, slot_start
-from jobloom.operators.joins import measured_lookup_join
+from jobloom.functions.times import plus_seconds, seconds_between, slot_start
 from jobloom.operators.statistics import nearest_rank_percentiles
 from jobloom.session import materialize
 from jobloom.sources.inputs import read_input
@@ -18,36 +17,31 @@ from jobloom.streaming.windows import WATERMARK, WINDOW_SECONDS
 CANDIDATE_WATERMARKS = (30, 60, 120)
 
 
-def _seconds_by_type(timings: DataFrame, *figures: Column) -> DataFrame:
-    """Count, mean, exact median and 95th percentile, extremes and further ``figures`` of ``seconds`` per type."""
+def delays_by_type(messages: DataFrame) -> DataFrame:
+    """The seconds from an event to its arrival, per type: count, mean, exact median and 95th percentile, extremes."""
     # A struct as the key lets the null type take part in the join like any other.
-    timings = materialize(timings.select("message_id", F.struct("event_type").alias("kind"), "seconds"))
+    kind, seconds = F.struct("event_type").alias("kind"), seconds_between("event_time", "arrived_at").alias("seconds")
+    timings = materialize(timed_events(messages).select("message_id", kind, seconds))
     moments = timings.groupBy("kind").agg(
         F.count("*").alias("message_count"),
         F.avg("seconds").alias("mean"),
         F.min("seconds").alias("min"),
         F.max("seconds").alias("max"),
-        F.struct(*figures).alias("further"),
     )
     summary = moments.join(nearest_rank_percentiles(timings, "kind", "seconds", "message_id", (50, 95)), "kind")
     in_seconds = [F.col(name).alias(f"{name}_seconds") for name in ("mean", "p50", "p95", "min", "max")]
-    return summary.select("kind.event_type", "message_count", *in_seconds, "further.*")
-
-
-def delays_by_type(messages: DataFrame) -> DataFrame:
-    """The seconds from an event to its arrival, summed up per event type."""
-    return _seconds_by_type(timed_events(messages).withColumn("seconds", seconds_between("event_time", "arrived_at")))
+    return summary.select("kind.event_type", "message_count", *in_seconds)
 
 
 def _in_slots(messages: DataFrame) -> DataFrame:
     """The timed events with the start of the ``trigger`` slot in which they arrive, and their ``window_end``."""
     window_end = plus_seconds(slot_start("event_time", WINDOW_SECONDS), WINDOW_SECONDS).alias("window_end")
     trigger = slot_start("arrived_at", TRIGGER_SECONDS).alias("trigger")
-    return timed_events(messages).select("message_id", "event_type", "event_time", "arrived_at", trigger, window_end)
+    return timed_events(messages).select("event_time", trigger, window_end)
 
 
 def _greatest_before(rows: DataFrame, slot: Column, value: Column) -> DataFrame:
-    """Per ``slot``, in seconds: the greatest ``value`` ``within`` it, and the greatest of all slots ``before``.
+    """Per ``slot``, in seconds: the greatest ``value`` of all slots ``before`` it.
 
     The running maximum is taken within each day and over the days, so that no task holds more than a day's
     slots or the list of days.
@@ -56,29 +50,7 @@ def _greatest_before(rows: DataFrame, slot: Column, value: Column) -> DataFrame:
     slots = rows.groupBy(slot.alias("slot"), F.floor(slot / 86_400).alias("day")).agg(F.max(value).alias("within"))
     days = slots.groupBy("day").agg(F.max(F.max("within")).over(earlier.orderBy("day")).alias("before_day"))
     same_day = F.max("within").over(earlier.partitionBy("day").orderBy("slot"))
-    return slots.join(days, "day").select("slot", "within", F.greatest(same_day, "before_day").alias("before"))
-
-
-def emission_latencies(messages: DataFrame, watermark_seconds: int) -> DataFrame:
-    """The seconds from a message's arrival until the live job stores its window, summed up per event type.
-
-    The first trigger to see an event time past the window's end plus the watermark closes the window, and the
-    trigger after it emits it. Late messages and those whose window is still open have no latency. ``over_bound``
-    counts the messages that wait longer than window, watermark and two triggers, as happens when traffic pauses.
-    """
-    events = materialize(_in_slots(messages))
-    closed_up_to = slot_start(plus_seconds("event_time", -watermark_seconds), WINDOW_SECONDS).alias("window_end")
-    marks = events.select(closed_up_to, "trigger").unionByName(events.select("window_end"), allowMissingColumns=True)
-    # The earliest trigger to close a window or any later one is a running maximum, once both are negated.
-    first_closer = _greatest_before(marks, -F.unix_seconds("window_end"), -F.unix_seconds("trigger"))
-    closings = first_closer.select(
-        F.timestamp_seconds(-F.col("slot")).alias("window_end"),
-        F.timestamp_seconds(-F.greatest("within", "before")).alias("closed_by"),
-    )
-    counted = measured_lookup_join(events, materialize(closings), ["window_end"]).where("trigger <= closed_by")
-    waited = seconds_between("arrived_at", plus_seconds("closed_by", 2 * TRIGGER_SECONDS))
-    over_bound = F.count_if(F.col("seconds") > WINDOW_SECONDS + watermark_seconds + 2 * TRIGGER_SECONDS)
-    return _seconds_by_type(counted.withColumn("seconds", waited), over_bound.alias("over_bound"))
+    return slots.join(days, "day").select("slot", F.greatest(same_day, "before_day").alias("before"))
 
 
 def watermark_losses(messages: DataFrame, watermarks: Sequence[int] = CANDIDATE_WATERMARKS) -> DataFrame:
@@ -108,8 +80,3 @@ def delivery_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def watermark_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events the realtime job would lose under a watermark of 30, 60 or 120 seconds."""
     return watermark_losses(read_input(spark, data_dir, "event_messages"))
-
-
-def window_emission_latency(spark: SparkSession, data_dir: str, watermark: str = WATERMARK) -> DataFrame:
-    """How long messages would wait, under ``watermark``, until the realtime job stores their window."""
-    return emission_latencies(read_input(spark, data_dir, "event_messages"), duration_seconds(watermark))

@@ -87,53 +87,37 @@ FROM counted WHERE window_end <= (SELECT max(event_time) FROM timed) - INTERVAL
 REALTIME_EVENT_STATS_SQL = f"WITH {TIMED_EVENTS}, counted AS (FROM timed) {_CLOSED_COUNTS}"
 
 
-def _with_seen(slot: str, lag: int) -> str:
-    """The events with the greatest event time ``seen`` up to ``lag`` arrival slots before their own."""
+def _with_seen(slot: str) -> str:
+    """The events with the greatest event time ``seen`` in the arrival slots before their own."""
     return f"""
     FROM (SELECT *, time_bucket(INTERVAL {slot}, received_at) AS slot FROM timed)
     JOIN (SELECT time_bucket(INTERVAL {slot}, received_at) AS slot,
-                 max(max(event_time)) OVER (ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING AND {lag} PRECEDING) AS seen
+                 max(max(event_time)) OVER (ORDER BY slot ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
           FROM timed GROUP BY slot) USING (slot)
     """
 
 
-# Spark drops late rows by the watermark of the batch before, which in turn knows only the batches before it.
 STREAM_LATE_EVENT_DROP_SQL = f"""
 WITH {TIMED_EVENTS},
-counted AS ({_with_seen("30 MINUTES", 2)} WHERE seen IS NULL OR window_end > seen - INTERVAL 60 SECONDS)
+counted AS ({_with_seen("30 MINUTES")} WHERE seen IS NULL OR window_end > seen - INTERVAL 60 SECONDS)
 {_CLOSED_COUNTS}
 """
 
 WATERMARK_LOSS_REPORT_SQL = f"""
-WITH {TIMED_EVENTS}, arrivals AS ({_with_seen("30 SECONDS", 1)})
+WITH {TIMED_EVENTS}, arrivals AS ({_with_seen("30 SECONDS")})
 SELECT watermark_seconds, count(message_id) AS message_count,
        {tally("window_end <= seen - to_seconds(watermark_seconds)")} AS late_count,
        late_count / nullif(message_count, 0) AS late_share
 FROM unnest([30, 60, 120]) AS candidates(watermark_seconds) LEFT JOIN arrivals ON true GROUP BY watermark_seconds
 """
 
-_SUMMARY = """
-event_type, count(*) AS message_count, avg(waited) AS mean_seconds,
-list(waited ORDER BY waited)[ceil(50 * count(*) / 100)::BIGINT] AS p50_seconds,
-list(waited ORDER BY waited)[ceil(95 * count(*) / 100)::BIGINT] AS p95_seconds,
-min(waited) AS min_seconds, max(waited) AS max_seconds
-"""
-
 DELIVERY_DELAY_SUMMARY_SQL = f"""
-WITH {TIMED_EVENTS} SELECT {_SUMMARY} FROM (SELECT event_type, delay AS waited FROM timed) GROUP BY event_type
-"""
-
-WINDOW_EMISSION_LATENCY_SQL = f"""
-WITH {TIMED_EVENTS},
-closings AS (
-    SELECT window_end, time_bucket(INTERVAL 30 SECONDS, min(received_at)) AS closed_by
-    FROM (SELECT DISTINCT window_end FROM timed)
-    JOIN (SELECT received_at, event_time FROM timed) ON event_time >= window_end + INTERVAL 60 SECONDS
-    GROUP BY window_end)
-SELECT {_SUMMARY}, {tally("waited > 150")} AS over_bound
-FROM (SELECT event_type, (epoch_us(closed_by) - epoch_us(received_at)) / 1e6 + 60 AS waited
-      FROM timed JOIN closings USING (window_end) WHERE received_at < closed_by + INTERVAL 30 SECONDS)
-GROUP BY event_type
+WITH {TIMED_EVENTS}
+SELECT event_type, count(*) AS message_count, avg(delay) AS mean_seconds,
+       list(delay ORDER BY delay)[ceil(50 * count(*) / 100)::BIGINT] AS p50_seconds,
+       list(delay ORDER BY delay)[ceil(95 * count(*) / 100)::BIGINT] AS p95_seconds,
+       min(delay) AS min_seconds, max(delay) AS max_seconds
+FROM timed GROUP BY event_type
 """
 
 STREAM_VIEW_COUNTER_SQL = f"""

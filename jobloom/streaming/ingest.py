@@ -14,13 +14,14 @@ from jobloom.functions.events import APPLY, BOOKMARK, VIEW
 from jobloom.functions.ids import stable_id
 from jobloom.functions.json_values import as_boolean, as_int, as_number, as_string, is_missing, member, string_at
 from jobloom.functions.text import date_prefix, is_filled, trimmed
-from jobloom.functions.times import duration_seconds, is_iso_date_or_time, utc_instant
-from jobloom.operators.copies import thin_out_copies
+from jobloom.functions.times import is_iso_date_or_time, utc_date, utc_instant
+from jobloom.operators.merge import absent_from
 from jobloom.operators.parsing import computed_once
-from jobloom.session import output_folder
+from jobloom.session import materialize, output_folder
+from jobloom.sources import files
 from jobloom.sources.inputs import INGESTED_LOG, QUARANTINED, STORED
 from jobloom.streaming.messages import EVENT_COLUMNS, decoded, first_problem, with_event
-from jobloom.streaming.runtime import STATE_ON_DISK, message_stream, run_streams
+from jobloom.streaming.runtime import message_stream, run_streams
 
 # The keys that every logged event must have as strings, in the order in which they are checked.
 REQUIRED_KEYS = ("event_id", "timestamp", "session_id", "user_id", "event_type")
@@ -40,8 +41,7 @@ _ACTIVITY_FIELDS = {
     "meta": as_string,
 }
 
-RESEND_HORIZON = "7 days"
-
+_DECODED_PARTITIONS = ["outcome", "day"]
 _QUARANTINE_COLUMNS = ("message_id", "received_at", "payload", "reason")
 
 
@@ -102,7 +102,7 @@ def _append_to_table(rows: DataFrame, out_dir: str, name: str, live: bool) -> Da
     """Stream ``rows`` into the Parquet table ``out_dir/name``, and return those that it holds as stored."""
     spark, path = rows.sparkSession, f"{out_dir}/{name}"
     writer = rows.writeStream.format("parquet").partitionBy("outcome").option("path", path)
-    run_streams(spark, {name: writer}, out_dir, live, STATE_ON_DISK)
+    run_streams(spark, {name: writer}, out_dir, live)
     return spark.read.schema(rows.schema).parquet(path).where(F.col("outcome") == STORED)
 
 
@@ -153,27 +153,34 @@ def activity_log_load(
     return _append_to_table(rows, output_folder(spark, out_dir), "activity_log", live).select(*columns)
 
 
+def _append_new(batch: DataFrame, path: str) -> None:
+    """Add the distinct rows of ``batch`` that the table lacks. Only the stored days that it touches are read.
+
+    A batch that failed half way, or is repeated, thus adds just what is missing.
+    """
+    spark, rows = batch.sparkSession, materialize(batch.distinct())
+    # The calendar bounds this list, however many rows there are.
+    touched = rows.select(*_DECODED_PARTITIONS).distinct().collect()
+    folders = [f"{path}/outcome={outcome}/day={day}" for outcome, day in touched]
+    if known := [folder for folder in folders if files.exists(spark, folder)]:
+        rows = absent_from(rows, spark.read.schema(rows.schema).option("basePath", path).parquet(*known), rows.columns)
+    rows.hint("rebalance", *_DECODED_PARTITIONS).write.parquet(path, "append", _DECODED_PARTITIONS)
+
+
 def stream_event_decode(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    resend_horizon: str = RESEND_HORIZON,
-    topic: str | None = None,
-    live: bool = False,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, topic: str | None = None, live: bool = False
 ) -> DataFrame:
-    """Decode messages into the typed event table, storing an event that is resent within the horizon once.
+    """Decode messages into the typed event table, storing each event once, however late or often it is sent.
 
-    The horizon runs on arrival time and not on event time. That bounds the state just as well, and an event
-    is never lost for having been delayed.
+    The table is partitioned by ``day``, counted from 1970: that of the event, or of arrival for a rejected message.
     """
+    out_dir = output_folder(spark, out_dir)
+    path = f"{out_dir}/decoded_events"
     checks = {"missing_event_id": F.col("event_id").isNotNull(), "bad_timestamp": F.col("event_time").isNotNull()}
     checked = computed_once(decoded(message_stream(spark, data_dir, topic)), reason=first_problem(checks))
-    arrivals = checked.select(*_by_outcome(EVENT_COLUMNS), utc_instant("received_at").alias("arrived_at"))
-    identity = [*EVENT_COLUMNS, *_QUARANTINE_COLUMNS]
-    rows = (
-        thin_out_copies(arrivals, identity)
-        .withWatermark("arrived_at", f"{duration_seconds(resend_horizon)} seconds")
-        .dropDuplicatesWithinWatermark(identity)
-        .drop("arrived_at")
-    )
-    return _append_to_table(rows, output_folder(spark, out_dir), "decoded_events", live).select(*EVENT_COLUMNS)
+    moment = F.when(_accepted(), F.col("event_time")).otherwise(utc_instant("received_at"))
+    day = F.coalesce(F.unix_date(utc_date(moment)), F.lit(0)).alias("day")
+    rows = checked.select(*_by_outcome(EVENT_COLUMNS), day)
+    writer = rows.writeStream.foreachBatch(lambda batch, _: _append_new(batch, path))
+    run_streams(spark, {"decoded_events": writer}, out_dir, live)
+    return spark.read.schema(rows.schema).parquet(path).where(F.col("outcome") == STORED).select(*EVENT_COLUMNS)

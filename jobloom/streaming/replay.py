@@ -1,5 +1,7 @@
 """Replaying archived messages through the window counts in the order in which they arrived."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,23 +10,17 @@ from jobloom.session import output_folder
 from jobloom.sources import files
 from jobloom.sources.inputs import read_input
 from jobloom.streaming.messages import timed_events
-from jobloom.streaming.runtime import run_streams
+from jobloom.streaming.runtime import driven_stream
 from jobloom.streaming.windows import COUNTED_COLUMNS, WATERMARK, closed_window_counts
 
 REPLAY_BATCH = "30m"
 
-# Closed windows go out with the next batch anyway, so only the last batch needs one without data after it.
-_NO_IDLE_BATCH = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
 
-def _waiting_slots(events: DataFrame, folder: str, batch: str) -> list[int]:
-    """Split the events by slot of arrival, unless an earlier run has, and list the slots that still wait."""
-    spark = events.sparkSession
-    if not files.exists(spark, f"{folder}/arrived"):
-        slot = F.unix_seconds(slot_start("arrived_at", duration_seconds(batch))).alias("slot")
-        events.select(*COUNTED_COLUMNS, slot).write.mode("overwrite").partitionBy("slot").parquet(f"{folder}/waiting")
-        files.write_text(spark, f"{folder}/arrived/_STARTED", "")
-    return sorted(int(path.rpartition("=")[2]) for path in files.glob(spark, f"{folder}/waiting/slot=*"))
+def _stage_by_slot(events: DataFrame, folder: str, batch: str) -> list[int]:
+    """Write the events into one subfolder per slot of arrival, and list the slots, oldest first."""
+    slot = F.unix_seconds(slot_start("arrived_at", duration_seconds(batch))).alias("slot")
+    events.select("message_id", *COUNTED_COLUMNS, slot).write.parquet(folder, "append", "slot")
+    return sorted(int(path.rpartition("=")[2]) for path in files.glob(events.sparkSession, f"{folder}/slot=*"))
 
 
 def stream_late_event_drop(
@@ -37,21 +33,25 @@ def stream_late_event_drop(
     """Replay archived messages in order of arrival, one ``batch`` of clock time after the other.
 
     Unlike a backlog read at once, this drops the events that came behind the watermark, as the live job does.
-    A slot is delivered as a whole folder, so a burst is still read by many tasks. The query restarts from its
-    checkpoint for every slot, and a stopped replay goes on where it was.
+    A slot is delivered as a whole folder, so a burst is still read by many tasks. Each run delivers the messages
+    that no run before it has, so a stopped replay goes on where it was and a grown archive is caught up with.
     """
-    out_dir = output_folder(spark, out_dir)
-    folder = f"{out_dir}/replay"
+    out_dir, run = output_folder(spark, out_dir), uuid.uuid4().hex
+    arrived, windows = f"{out_dir}/replay/arrived", f"{out_dir}/replay/windows"
+    files.write_text(spark, f"{arrived}/_STARTED", "")
     events = timed_events(read_input(spark, data_dir, "event_messages"))
-    slots = _waiting_slots(events, folder, batch)
-
-    reader = spark.readStream.schema(events.select(*COUNTED_COLUMNS).schema).option("recursiveFileLookup", True)
-    closed = closed_window_counts(reader.parquet(f"{folder}/arrived"), watermark)
-    writers = {"replay": closed.writeStream.format("parquet").option("path", f"{folder}/windows")}
-    for slot in slots:
-        # Whatever has arrived, in this run or a stopped one, is worked off before the next slot comes.
-        if files.exists(spark, f"{folder}/arrived/slot*"):
-            run_streams(spark, writers, out_dir, settings=_NO_IDLE_BATCH)
-        files.rename(spark, f"{folder}/waiting/slot={slot}", f"{folder}/arrived/slot{slot}")
-    run_streams(spark, writers, out_dir)
-    return spark.read.schema(closed.schema).parquet(f"{folder}/windows")
+    source = {"format": "parquet", "schema": events.select("message_id", *COUNTED_COLUMNS).schema}
+    delivered = spark.read.load(arrived, **source, recursiveFileLookup=True)
+    closed = closed_window_counts(spark.readStream.load(arrived, **source, recursiveFileLookup=True), watermark)
+
+    waiting = files.NewFolder(spark, f"{out_dir}/replay/waiting-{run}")
+    try:
+        slots = _stage_by_slot(events.join(delivered, "message_id", "left_anti"), waiting.path, batch)
+        writer = closed.writeStream.format("parquet").option("path", windows)
+        with driven_stream(spark, "replay", writer, out_dir) as work_off:
+            for slot in slots:
+                work_off()
+                files.rename(spark, f"{waiting.path}/slot={slot}", f"{arrived}/slot{slot}-{run}")
+    finally:
+        waiting.discard()
+    return spark.read.schema(closed.schema).parquet(windows)

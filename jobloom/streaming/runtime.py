@@ -1,7 +1,7 @@
 """Starting streaming queries and waiting for them."""
 
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from jobloom.sources.outputs import write_summary
 from jobloom.sources.topics import subscribe
 
 TRIGGER_SECONDS = 30
+BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 CLOCK_LEAD_SECONDS = 720_000 * 86_400
 
 # For state that grows with the events: it lies on the executors' disks, and a batch uploads only its changes.
@@ -28,9 +29,22 @@ _POLL_SECONDS = 1
 _STARTING = threading.Lock()
 
 
-def message_stream(spark: SparkSession, data_dir: str, topic: str | None, start: str = "earliest") -> DataFrame:
-    """Event messages from ``topic`` or, without one, from the input ``event_messages``."""
-    return subscribe(spark, topic, start) if topic else find_input(spark, data_dir, "event_messages").read_stream()
+def backlog_batch_bytes(spark: SparkSession) -> int:
+    """How much of a backlog one batch should take, in jobs whose result does not depend on batching."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
+def message_stream(
+    spark: SparkSession, data_dir: str, topic: str | None, start: str = "earliest", at_once: bool = False
+) -> DataFrame:
+    """Event messages from ``topic`` or, without one, from the input ``event_messages``.
+
+    A backlog of files comes in bounded batches, so that progress is saved, unless it is wanted ``at_once``.
+    """
+    batch_bytes = None if at_once else backlog_batch_bytes(spark)
+    if topic:
+        return subscribe(spark, topic, start, batch_bytes)
+    return find_input(spark, data_dir, "event_messages").read_stream(batch_bytes)
 
 
 def with_stream_clock(events: DataFrame, time: str, clock: str, watermark: str) -> DataFrame:
@@ -65,6 +79,33 @@ def _recent_figures(query: StreamingQuery) -> dict:
     }
 
 
+def _start(
+    spark: SparkSession, name: str, writer: DataStreamWriter, out_dir: str, settings: dict[str, str] | None = None
+) -> StreamingQuery:
+    """The number of state partitions never adapts during the life of a checkpoint, so it follows the cores."""
+    settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} | (settings or {})
+    with _STARTING, _defaults(spark, settings):
+        return writer.start(checkpointLocation=f"{out_dir}/checkpoints/{name}")
+
+
+@contextmanager
+def driven_stream(spark: SparkSession, name: str, writer: DataStreamWriter, out_dir: str) -> Iterator[Callable]:
+    """Run one query while the caller feeds it. The function given waits until all input so far is worked off."""
+
+    def work_off() -> None:
+        # The first call may be answered by a look at the source that began before the latest delivery.
+        query.processAllAvailable()
+        query.processAllAvailable()
+
+    query = _start(spark, name, writer, out_dir)
+    try:
+        yield work_off
+        work_off()
+        write_summary(spark, out_dir, f"stream_{name}", _recent_figures(query))
+    finally:
+        query.stop()
+
+
 def run_streams(
     spark: SparkSession,
     writers: dict[str, DataStreamWriter],
@@ -75,15 +116,12 @@ def run_streams(
     """Run each writer with its own checkpoint: ``live`` side by side until one stops, else in turn until drained.
 
     The first failure stops the other queries and is raised. The session's own settings go before ``settings``.
-    The number of state partitions never adapts during the life of a checkpoint, so by default it follows the cores.
     """
-    settings = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} | (settings or {})
     trigger = {"processingTime": f"{TRIGGER_SECONDS} seconds"} if live else {"availableNow": True}
     queries: list[StreamingQuery] = []
     try:
         for name, writer in writers.items():
-            with _STARTING, _defaults(spark, settings):
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{out_dir}/checkpoints/{name}"))
+            queries.append(_start(spark, name, writer.trigger(**trigger), out_dir, settings))
             if not live:
                 queries[-1].awaitTermination()
         while not any(query.awaitTermination(_POLL_SECONDS) for query in queries):

@@ -1,32 +1,42 @@
 """Following views as they are logged: the view counter of each posting, and the applies that views lead to."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.events import APPLY, VIEW, is_type
-from jobloom.functions.times import iso_instant, plus_seconds, seconds_between, utc_date
+from jobloom.functions.times import duration_seconds, iso_instant, plus_seconds, seconds_between, utc_date
 from jobloom.operators.copies import thin_out_copies
 from jobloom.operators.parsing import computed_once
 from jobloom.session import output_folder
-from jobloom.sources import files
 from jobloom.sources.inputs import find_input, read_input
-from jobloom.streaming.runtime import STATE_ON_DISK, run_streams, running_stream_id, with_stream_clock
+from jobloom.sources.stored import StoredTable
+from jobloom.streaming.runtime import (
+    STATE_ON_DISK,
+    backlog_batch_bytes,
+    run_streams,
+    running_stream_id,
+    with_stream_clock,
+)
 from jobloom.streaming.view_table import ViewTable
 
 # An apply belongs to a view from a minute before it, since clocks differ, until 24 hours after it.
 APPLY_LEAD_SECONDS = 60
 APPLY_DEADLINE_SECONDS = 24 * 3600
 LOG_LATENESS = "4 days"
+# The views of one id and day are dealt into this many lanes, and an apply looks in each.
+VIEW_LANES = 4
+
 
-# Up to this much of the log, the waiting events fit the executors' heaps.
-IN_MEMORY_BYTES_PER_CORE = 64 * 1024 * 1024
+def _with_event_time(events: DataFrame, *event_types: str) -> DataFrame:
+    rows = events.where(is_type(*event_types) & F.col("view_id").isNotNull())
+    return computed_once(rows, event_time=iso_instant(F.col("timestamp"))).where(F.col("event_time").isNotNull())
 
 
 def _timed_events(events: DataFrame, event_type: str, lateness: str, *columns: str) -> DataFrame:
     """The stream of one type's ``view_id``, ``event_time`` and ``columns``, with its watermarked ``clock``."""
-    rows = events.where(is_type(event_type) & F.col("view_id").isNotNull())
-    timed = computed_once(rows, event_time=iso_instant(F.col("timestamp"))).where(F.col("event_time").isNotNull())
-    identity = ["view_id", "event_time", *columns]
+    timed, identity = _with_event_time(events, event_type), ["view_id", "event_time", *columns]
     return with_stream_clock(thin_out_copies(timed.select(*identity), identity), "event_time", "clock", lateness)
 
 
@@ -34,19 +44,21 @@ def view_apply_matches(events: DataFrame, lateness: str = LOG_LATENESS) -> DataF
     """The stream of applies joined to their views, whichever comes first, with the seconds between them.
 
     Resent applies are dropped before the join and the matches of resent views after it, so copies never
-    multiply, and the views, which are most of the log, are shuffled and held only once. The view's day is part
-    of the join key, which splits an id that a broken client keeps reusing. The time range and the watermark let
+    multiply, and the views, which are most of the log, are shuffled and held only once. The view's day and lane are
+    part of the join key, which splits an id that a broken client keeps reusing. The time range and the watermark let
     Spark forget an event once no partner delayed by up to ``lateness`` can match it.
     """
-    views = _timed_events(events, VIEW, lateness).withColumn("view_day", utc_date("event_time"))
+    place = {"view_day": utc_date("event_time"), "lane": F.pmod(F.hash("event_time"), F.lit(VIEW_LANES))}
+    views = _timed_events(events, VIEW, lateness).withColumns(place)
     earliest = plus_seconds("event_time", -APPLY_DEADLINE_SECONDS)
     latest = plus_seconds("event_time", APPLY_LEAD_SECONDS)
     applies = _timed_events(events, APPLY, lateness, "event_id").dropDuplicates()
     applies = applies.withColumn("view_day", F.explode(F.sequence(utc_date(earliest), utc_date(latest))))
+    applies = applies.withColumn("lane", F.explode(F.lit(list(range(VIEW_LANES)))))
     # The deadline is added in two unequal parts. A whole day would be a calendar day, which daylight saving can
     # shorten, and two equal parts would count as one when Spark works out how long to keep a view.
     belongs = F.expr(
-        f"""view.view_id = apply.view_id AND view.view_day = apply.view_day
+        f"""view.view_id = apply.view_id AND view.view_day = apply.view_day AND view.lane = apply.lane
         AND apply.clock >= view.clock - INTERVAL {APPLY_LEAD_SECONDS} SECONDS
         AND apply.clock <= view.clock + INTERVAL {APPLY_DEADLINE_SECONDS - 1} SECONDS + INTERVAL 1 SECOND"""
     )
@@ -61,13 +73,28 @@ def view_apply_matches(events: DataFrame, lateness: str = LOG_LATENESS) -> DataF
     return distinct.withColumn("seconds_to_apply", seconds_between("viewed_at", "applied_at"))
 
 
+def _set_aside_late(progress: StoredTable, lateness: str, path: str, batch: DataFrame, batch_id: int) -> None:
+    """Store the events of ``batch`` that lie more than ``lateness`` behind the newest of all batches before it."""
+    name = f"{running_stream_id(batch.sparkSession)}-{batch_id}"
+    if progress.tag() == name:
+        return
+    times = batch.select("event_time")
+    if progress.exists():
+        late = batch.where(plus_seconds("event_time", duration_seconds(lateness)) <= progress.read().scalar())
+        if not late.isEmpty():
+            late.write.parquet(f"{path}/batch={name}", "overwrite")
+        times = times.union(progress.read())
+    progress.replace(times.agg(F.max("event_time").alias("event_time")), tag=name)
+
+
 def stream_view_counter(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, live: bool = False
 ) -> DataFrame:
     """Keep each catalog posting's view counter up to date from the growing event log."""
     out_dir = output_folder(spark, out_dir)
     table = ViewTable(spark, out_dir)
-    views = find_input(spark, data_dir, "behavior_events").read_stream().where(is_type(VIEW)).select("job_id")
+    events = find_input(spark, data_dir, "behavior_events").read_stream(backlog_batch_bytes(spark))
+    views = events.where(is_type(VIEW)).select("job_id")
     counting = views.writeStream.foreachBatch(lambda batch, number: table.add(batch, running_stream_id(spark), number))
     run_streams(spark, {"view_counters": counting}, out_dir, live)
     counters = read_input(spark, data_dir, "job_catalog").join(table.read(), "id", "left").fillna({"added_views": 0})
@@ -79,13 +106,17 @@ def stream_view_apply_match(
 ) -> DataFrame:
     """Append each apply, matched to its view as both arrive, to a stored table.
 
-    Waiting events are kept on disk. Only a one-off run, whose log cannot grow, holds them in memory if they fit.
+    Waiting events are kept on disk, unless the session names another state store. Views and applies that come more
+    than ``lateness`` behind the log may find their partner forgotten, so they are set aside in ``late_events``.
     """
-    log, cores = find_input(spark, data_dir, "behavior_events"), spark.sparkContext.defaultParallelism
-    fits_memory = not (out_dir or live) and files.total_bytes(spark, log.path) <= cores * IN_MEMORY_BYTES_PER_CORE
-    out_dir = output_folder(spark, out_dir)
+    log, out_dir = find_input(spark, data_dir, "behavior_events"), output_folder(spark, out_dir)
     path = f"{out_dir}/view_apply_matches"
     matches = view_apply_matches(log.read_stream(), lateness)
-    writers = {"view_apply_matches": matches.writeStream.format("parquet").option("path", path)}
-    run_streams(spark, writers, out_dir, live, None if fits_memory else STATE_ON_DISK)
+    progress = StoredTable(spark, out_dir, "newest_event")
+    set_aside = partial(_set_aside_late, progress, lateness, f"{out_dir}/late_events")
+    writers = {
+        "view_apply_matches": matches.writeStream.format("parquet").option("path", path),
+        "late_events": _with_event_time(log.read_stream(), VIEW, APPLY).writeStream.foreachBatch(set_aside),
+    }
+    run_streams(spark, writers, out_dir, live, STATE_ON_DISK)
     return spark.read.schema(matches.schema).parquet(path)

@@ -1,75 +1,60 @@
 """The stored table of event counts per window."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.functions.times import utc_date, utc_now
+from jobloom.functions.times import utc_now
 from jobloom.operators.merge import upsert
 from jobloom.operators.ranking import first_per_group
-from jobloom.sources import files
-from jobloom.sources.outputs import small_frame
+from jobloom.sources.stored import PartitionedTable
 
 WINDOW_KEY = ["window_start", "event_type", "is_ai_recommended"]
 WINDOW_COLUMNS = ("window_start", "window_end", "event_type", "is_ai_recommended", "event_count")
 
 _SCHEMA = """
     window_start timestamp, window_end timestamp, event_type string, is_ai_recommended boolean,
-    event_count bigint, loaded_at timestamp_ntz, window_date date
+    event_count bigint, loaded_at timestamp_ntz
 """
 
 
+def _hour() -> Column:
+    return F.floor(F.unix_seconds("window_start") / 3600).alias("hour")
+
+
+def _stamped(counts: DataFrame) -> DataFrame:
+    return counts.select(*WINDOW_COLUMNS, utc_now().alias("loaded_at"))
+
+
 class WindowTable:
-    """Counts by ``WINDOW_KEY``, partitioned by day so that a change rewrites only the days that it touches.
+    """Counts by ``WINDOW_KEY``. A change rewrites only the hours that it touches, and a failed one changes nothing.
 
     A null type or flag is a key value like any other.
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self.spark = spark
-        self.path = f"{out_dir}/realtime_event_stats"
-
-    def exists(self) -> bool:
-        return files.exists(self.spark, f"{self.path}/window_date=*")
+        self._hours = PartitionedTable(spark, out_dir, "realtime_event_stats", _SCHEMA, "hour")
 
     def read(self) -> DataFrame:
         """All stored rows, with the time at which each was loaded."""
-        if not self.exists():
-            return small_frame(self.spark, [], _SCHEMA)
-        return self.spark.read.schema(_SCHEMA).parquet(self.path)
+        return self._hours.read()
 
     def append(self, counts: DataFrame) -> None:
         """Add rows without looking at their keys, as a bulk import does."""
-        self._stamped(counts).write.mode("append").partitionBy("window_date").parquet(self.path)
+        self._hours.write(_stamped(counts).select("*", _hour()), append=True)
 
     def upsert(self, counts: DataFrame) -> None:
         """Insert new keys and overwrite the count of stored ones. ``counts`` are read twice."""
-        fresh = self._stamped(counts)
-        days = self._days(fresh)
-        if days:
-            stored = self.read().where(F.col("window_date").isin(days))
-            self._replace_days(upsert(stored, fresh, WINDOW_KEY, ["event_count", "loaded_at"]).drop("action"))
+        # The calendar bounds this list, however many rows there are.
+        if hours := [hour for (hour,) in counts.select(_hour()).distinct().collect()]:
+            merged = upsert(self._hours.read(hours), _stamped(counts), WINDOW_KEY, ["event_count", "loaded_at"])
+            self._replace_hours(merged.drop("action"))
 
     def drop_older_duplicates(self) -> None:
-        """Keep only the last loaded row of each key, which is what ``upsert`` relies on."""
-        if not self.exists():
-            return
-        stored = self.read()
-        days = self._days(stored.groupBy("window_date", *WINDOW_KEY).count().where(F.col("count") > 1))
-        if days:
-            affected = stored.where(F.col("window_date").isin(days))
-            self._replace_days(first_per_group(affected, WINDOW_KEY, [F.desc("loaded_at"), F.desc("event_count")]))
-
-    @staticmethod
-    def _stamped(counts: DataFrame) -> DataFrame:
-        day = utc_date("window_start").alias("window_date")
-        return counts.select(*WINDOW_COLUMNS, utc_now().alias("loaded_at"), day)
-
-    @staticmethod
-    def _days(rows: DataFrame) -> list[str]:
-        """The calendar bounds this list, however many rows there are."""
-        return [day for (day,) in rows.select(F.col("window_date").cast("string")).distinct().collect()]
-
-    def _replace_days(self, rows: DataFrame) -> None:
-        """Spark writes the new days aside and swaps them in on commit, so they may be read from the old ones."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("window_date").parquet(self.path)
+        """Keep only the last loaded row of each key, as ``upsert`` expects. Only appended hours can hold others."""
+        if hours := self._hours.appended():
+            last_first = [F.desc("loaded_at"), F.desc("event_count")]
+            self._replace_hours(first_per_group(self._hours.read(hours), WINDOW_KEY, last_first))
+
+    def _replace_hours(self, rows: DataFrame) -> None:
+        writers = rows.sparkSession.sparkContext.defaultParallelism
+        self._hours.write(rows.select("*", _hour()).repartition(writers, "hour"))

@@ -20,6 +20,8 @@ from jobloom.streaming.window_table import WINDOW_COLUMNS, WINDOW_KEY, WindowTab
 
 WINDOW_SECONDS = 30
 WATERMARK = "60s"
+# A live run keeps this many of its batches in the log that the second query follows: two hours' worth.
+LOGGED_BATCHES = 240
 COUNTED_COLUMNS = ("event_time", "event_type", "is_ai_recommended")
 
 
@@ -57,18 +59,24 @@ def realtime_event_stats(
     out_dir = output_folder(spark, out_dir)
     table, changes = WindowTable(spark, out_dir), f"{out_dir}/realtime_event_changes"
     table.drop_older_duplicates()
+    own_batches: list[files.NewFolder] = []
 
     def store(batch: DataFrame, batch_id: int) -> None:
         path = f"{changes}/{running_stream_id(spark)}-{batch_id}"
         # A repeated batch must still be computed, because that is when Spark commits its state.
         logged = files.exists(spark, f"{path}/_SUCCESS")
+        if live and not files.exists(spark, path):
+            own_batches.append(files.NewFolder(spark, path))
+            if len(own_batches) > LOGGED_BATCHES:
+                own_batches.pop(0).discard()
         batch.write.format("noop" if logged else "parquet").mode("overwrite").save(path)
         counts = spark.read.schema(batch.schema).parquet(path)
         table.upsert(counts)
         if database:
             database.upsert(counts, "realtime_event_stats", WINDOW_KEY)
 
-    closed = closed_window_counts(timed_events(message_stream(spark, data_dir, topic, start="latest")), watermark)
+    messages = message_stream(spark, data_dir, topic, start="latest" if live else "earliest", at_once=True)
+    closed = closed_window_counts(timed_events(messages), watermark)
     monitor = spark.readStream.schema(closed.schema).parquet(f"{changes}/*").writeStream
     writers = {
         "realtime_event_stats": closed.writeStream.foreachBatch(store),

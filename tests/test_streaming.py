@@ -11,14 +11,27 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from jobloom.errors import InputError
+from jobloom.sources import files
 from jobloom.sources.inputs import read_input
-from jobloom.streaming import ingest, replay, views, windows
+from jobloom.streaming import ingest, replay, runtime, views, windows
 from jobloom.streaming.messages import timed_events
 from jobloom.streaming.publishing import event_topic_publish
 from jobloom.streaming.view_table import ViewTable
 from jobloom.streaming.window_table import WindowTable
 from tests.compare import rows_of
-from tests.tables import APPLY, VIEW, at, catalog_row, event, message, read_lines, read_rows, summary, write_tables
+from tests.tables import (
+    APPLY,
+    VIEW,
+    at,
+    catalog_row,
+    event,
+    message,
+    read_lines,
+    read_rows,
+    summary,
+    write_lines,
+    write_tables,
+)
 
 
 def forget_last_commit(out_dir: str, query: str) -> None:
@@ -70,6 +83,24 @@ def test_decoding_drops_resent_events_across_restarts_but_keeps_old_ones(spark,
     assert rows_of(quarantined, "message_id", "reason") == [(2, "missing_event_id")]
 
 
+def test_decoding_stores_a_late_arrival_and_ignores_a_late_resend(spark, make_data, out_dir):
+    day = 86400
+    data_dir = make_data(event_messages=[message(1, 0), message(2, 20 * day)])
+    ingest.stream_event_decode(spark, data_dir, out_dir)
+    forget_last_commit(out_dir, "decoded_events")
+    write_tables(data_dir, event_messages=[message(3, 5 * day), message(1, 0, 21 * day) | {"message_id": 4}])
+    assert rows_of(ingest.stream_event_decode(spark, data_dir, out_dir), "event_id") == [("e1",), ("e2",), ("e3",)]
+
+
+def test_resent_lines_of_a_folder_topic_get_their_own_ids_in_bounded_batches(spark, tmp_path, out_dir, monkeypatch):
+    monkeypatch.setattr(runtime, "BATCH_BYTES_PER_CORE", 1)
+    for name in "ab":
+        write_lines(tmp_path / "topic" / name, [json.loads(message(1, 0)["payload"])] * 3)
+    ingest.activity_log_load(spark, "", out_dir, topic=str(tmp_path / "topic"))
+    assert len(set(rows_of(spark.read.parquet(f"{out_dir}/activity_log"), "id"))) == 6
+    assert summary(out_dir, "stream_activity_log")["batches"] == 2
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir"])
 def test_published_payloads_give_back_the_log(spark, request, out_dir, data):
     data_dir = request.getfixturevalue(data)
@@ -104,7 +135,7 @@ def test_a_replay_without_checkpoint_adds_no_rows_and_clears_duplicates(spark, m
 def test_a_failed_write_fails_its_batch_which_is_then_repeated(spark, make_data, out_dir, monkeypatch):
     data_dir = make_data(event_messages=[message(1, 1), message(2, 300)])
     with monkeypatch.context() as patch:
-        patch.delattr(WindowTable, "_replace_days")
+        patch.delattr(WindowTable, "_replace_hours")
         with pytest.raises(StreamingQueryException):
             windows.realtime_event_stats(spark, data_dir, out_dir)
     assert window_counts(windows.realtime_event_stats(spark, data_dir, out_dir)) == [(0, 1)]
@@ -132,15 +163,53 @@ def test_the_live_job_follows_a_topic_until_it_is_stopped(spark, make_data, out_
 def test_a_stopped_replay_goes_on_and_drops_what_is_late(spark, make_data, out_dir, monkeypatch):
     arrivals = [(1, 1), (300, 300), (1900, 1900), (2, 3700), (1901, 3701), (3700, 3702), (9000, 9000)]
     data_dir = make_data(event_messages=[message(number, *times) for number, times in enumerate(arrivals)])
-    two_runs = [replay.run_streams] * 2
+    two_deliveries = [files.rename] * 2
     with monkeypatch.context() as patch:
-        patch.setattr(replay, "run_streams", lambda *args, **options: two_runs.pop()(*args, **options))
+        patch.setattr(files, "rename", lambda *args: two_deliveries.pop()(*args))
         with pytest.raises(IndexError):
             replay.stream_late_event_drop(spark, data_dir, out_dir)
     replayed = replay.stream_late_event_drop(spark, data_dir, out_dir)
     assert window_counts(replayed) == [(0, 1), (300, 1), (1890, 2), (3690, 1)]
 
 
+def test_a_replay_runs_one_query_and_catches_up_with_a_grown_archive(spark, make_data, out_dir, monkeypatch):
+    started, start = [], runtime._start
+    monkeypatch.setattr(runtime, "_start", lambda *args: started.append(args) or start(*args))
+    data_dir = make_data(event_messages=[message(1, 1), message(2, 2000)])
+    assert window_counts(replay.stream_late_event_drop(spark, data_dir, out_dir)) == [(0, 1)]
+    assert len(started) == 1
+    write_tables(data_dir, event_messages=[message(3, 2001), message(4, 4000), message(5, 9000)])
+    assert window_counts(replay.stream_late_event_drop(spark, data_dir, out_dir)) == [(0, 1), (1980, 2), (3990, 1)]
+
+
+def test_an_upsert_writes_only_its_hours_and_a_crash_loses_none(spark, make_data, out_dir, monkeypatch):
+    def counts(*seconds):
+        data_dir = make_data(event_messages=[message(number, sent) for number, sent in enumerate(seconds)])
+        return windows.window_counts(timed_events(read_input(spark, data_dir, "event_messages")))
+
+    table = WindowTable(spark, out_dir)
+    table.upsert(counts(1, 3601))
+    with monkeypatch.context() as patch:
+        patch.delattr(files, "write_text")
+        with pytest.raises(AttributeError):
+            table.upsert(counts(1, 2, 3))
+    assert window_counts(table.read()) == [(0, 1), (3600, 1)]
+    for _ in range(4):
+        table.upsert(counts(3601, 3602))
+    assert window_counts(WindowTable(spark, out_dir).read()) == [(0, 1), (3600, 2)]
+    assert len(list(max(Path(out_dir, "tables/realtime_event_stats").iterdir()).glob("hour=*"))) == 1
+
+
+def test_only_a_live_run_starts_at_the_end_of_a_topic(spark, out_dir, monkeypatch):
+    def refuse(_, topic, start, batch_bytes):
+        raise ConnectionError(start)
+
+    monkeypatch.setattr(runtime, "subscribe", refuse)
+    for live, start in ((False, "earliest"), (True, "latest")):
+        with pytest.raises(ConnectionError, match=start):
+            windows.realtime_event_stats(spark, "", out_dir, topic="kafka://a:1/events", live=live)
+
+
 def test_backfill_recounts_only_windows_with_late_messages(spark, make_data, out_dir):
     on_time = [message(1, -5), message(2, 1), message(3, 2)]
     table = WindowTable(spark, out_dir)
@@ -203,3 +272,14 @@ def test_a_punctual_apply_finds_a_view_that_is_far_behind_the_watermark(spark, m
     write_tables(data_dir, behavior_events=[timed(APPLY, "slow", 23), timed(VIEW, "quick", 20)])
     matches = views.stream_view_apply_match(spark, data_dir, out_dir, lateness="1m")
     assert rows_of(matches, "view_id", "seconds_to_apply") == [("quick", 0), ("slow", 23 * 3600)]
+
+
+def test_a_reused_view_id_is_spread_over_lanes_and_late_events_are_set_aside(spark, make_data, out_dir):
+    log = [event(VIEW, "reused", timestamp=at(seconds).isoformat()) for seconds in range(200)]
+    data_dir = make_data(behavior_events=[*log, event(APPLY, "reused", timestamp=at(300).isoformat())])
+    assert views.stream_view_apply_match(spark, data_dir, out_dir).count() == 200
+    waiting = spark.read.load(f"{out_dir}/checkpoints/view_apply_matches", "statestore", operatorId=1, joinSide="left")
+    assert max(Counter(rows_of(waiting.select("value.lane"))).values()) < 80
+    write_tables(data_dir, behavior_events=[event(APPLY, "old", timestamp=at(-9 * 86400).isoformat()), log[0]])
+    views.stream_view_apply_match(spark, data_dir, out_dir)
+    assert rows_of(spark.read.parquet(f"{out_dir}/late_events"), "view_id") == [("old",)]
