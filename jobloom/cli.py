@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 
 from jobloom.errors import InputError, OptionError, TasksFailed
 from jobloom.plans import nightly
-from jobloom.plans.behavior import audience, features, quality, reports, sessions
+from jobloom.plans.behavior import audience, combined, features, quality, reports, sessions
 from jobloom.plans.catalog import indexing, loading, normalize, records, upkeep
 from jobloom.plans.crawl import openings, pages
 from jobloom.plans.inference import embeddings, prompts
@@ -50,6 +50,7 @@ OPTION_HELP = {
     "doc_type": "only documents of this type",
     "company_ids": "only the pages of these companies",
     "sentence_model": "a folder with model.onnx and tokenizer.json",
+    "relearn": "learn the text space anew from the current catalog, which makes all vectors anew",
     "model": "a chat-completions address, as http://host/v1/chat/completions#model-name",
     "index": "the http(s) URL of a search index, or the URI of a folder in its place",
     "topic": "kafka://host:port/topic, or a folder in its place",
@@ -58,7 +59,6 @@ OPTION_HELP = {
     "required_keys": "the keys that every event must have",
     "watermark": "how long a window waits for late events, such as 60s or 2m",
     "lateness": "how late an event may be and still find its partner",
-    "resend_horizon": "how long an event is remembered so that its copies are dropped",
     "batch": "how much clock time is replayed at once",
     "database": "postgresql://user@host/name",
     "url": "the JDBC address of the database",
@@ -68,7 +68,7 @@ OPTION_HELP = {
 }
 
 _JOB_MODULES = (
-    *(reports, features, quality, sessions, audience, trends, demand, nightly),
+    *(reports, combined, features, quality, sessions, audience, trends, demand, nightly),
     *(segments, popularity, text_vectors, embeddings, prompts),
     *(normalize, records, loading, upkeep, indexing, pages, openings, profiles, documents),
     *(listing, ranked, evaluation, chat, related, from_profiles, from_resumes),

@@ -12,6 +12,9 @@ CRAWLER_SOURCE = "scraper"
 
 DEFAULT_EMBEDDING_SIZE = 64
 
+# The stored vectors that were made from the postings' texts, beside the catalog's own embedding column.
+POSTING_VECTOR_TABLE = "posting_embeddings"
+
 TEXT_COLUMNS = (
     "title",
     "company",
@@ -47,6 +50,11 @@ def search_text() -> Column:
     return trimmed(join_filled(" ", *SEARCH_TEXT_COLUMNS)).alias("search_text")
 
 
+def search_text_digest() -> Column:
+    """Changes whenever the searchable text does, and so shows whether a stored vector is still current."""
+    return F.md5(search_text()).alias("text_digest")
+
+
 def newest_first() -> list[Column]:
     """The order of every list of postings that is not ranked by a score."""
     return [F.desc("created_at"), F.asc("id")]

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from jobloom.functions.ids import is_placeholder, stable_id
 from jobloom.functions.text import is_filled
-from jobloom.plans.catalog.columns import has_usable_embedding
+from jobloom.plans.catalog.columns import POSTING_VECTOR_TABLE, has_usable_embedding, search_text_digest
 from jobloom.plans.market.feed import trait
 from jobloom.session import output_folder
 from jobloom.sources.inputs import read_input
+from jobloom.sources.stored import StoredTable
 
 _FOLDER_NAME_LENGTH = 120
 
@@ -52,12 +53,20 @@ def company_names(sources: dict[str, DataFrame]) -> DataFrame:
     )
 
 
-def coverage_by_source(catalog: DataFrame) -> DataFrame:
-    """Per source: its postings, those with any embedding, and the share whose embedding is usable."""
+def coverage_by_source(catalog: DataFrame, text_vectors: DataFrame | None = None) -> DataFrame:
+    """Per source: its postings, those with any embedding, and the share whose embedding is usable.
+
+    One of the stored ``text_vectors`` counts as a usable embedding for as long as its posting's text is unchanged.
+    """
+    from_text = F.lit(False)
+    if text_vectors is not None:
+        stored = text_vectors.where(F.col("vector").isNotNull()).select("id", "text_digest", "encoder")
+        catalog = catalog.select("*", search_text_digest()).join(stored, ["id", "text_digest"], "left")
+        from_text = F.col("encoder").isNotNull()
     counts = catalog.groupBy("source").agg(
         F.count("*").alias("posting_count"),
-        F.count("embedding").alias("embedded_count"),
-        F.count_if(has_usable_embedding(catalog.sparkSession)).alias("usable_count"),
+        F.count_if(F.col("embedding").isNotNull() | from_text).alias("embedded_count"),
+        F.count_if(has_usable_embedding(catalog.sparkSession) | from_text).alias("usable_count"),
     )
     return counts.withColumn("coverage", F.col("usable_count") / F.col("posting_count"))
 
@@ -86,4 +95,5 @@ def company_name_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embedding_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the catalog a vector search can reach, per source."""
-    return coverage_by_source(read_input(spark, data_dir, "job_catalog"))
+    vectors = StoredTable(spark, data_dir, POSTING_VECTOR_TABLE)
+    return coverage_by_source(read_input(spark, data_dir, "job_catalog"), vectors.read() if vectors.exists() else None)

@@ -1,66 +1,36 @@
-"""Vectors for postings, survey profiles, resumes and search texts in one space, and the searches that use them."""
+"""Keeping text vectors in step with the catalog, and the searches and recommendations that start from text alone.
 
-from collections.abc import Callable
-from functools import reduce
+None of these jobs reads an ``embedding`` column, so they also cover postings that were just imported.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.operators.neighbours import nearest, nearest_approx, once_per_vector
-from jobloom.operators.parsing import computed_once
-from jobloom.operators.remembering import with_remembered
-from jobloom.plans.catalog.columns import search_text
-from jobloom.plans.models.text_vectors import TermEncoder
+from jobloom.functions.text import join_filled
+from jobloom.operators.neighbours import nearest_approx, once_per_vector
+from jobloom.plans.catalog.loading import upload_postings
+from jobloom.plans.inference.text_space import TextSpace
 from jobloom.plans.people.documents import resume_texts
-from jobloom.plans.people.profiles import merged_profiles, profile_text
-from jobloom.plans.recommend.from_profiles import RECOMMENDATIONS, SURVEY_TABLE, store_survey_recommendations
+from jobloom.plans.people.profiles import ANSWERS, merged_profiles, profile_text
+from jobloom.plans.recommend import from_profiles
+from jobloom.plans.recommend.from_profiles import EXACT_WISHES, RECOMMENDATIONS, SURVEY_TABLE
+from jobloom.plans.recommend.from_resumes import CANDIDATES, hits_or_newest
 from jobloom.plans.recommend.related import RELATED_POSTINGS, RELATION_TABLE, store_relations
 from jobloom.plans.search.listing import EXACT_FILTERS
 from jobloom.plans.search.ranked import VECTOR_HITS, as_hits
-from jobloom.session import output_folder
-from jobloom.sources.inputs import find_input, read_input, read_inputs
-from jobloom.sources.sentence_model import SentenceEncoder
+from jobloom.session import materialize, output_folder
+from jobloom.sources.inputs import find_input, read_current_catalog, read_input, read_inputs, read_upload_feed
+from jobloom.sources.outputs import write_summary
 from jobloom.sources.stored import StoredTable
 
 POSTING, SURVEY, RESUME = "posting", "survey", "resume"
 
+# The occupation says most about what a user wants, so it stands this many times in the text that is searched with.
+OCCUPATION_REPEATS = 4
 
-def texts_to_embed(catalog: DataFrame, submissions: DataFrame, documents: DataFrame) -> DataFrame:
-    """``kind``, ``id`` and ``text`` of every posting, every user's profile and every user's latest resume."""
 
-    def of_kind(kind: str, rows: DataFrame, id_column: str, text: Column) -> DataFrame:
-        return rows.select(F.lit(kind).alias("kind"), F.col(id_column).alias("id"), text.alias("text"))
-
-    kinds = [
-        of_kind(POSTING, catalog, "id", search_text()),
-        of_kind(SURVEY, merged_profiles(submissions), "user_id", profile_text()),
-        of_kind(RESUME, resume_texts(documents), "document_id", F.col("resume_text")),
-    ]
-    return reduce(DataFrame.union, kinds)
-
-
-def text_embedder(catalog: DataFrame, out_dir: str, sentence_model: str | None) -> Callable[[DataFrame], DataFrame]:
-    """The transformation that replaces a column ``text`` by its unit ``vector`` and the name of the ``encoder``.
-
-    A sentence model is slow, so its vectors are remembered under ``out_dir`` and it reads only the texts that are
-    new to it. Without a model, term weights are learned from ``catalog``; those are cheaper to apply than to look up.
-    """
-    spark = catalog.sparkSession
-    if not sentence_model:
-        weights = TermEncoder.learn(catalog, search_text(), StoredTable(spark, out_dir, "text_embedding_terms"))
-        vector = weights.encode("text")
-        return lambda rows: computed_once(rows, encoder=F.lit(weights.name), vector=vector).drop("text")
-
-    model = SentenceEncoder.load(spark, sentence_model)
-
-    def encode(texts: DataFrame) -> DataFrame:
-        return texts.select("key", model.encode("argument").alias("vector"))
-
-    def embed(rows: DataFrame) -> DataFrame:
-        named = rows.withColumn("encoder", F.lit(model.name))
-        return with_remembered(named, F.col("text"), encode, model.digest, f"{out_dir}/model_vectors").drop("text")
-
-    return embed
+def _of_kind(kind: str, rows: DataFrame, id_column: str, *columns: Column | str) -> DataFrame:
+    return rows.select(F.lit(kind).alias("kind"), F.col(id_column).alias("id"), *columns)
 
 
 def _table_figures(name: str, rows: DataFrame, score: str) -> DataFrame:
@@ -73,19 +43,45 @@ def _table_figures(name: str, rows: DataFrame, score: str) -> DataFrame:
 
 
 def posting_model_embedding(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, sentence_model: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    sentence_model: str | None = None,
+    relearn: bool = False,
 ) -> DataFrame:
     """Store a vector for every posting, profile and latest resume, from the model in the folder ``sentence_model``.
 
-    Without a model, term weights learned from the catalog take its place; ``encoder`` says which it was.
+    Without a model, a space learned from the catalog takes its place; ``encoder`` says which it was.
     """
     out_dir = output_folder(spark, out_dir)
     catalog = read_input(spark, data_dir, "job_catalog")
-    texts = texts_to_embed(catalog, *read_inputs(spark, data_dir, "survey_submissions", "user_documents"))
-    vectors = texts.transform(text_embedder(catalog, out_dir, sentence_model))
+    submissions, documents = read_inputs(spark, data_dir, "survey_submissions", "user_documents")
+    space = TextSpace(catalog, out_dir, sentence_model, relearn)
+    surveys = _of_kind(SURVEY, merged_profiles(submissions), "user_id", profile_text().alias("text"))
+    resumes = _of_kind(RESUME, resume_texts(documents), "document_id", F.col("resume_text").alias("text"))
+    postings = _of_kind(POSTING, space.posting_vectors(catalog), "id", "encoder", "vector")
+    vectors = postings.unionByName(space.embed(surveys.union(resumes)))
     return StoredTable(spark, out_dir, "text_embeddings").replace(vectors)
 
 
+def catalog_vector_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, sentence_model: str | None = None
+) -> DataFrame:
+    """Upload the feed into the catalog, then embed only the postings whose text is new or has changed.
+
+    The result has every posting's vector before and after, and the summary says how many have one.
+    """
+    out_dir = output_folder(spark, out_dir)
+    before = read_current_catalog(spark, data_dir, out_dir)
+    space = TextSpace(before, out_dir, sentence_model)
+    old = space.posting_vectors(before).select("id", F.col("vector").alias("old_vector"))
+    after = upload_postings(read_upload_feed(spark, data_dir), data_dir, out_dir)
+    new = space.posting_vectors(after, "title", "action")
+    coverage = new.agg(F.count("*").alias("postings"), F.count("vector").alias("with_vector")).first().asDict()
+    write_summary(spark, out_dir, "catalog_vector_refresh", coverage | {"encoder": space.encoder})
+    return new.join(old, "id", "left").select("id", "title", "action", "old_vector", "vector")
+
+
 def text_similarity_run(
     spark: SparkSession,
     data_dir: str,
@@ -97,8 +93,8 @@ def text_similarity_run(
 ) -> DataFrame:
     """Embed the texts, then replace the posting relations and the survey recommendations from those vectors.
 
-    It needs no ``embedding`` column, so it also covers postings that were just imported. The searches find about
-    the share ``recall`` of the exact neighbours, and are exact at 1. The result sums up both tables.
+    The searches find about the share ``recall`` of the exact neighbours, and are exact at 1. The result sums up
+    both tables.
     """
     out_dir = output_folder(spark, out_dir)
     find_input(spark, data_dir, "job_catalog").read_required()
@@ -107,7 +103,7 @@ def text_similarity_run(
     relations = store_relations(nearest_approx(postings, postings, related, recall, exclude_self=True), out_dir)
     # Surveys are a few choices from fixed lists, so most users share their vector with others.
     neighbours = once_per_vector(users, lambda wishes: nearest_approx(wishes, postings, recommended, recall))
-    closest = store_survey_recommendations(neighbours, users, out_dir)
+    closest = from_profiles.store_survey_recommendations(neighbours, users, out_dir)
     return _table_figures(RELATION_TABLE, relations, "similarity_score").union(
         _table_figures(SURVEY_TABLE, closest, "match_score")
     )
@@ -120,13 +116,44 @@ def text_vector_search(
     sentence_model: str | None = None,
     k: int = VECTOR_HITS,
 ) -> DataFrame:
-    """Vector search from text alone: embed the queries and the postings, then rank by cosine after exact filters."""
+    """Vector search from text alone: rank the stored posting vectors by cosine, after exact filters."""
     queries, catalog = read_inputs(spark, data_dir, "search_queries", "job_catalog")
-    embed = text_embedder(catalog, output_folder(spark, out_dir), sentence_model)
+    space = TextSpace(catalog, output_folder(spark, out_dir), sentence_model)
+    texts = queries.withColumnsRenamed({"query_id": "id", "query_text": "text"})
+    return as_hits(space.search(texts, catalog, k, EXACT_FILTERS))
+
+
+def survey_text_recommendations(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    sentence_model: str | None = None,
+    k: int = RECOMMENDATIONS,
+) -> DataFrame:
+    """Recommend postings from the text of each user's answers, or else the newest loose matches.
 
-    def embedded(rows: DataFrame, id_column: str, text: Column) -> DataFrame:
-        texts = rows.select(F.col(id_column).alias("id"), text.alias("text"), *EXACT_FILTERS)
-        return embed(texts).where(F.col("vector").isNotNull())
+    The stored general recommendations of the surveyed users are replaced, and other users keep theirs.
+    """
+    out_dir = output_folder(spark, out_dir)
+    submissions, catalog = read_inputs(spark, data_dir, "survey_submissions", "job_catalog")
+    profiles = materialize(merged_profiles(submissions).withColumn("location", F.col("region")))
+    text = join_filled(" ", *ANSWERS, *["occupation"] * (OCCUPATION_REPEATS - 1))
+    texts = profiles.withColumns({"id": F.col("user_id"), "text": text})
+    hits = TextSpace(catalog, out_dir, sentence_model).search(texts, catalog, k, EXACT_WISHES)
+    fresh = from_profiles.hits_or_loose_matches(hits, profiles, catalog, k)
+    return from_profiles.store_general_recommendations(fresh, profiles, out_dir)
 
-    asked, offered = embedded(queries, "query_id", F.col("query_text")), embedded(catalog, "id", search_text())
-    return as_hits(nearest(asked, offered, k, EXACT_FILTERS))
+
+def resume_text_candidates(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    sentence_model: str | None = None,
+    k: int = CANDIDATES,
+) -> DataFrame:
+    """Find candidate postings from the whole text of each user's latest resume, or else the newest ones."""
+    documents, catalog = read_inputs(spark, data_dir, "user_documents", "job_catalog")
+    resumes = materialize(resume_texts(documents))
+    texts = resumes.select(F.col("user_id").alias("id"), F.col("resume_text").alias("text"))
+    hits = TextSpace(catalog, output_folder(spark, out_dir), sentence_model).search(texts, catalog, k)
+    return hits_or_newest(hits, resumes, catalog, k)

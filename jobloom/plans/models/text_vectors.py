@@ -1,24 +1,31 @@
 """Text vectors learned from the catalog alone, for when no pretrained sentence model is at hand.
 
-A text is a bag of terms weighted by TF-IDF and folded into a few hundred dimensions by signed feature hashing
-(Weinberger et al., "Feature Hashing for Large Scale Multitask Learning", 2009). Rarity is learned in a hash
-space of fixed size, so the model stays small enough to broadcast whatever the vocabulary.
+A text is a bag of terms weighted by TF-IDF and projected onto the main directions of the catalog: latent semantic
+analysis, found by subspace iteration (Halko, Martinsson and Tropp, "Finding Structure with Randomness", 2011). Terms
+are hashed into a fixed number of buckets and those into a fixed number of slots, so the model has a fixed size
+whatever the vocabulary. Terms that the catalog did not have when it was learned get dimensions of their own.
 """
 
-from dataclasses import dataclass
+import hashlib
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.functions.text import join_filled, terms, trimmed
-from jobloom.session import output_folder
+from jobloom.session import materialize, output_folder
 from jobloom.sources.inputs import read_input
 from jobloom.sources.stored import StoredTable
 
 DIMENSIONS = 384
-TERM_BUCKETS = 1 << 18
+LEARNED_DIMENSIONS = 320
+TERM_BUCKETS = 1 << 20
+# The most frequent buckets have a slot each, and all others share the remaining slots.
+SLOTS, OWN_SLOTS = 16_384, 12_288
 
 # What a posting is embedded by: these columns whole, then the beginnings of these two.
 _WHOLE_COLUMNS = ("title", "job_type", "occupation", "career_type", "education", "location")
@@ -26,7 +33,10 @@ _SHORTENED_COLUMNS = {"description": 300, "requirements": 200}
 
 TERM_TABLE = "posting_vector_terms"
 
-_EVERY_TEXT = -1
+_PASSES = 2
+_TEXTS_PER_STEP = 256
+# Known terms leave this trace in the dimensions of the new ones, so that no text with a term has a zero vector.
+_TRACE = 1e-3
 
 
 def embed_text() -> Column:
@@ -40,55 +50,111 @@ def _term_buckets(text: Column | str) -> Column:
     return F.transform(terms(F.upper(text)), lambda term: F.pmod(F.hash(term), F.lit(TERM_BUCKETS)))
 
 
-def _fold(buckets: pa.ListArray, rarity: np.ndarray) -> pa.Array:
-    texts = buckets.value_parent_indices().to_numpy().astype(np.int64)
-    entries, counts = np.unique(texts * TERM_BUCKETS + buckets.flatten().to_numpy(), return_counts=True)
-    texts, bucket = np.divmod(entries, TERM_BUCKETS)
-    weights, cells = (1 + np.log(counts)) * rarity[bucket], texts * DIMENSIONS + bucket % DIMENSIONS
+class _Model(NamedTuple):
+    """Each bucket's rarity and slot, -1 if it is new; and each slot's learned direction."""
 
-    def summed(values: np.ndarray) -> np.ndarray:
-        return np.bincount(cells, values, len(buckets) * DIMENSIONS).reshape(-1, DIMENSIONS)
+    rarity: np.ndarray
+    slots: np.ndarray
+    basis: np.ndarray
 
-    vectors = summed(np.where(bucket // DIMENSIONS % 2, -weights, weights))
-    termless = buckets.value_lengths().to_numpy() == 0
-    cancelled = ~vectors.any(axis=1) & ~termless
-    if cancelled.any():
-        vectors[cancelled] = summed(weights)[cancelled]
-    vectors = vectors[~termless]
-    values = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32).ravel()
-    offsets = np.r_[0, np.cumsum(~termless) * DIMENSIONS].astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, values, mask=pa.array(termless))
+    @classmethod
+    def of(cls, n_texts: int, buckets: np.ndarray, texts_with: np.ndarray, basis: np.ndarray) -> "_Model":
+        """``buckets`` are in the order of falling frequency."""
+        frequency, slots, place = np.zeros(TERM_BUCKETS), np.full(TERM_BUCKETS, -1, np.int16), np.arange(len(buckets))
+        frequency[buckets] = texts_with
+        slots[buckets] = np.where(place < SLOTS, place, OWN_SLOTS + place % (SLOTS - OWN_SLOTS))
+        return cls(np.float32(1 + np.log((1 + n_texts) / (1 + frequency))), slots, basis)
+
+    def weigh(self, texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text number, bucket and weight of each distinct term of each text."""
+        rows = np.repeat(np.arange(len(texts)), texts.value_lengths())
+        entries, counts = np.unique(rows * TERM_BUCKETS + texts.flatten().to_numpy(), return_counts=True)
+        rows, buckets = np.divmod(entries, TERM_BUCKETS)
+        return rows, buckets, np.float32(1 + np.log(counts)) * self.rarity[buckets]
+
+    def vectors(self, texts: pa.ListArray) -> pa.Array:
+        rows, buckets, weights = self.weigh(texts)
+        slots, vectors = self.slots[buckets], np.zeros((len(texts), DIMENSIONS), np.float32)
+        known = slots >= 0
+        having, starts = np.unique(rows[known], return_index=True)
+        # Summed text by text, and not as a matrix product, equal texts get the same bits in any batch.
+        vectors[having, :LEARNED_DIMENSIONS] = np.add.reduceat(weights[known, None] * self.basis[slots[known]], starts)
+        own_dimension = LEARNED_DIMENSIONS + buckets % (DIMENSIONS - LEARNED_DIMENSIONS)
+        np.add.at(vectors, (rows, own_dimension), np.where(known, _TRACE * weights, weights))
+        termless = texts.value_lengths().to_numpy() == 0
+        values = vectors[~termless] / np.linalg.norm(vectors[~termless], axis=1, keepdims=True)
+        offsets = np.r_[0, np.cumsum(~termless) * DIMENSIONS].astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, values.ravel(), mask=pa.array(termless))
+
+
+def _in_steps(texts: pa.Array) -> Iterator[pa.Array]:
+    return (texts.slice(start, _TEXTS_PER_STEP) for start in range(0, len(texts), _TEXTS_PER_STEP))
+
+
+def _refined_basis(texts: DataFrame, model: _Model) -> np.ndarray:
+    """One pass of subspace iteration over all texts. Tasks sum their own texts, and their sums are added by block."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+
+    def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = shared.value
+        product = np.zeros_like(current.basis)
+        for step in (step for batch in batches for step in _in_steps(batch["buckets"])):
+            rows, buckets, weights = current.weigh(step)
+            bags = np.zeros((len(step), len(product)), np.float32)
+            np.add.at(bags, (rows, current.slots[buckets]), weights / np.sqrt(np.bincount(rows, weights**2))[rows])
+            product += bags.T @ (bags @ current.basis)
+        for number, block in enumerate(np.array_split(product, -(-len(product) // _TEXTS_PER_STEP))):
+            yield pa.record_batch({"block": [number], "sums": [block.ravel()]})
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        sums = pc.list_flatten(parts["sums"]).to_numpy().reshape(len(parts), -1).sum(axis=0, dtype=np.float64)
+        return pa.table({"block": parts["block"][:1], "sums": [sums]})
+
+    blocks = texts.mapInArrow(partial_product, "block long, sums array<float>").groupBy("block")
+    summed = blocks.applyInArrow(add_up, "block long, sums array<double>").toArrow().sort_by("block")
+    # A little of the old basis keeps the new one well defined where there are fewer texts than dimensions.
+    product = pc.list_flatten(summed["sums"]).to_numpy().reshape(model.basis.shape) + 1e-4 * model.basis
+    directions = np.linalg.qr(np.float32(product)).Q
+    return np.pad(directions, ((0, 0), (0, LEARNED_DIMENSIONS - directions.shape[1])))
 
 
-@dataclass(frozen=True)
 class TermEncoder:
-    """Encodes any text into the space learned from a corpus. ``frequencies`` has a row per term bucket at most."""
+    """Encodes any text into the space that ``learn`` has stored. ``digest`` tells one such space from another."""
 
-    frequencies: DataFrame
     name = "catalog_terms"
 
+    def __init__(self, stored: DataFrame):
+        row = stored.toArrow()
+        buckets, texts_with, basis = (row[name][0].values.to_numpy() for name in ("buckets", "texts_with", "basis"))
+        model = _Model.of(row["n_texts"][0].as_py(), buckets, texts_with, basis.reshape(-1, LEARNED_DIMENSIONS))
+        self.digest = hashlib.sha256(b"".join(part.tobytes() for part in model)).hexdigest()
+        self._model = stored.sparkSession.sparkContext.broadcast(model)
+
     @classmethod
     def learn(cls, corpus: DataFrame, text: Column | str, table: StoredTable) -> "TermEncoder":
-        """Count in how many texts each term occurs. ``TermEncoder(table.read())`` gives the encoder back later."""
-        bucket = F.explode(F.array_union(_term_buckets(text), F.array(F.lit(_EVERY_TEXT)))).alias("bucket")
-        return cls(table.replace(corpus.select(bucket).groupBy("bucket").agg(F.count("*").alias("texts"))))
+        """Learn from all texts of ``corpus``. ``TermEncoder(table.read())`` gives the encoder back later."""
+        texts = materialize(corpus.select(_term_buckets(text).alias("buckets")))
+        counted = texts.select(F.explode(F.array_distinct("buckets")).alias("bucket")).groupBy("bucket").count()
+        frequent_first = counted.toArrow().sort_by([("count", "descending"), ("bucket", "ascending")])
+        n_texts, (buckets, texts_with) = texts.count(), (column.to_numpy() for column in frequent_first.columns)
+        basis = np.random.default_rng(0).standard_normal((min(len(buckets), SLOTS), LEARNED_DIMENSIONS), np.float32)
+        for _ in range(_PASSES if len(buckets) else 0):
+            basis = _refined_basis(texts, _Model.of(n_texts, buckets, texts_with, basis))
+        row = {"n_texts": [n_texts], "buckets": [buckets], "texts_with": [texts_with], "basis": [basis.ravel()]}
+        return cls(table.replace(corpus.sparkSession.createDataFrame(pa.table(row))))
 
     def encode(self, text: Column | str) -> Column:
         """The unit vector of ``text``, or null if it has no letter or digit."""
-        learned = self.frequencies.toArrow()
-        texts_with = np.zeros(TERM_BUCKETS + 1)
-        texts_with[learned["bucket"].to_numpy()] = learned["texts"].to_numpy()
-        smoothed_idf = 1 + np.log((1 + texts_with[_EVERY_TEXT]) / (1 + texts_with))
-        rarity = self.frequencies.sparkSession.sparkContext.broadcast(smoothed_idf)
+        model = self._model
 
-        def fold(buckets: pa.Array) -> pa.Array:
-            return _fold(buckets, rarity.value)
+        def vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return (model.value.vectors(step) for batch in batches for step in _in_steps(batch))
 
-        return F.arrow_udf(fold, "array<float>")(_term_buckets(text))
+        return F.arrow_udf(vectors, "array<float>")(_term_buckets(text))
 
 
 def posting_text_vectors(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn term weights from the catalog, and store them together with a unit vector per posting."""
+    """Learn a text space from the catalog, and store it together with a unit vector per posting."""
     out_dir = output_folder(spark, out_dir)
     texts = read_input(spark, data_dir, "job_catalog").select("id", embed_text().alias("embed_text"))
     encoder = TermEncoder.learn(texts, "embed_text", StoredTable(spark, out_dir, TERM_TABLE))

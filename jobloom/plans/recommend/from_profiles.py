@@ -25,7 +25,7 @@ GENERAL_TABLE = "general_recommendations"
 REASON_FORMAT = "설문 기반 유사도 %.1f%%"
 
 # The catalog columns that a vector hit must equal, and those of which a fallback hit must contain one.
-_EXACT_WISHES = ("location", "career_type")
+EXACT_WISHES = ("location", "career_type")
 _LOOSE_WISHES = ("job_type", "location", "career_type")
 
 
@@ -84,18 +84,29 @@ def newest_loose_matches(profiles: DataFrame, catalog: DataFrame, k: int) -> Dat
     return chosen.select("user_id", F.col("id").alias("job_id"), "rank")
 
 
-def general_recommendations(submissions: DataFrame, catalog: DataFrame, k: int = RECOMMENDATIONS) -> DataFrame:
-    """Per user: the nearest postings in their region and career type or, if there are none, loose matches."""
-    profiles = merged_profiles(submissions, (*ANSWERS, "embedding")).withColumn("location", F.col("region"))
-    profiles = materialize(profiles)
-    askers = vectors_of(profiles.where(answers_text().isNotNull()), "user_id", *_EXACT_WISHES)
-    hits = nearest(askers, vectors_of(catalog, "id", *_EXACT_WISHES), k, _EXACT_WISHES)
+def hits_or_loose_matches(hits: DataFrame, profiles: DataFrame, catalog: DataFrame, k: int) -> DataFrame:
+    """Each user's vector ``hits`` or, if there are none, their loose matches, with the ``method`` that served."""
     by_vector = materialize(_per_user(hits).drop("match_score"))
     unserved = profiles.join(by_vector.where(F.col("rank") == 1), "user_id", "left_anti")
     fallback = newest_loose_matches(unserved, catalog, k).withColumn("method", F.lit("fallback"))
     return by_vector.withColumn("method", F.lit("vector")).unionByName(fallback)
 
 
+def store_general_recommendations(fresh: DataFrame, refreshed: DataFrame, out_dir: str) -> DataFrame:
+    """Replace the stored recommendations of the ``refreshed`` users, and return the whole table."""
+    table = StoredTable(fresh.sparkSession, out_dir, GENERAL_TABLE)
+    return table.merge(fresh, replace_groups, ["user_id"], refreshed.select("user_id").distinct())
+
+
+def general_recommendations(submissions: DataFrame, catalog: DataFrame, k: int = RECOMMENDATIONS) -> DataFrame:
+    """Per user: the nearest postings in their region and career type or, if there are none, loose matches."""
+    profiles = merged_profiles(submissions, (*ANSWERS, "embedding")).withColumn("location", F.col("region"))
+    profiles = materialize(profiles)
+    askers = vectors_of(profiles.where(answers_text().isNotNull()), "user_id", *EXACT_WISHES)
+    hits = nearest(askers, vectors_of(catalog, "id", *EXACT_WISHES), k, EXACT_WISHES)
+    return hits_or_loose_matches(hits, profiles, catalog, k)
+
+
 def survey_recommendations_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = RECOMMENDATIONS
 ) -> DataFrame:
@@ -119,8 +130,7 @@ def general_recommendations_refresh(
     """Replace the stored recommendations of every surveyed user; other users keep theirs."""
     submissions = read_input(spark, data_dir, "survey_submissions")
     fresh = general_recommendations(submissions, read_input(spark, data_dir, "job_catalog"), k)
-    table = StoredTable(spark, output_folder(spark, out_dir), GENERAL_TABLE)
-    return table.merge(fresh, replace_groups, ["user_id"], submissions.select("user_id").distinct())
+    return store_general_recommendations(fresh, submissions, output_folder(spark, out_dir))
 
 
 def general_recommendation_details(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -26,7 +26,11 @@ SHOWN_COLUMNS = ("title", "company", "location", "job_type", "career_type", "sal
 def resume_candidates(documents: DataFrame, catalog: DataFrame, k: int = CANDIDATES) -> DataFrame:
     """For each user's latest resume: the ``k`` nearest postings or, if there are none, the ``k`` newest."""
     resumes = materialize(latest_resumes(documents, "embedding"))
-    hits = nearest(vectors_of(resumes, "user_id"), vectors_of(catalog, "id"), k)
+    return hits_or_newest(nearest(vectors_of(resumes, "user_id"), vectors_of(catalog, "id"), k), resumes, catalog, k)
+
+
+def hits_or_newest(hits: DataFrame, resumes: DataFrame, catalog: DataFrame, k: int) -> DataFrame:
+    """For each of ``resumes``: its user's vector ``hits`` or, if there are none, the ``k`` newest postings."""
     lists = hits.groupBy(F.col("query_id").alias("user_id")).agg(ranked_list("id", "score").alias("nearest"))
     newest = top_overall(catalog.select("id", "created_at"), newest_first(), k).agg(
         ranked_list("id", F.lit(None).cast("double").alias("score"))

@@ -63,6 +63,32 @@ def test_grading_asks_once_per_distinct_prompt_and_again_only_after_failure(spar
     assert rows_of(stored, "document_id", "total_score") == [("a", 80), ("b", 80), ("c", 0), ("d", 1)]
 
 
+def test_a_malformed_response_fails_only_its_row(spark, make_data, out_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("jobloom.operators.prompting.REPLIES_PER_CORE_AND_COMMIT", 1)
+    texts = ["no choices", "no content", *map(str, range(2 * spark.sparkContext.defaultParallelism))]
+    data_dir = make_data(user_documents=[document(text, "u", text) for text in texts], survey_submissions=[])
+
+    def oddly(prompt):
+        return {}["choices"] if prompt.endswith("no choices") else None if prompt.endswith("no content") else "{}"
+
+    graded = prompts.document_model_grading(spark, data_dir, out_dir, stand_in(oddly, tmp_path / "calls"))
+    assert rows_of(graded.where("reply_status != 'answered'"), "document_id") == [("no choices",), ("no content",)]
+    writes = {path.name.split("-", 2)[2] for path in Path(out_dir, "model_replies").glob("part-*")}
+    assert len(writes) == 3
+
+
+def test_prompts_hold_whole_resumes_postings_and_questions(spark, make_data):
+    grading = '{"total_score": 1, "ai_summary": "short"}'
+    data_dir = make_data(
+        job_catalog=[catalog_row("a", description="We write compilers")],
+        user_documents=[document("d", "u", LONG_TEXT, model_reply=grading)],
+        conversations=[{"conv_id": 1, "turn": 0, "role": "user", "text": "uh " * 9 + "compilers"}],
+    )
+    [((_, (_, question)),)] = rows_of(prompts.candidate_model_scoring(spark, data_dir), "messages")
+    assert LONG_TEXT in question and "We write compilers" in question
+    assert rows_of(prompts.chat_model_answers(spark, data_dir), "source_ids") == [(["a"],)]
+
+
 def test_candidates_are_scored_by_the_model_or_else_by_cosine(spark, make_data, tmp_path):
     catalog = [
         catalog_row("a", title="10", embedding=direction(1)),
