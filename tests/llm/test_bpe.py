@@ -15,7 +15,8 @@ from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, prose
 
 def library_encoder(ranks):
     merges = dict(zip(ranks.tokens.to_pylist(), ranks.ids.tolist()))
-    return tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={}).encode_ordinary
+    encoding = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+    return encoding.encode_ordinary
 
 
 @pytest.fixture(scope="module")

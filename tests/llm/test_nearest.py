@@ -21,7 +21,8 @@ def recall(hits, vectors, k):
     """The share of the true neighbours among hits, after checking their scores and order. Ids are row numbers."""
     vectors, found = np.float32(vectors).astype(float), 0
     for start in range(0, len(hits), k):
-        (query,), ranks, ids, scores = (kind(values) for kind, values in zip([set, *[list] * 3], zip(*hits[start:][:k])))
+        askers, ranks, ids, scores = map(list, zip(*hits[start : start + k]))
+        (query,) = set(askers)
         exact = (vectors * vectors[query]).sum(axis=1)
         assert ranks == list(range(1, k + 1)) and query not in ids
         assert scores == pytest.approx(exact[ids], rel=1e-12)
@@ -65,8 +66,8 @@ def test_recall_with_unequal_lengths_copies_and_a_crowded_bucket(spark, monkeypa
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 0]), (0, [1, 0]), (9, [2, 1]), (8, [2, 1]), (7, [3]), (6, [-1, 0]), (6, [-5, 0])]
-    unusable = [(1, None), (2, []), (3, [0, 0]), (4, [None, 9]), (5, [math.nan, 9]), (10, [math.inf, 0]), (None, [9, 9])]
-    corpus = embeddings(spark, usable + unusable)
+    unusable = [(1, None), (2, []), (3, [0, 0]), (4, [None, 9]), (5, [math.nan, 9]), (10, [math.inf, 0])]
+    corpus = embeddings(spark, [*usable, *unusable, (None, [9, 9])])
     hits = rows_of(nearest_neighbours(corpus, corpus.where("vec_id < 6"), 20))
     assert hits == [(0, 1, 7, 3.0), (0, 2, 8, 2.0), (0, 3, 9, 2.0), (0, 4, 6, -1.0)]
 

@@ -14,10 +14,12 @@ def test_every_stage_takes_effect(spark, out_dir):
     body = prose(0, 3000)
     texts = [body, f"Home | Shop | Help\n{body}", "buy now " * 50, prose(3, 100) + " Mail kim@example.org now."]
     texts += [prose(seed, 100) for seed in range(4, 40)]
-    docs = documents(spark, texts, sources=["b", "b", "b", "a", *["b"] * 36]).withColumn("n_chars", F.lit(0).cast("long"))
+    docs = documents(spark, texts, sources=["b", "b", "b", "a", *["b"] * 36])
+    docs = docs.withColumn("n_chars", F.length("text").cast("long"))
     docs.write.parquet(f"{out_dir}/documents.parquet")
     encoded = corpus_pipeline.run(spark, out_dir, out_dir)
-    cleaned, distinct, masked, mixed = (spark.read.parquet(f"{out_dir}/{name}") for name, _ in corpus_pipeline.STAGES[:4])
+    stages = [spark.read.parquet(f"{out_dir}/{name}") for name, _ in corpus_pipeline.STAGES]
+    cleaned, distinct, masked, mixed = stages[:4]
 
     assert all(stage.dtypes == docs.dtypes for stage in (cleaned, distinct, masked, mixed))
     assert rows_of(cleaned.where("doc_id < 3"), "doc_id", "text") == [(0, body), (1, body)]
