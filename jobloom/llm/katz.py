@@ -264,7 +264,7 @@ class KatzModel:
                 words = _word_blocks(texts, word_path)
                 sizes = spark.read.schema("n_docs long, n_tokens long").parquet(word_path)
                 n_docs, n_tokens = sizes.agg(F.sum("n_docs"), F.sum("n_tokens")).fillna(0).first()
-                n_shards = max(-(-n_tokens // SHARD_TOKENS), spark.sparkContext.defaultParallelism)
+                n_shards = 1 << max(n_tokens // SHARD_TOKENS, spark.sparkContext.defaultParallelism - 1).bit_length()
                 vocabulary = _count_words(spark, words, n_shards, f"{folder}/vocabulary")
                 blocks = _id_blocks(spark, words, vocabulary, id_path)
             counts = [

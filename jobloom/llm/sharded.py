@@ -114,11 +114,23 @@ class PartTable:
         return spark.read.schema(PART).parquet(self.path).select("part").mapInArrow(each_part, schema)
 
 
+def _shard_shift(n_shards: int) -> int:
+    return 64 - (n_shards - 1).bit_length()
+
+
+def _key_hashes(keys: Arrays, n_shards: int) -> np.ndarray:
+    """The top bits are the shard. The next eight are the first id's low byte, which thus compresses to nothing."""
+    hashes, shift = hash_rows(keys), _shard_shift(n_shards) - 8
+    hashes &= ~np.uint64(0xFF << shift)
+    hashes |= np.left_shift(keys[0].astype(np.uint8), shift, dtype=np.uint64)
+    return hashes
+
+
 class _Distinct:
     """The distinct rows of some key columns, in the order of their hashes."""
 
-    def __init__(self, keys: Arrays):
-        hashes = hash_rows(keys)
+    def __init__(self, keys: Arrays, n_shards: int):
+        hashes, self._n_shards = _key_hashes(keys, n_shards), n_shards
         self._order = hashes.argsort()
         hashes.sort()
         self._bounds = run_bounds(hashes)
@@ -136,9 +148,9 @@ class _Distinct:
         spread[self._order] = np.repeat(values, np.diff(self._bounds))
         return spread
 
-    def packets(self, sender: int, n_shards: int, values: Arrays = ()) -> Iterator[pa.RecordBatch]:
+    def packets(self, sender: int, values: Arrays = ()) -> Iterator[pa.RecordBatch]:
         """The keys and their values, cut by shard. There is always one packet, so that every sender is answered."""
-        shards = ((self._hashes >> 32) * n_shards) >> 32
+        shards = self._hashes >> _shard_shift(self._n_shards)
         bounds = run_bounds(shards).tolist()
         for start, stop in zip(bounds, bounds[1:] or bounds):
             shard = int(shards[start]) if stop else 0
@@ -167,16 +179,17 @@ def sum_by_key(
 ) -> PartTable:
     """Store a table of shards with the distinct keys of all ``entries`` and the sums of their values.
 
-    ``entries`` gives, for a part of ``source``, ``width`` key columns followed by value columns.
+    ``entries`` gives, for a part of ``source``, ``width`` key columns followed by value columns. ``n_shards`` must
+    be a power of two.
     """
 
     def send(part: int) -> Iterator[pa.RecordBatch]:
         columns = entries(part)
-        distinct = _Distinct(columns[:width])
-        return distinct.packets(part, n_shards, list(map(distinct.sum, columns[width:])))
+        distinct = _Distinct(columns[:width], n_shards)
+        return distinct.packets(part, list(map(distinct.sum, columns[width:])))
 
     def add_up(shard: int, columns: Arrays) -> Arrays:
-        distinct = _Distinct(columns[:width])
+        distinct = _Distinct(columns[:width], n_shards)
         return finish(shard, [*distinct.keys, *map(distinct.sum, columns[width:])])
 
     return _gather(source.map_parts(spark, send, _PACKET), n_shards, add_up, path)
@@ -202,16 +215,16 @@ def look_up(
             for _, asker, asked in questions:
                 values = np.zeros((n_values, len(asked[0])), np.uint8)
                 if columns and len(columns[0]):
-                    known = hash_rows(columns[: len(asked)]) if known is None else known
-                    wanted = hash_rows(asked)
+                    known = _key_hashes(columns[: len(asked)], shards.n_parts) if known is None else known
+                    wanted = _key_hashes(asked, shards.n_parts)
                     places = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
                     values = [column[places] * (known[places] == wanted) for column in columns[-n_values:]]
                 yield packed_row(values, sender=shard, part=asker)
 
     def in_order_asked(part: int, values: Arrays) -> Arrays:
-        return finish(part, list(map(_Distinct(keys(part)).spread, values)))
+        return finish(part, list(map(_Distinct(keys(part), shards.n_parts).spread, values)))
 
-    questions = source.map_parts(spark, lambda part: _Distinct(keys(part)).packets(part, shards.n_parts), _PACKET)
+    questions = source.map_parts(spark, lambda part: _Distinct(keys(part), shards.n_parts).packets(part), _PACKET)
     # Where there is much more to ask than to know, several tasks serve each shard.
     lanes = max(1, source.n_parts // shards.n_parts)
     dealt = questions.repartition(lanes * shards.n_parts, "part", F.pmod(F.xxhash64("sender"), F.lit(lanes)))
