@@ -15,6 +15,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -76,8 +77,9 @@ class Figures:
         return len(self.discounted)
 
     def kept(self, length: int, counts: np.ndarray) -> np.ndarray:
-        small, counts = np.array(self.discounted[length - 1]), counts.astype(np.int64)
-        return np.where(counts < len(small), small.take(counts, mode="clip"), counts * _SCALE)
+        given_up = [count * _SCALE - kept for count, kept in enumerate(self.discounted[length - 1])]
+        counts = counts.astype(np.int64, copy=False)
+        return counts * _SCALE - np.take([*given_up, 0], counts, mode="clip")
 
 
 @contextmanager
@@ -105,7 +107,8 @@ def _word_blocks(texts: DataFrame, path: str) -> PartTable:
                 hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64, len(spelled))
                 tokens = np.insert(places + 1, words.offsets[1:], 0)
                 docs = words.counts + 1, doc_ids.fill_null(0).to_numpy().view(np.uint64), np.uint8(doc_ids.is_null())
-                yield packed_row([tokens, hashes, *docs], n_docs=len(portion), n_tokens=len(tokens), part=part)
+                row = packed_row([tokens, hashes, *docs], n_docs=len(portion), n_tokens=len(tokens), part=part)
+                yield pa.RecordBatch.from_pylist([row])
                 part += 1
 
     return PartTable.write(texts.mapInArrow(cut, f"n_docs long, n_tokens long, {PART}"), path)
@@ -189,6 +192,14 @@ def _sum_contexts(
         sum_by_key(spark, counts, masses, length - 1, figures.n_shards, path)
 
 
+class _Level(NamedTuple):
+    """For each token at one length: the count of its n-gram, the scaled total of its context, and its probability."""
+
+    counts: np.ndarray
+    totals: np.ndarray
+    probabilities: np.ndarray
+
+
 @dataclass(frozen=True)
 class _Evidence:
     """What the model's tables hold about the tokens of some blocks, by length of n-gram."""
@@ -198,38 +209,35 @@ class _Evidence:
     counts: dict[int, PartTable]
     backoff: dict[int, PartTable]
 
-    def _totals(self, part: int, lengths: np.ndarray, length: int) -> np.ndarray:
-        """The count of each token's context: that of the shorter n-gram which ends at the token before."""
-        if length == 1:
-            return np.full(int(lengths.sum()), self.figures.n_tokens)
-        return _previous(self.counts[length - 1].load(part)[0].astype(np.int64), lengths, self.figures.n_docs)
-
     def grams(self, part: int, length: int) -> Arrays:
         return _grams(self.blocks.load(part), length)
 
     def backing_off(self, part: int, length: int) -> Arrays:
         """The contexts that were seen, but never with their token. Only these need a weight other than one."""
         block = self.blocks.load(part)
-        needed = (self.counts[length].load(part)[0] == 0) & (self._totals(part, block[1], length) > 0)
-        return [column[needed] for column in _grams(block, length)[:-1]]
+        context_seen = _previous(self.counts[length - 1].load(part)[0] > 0, block[1], self.figures.n_docs > 0)
+        needed = np.flatnonzero(context_seen & (self.counts[length].load(part)[0] == 0))
+        return [column.take(needed) for column in _grams(block, length)[:-1]]
 
-    def _probabilities(self, part: int, lengths: np.ndarray, length: int) -> np.ndarray:
-        counts, totals = self.counts[length].load(part)[0], self._totals(part, lengths, length)
-        room = totals * _SCALE + _RESERVE
+    def _level(self, part: int, lengths: np.ndarray, length: int) -> _Level:
+        """Katz's recursion. A token's context is the shorter n-gram that ends at the token before it."""
+        figures, counts = self.figures, self.counts[length].load(part)[0].astype(np.int64)
         if length == 1:
-            unseen = self.figures.unknown_mass / room
+            totals = np.broadcast_to(figures.n_tokens * _SCALE + _RESERVE, len(counts))
+            probabilities = figures.unknown_mass / totals
         else:
-            unseen = self._probabilities(part, lengths, length - 1)
-            weighted = (counts == 0) & (totals > 0)
+            shorter = self._level(part, lengths, length - 1)
+            totals = _previous(shorter.counts, lengths, figures.n_docs) * _SCALE + _RESERVE
+            weighted = np.flatnonzero((counts == 0) & (totals > _RESERVE))
             kept, kept_shorter = (column.astype(np.int64) for column in self.backoff[length].load(part))
-            own, shorter = room[weighted], self._totals(part, lengths, length - 1)[weighted] * _SCALE + _RESERVE
-            unseen[weighted] *= ((own - kept) / own) / ((shorter - kept_shorter) / shorter)
-        return np.where(counts > 0, self.figures.kept(length, counts) / room, unseen)
+            own, lower, probabilities = totals[weighted], shorter.totals[weighted], shorter.probabilities
+            probabilities[weighted] *= ((own - kept) / own) / ((lower - kept_shorter) / lower)
+        return _Level(counts, totals, np.where(counts > 0, figures.kept(length, counts) / totals, probabilities))
 
     def scores(self, part: int) -> Iterator[pa.RecordBatch]:
         _, lengths, doc_ids, missing = self.blocks.load(part)
         starts, counts = offsets_of(lengths)[:-1], self.counts[1].load(part)[0]
-        score = np.add.reduceat(np.log10(self._probabilities(part, lengths, self.figures.order)), starts)
+        score = np.add.reduceat(np.log10(self._level(part, lengths, self.figures.order).probabilities), starts)
         add_one = (counts + 1.0) / (self.figures.n_tokens + self.figures.n_words + 1)
         columns = {
             "doc_id": pa.array(doc_ids.astype(np.int64), mask=missing > 0),

@@ -9,7 +9,7 @@ Two keys are taken to be equal if their 64-bit hashes are.
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import chain, groupby, islice, starmap
 from operator import itemgetter
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobloom.llm.batches import run_bounds
-from jobloom.llm.hashing import hash_rows
+from jobloom.llm.hashing import hash_rows, sorted_hashes
 from jobloom.sources.files import full_uri
 
 Arrays = Sequence[np.ndarray]
@@ -29,12 +29,13 @@ Arrays = Sequence[np.ndarray]
 PART = "part long, arrays array<binary>"
 
 _PACKET = f"sender long, {PART}"
+_REPLIES_PER_BATCH = 64
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _pack(values: np.ndarray) -> bytes:
     """Compress non-negative integers byte plane by byte plane, so that each takes little more than its entropy."""
-    narrow = values.astype(np.min_scalar_type(values.max(initial=0)).newbyteorder("<"))
+    narrow = np.ascontiguousarray(values, np.min_scalar_type(values.max(initial=0)).newbyteorder("<"))
     planes = narrow.view(np.uint8).reshape(-1, narrow.itemsize).T.copy()
     settings = zstandard.ZstdCompressionParameters.from_level(1, min_match=7, hash_log=8)
     stream = zstandard.ZstdCompressor(compression_params=settings).compressobj(planes.size)
@@ -47,9 +48,9 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.stack(planes, axis=1).view(f"<u{packed[0]}").ravel()
 
 
-def packed_row(arrays: Iterable[np.ndarray], **numbers: int) -> pa.RecordBatch:
+def packed_row(arrays: Iterable[np.ndarray], **numbers: int) -> dict:
     """One row with the given numbers, followed by the compressed ``arrays``."""
-    return pa.RecordBatch.from_pylist([numbers | {"arrays": list(map(_pack, arrays))}])
+    return numbers | {"arrays": list(map(_pack, arrays))}
 
 
 def _packets(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, Arrays]]:
@@ -130,17 +131,17 @@ class _Distinct:
     """The distinct rows of some key columns, in the order of their hashes."""
 
     def __init__(self, keys: Arrays, n_shards: int):
-        hashes, self._n_shards = _key_hashes(keys, n_shards), n_shards
-        self._order = hashes.argsort()
-        hashes.sort()
-        self._bounds = run_bounds(hashes)
-        self._hashes = hashes[self._bounds[:-1]]
-        firsts = self._order[self._bounds[:-1]]
-        self.keys = [column[firsts] for column in keys]
+        self._all_keys, self._n_shards = keys, n_shards
+        self._hashes, self._order = sorted_hashes(_key_hashes(keys, n_shards))
+        self._bounds = run_bounds(self._hashes)
+
+    def keys(self) -> Arrays:
+        firsts = self._order.take(self._bounds[:-1])
+        return [column.take(firsts) for column in self._all_keys]
 
     def sum(self, values: np.ndarray) -> np.ndarray:
         """Add up values of the original rows per distinct row."""
-        return np.diff(np.cumsum(values[self._order], dtype=np.int64)[self._bounds[1:] - 1], prepend=0)
+        return np.diff(np.cumsum(values.take(self._order), dtype=np.int64).take(self._bounds[1:] - 1), prepend=0)
 
     def spread(self, values: np.ndarray) -> np.ndarray:
         """Give each original row the value of its distinct row."""
@@ -150,11 +151,12 @@ class _Distinct:
 
     def packets(self, sender: int, values: Arrays = ()) -> Iterator[pa.RecordBatch]:
         """The keys and their values, cut by shard. There is always one packet, so that every sender is answered."""
-        shards = self._hashes >> _shard_shift(self._n_shards)
-        bounds = run_bounds(shards).tolist()
+        shards = self._hashes.take(self._bounds[:-1]) >> _shard_shift(self._n_shards)
+        bounds, columns, rows = run_bounds(shards).tolist(), [*self.keys(), *values], []
         for start, stop in zip(bounds, bounds[1:] or bounds):
             shard = int(shards[start]) if stop else 0
-            yield packed_row((column[start:stop] for column in (*self.keys, *values)), sender=sender, part=shard)
+            rows.append(packed_row((column[start:stop] for column in columns), sender=sender, part=shard))
+        yield pa.RecordBatch.from_pylist(rows)
 
 
 def _gather(packets: DataFrame, n_parts: int, finish: Callable[[int, Arrays], Arrays], path: str) -> PartTable:
@@ -162,7 +164,7 @@ def _gather(packets: DataFrame, n_parts: int, finish: Callable[[int, Arrays], Ar
 
     def each_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, received in groupby(_packets(batches), itemgetter(0)):
-            yield packed_row(finish(part, _joined(received)), part=part)
+            yield pa.RecordBatch.from_pylist([packed_row(finish(part, _joined(received)), part=part)])
 
     ordered = packets.repartition(n_parts, "part").sortWithinPartitions("part", "sender")
     return PartTable.write(ordered.mapInArrow(each_part, PART), path, n_parts)
@@ -190,7 +192,7 @@ def sum_by_key(
 
     def add_up(shard: int, columns: Arrays) -> Arrays:
         distinct = _Distinct(columns[:width], n_shards)
-        return finish(shard, [*distinct.keys, *map(distinct.sum, columns[width:])])
+        return finish(shard, [*distinct.keys(), *map(distinct.sum, columns[width:])])
 
     return _gather(source.map_parts(spark, send, _PACKET), n_shards, add_up, path)
 
@@ -209,17 +211,22 @@ def look_up(
     Keys travel to the shards, which stay where they are stored, and only values come back.
     """
 
+    def replies(shard: int, questions: Iterable[tuple[int, int, Arrays]]) -> Iterator[dict]:
+        columns, known = shards.load(shard), None
+        for _, asker, asked in questions:
+            values = np.zeros((n_values, len(asked[0])), np.uint8)
+            if columns and len(columns[0]):
+                known = _key_hashes(columns[: len(asked)], shards.n_parts) if known is None else known
+                wanted = _key_hashes(asked, shards.n_parts)
+                places = known.searchsorted(wanted)
+                found = known.take(places, mode="clip") == wanted
+                values = [column.take(places, mode="clip") * found for column in columns[-n_values:]]
+            yield packed_row(values, sender=shard, part=asker)
+
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, questions in groupby(_packets(batches), itemgetter(0)):
-            columns, known = shards.load(shard), None
-            for _, asker, asked in questions:
-                values = np.zeros((n_values, len(asked[0])), np.uint8)
-                if columns and len(columns[0]):
-                    known = _key_hashes(columns[: len(asked)], shards.n_parts) if known is None else known
-                    wanted = _key_hashes(asked, shards.n_parts)
-                    places = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-                    values = [column[places] * (known[places] == wanted) for column in columns[-n_values:]]
-                yield packed_row(values, sender=shard, part=asker)
+        rows = chain.from_iterable(starmap(replies, groupby(_packets(batches), itemgetter(0))))
+        while some := list(islice(rows, _REPLIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some)
 
     def in_order_asked(part: int, values: Arrays) -> Arrays:
         return finish(part, list(map(_Distinct(keys(part), shards.n_parts).spread, values)))

@@ -1,11 +1,13 @@
 import itertools
 import re
 
+import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from jobloom.llm.batches import in_portions, whole_groups
+from jobloom.llm.hashing import sorted_hashes
 from jobloom.llm.words import WORD, split_words
 
 
@@ -30,3 +32,11 @@ def test_portions_keep_every_text_however_long():
     texts = ["aaaa", "", "b" * 100, "cc", "dd"]
     portions = [portion.to_pylist() for portion in in_portions([pa.array(texts)], 10)]
     assert portions == [texts[:3], texts[3:]]
+
+
+@settings(deadline=None)
+@given(st.lists(st.integers(0, 90) | st.integers(2**64 - 9, 2**64 - 1), max_size=40))
+def test_hashes_that_differ_only_in_their_low_bits_are_sorted_too(values):
+    ordered, places = sorted_hashes(np.array(values, np.uint64))
+    assert ordered.tolist() == [values[place] for place in places] == sorted(values)
+    assert sorted(places) == list(range(len(values)))
