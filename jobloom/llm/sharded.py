@@ -29,6 +29,7 @@ Arrays = Sequence[np.ndarray]
 PART = "part long, arrays array<binary>"
 
 _PACKET = f"sender long, {PART}"
+_PARTS_PER_TASK = 6
 _REPLIES_PER_BATCH = 64
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -63,6 +64,11 @@ def _joined(packets: Iterable[tuple[int, int, Arrays]]) -> Arrays:
     return [np.concatenate(pieces) for pieces in zip(*(arrays for *_, arrays in packets))]
 
 
+def _tasks_for(spark: SparkSession, n_parts: int) -> int:
+    """A part is sized for memory and takes a fraction of a second, so a task works off several in turn."""
+    return max(min(n_parts, 2 * spark.sparkContext.defaultParallelism), n_parts // _PARTS_PER_TASK)
+
+
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark delete a query's shuffle files when it ends, rather than at some later garbage collection."""
@@ -112,7 +118,8 @@ class PartTable:
                 for part in batch["part"].to_pylist():
                     yield from work(part)
 
-        return spark.read.schema(PART).parquet(self.path).select("part").mapInArrow(each_part, schema)
+        parts = spark.read.schema(PART).parquet(self.path).select("part")
+        return parts.coalesce(_tasks_for(spark, self.n_parts)).mapInArrow(each_part, schema)
 
 
 def _shard_shift(n_shards: int) -> int:
@@ -166,7 +173,8 @@ def _gather(packets: DataFrame, n_parts: int, finish: Callable[[int, Arrays], Ar
         for part, received in groupby(_packets(batches), itemgetter(0)):
             yield pa.RecordBatch.from_pylist([packed_row(finish(part, _joined(received)), part=part)])
 
-    ordered = packets.repartition(n_parts, "part").sortWithinPartitions("part", "sender")
+    dealt = packets.repartition(_tasks_for(packets.sparkSession, n_parts), "part")
+    ordered = dealt.sortWithinPartitions("part", "sender")
     return PartTable.write(ordered.mapInArrow(each_part, PART), path, n_parts)
 
 
@@ -234,5 +242,6 @@ def look_up(
     questions = source.map_parts(spark, lambda part: _Distinct(keys(part), shards.n_parts).packets(part), _PACKET)
     # Where there is much more to ask than to know, several tasks serve each shard.
     lanes = max(1, source.n_parts // shards.n_parts)
-    dealt = questions.repartition(lanes * shards.n_parts, "part", F.pmod(F.xxhash64("sender"), F.lit(lanes)))
+    lane = F.pmod(F.xxhash64("sender"), F.lit(lanes))
+    dealt = questions.repartition(_tasks_for(spark, lanes * shards.n_parts), "part", lane)
     return _gather(dealt.sortWithinPartitions("part").mapInArrow(answer, _PACKET), source.n_parts, in_order_asked, path)
