@@ -40,7 +40,7 @@ _SYMBOLS = r"[#*$%&|<>]+"
 _NOISE = r"[!?#*$%&<>^~=]{2,}"
 _SEPARATOR = r"[|·•►]|\s[/>›]\s"
 _UP_TO_LAST_SENTENCE_END = r"""(?s)^.*(?:[.!?…]["')\]”’»]{0,3}(?!\S)|[。！？]|:\s*+\z)"""
-_MENU_ENTRY = rf"(?iu)^\W*+(?:{'|'.join(NAVIGATION_LINES)})[\s\p{{P}}\p{{S}}]*+$"
+_MENU_ENTRY = rf"(?iu)^[\s\p{{P}}\p{{S}}]*+(?:{'|'.join(NAVIGATION_LINES)})[\s\p{{P}}\p{{S}}]*+$"
 _BOILERPLATE = "|".join(BOILERPLATE_PHRASES) + r"|^\s*+(?:©|copyright (?:©|\(c\)|\d{4}))"
 _PORTION_BYTES = 1 << 18
 

@@ -42,6 +42,7 @@ def test_each_rule_removes_its_own_lines_only(spark):
         "BUY!! NOW!! REALLY!! CHEAP!!": "punctuation",
         'She asked: "Is it so?"\r': None,
         "これは文です。": None,
+        "오늘의 추천 menu.": None,
         "A whole sentence comes first here. then": None,
         "": None,
         prose(3, 60).replace("\n", " ") + " A privacy policy came up.": None,
