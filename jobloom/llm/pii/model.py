@@ -1,8 +1,9 @@
 """From votes to a span classifier, without a single labelled span.
 
-Spark counts the candidates of the whole corpus by their features. Features are few and discrete, so the size of
-that table has a fixed bound, and it is all that the two fits need: expectation-maximisation for the reliability of
-each labeler, and a logistic regression on the probabilities which those reliabilities give the candidates.
+Spark counts the candidates of the whole corpus by their features. A kind has at most 64 patterns of votes, 6 length
+classes and 128 context slots, so that table stays under half a million rows for any corpus. It is all that the two
+fits need: expectation-maximisation for the reliability of each labeler, and a logistic regression on the
+probabilities which those reliabilities give the candidates.
 """
 
 from dataclasses import dataclass
