@@ -40,7 +40,7 @@ def combined_log_report_run(spark: SparkSession, data_dir: str, out_dir: str | N
     sources += [source._replace(both_spellings=True) for source in find_sources(spark, data_dir, "session_events")]
     if find_sources(spark, data_dir, "event_messages"):
         event_log_ingest(spark, data_dir, out_dir)
-        sources = [*(source for source in sources if source.kind != INGESTED), ingested_log(out_dir)]
+        sources = [*(source for source in sources if source.kind != INGESTED), *ingested_log(spark, out_dir)]
     if not sources:
         raise InputError(f"No file of any event log in {data_dir}")
     log = Input(spark, EVENT_LOG, tuple(sources))

@@ -183,14 +183,13 @@ def find_sources(spark: SparkSession, data_dir: str, name: str) -> tuple[Source,
         found.append(Source(JSON, base, is_log))
     if name in DAILY_FILE_PREFIXES and files.exists(spark, daily_files(data_dir, name)):
         found.append(Source(JSON, daily_files(data_dir, name), is_log))
-    if is_log and files.exists(spark, f"{data_dir}/{INGESTED_LOG}"):
-        found.append(ingested_log(data_dir))
-    return tuple(found)
+    return (*found, *(ingested_log(spark, data_dir) if is_log else ()))
 
 
-def ingested_log(folder: str) -> Source:
-    """The events that the ingest job has stored under ``folder``."""
-    return Source(INGESTED, f"{folder.rstrip('/')}/{INGESTED_LOG}", both_spellings=True)
+def ingested_log(spark: SparkSession, folder: str) -> tuple[Source, ...]:
+    """The events that the ingest job has stored under ``folder``, if it has stored any."""
+    path = f"{folder}/{INGESTED_LOG}"
+    return (Source(INGESTED, path, both_spellings=True),) if files.exists(spark, f"{path}/outcome={STORED}") else ()
 
 
 def find_input(spark: SparkSession, data_dir: str, name: str) -> Input:

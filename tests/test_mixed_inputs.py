@@ -61,3 +61,12 @@ def test_the_combined_log_counts_broken_lines_and_keeps_wrongly_typed_ones(spark
         assert figures == [("2026-03-08", "north", None, 4, 0, 1, 25.0, 15.0)]
     assert summary(out_dir, "combined_log_report_run")["broken_lines"] == 4
     assert [row["views"] for row in read_lines(f"{out_dir}/reports/dwell_time")] == [2]
+
+
+def test_the_combined_log_needs_no_messages_but_some_event(spark, make_data):
+    board = make_data(event_messages=[])
+    Path(board, "user-events-1.jsonl").touch()
+    with pytest.raises(InputError, match="has no rows"):
+        combined_log_report_run(spark, board)
+    write_lines(Path(board, "user-events-2.jsonl"), [event(VIEW, "v")])
+    assert rows_of(combined_log_report_run(spark, board), "views") == [(1,)]
