@@ -51,7 +51,10 @@ def _term_buckets(text: Column | str) -> Column:
 
 
 class _Model(NamedTuple):
-    """Each bucket's rarity and slot, -1 if it is new; and each slot's learned direction."""
+    """Each bucket's rarity and slot, -1 if it is new; and each slot's learned direction.
+
+    It is broadcast as a plain tuple, because executors need not be able to import this class.
+    """
 
     rarity: np.ndarray
     slots: np.ndarray
@@ -93,10 +96,10 @@ def _in_steps(texts: pa.Array) -> Iterator[pa.Array]:
 
 def _refined_basis(texts: DataFrame, model: _Model) -> np.ndarray:
     """One pass of subspace iteration over all texts. Tasks sum their own texts, and their sums are added by block."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    shared = texts.sparkSession.sparkContext.broadcast(tuple(model))
 
     def partial_product(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = shared.value
+        current = _Model(*shared.value)
         product = np.zeros_like(current.basis)
         for step in (step for batch in batches for step in _in_steps(batch["buckets"])):
             rows, buckets, weights = current.weigh(step)
@@ -128,7 +131,7 @@ class TermEncoder:
         buckets, texts_with, basis = (row[name][0].values.to_numpy() for name in ("buckets", "texts_with", "basis"))
         model = _Model.of(row["n_texts"][0].as_py(), buckets, texts_with, basis.reshape(-1, LEARNED_DIMENSIONS))
         self.digest = hashlib.sha256(b"".join(part.tobytes() for part in model)).hexdigest()
-        self._model = stored.sparkSession.sparkContext.broadcast(model)
+        self._model = stored.sparkSession.sparkContext.broadcast(tuple(model))
 
     @classmethod
     def learn(cls, corpus: DataFrame, text: Column | str, table: StoredTable) -> "TermEncoder":
@@ -148,7 +151,7 @@ class TermEncoder:
         model = self._model
 
         def vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return (model.value.vectors(step) for batch in batches for step in _in_steps(batch))
+            return (_Model(*model.value).vectors(step) for batch in batches for step in _in_steps(batch))
 
         return F.arrow_udf(vectors, "array<float>")(_term_buckets(text))
 
