@@ -3,7 +3,8 @@
 Every document of a source is due the same, usually fractional, number of copies. Two fractions at a time trade mass
 at random, weighted by size, until one of them is 0 or 1. A trade keeps both expectations and the words taken, so a
 source misses its target only by the one fraction that is left at the end. Trades happen in the nodes of a tree:
-each node settles a bounded number of documents and hands its one open fraction to its parent.
+each node settles a bounded number of documents and hands its one open fraction to its parent. Large documents trade
+first, so the fraction that is left over tends to be that of a small one.
 """
 
 from collections.abc import Iterator, Sequence
@@ -60,22 +61,19 @@ def with_targets(sources: DataFrame, share: float = 1.0, max_epochs: int = 3) ->
 
 
 def _trade(nodes: np.ndarray, draws: np.ndarray, mass: np.ndarray, full: np.ndarray) -> np.ndarray:
-    """The masses after pairs have traded until each node has at most one that is neither 0 nor ``full``."""
-    mass = mass.copy()
-    while True:
-        open_rows = np.flatnonzero((mass > 0) & (mass < full))
-        bounds = run_bounds(nodes[open_rows])
-        place = np.arange(len(open_rows)) - np.repeat(bounds[:-1], np.diff(bounds))
-        seconds = np.flatnonzero(place % 2)
-        if not len(seconds):
-            return mass
-        first, second = open_rows[seconds - 1], open_rows[seconds]
-        gain = np.minimum(full[first] - mass[first], mass[second])
-        loss = np.minimum(mass[first], full[second] - mass[second])
-        chance = hash_rows([draws[first], draws[second], place[seconds]]) / 2.0**64
-        moved = np.where(chance * (gain + loss) < loss, gain, -loss)
-        mass[first] += moved
-        mass[second] -= moved
+    """The masses after each row has traded with the one before it, in its node, that is neither 0 nor ``full``."""
+    bounds = run_bounds(nodes)
+    places = np.arange(len(nodes)) - np.repeat(bounds[:-1], np.diff(bounds))
+    chances = (hash_rows([nodes, draws, places]) / 2.0**64).tolist()
+    nodes, mass, full, held = nodes.tolist(), mass.tolist(), full.tolist(), 0
+    for row in range(1, len(nodes)):
+        if nodes[held] == nodes[row] and 0 < mass[held] < full[held] and 0 < mass[row] < full[row]:
+            gain, loss = min(full[held] - mass[held], mass[row]), min(mass[held], full[row] - mass[row])
+            moved = gain if chances[row] * (gain + loss) < loss else -loss
+            mass[held], mass[row] = mass[held] + moved, mass[row] - moved
+        if nodes[held] != nodes[row] or not 0 < mass[held] < full[held]:
+            held = row
+    return np.array(mass)
 
 
 def _settle_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,8 +92,8 @@ def _settle_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def _one_level_up(rows: DataFrame) -> DataFrame:
     parents = rows.withColumn("n_nodes", F.ceil(F.col("n_nodes") / NODE_ROWS))
-    placed = parents.withColumn("group", F.xxhash64("source", F.pmod("group", "n_nodes")))
-    ordered = placed.repartition("group").sortWithinPartitions("group", "draw")
+    placed = parents.withColumn("group", F.xxhash64("source", "n_nodes", F.pmod("group", "n_nodes")))
+    ordered = placed.repartition("group").sortWithinPartitions("group", F.desc("size"), "draw")
     return stored(ordered.mapInArrow(_settle_nodes, ordered.schema.toNullable()))
 
 
