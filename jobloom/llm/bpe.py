@@ -26,8 +26,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 # One merge per step is quadratic in the length of a word, so longer words are contracted window by window.
 WINDOW_BYTES = 256
-_WINDOWS_AT_ONCE = 1024
-_ROWS_PER_QUERY = 1 << 20
+_WINDOWS_AT_ONCE = 512
+_ROWS_PER_QUERY = 1 << 17
 
 _MERGE_TABLE_SQL = """
 CREATE TABLE merges AS
@@ -166,15 +166,15 @@ class SqlTokenizer:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids, or null if it holds an id that is null or not in the vocabulary."""
-        lengths = pc.list_value_length(ids).to_numpy()
-        decoded: list[bytes | None] = [b""] * len(ids)
-        for part in slices_by_size(lengths, _ROWS_PER_QUERY // 4):
-            text = np.repeat(np.arange(part.start, part.stop, dtype=np.int32), lengths[part])
-            position = np.arange(len(text), dtype=np.int32)
-            rows = self._query(_DECODE_SQL, "encoded", text=text, position=position, token=ids[part].flatten())
-            for row in rows.to_pylist():
-                decoded[row["text"]] = row["decoded"] if row["complete"] else None
-        return pa.array(decoded, pa.binary())
+        tokens, offsets = ids.flatten(), offsets_of(pc.list_value_length(ids).to_numpy())
+        parts: list[list[bytes | None]] = [[] for _ in range(len(ids))]
+        for start in range(0, len(tokens), _ROWS_PER_QUERY):
+            token = tokens.slice(start, _ROWS_PER_QUERY)
+            text = np.repeat(np.arange(len(ids), dtype=np.int32), np.diff(offsets.clip(start, start + len(token))))
+            position = np.arange(len(token), dtype=np.int32)
+            for row in self._query(_DECODE_SQL, "encoded", text=text, position=position, token=token).to_pylist():
+                parts[row["text"]].append(row["decoded"] if row["complete"] else None)
+        return pa.array([None if None in found else b"".join(found) for found in parts], pa.binary())
 
 
 def encode(docs: DataFrame, ranks: Ranks, text: str = "text", round_trip: bool = False) -> DataFrame:

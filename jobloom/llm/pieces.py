@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 
 from jobloom.llm.batches import bytes_of, lists_of, strings_of
 
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 2 << 20
 REMEMBERED_BYTES = 32 << 20
 
 # First bytes of UTF-8 characters that may be white space.
