@@ -104,8 +104,11 @@ def best_field_bm25(documents: DataFrame, queries: DataFrame, fields: Sequence[F
     asked = mentions.groupBy("search", "term").agg(F.count("*").alias("repeats"))
     join = _broadcast_join if fits_broadcast(keyed.select("terms", F.explode("terms"))) else lookup_join
 
-    weighted = materialize(_term_weights(documents, keyed.select(F.explode("terms").alias("term")), fields, join))
-    bags = weighted.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("term", "weights"))).alias("bag"))
+    weighted = _term_weights(documents, keyed.select(F.explode("terms").alias("term")), fields, join)
+    # A document meets many searches, so partitions merged by their bytes would leave cores idle.
+    tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bag = F.map_from_entries(F.collect_list(F.struct("term", "weights"))).alias("bag")
+    bags = weighted.repartition(tasks, "id").groupBy("id").agg(bag)
     offered = bags.withColumn("term", F.explode(F.map_keys("bag")))
     # A document with several essential terms is taken only under the first of them.
     pairs = join(offered, _essential_terms(asked, weighted, k, join), ["term"]).where(
