@@ -1,3 +1,4 @@
+import contextlib
 import os
 
 import pytest
@@ -17,7 +18,9 @@ def spark(tmp_path_factory):
         # A zone with daylight saving shows up any result that leans on the session's time zone.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = build_session("local[*]", settings)
+    # Started elsewhere, the workers cannot import the package, just as on a cluster.
+    with contextlib.chdir(tmp_path_factory.mktemp("workers")):
+        session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -200,6 +200,18 @@ def test_an_upsert_writes_only_its_hours_and_a_crash_loses_none(spark, make_data
     assert len(list(max(Path(out_dir, "tables/realtime_event_stats").iterdir()).glob("hour=*"))) == 1
 
 
+def test_a_live_run_expires_its_own_change_log(spark, make_data, out_dir, monkeypatch):
+    def count_until_drained(session, writers, folder, live):
+        runtime.run_streams(session, {"counts": writers["realtime_event_stats"]}, folder)
+
+    monkeypatch.setattr(windows, "LOGGED_BATCHES", 1)
+    monkeypatch.setattr(windows, "run_streams", count_until_drained)
+    data_dir = make_data(event_messages=[message(1, 1), message(2, 300)])
+    assert window_counts(windows.realtime_event_stats(spark, data_dir, out_dir, live=True)) == [(0, 1)]
+    assert summary(out_dir, "stream_counts")["batches"] == 2
+    assert len(list(Path(out_dir, "realtime_event_changes").iterdir())) == 1
+
+
 def test_only_a_live_run_starts_at_the_end_of_a_topic(spark, out_dir, monkeypatch):
     def refuse(_, topic, start, batch_bytes):
         raise ConnectionError(start)
