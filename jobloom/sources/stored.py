@@ -27,11 +27,10 @@ _OWN_SNAPSHOTS_KEPT = 3
 
 
 class _Snapshots:
-    """The numbered folders of the table ``out_dir/tables/name``."""
+    """The numbered folders of one table."""
 
-    def __init__(self, spark: SparkSession, out_dir: str, name: str):
-        self.spark = spark
-        self.path = f"{out_dir}/tables/{name}"
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
         self._own: list[files.NewFolder] = []
 
     def _committed(self) -> list[str]:
@@ -60,7 +59,10 @@ class _Snapshots:
 
 
 class StoredTable(_Snapshots):
-    """A table whose newest snapshot holds either all rows, or those that changed since the last one that does."""
+    """The table ``out_dir/tables/name``. A snapshot holds all rows, or those changed since the last one that does."""
+
+    def __init__(self, spark: SparkSession, out_dir: str, name: str):
+        super().__init__(spark, f"{out_dir}/tables/{name}")
 
     def tag(self) -> str:
         """The label that was committed together with the newest snapshot."""
@@ -123,11 +125,12 @@ class StoredTable(_Snapshots):
 class PartitionedTable(_Snapshots):
     """A table of which a change writes only the partitions that it touches, and still takes effect all at once.
 
-    ``column`` holds integers, such as the number of an hour. Each snapshot names the folders of every partition.
+    ``column`` holds integers, such as the number of an hour. Each snapshot names the folders of every partition, so
+    an old snapshot may still be in use and must not be removed by age.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str, name: str, schema: str, column: str):
-        super().__init__(spark, out_dir, name)
+    def __init__(self, spark: SparkSession, path: str, schema: str, column: str):
+        super().__init__(spark, path)
         self._schema, self._column = schema, column
 
     def _layout(self) -> dict:

@@ -32,7 +32,7 @@ class WindowTable:
     """
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self._hours = PartitionedTable(spark, out_dir, "realtime_event_stats", _SCHEMA, "hour")
+        self._hours = PartitionedTable(spark, f"{out_dir}/realtime_event_stats", _SCHEMA, "hour")
 
     def read(self) -> DataFrame:
         """All stored rows, with the time at which each was loaded."""

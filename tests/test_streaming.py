@@ -197,7 +197,7 @@ def test_an_upsert_writes_only_its_hours_and_a_crash_loses_none(spark, make_data
     for _ in range(4):
         table.upsert(counts(3601, 3602))
     assert window_counts(WindowTable(spark, out_dir).read()) == [(0, 1), (3600, 2)]
-    assert len(list(max(Path(out_dir, "tables/realtime_event_stats").iterdir()).glob("hour=*"))) == 1
+    assert len(list(max(Path(out_dir, "realtime_event_stats").iterdir()).glob("hour=*"))) == 1
 
 
 def test_a_live_run_expires_its_own_change_log(spark, make_data, out_dir, monkeypatch):
