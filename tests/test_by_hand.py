@@ -7,7 +7,7 @@ import pytest
 from jobloom.cli import jobs
 from jobloom.plans.search import expected_sql as search_sql
 from tests.compare import assert_matches_sql, rows_of
-from tests.tables import APPLY, BOOKMARK, VIEW, catalog_row, event, message, numbered, write_tables
+from tests.tables import APPLY, BOOKMARK, VIEW, at, catalog_row, event, message, numbered, write_tables
 
 
 def posting(category, career=None, size=None, region=None, salary=(None, None), skills=None, posted=None):
@@ -81,6 +81,20 @@ EXPECTED = {
     "region_share_report": [("", 1, 16.7), ("north", 2, 33.3)],
     "career_by_company_size_report": [("", "large", 1), ("new", "small", 2)],
     "daily_postings_report": [("", None, 1), ("2026-03-01", "data", 2), ("soon", "web", 1)],
+    "ai_conversion_report": [("AI 추천", 5, 1, 20, None, None), ("미분류", None, 1, None, 3, None)],
+    "daily_conversion_report": [
+        ("2026-03-08", None, "일반", None, 3, None),
+        ("2026-03-08", True, "AI추천", 5, None, None),
+    ],
+    "user_features": [("u1", 5, 2, 3, 0.6, 0.4, 1, 0)],
+    "posting_event_stats": [("a-1", 4, 2, 2, 50)],
+    "view_outcomes": [
+        ("", at(), True, False, None),
+        ("v1", at(), True, True, 0),
+        ("v2", at(), False, False, None),
+        ("v3", at(), False, False, None),
+    ],
+    "delivery_delay_summary": [(VIEW, 5, 89, 85, 180, 0, 180)],
     "event_invariant_checks": [
         ("no_orphans", 1, False),
         ("one_apply_per_view", 1, False),
