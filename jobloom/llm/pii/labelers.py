@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobloom.llm.pii.spans import digits, matches
+from jobloom.llm.pii.spans import digits, is_card, matches
 
 # Frequent given names and surnames of English, German, French and Spanish speakers.
 GIVEN_NAMES = """
@@ -127,6 +127,7 @@ def _strict_format(candidate: Column) -> Column:
         candidate,
         iban=_iban_checks_out(value),
         national_id=value.rlike(r"^(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)"),
+        account=F.when(F.length(value) >= 13, is_card(value)),
         local_phone=F.when(value.rlike(r"^(?:\([2-9]\d\d\) ?|[2-9]\d\d-)[2-9]\d\d-\d{4}$"), True),
     )
     return F.coalesce(2 * passes.cast("int") - 1, F.lit(0))

@@ -44,12 +44,14 @@ def digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]+", "")
 
 
-def _is_card(value: Column) -> Column:
+def is_card(value: Column) -> Column:
+    """Whether ``value`` has 13 to 19 digits that pass the Luhn check."""
+
     def luhn_term(digit: Column, i: Column) -> Column:
         return F.when(i % 2 == 1, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
 
     total = F.aggregate(F.transform(F.split(F.reverse(digits(value)), ""), luhn_term), F.lit(0), lambda a, b: a + b)
-    return F.when(F.length(digits(value)).between(13, 19), total % 10 == 0)
+    return F.when(F.length(digits(value)).between(13, 19), total % 10 == 0).otherwise(False)
 
 
 def _is_address(value: Column) -> Column:
@@ -71,7 +73,7 @@ BASE_KINDS = {
         lambda value: F.lit(True),
     ),
     "ip": BaseKind(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", "0123456789", _is_address),
-    "card": BaseKind(r"[0-9](?:[\x20-]?+[0-9])++", "0123456789", _is_card),
+    "card": BaseKind(r"[0-9](?:[\x20-]?+[0-9])++", "0123456789", is_card),
     "phone": BaseKind(r"\+[0-9][\x20().0-9-]+[0-9]", "+", lambda value: F.length(digits(value)).between(9, 15)),
 }
 

@@ -70,11 +70,13 @@ def test_the_classifier_adds_spans_and_leaves_lookalikes(spark):
         "Passport number 90817263.": "Passport number <ACCOUNT>.",
         "It is at 12 Elm Street, I think.": "It is at <ADDRESS>, I think.",
         "Call +1 (212) 555-0199.": "Call <PHONE>.",
+        "Both +1 (212) 555-0199 4111111111111111 here.": "Both +1 <LOCAL_PHONE> <ACCOUNT> here.",
     }
     harmless = [
         "Under the General Public License, as in New York.",
         "See commit 9f8a7b6c5d4e3f2a1b0c9d8e7f, published 2020-01-31.",
         "Order number 90817263 and 000-12-3456.",
+        "We counted 4111111111111112 grains and 2718281 stones.",
         *(prose(seed, 200) for seed in range(20)),
     ]
     assert texts_of(mask_personal_data(documents(spark, [*masks, *harmless]))) == [*masks.values(), *harmless]
@@ -120,4 +122,7 @@ def test_the_samples_natively_and_without_a_shuffle(spark, sample_dir):
         assert row["base_sha256"] == sha256(listed.encode()).hexdigest() and row["spans"].startswith(listed)
         assert all(row[f"n_{kind}"] == [span[0] for span in base].count(kind) for kind in PLAIN_RULES)
         assert ("secret" in row["spans"]) == bool(re.search('token = "', doc["text"]))
-        assert set(re.findall("[a-z_]+", row["spans"])) <= {*PLAIN_RULES, "secret"}
+        cards = [match.span() for match in re.finditer(r"\b[0-9]+\b", doc["text"]) if is_card(match[0])]
+        missed = [card for card in cards if not any(start <= card[0] and card[1] <= end for _, start, end in base)]
+        added = [span for span in row["spans"].split(",")[len(base) :] if span and not span.startswith("secret")]
+        assert added == [f"account:{start}:{end}" for start, end in missed]
