@@ -1,20 +1,39 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from jobloom.session import materialize
 
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SALT = 20_000
 
 _SAMPLED_SHARE = 0.01
-_MAX_HOT_KEYS = 1_000
+_LISTED_HOT_KEYS = 1_000
+_BROADCAST_HOT_KEYS = 1_000_000
 _ROW_OVERHEAD_BYTES = 32
+_SLOT_BYTES = 8
+
+
+def _value_bytes(value: Column, kind: T.DataType) -> Column | int:
+    """About the room that a value takes in a row: its slot, and whatever does not fit into that."""
+    if isinstance(kind, T.NumericType | T.BooleanType | T.DateType | T.TimestampType | T.TimestampNTZType):
+        return _SLOT_BYTES
+    if isinstance(kind, T.StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), _SLOT_BYTES)
+    if isinstance(kind, T.ArrayType):
+        rest = F.aggregate(value, F.lit(0).cast("long"), lambda size, item: size + _value_bytes(item, kind.elementType))
+    else:
+        rest = F.octet_length(value.cast("string")).cast("long")
+    return F.coalesce(rest, F.lit(0)) + _SLOT_BYTES
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows``. They are computed for this, so they should be cheap or materialized."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    """Measure ``rows`` by the lengths of their values. They should be cheap to compute, or materialized."""
+    rows = rows.toDF(*(f"_{number}" for number in range(len(rows.columns))))
+    sizes = (_value_bytes(F.col(field.name), field.dataType) for field in rows.schema)
+    return (rows.agg(F.sum(F.lit(sum(sizes, _ROW_OVERHEAD_BYTES)))).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def join_strategy(rows: DataFrame) -> str:
@@ -22,28 +41,42 @@ def join_strategy(rows: DataFrame) -> str:
     return "broadcast" if fits_broadcast(rows) else "merge"
 
 
-def _salts_of_hot_keys(facts: DataFrame, key_hash: str) -> dict[int, int]:
-    """For each key hash with more than ``ROWS_PER_SALT`` rows, as a sample estimates: into how many parts to split."""
-    sampled = facts.sample(_SAMPLED_SHARE, seed=0).groupBy(F.expr(key_hash).alias("key"))
-    estimates = sampled.agg(F.ceil(F.count("*") / _SAMPLED_SHARE / ROWS_PER_SALT).alias("salts"))
-    return dict(estimates.where(F.col("salts") > 1).orderBy(F.desc("salts")).take(_MAX_HOT_KEYS))
+def _hot_keys(facts: DataFrame, key_hash: Column) -> DataFrame | None:
+    """Each ``_hot`` key hash with more than ``ROWS_PER_SALT`` rows, as a sample estimates, and its ``_salts``.
+
+    The table can always be broadcast, since every key in it holds at least a millionth of all hot rows.
+    """
+    sampled = facts.sample(_SAMPLED_SHARE, seed=0).groupBy(key_hash.alias("_hot"))
+    hot = sampled.agg(F.ceil(F.count("*") / _SAMPLED_SHARE / ROWS_PER_SALT).alias("_salts")).where("_salts > 1")
+    listed = hot.orderBy(F.desc("_salts")).take(_LISTED_HOT_KEYS + 1)
+    if len(listed) > _LISTED_HOT_KEYS:
+        hot = materialize(hot)
+        return hot.where(F.col("_salts") * _BROADCAST_HOT_KEYS >= hot.agg(F.sum("_salts")).first()[0])
+    pairs = ", ".join(f"({key}L, {salts}L)" for key, salts in listed)
+    return facts.sparkSession.sql(f"VALUES {pairs} AS hot(_hot, _salts)") if listed else None
 
 
 def lookup_join(facts: DataFrame, dimension: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Join ``facts``, in which a key may be very frequent, to a ``dimension`` with one row per key.
 
-    A first pass over the keys finds the hot ones. Their facts are salted by the partition they come from, which
-    also spreads identical rows, and their dimension rows are copied per salt. The result is that of a plain
-    join, whichever keys are found. ``how`` is inner, left, left_semi or left_anti.
+    A first pass over the keys finds the hot ones, whose dimension rows are copied per salt. Their facts are salted by
+    their texts and integers, which a retried task computes alike, and by the partition they come from, which also
+    spreads identical rows. The result is that of a plain join, whichever keys are found. ``how`` is inner, left,
+    left_semi or left_anti.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    hot = _salts_of_hot_keys(facts, key_hash)
-    if not hot:
+    key_hash = F.xxhash64(*keys)
+    hot = _hot_keys(facts, key_hash)
+    if hot is None:
         return facts.join(dimension, keys, how)
-    listed, pairs = ", ".join(f"{key}L" for key in hot), ", ".join(f"{key}L, {salts}" for key, salts in hot.items())
-    salts = F.expr(f"if({key_hash} IN ({listed}), map({pairs})[{key_hash}], 1)")
-    salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
-    copied = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), key_hash == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot", "_salts")
+
+    exact = (field.name for field in facts.schema if isinstance(field.dataType, T.StringType | T.IntegralType))
+    origin = F.xxhash64(F.spark_partition_id(), *("`" + name.replace("`", "``") + "`" for name in exact))
+    salted = with_salt(facts, F.when(F.col("_salts").isNotNull(), F.pmod(origin, "_salts")).otherwise(0))
+    copied = with_salt(dimension, F.explode(F.sequence(F.lit(0), F.coalesce("_salts", F.lit(1)) - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from jobloom.errors import InputError, TasksFailed
 from jobloom.operators import merge
 from jobloom.operators.copies import thin_out_copies
-from jobloom.operators.joins import lookup_join
+from jobloom.operators.joins import fits_broadcast, lookup_join
 from jobloom.operators.positions import numbered, slice_spans, sliced
 from jobloom.operators.statistics import bootstrap_interval, nearest_rank_percentiles, sign_test_p_value
 from jobloom.operators.substring import substring_join
@@ -69,6 +69,30 @@ def test_lookup_join_spreads_identical_rows(spark, nothing_fits):
     assert max(per_task.values()) <= 8_000
 
 
+def test_lookup_join_splits_a_key_that_arrives_in_one_partition(spark, nothing_fits):
+    facts = spark.range(16_000, numPartitions=1).selectExpr("id * 0 AS key", "id AS `a.b`")
+    joined = lookup_join(facts, spark.range(10).toDF("key"), ["key"])
+    per_task = Counter(rows_of(joined.select(F.spark_partition_id())))
+    assert per_task.total() == 16_000
+    assert max(per_task.values()) <= 8_000
+
+
+def test_lookup_join_splits_every_one_of_thousands_of_hot_keys(spark, nothing_fits):
+    facts = spark.range(3_000_000, numPartitions=8).selectExpr("id % 1500 AS key", "id")
+    joined = lookup_join(facts, spark.range(1500).toDF("key"), ["key"]).withColumn("task", F.spark_partition_id())
+    per_key = joined.groupBy("key").agg(F.count("*"), F.count_distinct("task") > 1)
+    assert rows_of(per_key) == [(key, 2000, True) for key in range(1500)]
+
+
+@pytest.mark.parametrize(
+    "value", ["{}", "binary({})", "array({}, NULL)", "array(struct(id, {}))", "map(id, {})", "cast({} AS variant)"]
+)
+def test_long_values_count_against_a_broadcast_wherever_they_lie(spark, monkeypatch, value):
+    monkeypatch.setattr("jobloom.operators.joins.BROADCAST_BYTES", 5_000)
+    short, long = (spark.range(10).selectExpr("id", "id", "NULL", value.format(f"repeat('é', {n})")) for n in (1, 300))
+    assert fits_broadcast(short) and fits_broadcast(long.limit(0)) and not fits_broadcast(long)
+
+
 def test_thinning_leaves_one_copy_per_batch_and_loses_no_key(spark):
     rows = spark.range(3000, numPartitions=3).selectExpr("if(id % 3 = 0, NULL, id) AS key", "id")
     thinned = rows_of(thin_out_copies(rows, ["key"]))
