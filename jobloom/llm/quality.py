@@ -40,6 +40,9 @@ _SYMBOLS = r"[#*$%&|<>]+"
 _NOISE = r"[!?#*$%&<>^~=]{2,}"
 _SEPARATOR = r"[|·•►]|\s[/>›]\s"
 _UP_TO_LAST_SENTENCE_END = r"""(?s)^.*(?:[.!?…]["')\]”’»]{0,3}(?!\S)|[。！？]|:\s*+\z)"""
+# Lines of the usual wrapping widths that each go on in lower case, until one of them ends the sentence.
+_WRAPPED_SENTENCE = r"\A(?:[^\n]{49,99}[\p{L}\d,;-]\r?\n(?=\p{Ll}))+?[^\n]{0,100}?[.!?…][\p{Pe}\p{Pf}\"']{0,3}(?!\S)"
+_WRAPPED_LINES = 8
 _MENU_ENTRY = rf"(?iu)^[\s\p{{P}}\p{{S}}]*+(?:{'|'.join(NAVIGATION_LINES)})[\s\p{{P}}\p{{S}}]*+$"
 _BOILERPLATE = "|".join(BOILERPLATE_PHRASES) + r"|^\s*+(?:©|copyright (?:©|\(c\)|\d{4}))"
 _PORTION_BYTES = 1 << 18
@@ -68,22 +71,27 @@ def _is_boilerplate(line: Column, rules: QualityRules) -> Column:
     return (F.length(line) <= rules.max_boilerplate_chars) & F.lower(line).rlike(_BOILERPLATE)
 
 
-def _is_badly_punctuated(line: Column, rules: QualityRules) -> Column:
+def _is_badly_punctuated(line: Column, onwards: Column, rules: QualityRules) -> Column:
     def noisy(runs: Column) -> Column:
         return (runs > 1) & (100 * runs.cast("long") > rules.max_noise_share * word_count(line))
 
     in_sentences = F.length(F.regexp_extract(line, _UP_TO_LAST_SENTENCE_END, 0))
-    return (in_sentences < F.length(F.trim(line)) / 2) | let(F.regexp_count(line, F.lit(_NOISE)), noisy)
+    unfinished = (in_sentences < F.length(F.trim(line)) / 2) & ~onwards.rlike(_WRAPPED_SENTENCE)
+    return unfinished | let(F.regexp_count(line, F.lit(_NOISE)), noisy)
 
 
-def _judged(line: Column, rules: QualityRules) -> Column:
-    failed = (
-        F.when(~line.rlike(WORD), None)
-        .when(_is_navigation(line, rules), "navigation")
-        .when(_is_boilerplate(line, rules), "boilerplate")
-        .when(_is_badly_punctuated(line, rules), "punctuation")
-    )
-    return F.struct(line.alias("line"), failed.alias("failed"))
+def _judged(lines: Column, rules: QualityRules) -> Column:
+    def judge(line: Column, i: Column) -> Column:
+        onwards = F.concat_ws("\n", *(F.get(lines, i + ahead) for ahead in range(_WRAPPED_LINES)))
+        failed = (
+            F.when(~line.rlike(WORD), None)
+            .when(_is_navigation(line, rules), "navigation")
+            .when(_is_boilerplate(line, rules), "boilerplate")
+            .when(_is_badly_punctuated(line, onwards, rules), "punctuation")
+        )
+        return F.struct(line.alias("line"), failed.alias("failed"))
+
+    return F.transform(lines, judge)
 
 
 def _repeated_words(words: Words) -> np.ndarray:
@@ -146,6 +154,7 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules(), text: str
     * navigation: short entries between separators, or a lone menu entry;
     * boilerplate: a short line with a phrase of a cookie banner, legal footer or the like;
     * punctuation: less than half of it is finished sentences, or it is strewn with runs such as ``!!`` or ``$$$``.
+      A hard-wrapped sentence counts as finished if it goes on in lower case and ends within the next few lines.
 
     Blank lines stay. A document is rejected if ``removed_chars`` is too large a share of its characters, or if
     ``base_failed``: the original text has too few words, or too many in repeated eight-word windows
@@ -156,6 +165,6 @@ def clean_lines(docs: DataFrame, rules: QualityRules = QualityRules(), text: str
     """
     whole = or_empty(text)
     words = F.arrow_udf(_word_figures, "n_words long, word_chars long, n_repeat_words long")(whole)
-    lines = F.transform(F.split(whole, "\n"), lambda line: _judged(line, rules))
+    lines = let(F.split(whole, "\n"), lambda split: _judged(split, rules))
     both = F.struct(words.alias("words"), lines.alias("lines"))
     return with_fields(docs, let(both, lambda found: _report(whole, found.words, found.lines, rules)))

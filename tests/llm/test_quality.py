@@ -1,4 +1,5 @@
 import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -55,6 +56,14 @@ def test_each_rule_removes_its_own_lines_only(spark):
         assert rule is None or row[f"n_{rule}_lines"] == 1
 
 
+def test_hard_wrapped_prose_stays_and_lists_of_keywords_go(spark):
+    sentences = " ".join(prose(seed, 10 + 3 * seed).replace(".", "").capitalize() + "." for seed in range(12))
+    wrapped = [end.join(textwrap.wrap(sentences, width)) for width, end in ((60, "\n"), (72, "\r\n"), (100, "\n"))]
+    keywords, body = textwrap.fill(prose(20, 60).replace(".", "").lower(), 72), prose(2, 100)
+    rows = by_id(clean_lines(documents(spark, [*wrapped, f"{keywords}\n{body}"])))
+    assert [(row["kept"], row["clean_text"]) for row in rows] == [(True, text) for text in (*wrapped, body)]
+
+
 @pytest.mark.parametrize("extra, kept", [(0, True), (1, False)])
 def test_a_document_may_lose_half_of_its_text(spark, extra, kept):
     body = prose(4, 27)
