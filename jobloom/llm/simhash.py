@@ -23,10 +23,13 @@ from jobloom.operators.joins import lookup_join, measured_lookup_join
 from jobloom.operators.ranking import first_per_group
 from jobloom.session import materialize
 
-BLOCK_ROWS = 512
+BUCKET_ROWS = 256
+CROWDED_ROWS = 1_024
+BLOCK_ROWS = 32_768
 
 _SAMPLE_ONE_IN = 16
 _LINKS_HELD = 1 << 20
+_PAIRS_AT_ONCE = 1 << 16
 _PORTION_BYTES = 4 << 20
 
 
@@ -91,26 +94,52 @@ class Ring:
     def key_length(self, n_fingerprints: int) -> int:
         """The shortest chain, of two segments or more, whose keys leave unrelated fingerprints in small buckets."""
         length = min(2, self.size)
-        while length < self.size and n_fingerprints / 2 ** (32 * (length + 1) / self.size) > BLOCK_ROWS / 2:
+        while length < self.size and n_fingerprints / 2 ** (32 * (length + 1) / self.size) > BUCKET_ROWS:
             length += 1
         return length
 
-    def within_budget(self, differences: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    def within_budget(self, differences: np.ndarray, starts: np.ndarray | int) -> np.ndarray:
         """The places of the bit differences whose chains all keep their budgets. The last chain is the whole ring."""
-        alive = np.arange(len(differences))
+        alive = None
         for budget in range(min(1, self.size - 1), self.size):
-            in_chain = differences[alive] & self._prefixes[starts[alive], budget]
-            alive = alive[np.bitwise_count(in_chain.view(np.uint64)) <= budget]
+            in_chain = differences & self._prefixes[starts, budget]
+            kept = np.flatnonzero(np.bitwise_count(in_chain.view(np.uint64)) <= budget)
+            differences, starts = differences[kept], starts[kept] if np.ndim(starts) else starts
+            alive = kept if alive is None else alive[kept]
         return alive
 
 
+def _links_in_crowd(prints: np.ndarray, start: int, ring: Ring) -> Iterator[np.ndarray]:
+    """Grow one group at a time, and compare its members only with the fingerprints that no group has reached.
+
+    Those nearest to the bitwise majority go first. They reach most of a mass of near copies at once, so the pairs
+    within the mass are never looked at.
+    """
+    bits = np.unpackbits(prints.view(np.uint8)).reshape(-1, 64)
+    waiting, reached = prints[np.argsort((bits != (bits.mean(axis=0) > 0.5)).sum(axis=1), kind="stable")], prints[:0]
+    while len(waiting):
+        if not len(reached):
+            reached, waiting = waiting[:1], waiting[1:]
+            continue
+        members = reached[: max(1, _PAIRS_AT_ONCE // len(waiting))]
+        near, reached = ring.within_budget((members[:, None] ^ waiting).ravel(), start), reached[len(members) :]
+        if len(near):
+            found, first = np.unique(near % len(waiting), return_index=True)
+            yield np.stack([members[near[first] // len(waiting)], waiting[found]])
+            reached, waiting = np.append(reached, waiting[found]), np.delete(waiting, found)
+
+
 def _links_in_tiles(table: pa.Table, ring: Ring) -> np.ndarray:
-    """Compare each row with the later ones of its tile, and keep only enough links to connect the same rows."""
+    """Just enough links to connect the near rows of each tile. All small tiles are swept together, pair by pair."""
     prints, starts = table["fingerprint"].to_numpy(), table["start"].to_numpy()
     bounds = run_bounds(table["tile"].to_numpy())
     rows = np.arange(len(prints))
     followers = np.repeat(bounds[1:], np.diff(bounds)) - rows - 1
     links, held = [np.empty((2, 0), np.int64)], 0
+    for tile in np.flatnonzero(np.diff(bounds) > CROWDED_ROWS):
+        crowd = slice(bounds[tile], bounds[tile + 1])
+        links.extend(_links_in_crowd(prints[crowd], starts[crowd.start], ring))
+        followers[crowd] = 0
     for step in range(1, followers.max() + 1):
         rows = rows[followers[rows] >= step]
         near = rows[ring.within_budget(prints[rows] ^ prints[rows + step], starts[rows])]
@@ -123,7 +152,7 @@ def _links_in_tiles(table: pa.Table, ring: Ring) -> np.ndarray:
 def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Links ``a``, ``b`` that connect exactly the distinct, stored ``fingerprints`` that near pairs connect.
 
-    A bucket that near copies crowd is cut into blocks, and every two blocks meet in a tile of their own. A sample
+    A bucket too large for one task is cut into blocks, and every two blocks meet in a tile of their own. A sample
     decides only the number of blocks. Pairs never become rows: a task emits at most one link per fingerprint.
     """
     ring, value = Ring(max_distance), F.col("fingerprint")

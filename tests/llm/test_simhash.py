@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
-from jobloom.llm.components import connected_components
+from jobloom.llm.components import connected_components, spanning_links
 from jobloom.llm.jobs import read_table, simhash_groups
 from jobloom.llm.simhash import Ring, drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from jobloom.llm.words import WORD
@@ -59,8 +59,10 @@ def test_keys_lengthen_with_the_corpus():
     assert [Ring(4).key_length(count) for count in (10**3, 10**9, 10**11)] == [2, 3, 4]
 
 
-def test_crowded_buckets_lose_no_link(spark, monkeypatch, nothing_fits):
-    monkeypatch.setattr("jobloom.llm.simhash.BLOCK_ROWS", 32)
+@pytest.mark.parametrize("block_rows, crowded_rows", [(32, 1024), (32, 8), (4096, 8)])
+def test_crowded_buckets_lose_no_link(spark, monkeypatch, nothing_fits, block_rows, crowded_rows):
+    monkeypatch.setattr("jobloom.llm.simhash.BLOCK_ROWS", block_rows)
+    monkeypatch.setattr("jobloom.llm.simhash.CROWDED_ROWS", crowded_rows)
     rng = random.Random(1)
     centre = rng.getrandbits(64)
     near = {centre ^ flipped(rng, rng.randint(2, 9), range(30, 64)) for _ in range(900)}
@@ -70,6 +72,15 @@ def test_crowded_buckets_lose_no_link(spark, monkeypatch, nothing_fits):
     assert smallest_reachable(len(prints), [(place[a], place[b]) for a, b in links]) == brute_force_groups(prints)
 
 
+def test_a_mass_of_near_copies_gives_a_few_links_for_each(spark):
+    rng = random.Random(2)
+    prints = np.uint64(sorted({0, *(flipped(rng, 4) for _ in range(50_000))})).view(np.int64)
+    links = fingerprint_links(spark.createDataFrame(pa.table({"fingerprint": prints})), 4).toArrow()
+    assert len(links) < len(Ring(4).keys(2)) * len(prints)
+    members, leaders = spanning_links(np.stack([links["a"], links["b"]]))
+    assert len(members) == len(prints) - 1 and set(leaders) == {prints.min()}
+
+
 def test_a_long_chain_and_a_star_are_two_components(spark):
     links = [(n, n + 1) for n in range(150)] + [(1000, n) for n in range(900, 1100)]
     components = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
