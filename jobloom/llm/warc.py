@@ -5,8 +5,9 @@ import io
 import itertools
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from jobloom.llm.warc_format import (
     read_archive,
     sha1_label,
     start_archive,
+    walk_frames,
 )
 from jobloom.operators.joins import lookup_join, measured_lookup_join
 from jobloom.session import materialize
@@ -36,8 +38,10 @@ _RECORDS = (
     "file string, offset long, error string, record_type string, record_id string, date string, url string, "
     "page_id long, refers_to long, payload_bytes long, payload_digest string, payload binary"
 )
+_RANGES = "file string, start long, stop long"
 _DECLARED_LENGTH = re.compile(rb"(?im)^content-length:[ \t]*(\d{1,18})[ \t\r]*$")
 _SAMPLE_BYTES = 1 << 20
+_BUFFER_BYTES = 4 << 20
 _BATCH_BYTES = 8 << 20
 _ROW_BYTES = 1 << 10
 
@@ -152,38 +156,80 @@ def _describe(record: Record) -> dict:
     }
 
 
-def _rows_of_archive(uri: str) -> Iterator[dict]:
-    with open_file(uri) as source:
-        for offset, found in read_archive(io.BufferedReader(source, 4 << 20), source.size()):
+def _expanded(rows: DataFrame, expand: Callable[..., Iterator[dict]], columns: str) -> DataFrame:
+    """All that ``expand`` gives for the fields of each row, handed to Spark in batches of bounded size."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+
+    def expand_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, held = [], 0
+        for row in itertools.chain.from_iterable(expand(**given) for batch in batches for given in batch.to_pylist()):
+            found.append(row)
+            held += _ROW_BYTES + len(row.get("payload") or b"")
+            if held >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(found, schema)
+                found, held = [], 0
+        yield pa.RecordBatch.from_pylist(found, schema)
+
+    return rows.mapInArrow(expand_partition, columns)
+
+
+def _splits(file: str, split_bytes: int) -> Iterator[dict]:
+    with open_file(file) as source:
+        size = source.size()
+    for start in range(0, size, split_bytes):
+        yield {"file": file, "start": start, "stop": min(size, start + split_bytes)}
+
+
+def _walked(file: str, start: int, stop: int) -> Iterator[dict]:
+    """A split with its ``first`` intact frame and the ``end`` of its last. Nothing depends on a file's last split."""
+    with open_file(file) as source:
+        reader, size = io.BufferedReader(source, _BUFFER_BYTES), source.size()
+        first, end = walk_frames(reader, size, start, stop) if stop < size else (None, size)
+    yield {"file": file, "start": start, "stop": stop, "first": first, "end": end}
+
+
+def _chained(file: str, splits: list[dict]) -> Iterator[dict]:
+    """Ranges that begin at true frames. A split's walk counts only if it began where the one before it ended.
+
+    Otherwise it met damage, or took a frame inside a payload for a record, and is walked again from the right place.
+    """
+    start = 0
+    for split in splits:
+        if start < split["stop"]:
+            walk = split if start in (split["start"], split["first"]) else next(_walked(file, start, split["stop"]))
+            yield {"file": file, "start": start, "stop": walk["end"]}
+            start = walk["end"]
+
+
+def _records(file: str, start: int, stop: int, payloads: bool) -> Iterator[dict]:
+    with open_file(file) as source:
+        for offset, found in read_archive(io.BufferedReader(source, _BUFFER_BYTES), source.size(), start, stop):
             try:
                 fields = {"error": found} if isinstance(found, str) else _describe(found)
             except DamagedRecord as error:
                 fields = {"error": str(error)}
-            yield {"file": uri, "offset": offset} | fields
+            yield {"file": file, "offset": offset} | fields | ({} if payloads else {"payload": None})
+
 
+def read_archives(archives: DataFrame, payloads: bool = True, split_bytes: int = 384 << 20) -> DataFrame:
+    """One row per record of the archives whose URIs are in the column ``file``.
 
-def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
-    """One row per record of the archives whose URIs are in the column ``file``. A task streams one archive.
+    A task streams about ``split_bytes`` of one archive. For larger ones, a first pass looks for the frames of all
+    splits side by side. The rows are exactly those that reading from start to end gives.
 
     ``payload_bytes`` and ``payload_digest`` (SHA-1) describe the full payload; a revisit has them from its headers,
     and a null ``payload``. Without ``payloads`` that column is null throughout, which spares copying it to Spark.
     A frame that cannot be decoded, or a record with bad headers, length or digests, gives a row with only ``file``,
-    ``offset`` and ``error``, and reading goes on at the next frame. An empty file has no rows.
+    ``offset`` and ``error``, and reading goes on at the next frame. An empty file and a null URI have no rows, and a
+    repeated URI is read once.
     """
-    schema = to_arrow_schema(StructType.fromDDL(_RECORDS))
-
-    def read_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uris = (uri for batch in batches for uri in batch["file"].to_pylist())
-        rows, held = [], 0
-        for row in itertools.chain.from_iterable(map(_rows_of_archive, uris)):
-            rows.append(row if payloads else row | {"payload": None})
-            held += _ROW_BYTES + len(rows[-1].get("payload") or b"")
-            if held >= _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, schema)
-                rows, held = [], 0
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-    return one_task_per_row(archives.select("file").dropna()).mapInArrow(read_partition, _RECORDS)
+    listed = archives.select("file").dropna().distinct()
+    listed = listed.repartition(archives.sparkSession.sparkContext.defaultParallelism, "file")
+    splits = stored(_expanded(listed, partial(_splits, split_bytes=split_bytes), _RANGES))
+    walks = _expanded(one_task_per_row(splits), _walked, f"{_RANGES}, first long, end long")
+    in_order = F.sort_array(F.collect_list(F.struct("start", "stop", "first", "end"))).alias("splits")
+    ranges = stored(_expanded(walks.groupBy("file").agg(in_order), _chained, _RANGES))
+    return _expanded(one_task_per_row(ranges), partial(_records, payloads=payloads), _RECORDS)
 
 
 def restore_pages(records: DataFrame) -> DataFrame:

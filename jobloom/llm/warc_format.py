@@ -20,7 +20,9 @@ BLANK_LINE = b"\r\n\r\n"
 
 _SKIPPABLE_FRAME = re.compile(rb"[\x50-\x5f]\x2a\x4d\x18(....)", re.DOTALL)
 _DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?")
-_CHUNK_BYTES = 16 << 10
+# Zstandard can expand 32,768-fold, so one chunk gives 64 MB at most.
+_CHUNK_BYTES = 2 << 10
+_HEAD_BYTES = 16 << 20
 _DICTIONARY_BYTES = 64 << 10
 
 
@@ -119,18 +121,36 @@ def _load_dictionary(source: io.BufferedReader, size: int) -> zstandard.ZstdDeco
         raise DamagedRecord("the file ends inside it")
     data = source.read(length)
     if data.startswith(FRAME_MAGIC):
-        data = _decode_frame(io.BytesIO(data), zstandard.ZstdDecompressor())
+        data = b"".join(_decoded_chunks(io.BytesIO(data), zstandard.ZstdDecompressor()))
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(data))
 
 
-def _decode_frame(source: io.BufferedIOBase, decompressor: zstandard.ZstdDecompressor) -> bytes:
-    decoder, decoded = decompressor.decompressobj(), []
+def _decoded_chunks(source: io.BufferedIOBase, decompressor: zstandard.ZstdDecompressor) -> Iterator[bytes]:
+    decoder = decompressor.decompressobj()
     while not decoder.eof:
         if not (chunk := source.read(_CHUNK_BYTES)):
             raise DamagedRecord("the file ends inside a frame")
-        decoded.append(decoder.decompress(chunk))
+        yield decoder.decompress(chunk)
     source.seek(-len(decoder.unused_data), io.SEEK_CUR)
-    return b"".join(decoded)
+
+
+def _declared_bytes(beginning: bytes) -> int:
+    """The size of a whole record according to its headers."""
+    head = beginning[:_HEAD_BYTES].partition(BLANK_LINE)[0]
+    length = re.fullmatch("0*([0-9]{1,18})", _parse_headers(head)["content-length"])
+    if not length:
+        raise DamagedRecord("malformed content-length")
+    return len(head) + int(length[1]) + 2 * len(BLANK_LINE)
+
+
+def _decode_frame(source: io.BufferedReader, decompressor: zstandard.ZstdDecompressor) -> bytes:
+    """A large frame is given up as soon as it outgrows the length that it declares, before it fills the memory."""
+    frame, declared = bytearray(), None
+    for chunk in _decoded_chunks(source, decompressor):
+        frame += chunk
+        if len(frame) > _HEAD_BYTES and len(frame) > (declared := declared or _declared_bytes(frame)):
+            raise DamagedRecord("the frame holds more than its content-length")
+    return bytes(frame)
 
 
 def _seek_frame(source: io.BufferedReader, offset: int) -> None:
@@ -145,24 +165,48 @@ def _seek_frame(source: io.BufferedReader, offset: int) -> None:
         offset += len(chunk) - len(FRAME_MAGIC)
 
 
-def read_archive(source: io.BufferedReader, size: int) -> Iterator[tuple[int, Record | str]]:
-    """Every frame's offset with its record, or with what is wrong with it. Reading resumes after damage."""
-    try:
-        decompressor = _load_dictionary(source, size)
-    except (DamagedRecord, zstandard.ZstdError) as error:
-        yield 0, f"unreadable dictionary: {error}"
-        return
-    while (offset := source.tell()) < size:
+def _frames(
+    source: io.BufferedReader, size: int, decompressor: zstandard.ZstdDecompressor, start: int, stop: int
+) -> Iterator[tuple[int, bytes | str]]:
+    """The offset and the content or fault of each frame that begins before ``stop``. Ends where the next begins."""
+    source.seek(max(start, source.tell()))
+    while (offset := source.tell()) < stop:
         skippable = _SKIPPABLE_FRAME.match(source.read(8))
         if skippable and (end := offset + 8 + int.from_bytes(skippable[1], "little")) <= size:
             source.seek(end)
             continue
         source.seek(offset)
-        frame = None
         try:
-            frame = _decode_frame(source, decompressor)
-            yield offset, parse_record(frame)
+            yield offset, _decode_frame(source, decompressor)
         except (DamagedRecord, zstandard.ZstdError) as error:
             yield offset, str(error)
-            if frame is None:
-                _seek_frame(source, offset + 1)
+            _seek_frame(source, offset + 1)
+
+
+def walk_frames(source: io.BufferedReader, size: int, start: int, stop: int) -> tuple[int | None, int]:
+    """For a reader that sets out at ``start``: its first intact frame, and where it stands once past ``stop``."""
+    try:
+        decompressor = _load_dictionary(source, size)
+    except (DamagedRecord, zstandard.ZstdError):
+        return None, size
+    frames = _frames(source, size, decompressor, start, stop)
+    return min((offset for offset, frame in frames if isinstance(frame, bytes)), default=None), source.tell()
+
+
+def read_archive(
+    source: io.BufferedReader, size: int, start: int = 0, stop: int | None = None
+) -> Iterator[tuple[int, Record | str]]:
+    """Every frame's offset with its record, or with what is wrong with it. Reading resumes after damage.
+
+    ``start`` must be 0 or the offset of a frame. Frames that begin at ``stop`` or later are left out.
+    """
+    try:
+        decompressor = _load_dictionary(source, size)
+    except (DamagedRecord, zstandard.ZstdError) as error:
+        yield 0, f"unreadable dictionary: {error}"
+        return
+    for offset, frame in _frames(source, size, decompressor, start, size if stop is None else stop):
+        try:
+            yield offset, frame if isinstance(frame, str) else parse_record(frame)
+        except DamagedRecord as error:
+            yield offset, str(error)

@@ -1,6 +1,8 @@
 """The pages here are made up for the tests, and the damaged archives are damaged on purpose."""
 
 import io
+import random
+import tracemalloc
 from pathlib import Path
 
 import pytest
@@ -93,3 +95,40 @@ def test_reading_resumes_after_a_broken_frame_and_notices_a_cut():
     broken, intact, cut = read(leading + first[:40] + bytes(20) + first[60:] + second + third[:-7])
     assert isinstance(broken, str) and intact.payload.decode() == prose(1, 150)
     assert cut == "the file ends inside a frame"
+
+
+def test_a_frame_that_outgrows_its_declared_length_is_not_decoded_whole():
+    compressor = zstandard.ZstdCompressor().compressobj()
+    bomb = b"".join([*map(compressor.compress, [RECORDS[0], *[bytes(1 << 20)] * 1024]), compressor.flush()])
+    tracemalloc.start()
+    bad, good = read(bomb + zstandard.compress(RECORDS[1]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (bad, good.payload.decode()) == ("the frame holds more than its content-length", prose(1, 150))
+    assert peak < 256 << 20
+
+
+def test_a_large_record_that_keeps_its_declared_length_is_read():
+    (record,) = read(zstandard.compress(format_record(HEADERS, bytes(40 << 20))))
+    assert record.payload == bytes(40 << 20)
+
+
+@pytest.mark.parametrize("split_bytes", [2_500, 20_000])
+def test_splits_give_the_rows_of_reading_from_start_to_end(spark, tmp_path, split_bytes):
+    leading, compressor = start_archive(RECORDS, 3)
+    noise, inner = random.Random(0).randbytes, list(map(zstandard.compress, RECORDS[:20]))
+    nested = compressor.compress(format_record(HEADERS, noise(20_000) + b"".join(inner) + noise(9_000)))
+    assert any(frame in nested for frame in inner)
+    frames = list(map(compressor.compress, RECORDS))
+    data = b"".join([leading, *frames[:30], nested, *frames[30:60], noise(6_000), *frames[60:]])[:-5]
+    for name, content in {"whole": data, "empty": b"", "cut": leading[:-9]}.items():
+        (tmp_path / name).write_bytes(content)
+    uris = [(None,), *((path.as_uri(),) for path in [*tmp_path.iterdir(), tmp_path / "whole"])]
+    records = read_archives(spark.createDataFrame(uris, "file string"), split_bytes=split_bytes)
+    rows = rows_of(records.selectExpr("offset", "error", "payload", "spark_partition_id()"))
+    expected = [
+        (offset, found, None) if isinstance(found, str) else (offset, None, found.payload)
+        for offset, found in read_archive(io.BufferedReader(io.BytesIO(data)), len(data))
+    ]
+    assert [row[:3] for row in rows] == [(0, "unreadable dictionary: the file ends inside it", None), *expected]
+    assert len(expected) == 102 and len({row[3] for row in rows}) > 2
