@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -85,6 +86,34 @@ class TokenFile:
             unfinished.append(rest)
 
 
+class TokenCorpus:
+    """Random access to the sequences of all files under ``folder``, in corpus order. A trainer needs no Spark for it.
+
+    Files are opened when first needed, and the ``open_files`` used last stay open. A pickled copy, as a data loader
+    sends to its workers, carries only the list of files.
+    """
+
+    def __init__(self, folder: str, open_files: int = 64):
+        manifest = pq.read_table(f"{folder}/manifest").sort_by("start")
+        self._uris, self._starts = manifest["file"].to_pylist(), offsets_of(manifest["n_sequences"].to_numpy())
+        self._open_files = open_files
+        self._opened: dict[int, TokenFile] = {}
+
+    def __getstate__(self) -> dict:
+        return vars(self) | {"_opened": {}}
+
+    def __len__(self) -> int:
+        return int(self._starts[-1])
+
+    def __getitem__(self, index: int) -> Sequence:
+        index = range(len(self))[index]
+        number = int(self._starts.searchsorted(index, "right")) - 1
+        file = self._opened[number] = self._opened.pop(number, None) or TokenFile(self._uris[number])
+        if len(self._opened) > self._open_files:
+            del self._opened[next(iter(self._opened))]
+        return file[index - self._starts[number]]
+
+
 class _SequenceWriter:
     """Packs documents into the batches of one stream."""
 

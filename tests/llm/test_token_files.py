@@ -1,3 +1,4 @@
+import pickle
 import zlib
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from jobloom.llm.jobs import TOKENIZER_FILE, read_table, token_file_index, tokenizer_path
-from jobloom.llm.token_files import Layout, TokenFile, index_token_files, write_token_files
+from jobloom.llm.token_files import Layout, TokenCorpus, TokenFile, index_token_files, write_token_files
 from tests.compare import rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
@@ -57,6 +58,19 @@ def test_sequences_and_masks_are_views_of_the_file(spark, out_dir):
         file[len(file)]
 
 
+def test_a_corpus_indexes_the_sequences_of_all_files_in_any_order(spark, out_dir):
+    texts = [prose(n, 40) for n in range(30)]
+    assert write_token_files(documents(spark, texts), tokenizer_path(TOKENIZER_FILE), out_dir, 3, SMALL).count() > 3
+    corpus = TokenCorpus(out_dir, open_files=2)
+    unused = pickle.dumps(corpus)
+    shuffled = {index: corpus[index] for index in np.random.default_rng(0).permutation(len(corpus))}
+    assert pickle.dumps(corpus) == unused
+    for sequences in (map(shuffled.get, range(len(corpus))), pickle.loads(unused)):
+        ids = [sequence.input_ids[np.array(sequence.attention_mask)] for sequence in sequences]
+        assert np.concatenate(ids).tolist() == sum(library_ids(texts), [])
+    assert corpus[-1].doc_ids[-1] == 29
+
+
 def test_repeated_and_null_ids_are_all_written_and_unlisted_files_ignored(spark, out_dir):
     docs = documents(spark, ["a", "b", "b", "c"], ids=[None, 7, 7, -1])
     write_token_files(docs, tokenizer_path(TOKENIZER_FILE), out_dir, 4)
@@ -68,3 +82,4 @@ def test_repeated_and_null_ids_are_all_written_and_unlisted_files_ignored(spark,
 def test_empty_table(spark, out_dir):
     write_token_files(documents(spark, []), tokenizer_path(TOKENIZER_FILE), out_dir, 2)
     assert index_token_files(spark, out_dir).collect() == []
+    assert list(TokenCorpus(out_dir)) == []
