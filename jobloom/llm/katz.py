@@ -12,7 +12,7 @@ sums of the weight) and ``figures``.
 
 import json
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack
 from dataclasses import asdict, dataclass
 from functools import partial
 from typing import NamedTuple
@@ -28,9 +28,8 @@ from pyspark.sql import functions as F
 from jobloom.llm.batches import in_portions, offsets_of
 from jobloom.llm.columns import named, or_empty
 from jobloom.llm.sharded import PART, Arrays, PartTable, look_up, packed_row, sum_by_key
-from jobloom.llm.storage import stored
+from jobloom.llm.storage import scratch_path, stored
 from jobloom.llm.words import split_words
-from jobloom.session import output_folder
 from jobloom.sources import files
 
 BLOCK_BYTES = 12 << 20
@@ -82,15 +81,6 @@ class Figures:
         return counts * _SCALE - np.take([*given_up, 0], counts, mode="clip")
 
 
-@contextmanager
-def _scratch(spark: SparkSession) -> Iterator[str]:
-    folder = files.NewFolder(spark, output_folder(spark, None))
-    try:
-        yield f"{folder.path}/table"
-    finally:
-        folder.discard()
-
-
 def _word_blocks(texts: DataFrame, path: str) -> PartTable:
     """Cut texts into blocks: tokens as places in the block's own words, their hashes, and the documents' figures."""
 
@@ -182,7 +172,7 @@ def _sum_contexts(
     spark: SparkSession, figures: Figures, length: int, counts: PartTable, shorter: PartTable, path: str
 ) -> None:
     """Store for each context the kept counts of its n-grams, and of the same n-grams without their first word."""
-    with _scratch(spark) as scratch:
+    with scratch_path(spark) as scratch:
         suffixes = look_up(spark, counts, lambda shard: counts.load(shard)[1:-1], shorter, 1, scratch)
 
         def masses(shard: int) -> Arrays:
@@ -267,8 +257,8 @@ class KatzModel:
         """
         spark = docs.sparkSession
         texts = docs.select(F.lit(None).cast("long").alias("doc_id"), or_empty(text).alias("text"))
-        with _scratch(spark) as id_path:
-            with _scratch(spark) as word_path:
+        with scratch_path(spark) as id_path:
+            with scratch_path(spark) as word_path:
                 words = _word_blocks(texts, word_path)
                 sizes = spark.read.schema("n_docs long, n_tokens long").parquet(word_path)
                 n_docs, n_tokens = sizes.agg(F.sum("n_docs"), F.sum("n_tokens")).fillna(0).first()
@@ -303,9 +293,9 @@ class KatzModel:
         with ExitStack() as scratch:
 
             def new_path() -> str:
-                return scratch.enter_context(_scratch(spark))
+                return scratch.enter_context(scratch_path(spark))
 
-            with _scratch(spark) as word_path:
+            with scratch_path(spark) as word_path:
                 blocks = _id_blocks(spark, _word_blocks(texts, word_path), self._table("vocabulary"), new_path())
             evidence = _Evidence(self.figures, blocks, {}, {})
             for n in range(self.figures.order, 0, -1):

@@ -4,13 +4,18 @@ As Spark rows, the n-grams of a corpus take many times the room of its text. Her
 arrays, reduces them to their distinct keys, and sends one compressed row to each shard. Shards are ranges of the
 whole key's hash and a task sends a key only once, so no word or phrase can crowd a shard, however frequent it is.
 Two keys are taken to be equal if their 64-bit hashes are.
+
+With very many shards such a row would hold only a key or two. Keys then travel in hops: a task sends them to a few
+wide ranges of shards, where relays pool the keys of many tasks and pass them on to narrower ones.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from itertools import chain, groupby, islice, starmap
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +25,18 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobloom.llm.batches import run_bounds
+from jobloom.llm.batches import offsets_of, run_bounds
 from jobloom.llm.hashing import hash_rows, sorted_hashes
+from jobloom.llm.storage import scratch_path
 from jobloom.sources.files import full_uri
 
 Arrays = Sequence[np.ndarray]
+Loader = Callable[[int], Arrays]
+Finisher = Callable[[int, Arrays], Arrays]
 
 PART = "part long, arrays array<binary>"
+# One hop settles at most this many bits of a key's shard.
+HOP_BITS = 12
 
 _PACKET = f"sender long, {PART}"
 _PARTS_PER_TASK = 6
@@ -122,13 +132,32 @@ class PartTable:
         return parts.coalesce(_tasks_for(spark, self.n_parts)).mapInArrow(each_part, schema)
 
 
-def _shard_shift(n_shards: int) -> int:
-    return 64 - (n_shards - 1).bit_length()
+def _shard_bits(n_shards: int) -> int:
+    return (n_shards - 1).bit_length()
+
+
+class _Hop(NamedTuple):
+    """Keys go to the range that the top ``bits`` of their hash name. Its senders are dealt over ``lanes`` parts."""
+
+    bits: int
+    lanes: int = 1
+
+    @property
+    def n_parts(self) -> int:
+        return self.lanes << self.bits
+
+
+def _route(n_senders: int, n_shards: int) -> list[_Hop]:
+    """The hops to the shards. There are as many relays as senders at each, so a relay holds no more than a sender."""
+    bits = _shard_bits(n_shards)
+    hops = math.ceil(bits / HOP_BITS)
+    settled = (bits * hop // hops for hop in range(1, hops))
+    return [*(_Hop(so_far, math.ceil(n_senders / 2**so_far)) for so_far in settled), _Hop(bits)]
 
 
 def _key_hashes(keys: Arrays, n_shards: int) -> np.ndarray:
     """The top bits are the shard. The next eight are the first id's low byte, which thus compresses to nothing."""
-    hashes, shift = hash_rows(keys), _shard_shift(n_shards) - 8
+    hashes, shift = hash_rows(keys), 56 - _shard_bits(n_shards)
     hashes &= ~np.uint64(0xFF << shift)
     hashes |= np.left_shift(keys[0].astype(np.uint8), shift, dtype=np.uint64)
     return hashes
@@ -156,17 +185,27 @@ class _Distinct:
         spread[self._order] = np.repeat(values, np.diff(self._bounds))
         return spread
 
-    def packets(self, sender: int, values: Arrays = ()) -> Iterator[pa.RecordBatch]:
-        """The keys and their values, cut by shard. There is always one packet, so that every sender is answered."""
-        shards = self._hashes.take(self._bounds[:-1]) >> _shard_shift(self._n_shards)
-        bounds, columns, rows = run_bounds(shards).tolist(), [*self.keys(), *values], []
+    def packets(self, sender: int, hop: _Hop, values: Arrays = (), signed: bool = False) -> Iterator[pa.RecordBatch]:
+        """The keys and their values, cut by range. There is always one packet, so that every sender is answered.
+
+        A ``signed`` packet ends with its sender and its number of keys, which survive its joining with others.
+        """
+        ranges = self._hashes.take(self._bounds[:-1]) >> (64 - hop.bits)
+        lane = int(hash_rows([np.array([sender])])[0]) % hop.lanes
+        bounds, columns, rows = run_bounds(ranges).tolist(), [*self.keys(), *values], []
         for start, stop in zip(bounds, bounds[1:] or bounds):
-            shard = int(shards[start]) if stop else 0
-            rows.append(packed_row((column[start:stop] for column in columns), sender=sender, part=shard))
+            part = (int(ranges[start]) if stop else 0) * hop.lanes + lane
+            signature = np.array([[sender], [stop - start]]) if signed else ()
+            arrays = chain((column[start:stop] for column in columns), signature)
+            rows.append(packed_row(arrays, sender=sender, part=part))
         yield pa.RecordBatch.from_pylist(rows)
 
 
-def _gather(packets: DataFrame, n_parts: int, finish: Callable[[int, Arrays], Arrays], path: str) -> PartTable:
+def _unchanged(part: int, arrays: Arrays) -> Arrays:
+    return arrays
+
+
+def _gather(packets: DataFrame, n_parts: int, finish: Finisher, path: str) -> PartTable:
     """Store, for each part, what ``finish`` makes of its packets joined in the order of their senders."""
 
     def each_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,11 +220,11 @@ def _gather(packets: DataFrame, n_parts: int, finish: Callable[[int, Arrays], Ar
 def sum_by_key(
     spark: SparkSession,
     source: PartTable,
-    entries: Callable[[int], Arrays],
+    entries: Loader,
     width: int,
     n_shards: int,
     path: str,
-    finish: Callable[[int, Arrays], Arrays] = lambda shard, columns: columns,
+    finish: Finisher = _unchanged,
 ) -> PartTable:
     """Store a table of shards with the distinct keys of all ``entries`` and the sums of their values.
 
@@ -193,35 +232,30 @@ def sum_by_key(
     be a power of two.
     """
 
-    def send(part: int) -> Iterator[pa.RecordBatch]:
-        columns = entries(part)
-        distinct = _Distinct(columns[:width], n_shards)
-        return distinct.packets(part, list(map(distinct.sum, columns[width:])))
-
-    def add_up(shard: int, columns: Arrays) -> Arrays:
-        distinct = _Distinct(columns[:width], n_shards)
-        return finish(shard, [*distinct.keys(), *map(distinct.sum, columns[width:])])
+    def summed(senders: PartTable, load: Loader, hop: _Hop, target: str, then: Finisher) -> PartTable:
+        def send(part: int) -> Iterator[pa.RecordBatch]:
+            columns = load(part)
+            distinct = _Distinct(columns[:width], n_shards)
+            return distinct.packets(part, hop, list(map(distinct.sum, columns[width:])))
 
-    return _gather(source.map_parts(spark, send, _PACKET), n_shards, add_up, path)
+        def add_up(part: int, columns: Arrays) -> Arrays:
+            distinct = _Distinct(columns[:width], n_shards)
+            return then(part, [*distinct.keys(), *map(distinct.sum, columns[width:])])
 
+        return _gather(senders.map_parts(spark, send, _PACKET), hop.n_parts, add_up, target)
 
-def look_up(
-    spark: SparkSession,
-    source: PartTable,
-    keys: Callable[[int], Arrays],
-    shards: PartTable,
-    n_values: int,
-    path: str,
-    finish: Callable[[int, Arrays], Arrays] = lambda part, values: values,
-) -> PartTable:
-    """Store for each part of ``source`` the last ``n_values`` columns of ``shards`` at its ``keys``, 0 where absent.
+    *to_relays, to_shards = _route(source.n_parts, n_shards)
+    with ExitStack() as scratch:
+        for to_relay in to_relays:
+            source = summed(source, entries, to_relay, scratch.enter_context(scratch_path(spark)), _unchanged)
+            entries = source.load
+        return summed(source, entries, to_shards, path, finish)
 
-    Keys travel to the shards, which stay where they are stored, and only values come back.
-    """
 
-    def replies(shard: int, questions: Iterable[tuple[int, int, Arrays]]) -> Iterator[dict]:
+def _replies_of_shards(questions: DataFrame, n_askers: int, shards: PartTable, n_values: int) -> DataFrame:
+    def replies(shard: int, received: Iterable[tuple[int, int, Arrays]]) -> Iterator[dict]:
         columns, known = shards.load(shard), None
-        for _, asker, asked in questions:
+        for _, asker, asked in received:
             values = np.zeros((n_values, len(asked[0])), np.uint8)
             if columns and len(columns[0]):
                 known = _key_hashes(columns[: len(asked)], shards.n_parts) if known is None else known
@@ -236,12 +270,55 @@ def look_up(
         while some := list(islice(rows, _REPLIES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some)
 
-    def in_order_asked(part: int, values: Arrays) -> Arrays:
-        return finish(part, list(map(_Distinct(keys(part), shards.n_parts).spread, values)))
-
-    questions = source.map_parts(spark, lambda part: _Distinct(keys(part), shards.n_parts).packets(part), _PACKET)
     # Where there is much more to ask than to know, several tasks serve each shard.
-    lanes = max(1, source.n_parts // shards.n_parts)
+    lanes = max(1, n_askers // shards.n_parts)
     lane = F.pmod(F.xxhash64("sender"), F.lit(lanes))
-    dealt = questions.repartition(_tasks_for(spark, lanes * shards.n_parts), "part", lane)
-    return _gather(dealt.sortWithinPartitions("part").mapInArrow(answer, _PACKET), source.n_parts, in_order_asked, path)
+    dealt = questions.repartition(_tasks_for(questions.sparkSession, lanes * shards.n_parts), "part", lane)
+    return dealt.sortWithinPartitions("part").mapInArrow(answer, _PACKET)
+
+
+def _replies_of_relays(spark: SparkSession, relays: PartTable, answers: PartTable) -> DataFrame:
+    """Cut the ``answers`` that each relay got for its pooled keys into those for each of its askers."""
+
+    def hand_back(relay: int) -> Iterator[pa.RecordBatch]:
+        *_, askers, lengths = relays.load(relay)
+        pieces = zip(*(np.split(column, offsets_of(lengths)[1:-1]) for column in answers.load(relay)))
+        rows = [packed_row(values, sender=relay, part=asker) for asker, values in zip(askers.tolist(), pieces)]
+        yield pa.RecordBatch.from_pylist(rows)
+
+    return relays.map_parts(spark, hand_back, _PACKET)
+
+
+def look_up(
+    spark: SparkSession,
+    source: PartTable,
+    keys: Loader,
+    shards: PartTable,
+    n_values: int,
+    path: str,
+    finish: Finisher = _unchanged,
+) -> PartTable:
+    """Store for each part of ``source`` the last ``n_values`` columns of ``shards`` at its ``keys``, 0 where absent.
+
+    Keys travel to the shards, which stay where they are stored, and only values come back the same way.
+    """
+
+    def ask(askers: PartTable, load: Loader, route: list[_Hop], target: str, then: Finisher) -> PartTable:
+        hop, *onward = route
+
+        def send(part: int) -> Iterator[pa.RecordBatch]:
+            return _Distinct(load(part), shards.n_parts).packets(part, hop, signed=bool(onward))
+
+        def in_order_asked(part: int, values: Arrays) -> Arrays:
+            return then(part, list(map(_Distinct(load(part), shards.n_parts).spread, values)))
+
+        questions = askers.map_parts(spark, send, _PACKET)
+        if not onward:
+            replies = _replies_of_shards(questions, askers.n_parts, shards, n_values)
+            return _gather(replies, askers.n_parts, in_order_asked, target)
+        with scratch_path(spark) as pooled, scratch_path(spark) as answered:
+            relays = _gather(questions, hop.n_parts, _unchanged, pooled)
+            answers = ask(relays, lambda relay: relays.load(relay)[:-2], onward, answered, _unchanged)
+            return _gather(_replies_of_relays(spark, relays, answers), askers.n_parts, in_order_asked, target)
+
+    return ask(source, keys, _route(source.n_parts, shards.n_parts), path, finish)

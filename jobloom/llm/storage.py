@@ -7,9 +7,10 @@ from contextlib import contextmanager
 import pyarrow as pa
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from jobloom.session import output_folder
+from jobloom.sources.files import NewFolder
 
 
 def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
@@ -19,6 +20,16 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def scratch_path(spark: SparkSession) -> Iterator[str]:
+    """The path for a table that is needed only within the block, in a new folder that goes when the block ends."""
+    folder = NewFolder(spark, output_folder(spark, None))
+    try:
+        yield f"{folder.path}/table"
+    finally:
+        folder.discard()
+
+
 def one_task_per_row(rows: DataFrame) -> DataFrame:
     """Spread a stored list of files over as many tasks, since each of its rows stands for much work."""
     return rows.repartition(max(1, rows.count()))

@@ -8,6 +8,7 @@ import pytest
 
 from jobloom.llm.jobs import katz_scores, read_table
 from jobloom.llm.katz import KatzModel, good_turing
+from jobloom.llm.sharded import HOP_BITS
 from jobloom.llm.words import WORD
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
@@ -67,8 +68,9 @@ def test_every_context_of_the_plain_model_sums_to_one():
         assert math.fsum(model.probability(context, word) for word in words) == pytest.approx(1, abs=1e-12)
 
 
-@pytest.mark.parametrize("order", [1, 4])
-def test_a_stored_model_scores_like_the_plain_one(spark, out_dir, monkeypatch, order):
+@pytest.mark.parametrize("order, hop_bits", [(1, HOP_BITS), (4, HOP_BITS), (2, 2)])
+def test_a_stored_model_scores_like_the_plain_one(spark, out_dir, monkeypatch, order, hop_bits):
+    monkeypatch.setattr("jobloom.llm.sharded.HOP_BITS", hop_bits)
     monkeypatch.setattr("jobloom.llm.katz.BLOCK_BYTES", 20_000)
     training = [*ODD_TEXTS, "the " * 70_000, *(prose(seed, 200, vocabulary=300) for seed in range(60))]
     KatzModel.train(documents(spark, training), out_dir, order)
