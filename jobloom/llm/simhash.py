@@ -178,17 +178,19 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _row_key(doc_id: str, text: str) -> Column:
-    return F.xxhash64(named(doc_id).isNull(), named(doc_id), or_empty(text))
+    """Orders rows by id, null last. The text's hash only parts rows of one id: a large corpus has equal hashes."""
+    place = named(doc_id).isNull().alias("last"), named(doc_id).alias("doc_id")
+    return F.struct(*place, F.xxhash64(or_empty(text)).alias("text"))
 
 
 def _grouped(docs: DataFrame, simhash: SimHash, doc_id: str, text: str) -> tuple[DataFrame, DataFrame]:
     """The fingerprint of every row; and per distinct fingerprint its ``component`` and its ``first`` row."""
     fingerprint = simhash.fingerprint(or_empty(text)).alias("fingerprint")
-    prints = stored(docs.select(named(doc_id).alias("doc_id"), _row_key(doc_id, text).alias("row"), fingerprint))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row"))
-    distinct = stored(prints.groupBy("fingerprint").agg(first.alias("first")))
+    prints = stored(docs.select(_row_key(doc_id, text).alias("row"), fingerprint))
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("row").alias("first")))
     components = connected_components(fingerprint_links(distinct, simhash.max_distance))
-    return prints, relabel(distinct.withColumn("component", F.col("fingerprint")), "component", components)
+    members = relabel(distinct.withColumn("component", F.col("fingerprint")), "component", components)
+    return prints.select("row.doc_id", "fingerprint"), members
 
 
 def near_duplicate_groups(
@@ -212,7 +214,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each of the ``near_duplicate_groups``: that with the smallest id."""
     members = _grouped(docs, simhash, doc_id, text)[1]
-    keepers = members.groupBy("component").agg(F.min("first").alias("first")).select("first.row")
+    keepers = members.groupBy("component").agg(F.min("first").alias("row")).select("row")
     rest = F.struct(*(named(name) for name in docs.columns if name != text)).cast("string").alias("rest")
     keyed = docs.select(F.struct(*map(named, docs.columns)).alias("doc"), _row_key(doc_id, text).alias("row"), rest)
     return first_per_group(keyed, ["row"], ["rest"]).join(keepers, "row", "left_semi").select("doc.*")

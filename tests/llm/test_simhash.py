@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from jobloom.llm.components import connected_components, spanning_links
 from jobloom.llm.jobs import read_table, simhash_groups
@@ -113,5 +114,12 @@ def test_one_row_of_each_group_stays_whatever_the_ids(spark):
     assert [row[0] for row in rows_of(near_duplicate_groups(docs), "component_id")] == [None, None, 5, 5, 5, 5, 5]
 
 
+def test_different_documents_stay_even_if_their_row_hashes_collide(spark, monkeypatch):
+    full_hash = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: full_hash(*columns).bitwiseAND(3))
+    docs = documents(spark, [prose(seed, 200) for seed in range(12)])
+    assert rows_of(drop_near_duplicates(docs), "doc_id") == [(n,) for n in range(12)]
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
