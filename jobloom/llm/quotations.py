@@ -1,7 +1,8 @@
 """Conversations from loose messages, such as mail or forum posts, that are tied together only by what they quote.
 
-Lines that start with ``>`` are quotes, nested as deep as they have marks. Quoted passages are normalised, hashed and
-joined to the messages that wrote them, which gives each reply its parent. Only built-in functions are used.
+Lines that start with ``>`` are quotes, nested as deep as they have marks, and all below a divider such as
+``-----Original Message-----`` lies one level deeper. Quoted passages are normalised, hashed and joined to the messages
+that wrote them, which gives each reply its parent. Only built-in functions are used.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,21 +18,46 @@ from jobloom.session import materialize
 
 # The line that mail programs put above a quote, in English, German, French and Spanish.
 ATTRIBUTION = r"(?iu)\b(?:wrote|writes|schrieb\b[^:]{0,120}|a écrit|escribió) ?:\s*+$"
+# The titles of the dividers above a quote without marks, and the header fields below them, in the same languages.
+DIVIDER_TITLES = "Original Message", "Ursprüngliche Nachricht", "Message d'origine", "Mensaje original"
+HEADER_FIELDS = (
+    "From", "Sent", "Date", "To", "Cc", "Subject", "Von", "Gesendet", "Datum", "An", "Betreff",
+    "De", "Envoyé", "À", "Objet", "Enviado el", "Fecha", "Para", "Asunto",
+)
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 UNKNOWN_ROLE = "user"
 
 _QUOTE_MARKS = r"^(?:[ \t]*+>)*+"
+_DIVIDER = rf"[ \t>]*+--++ ?(?iu:{'|'.join(DIVIDER_TITLES)}) ?--++[ \t\r]*+(?![^\n])"
+_HEADERS = rf"(?:\n[ \t>]*+(?:{'|'.join(HEADER_FIELDS)})\h?:[^\n]*+)*+"
+# Long attributions are broken just before or after the writer's address.
+_BREAK_IN_ATTRIBUTION = r"([<>])\r?\n[ \t>]*+(?=(?:[^\s<>]++> )?(?:wrote|a écrit|escribió) ?:\h*+(?![^\r\n]))"
 _NOT_LETTERS = r"[^\p{L}\p{N}]+"
 _NO_PASSAGE = -1
 
 
+def _quote_marks(line: Column) -> Column:
+    return F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
+
+
+def _section_lines(section: Column, dividers_above: Column) -> Column:
+    """The lines from one divider to the next. A divider that is itself quoted has no hold on lines with fewer marks."""
+
+    def below(divider_marks: Column) -> Column:
+        def levelled(line: Column) -> Column:
+            deeper = F.when((dividers_above > 0) & (_quote_marks(line) >= divider_marks), dividers_above).otherwise(0)
+            level = _quote_marks(line) + deeper
+            return F.struct(line.alias("line"), level.alias("level"), line.rlike(r"^[\s>]*+$").alias("blank"))
+
+        body = F.when(dividers_above > 0, F.regexp_replace(section, rf"\A{_DIVIDER}{_HEADERS}", "")).otherwise(section)
+        return F.transform(F.split(body, r"\r?\n"), levelled)
+
+    return let(F.when(dividers_above > 0, _quote_marks(section)), below)
+
+
 def _lines(text: Column) -> Column:
     """Each line with its quote ``level``, and whether it only ``introduces`` a deeper quote."""
 
-    def levelled(line: Column) -> Column:
-        level = F.regexp_count(F.regexp_extract(line, _QUOTE_MARKS, 0), F.lit(">"))
-        return F.struct(line.alias("line"), level.alias("level"), line.rlike(r"^[\s>]*+$").alias("blank"))
-
     def marked(lines: Column) -> Column:
         def mark(entry: Column, i: Column) -> Column:
             following = F.when(F.get(lines, i + 1).blank, F.get(lines, i + 2)).otherwise(F.get(lines, i + 1))
@@ -40,7 +66,10 @@ def _lines(text: Column) -> Column:
 
         return F.transform(lines, mark)
 
-    return let(F.transform(F.split(text, r"\r?\n"), levelled), marked)
+    unbroken = F.regexp_replace(text, _BREAK_IN_ATTRIBUTION, "$1 ")
+    divided = F.split(F.concat(F.lit("\n"), unbroken), rf"\r?\n(?={_DIVIDER})")
+    sections = F.when(text.contains("--"), divided).otherwise(F.array(unbroken))
+    return let(F.flatten(F.transform(sections, _section_lines)), marked)
 
 
 def without_quotes(text: Column) -> Column:

@@ -42,6 +42,34 @@ def test_replies_find_their_parents_and_lose_their_quotes(spark):
     assert "Python" not in plan_of(format_conversations(turns))
 
 
+def test_quotes_below_a_divider_nest_like_marked_ones(spark):
+    divider = "\r\n\r\n-----Original Message-----\r\nFrom: Kim\r\nSent: Monday\r\nSubject: Release\r\n\r\n"
+    answer = f"Friday suits me and the testers.{divider}{QUESTION}"
+    texts = [
+        QUESTION,
+        answer,
+        f"Einverstanden.\n----- Ursprüngliche Nachricht -----\nVon: Alex\n{answer}",
+        f"Alex wrote:\n{quote(answer)}\n\nAgreed, from below the quote.",
+        f"{divider.lstrip()}{QUESTION}",
+        "-----Original Message----- is what the program prints.\nFrom: nobody",
+    ]
+    assert rows_of(link_replies(in_order(spark, texts)), "message_id", "parent_id", "quote_level", "content") == [
+        (0, None, None, QUESTION),
+        (1, 0, 1, "Friday suits me and the testers."),
+        (2, 1, 1, "Einverstanden."),
+        (3, 1, 1, "Agreed, from below the quote."),
+        (4, 0, 1, ""),
+        (5, None, None, texts[5]),
+    ]
+
+
+def test_an_attribution_that_is_broken_at_the_address_goes_whole(spark):
+    attributions = ["On Monday, Kim <kim@example.org>\r\nwrote:", "On Monday, Kim <\nkim@example.org> wrote:"]
+    texts = [QUESTION, *(f"Yes.\n\n{attribution}\n\n{quote(QUESTION)}" for attribution in attributions)]
+    turns = link_replies(in_order(spark, texts)).where("turn > 1")
+    assert rows_of(turns, "parent_id", "content") == [(0, "Yes."), (0, "Yes.")]
+
+
 def test_a_common_passage_links_to_its_last_earlier_writer(spark, nothing_fits):
     texts = [QUESTION if n % 300 == 0 else f"Answer {n}.\n{quote(QUESTION)}" for n in range(1500)]
     turns = link_replies(in_order(spark, texts))
