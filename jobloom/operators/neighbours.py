@@ -17,18 +17,17 @@ The approximate search confines each query to its nearest leaves of a two-level
 
 import math
 from collections.abc import Callable, Sequence
-from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.functions.text import filled
 from jobloom.operators.cells import Cells
 from jobloom.operators.cosine import NO_FLOOR, score_in_scan, score_in_tiles
 from jobloom.operators.joins import lookup_join
 from jobloom.operators.leaves import Leaves
 from jobloom.operators.ranking import first_per_group, ranked_list, top_per_group
+from jobloom.operators.scopes import asked_scope, offered_scopes
 from jobloom.operators.tiles import group_sizes, spread_for_copying
 from jobloom.session import materialize
 
@@ -43,18 +42,11 @@ _CALIBRATION_QUERIES = 1_024
 _LOSS_TO_REGIONS = 0.25
 
 
-def _scope(filters: Sequence[str]) -> Column:
-    """The set filters as one join key. Null and empty ones are left out of it."""
-    return F.to_json(F.struct(*(filled(name).alias(name) for name in filters))) if filters else F.lit("{}")
-
-
 def _in_scopes(queries: DataFrame, corpus: DataFrame, filters: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Turn optional equality filters into an equi-join: a corpus row is offered under each subset of them."""
-    subsets = [subset for size in range(len(filters) + 1) for subset in combinations(filters, size)]
-    offered = F.explode(F.array_distinct(F.array(*map(_scope, subsets))))
     return (
-        queries.select("id", "vector", _scope(filters).alias("scope")),
-        corpus.select("id", "vector", offered.alias("scope")),
+        queries.select("id", "vector", asked_scope(filters).alias("scope")),
+        corpus.select("id", "vector", F.explode(offered_scopes(filters)).alias("scope")),
     )
 
 
@@ -175,7 +167,7 @@ def once_per_vector(
     queries: DataFrame, search: Callable[[DataFrame], DataFrame], filters: Sequence[str] = ()
 ) -> DataFrame:
     """The result of ``search(queries)`` where many queries are alike: equal vectors and filters are searched once."""
-    key = _fingerprint("vector", _scope(filters)).alias("key")
+    key = _fingerprint("vector", asked_scope(filters)).alias("key")
     keyed = materialize(queries.select("id", "vector", *filters, key))
     distinct = first_per_group(keyed, ["key"], ["id"]).select(F.col("key").alias("id"), "vector", *filters)
     hits = ranked_list("id", "score", "cosine").alias("hits")

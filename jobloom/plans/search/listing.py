@@ -2,7 +2,7 @@
 
 Requests never meet postings pair by pair. Each distinct search names anchors, a ``field`` and a ``needle`` of
 which a matching posting must have one. Postings are read once for the anchors they have, an equi-join on the
-anchor and on the search's first exact filter, its ``scope``, proposes the candidates, and the remaining conditions
+anchor and on all the search's exact filters, its ``scope``, proposes the candidates, and the remaining conditions
 decide. Matches are then only counted per slice of the catalog; just the slices that hold a requested page are joined
 again and sorted.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from jobloom.functions.text import filled, terms
 from jobloom.operators.joins import fits_broadcast, lookup_join, measured_lookup_join
 from jobloom.operators.positions import numbered, slice_spans, sliced
+from jobloom.operators.scopes import asked_scope, offered_scopes
 from jobloom.operators.substring import row_per_field, substring_join
 from jobloom.plans.catalog.columns import newest_first
 from jobloom.session import materialize
@@ -41,9 +42,9 @@ def _first_set_anchor(parameters: tuple[str, ...]) -> Column:
     return F.coalesce(*anchors, _anchor("all", F.lit("")))
 
 
-def _passes(filters: tuple[str, ...], test) -> Column:
+def _contains_all(filters: tuple[str, ...]) -> Column:
     search = F.col("search")
-    return reduce(Column.__and__, (search[name].isNull() | test(F.col(name), search[name]) for name in filters))
+    return reduce(Column.__and__, (search[name].isNull() | F.contains(name, search[name]) for name in filters))
 
 
 def _page_requests(queries: DataFrame, parameters: dict[str, Column]) -> DataFrame:
@@ -106,14 +107,15 @@ def substring_pages(queries: DataFrame, catalog: DataFrame) -> DataFrame:
     haystacks = lowered.select("id", "created_at", "title", *SUBSTRING_FILTERS, row_per_field("texts", texts))
     found = substring_join(haystacks, anchored).withColumn("anchors", F.array(F.struct(*_ANCHOR))).drop(*_ANCHOR)
     searches, postings = anchored.withColumn("scope", F.lit("all")), found.withColumn("scopes", F.lit(["all"]))
-    return _answer(requests, searches, postings, _passes(SUBSTRING_FILTERS, F.contains))
+    return _answer(requests, searches, postings, _contains_all(SUBSTRING_FILTERS))
 
 
 def keyword_pages(queries: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pages of the postings that share a term with ``query_text`` or have it as company, after exact filters.
 
     A posting that has several of a search's words would be proposed once for each. It is accepted only under
-    the first of them, which avoids a shuffle of all matches just to remove duplicates.
+    the first of them, which avoids a shuffle of all matches just to remove duplicates. A search without words is
+    anchored on its scope, and a posting keeps only the words and scopes that some search asks for.
     """
 
     def keywords(text: Column, company: Column) -> Column:
@@ -121,30 +123,30 @@ def keyword_pages(queries: DataFrame, catalog: DataFrame) -> DataFrame:
         return F.array_union(terms(text), F.array(F.concat(F.lit("="), F.coalesce(company, F.lit("")))))
 
     requests = _page_requests(queries, {name: filled(name) for name in ("query_text", *EXACT_FILTERS)})
-    searches, text = requests.select("search_id", "search").distinct(), F.col("search.query_text")
+    searches, text = requests.select("search_id", "search.*").distinct(), F.col("query_text")
+    searches = searches.select("search_id", text, asked_scope(EXACT_FILTERS).alias("scope"))
+    on_scope = F.lit("scope").alias("field"), F.col("scope").alias("needle")
     by_word = searches.where(text.isNotNull()).select("*", F.posexplode(keywords(text, text)).alias("place", "needle"))
     by_word = by_word.withColumns({"field": F.lit("word"), "earlier": F.slice(keywords(text, text), 1, F.col("place"))})
-    by_filter = searches.where(text.isNull()).select("*", F.inline(F.array(_first_set_anchor(EXACT_FILTERS))))
-    anchored = by_word.drop("place").unionByName(by_filter, allowMissingColumns=True)
-    anchored = materialize(anchored.withColumn("scope", _first_set_anchor(EXACT_FILTERS)))
+    by_filter = searches.where(text.isNull()).select("*", *on_scope)
+    anchored = materialize(by_word.unionByName(by_filter, allowMissingColumns=True).drop("place", "query_text"))
 
     needles = {
         "word": keywords(F.concat_ws(" ", "title", "description", "requirements"), F.col("company")),
-        **{name: F.array(name) for name in EXACT_FILTERS},
-        "all": F.array(F.lit("")),
+        "scope": offered_scopes(EXACT_FILTERS),
     }
-    posting = ["id", "created_at", "title", *EXACT_FILTERS]
+    posting = ["id", "created_at", "title"]
     offered = catalog.select(*posting, row_per_field("needles", needles))
     offered = offered.select(*posting, "field", F.explode("needles").alias("needle"))
-    asked_for = measured_lookup_join(offered, anchored.select(*_ANCHOR).distinct(), _ANCHOR, "left_semi")
+    wanted = anchored.select(*_ANCHOR).union(anchored.select(*on_scope)).distinct()
+    asked_for = measured_lookup_join(offered, wanted, _ANCHOR, "left_semi")
     per_posting = asked_for.groupBy(*posting).agg(
         F.collect_list(F.when(F.col("field") == "word", F.col("needle"))).alias("words"),
+        F.collect_list(F.when(F.col("field") == "scope", F.col("needle"))).alias("scopes"),
         F.collect_list(F.struct(*_ANCHOR)).alias("anchors"),
     )
     is_first_word = ~F.coalesce(F.arrays_overlap("earlier", "words"), F.lit(False))
-    decides = _passes(EXACT_FILTERS, lambda value, wanted: value == wanted) & is_first_word
-    scopes = F.array(*(_anchor(name, F.col(name)) for name in EXACT_FILTERS), _anchor("all", F.lit("")))
-    return _answer(requests, anchored, per_posting.withColumn("scopes", scopes), decides)
+    return _answer(requests, anchored, per_posting, is_first_word)
 
 
 def posting_list_search(spark: SparkSession, data_dir: str) -> DataFrame:
