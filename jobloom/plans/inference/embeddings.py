@@ -17,7 +17,7 @@ from jobloom.plans.recommend.from_profiles import EXACT_WISHES, RECOMMENDATIONS,
 from jobloom.plans.recommend.from_resumes import CANDIDATES, hits_or_newest
 from jobloom.plans.recommend.related import RELATED_POSTINGS, RELATION_TABLE, store_relations
 from jobloom.plans.search.listing import EXACT_FILTERS
-from jobloom.plans.search.ranked import VECTOR_HITS, as_hits
+from jobloom.plans.search.ranked import RANKED_HITS, VECTOR_HITS, as_hits, hits_or_keyword_hits
 from jobloom.session import materialize, output_folder
 from jobloom.sources.inputs import find_input, read_current_catalog, read_input, read_inputs, read_upload_feed
 from jobloom.sources.outputs import write_summary
@@ -33,6 +33,10 @@ def _of_kind(kind: str, rows: DataFrame, id_column: str, *columns: Column | str)
     return rows.select(F.lit(kind).alias("kind"), F.col(id_column).alias("id"), *columns)
 
 
+def _query_texts(queries: DataFrame) -> DataFrame:
+    return queries.withColumnsRenamed({"query_id": "id", "query_text": "text"})
+
+
 def _table_figures(name: str, rows: DataFrame, score: str) -> DataFrame:
     return rows.agg(
         F.lit(name).alias("table_name"),
@@ -119,8 +123,23 @@ def text_vector_search(
     """Vector search from text alone: rank the stored posting vectors by cosine, after exact filters."""
     queries, catalog = read_inputs(spark, data_dir, "search_queries", "job_catalog")
     space = TextSpace(catalog, output_folder(spark, out_dir), sentence_model)
-    texts = queries.withColumnsRenamed({"query_id": "id", "query_text": "text"})
-    return as_hits(space.search(texts, catalog, k, EXACT_FILTERS))
+    return as_hits(space.search(_query_texts(queries), catalog, k, EXACT_FILTERS))
+
+
+def text_hybrid_search(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    sentence_model: str | None = None,
+    k: int = RANKED_HITS,
+) -> DataFrame:
+    """Serve each query's text from the stored posting vectors, and by keyword only where they find nothing.
+
+    Company names are no part of a posting's vector, so a search for one is the usual case for the keywords.
+    """
+    queries, catalog = read_inputs(spark, data_dir, "search_queries", "job_catalog")
+    space = TextSpace(catalog, output_folder(spark, out_dir), sentence_model)
+    return hits_or_keyword_hits(as_hits(space.search(_query_texts(queries), catalog, k)), queries, catalog, k)
 
 
 def survey_text_recommendations(

@@ -62,6 +62,13 @@ def with_fallback(neural: DataFrame, keyword: DataFrame) -> DataFrame:
     return neural.withColumn("method", F.lit(NEURAL)).unionByName(fallback)
 
 
+def hits_or_keyword_hits(neural: DataFrame, queries: DataFrame, catalog: DataFrame, k: int) -> DataFrame:
+    """``with_fallback`` without scores, searching by keyword only for the queries that have no ``neural`` hit."""
+    neural = materialize(neural)
+    unanswered = queries.join(neural, "query_id", "left_anti")
+    return with_fallback(neural, keyword_hits(unanswered, catalog, k)).drop("score")
+
+
 def keyword_search_relevance(spark: SparkSession, data_dir: str, k: int = RANKED_HITS) -> DataFrame:
     """Rank postings for each query by weighted keyword relevance over several fields."""
     return keyword_hits(*read_inputs(spark, data_dir, "search_queries", "job_catalog"), k)
@@ -76,6 +83,4 @@ def vector_search_filtered(spark: SparkSession, data_dir: str, k: int = VECTOR_H
 def hybrid_search_fallback(spark: SparkSession, data_dir: str, k: int = RANKED_HITS) -> DataFrame:
     """Serve each query from vector search, and from keyword search only where that finds nothing."""
     queries, catalog = read_inputs(spark, data_dir, "search_queries", "job_catalog")
-    neural = materialize(vector_hits(queries, catalog, k))
-    unanswered = queries.join(neural, "query_id", "left_anti")
-    return with_fallback(neural, keyword_hits(unanswered, catalog, k)).drop("score")
+    return hits_or_keyword_hits(vector_hits(queries, catalog, k), queries, catalog, k)

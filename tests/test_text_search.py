@@ -83,6 +83,15 @@ def test_an_uploaded_posting_is_embedded_and_found_everywhere(spark, make_data):
     assert encoder not in old_encoders
 
 
+def test_hybrid_search_finds_a_posting_without_embedding_by_vector_and_a_company_by_keyword(spark, make_data):
+    board = make_data(
+        job_catalog=[catalog_row("a-1", title="baker", company="Crumbs"), catalog_row("b-2", title="welder")],
+        search_queries=[{"query_id": n, "query_text": text} for n, text in enumerate(["Welder", "Crumbs", "zz", None])],
+    )
+    hits = embeddings.text_hybrid_search(spark, board, k=1)
+    assert rows_of(hits) == [(0, "b-2", 1, "neural"), (1, "a-1", 1, "keyword")]
+
+
 def test_text_search_is_nearly_as_precise_as_keyword_search(spark, large_sample_dir, catalog, make_data, space_dir):
     labelled = {row["query_id"]: row for row in read_rows(large_sample_dir, "search_queries") if row["category"]}
     unfiltered = [{"query_id": number, "query_text": row["query_text"]} for number, row in labelled.items()]
