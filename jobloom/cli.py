@@ -8,7 +8,7 @@ import inspect
 import logging
 import sys
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from jobloom.errors import InputError, OptionError, TasksFailed
 from jobloom.plans import nightly
@@ -91,9 +91,9 @@ def jobs() -> dict[str, Callable]:
     }
 
 
-def _option(parameter: inspect.Parameter) -> dict:
+def _option(parameter: inspect.Parameter, text: str) -> dict:
     """How argparse is to read the option for a job's ``parameter``."""
-    kind, default, text = parameter.annotation, parameter.default, OPTION_HELP[parameter.name]
+    kind, default = parameter.annotation, parameter.default
     if type(None) in typing.get_args(kind):
         kind = typing.get_args(kind)[0]
     if kind is bool:
@@ -105,23 +105,29 @@ def _option(parameter: inspect.Parameter) -> dict:
     return {"help": f"{text} (default: {default})", "type": kind, "default": default}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="jobloom", description="Spark jobs for a job board.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in jobs().items():
+def parser_for(offered: Mapping[str, Callable], helps: Mapping[str, str], **about: str) -> argparse.ArgumentParser:
+    """A parser with one command for each of the ``offered`` jobs."""
+    parser = argparse.ArgumentParser(**about)
+    commands = parser.add_subparsers(required=True, metavar="job")
+    for name, job in offered.items():
         description = inspect.getdoc(job).replace("``", "")
         first_line = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=first_line, description=description)
+        command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+            command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter, helps[parameter.name]))
         command.add_argument("--save", metavar="NEW_FOLDER", help="write the result as Parquet instead of showing it")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def build_parser() -> argparse.ArgumentParser:
+    return parser_for(jobs(), OPTION_HELP, prog="jobloom", description="Spark jobs for a job board.")
+
+
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     """Run one job. The exit status tells a scheduler whether another try could help."""
-    options = vars(build_parser().parse_args(arguments))
-    job, save = jobs()[options.pop("job")], options.pop("save")
+    options = vars((parser or build_parser()).parse_args(arguments))
+    job, save = options.pop("job"), options.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("jobloom").setLevel(logging.INFO)
     try:
