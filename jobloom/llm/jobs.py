@@ -13,10 +13,11 @@ from jobloom.llm.nearest import nearest_neighbours
 from jobloom.llm.pii.detect import find_personal_data
 from jobloom.llm.pii.spans import BASE_KINDS
 from jobloom.llm.quality import clean_lines
+from jobloom.llm.quotations import format_conversations, link_replies
 from jobloom.llm.simhash import near_duplicate_groups
 from jobloom.llm.storage import stored
 from jobloom.llm.token_files import index_token_files, write_token_files
-from jobloom.llm.warc import read_archives, write_archives
+from jobloom.llm.warc import list_archives, read_archives, restore_pages, write_archives
 from jobloom.llm.words import word_count
 from jobloom.session import output_folder
 from jobloom.sources import files
@@ -75,6 +76,11 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def mail_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the threads of the table ``messages`` from what they quote, and render them as chats."""
+    return format_conversations(link_replies(read_table(spark, data_dir, "messages")))
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the personal data of every document as ``kind:start:end``, with counts and a digest of the base kinds."""
 
@@ -99,6 +105,16 @@ def page_archive_records(spark: SparkSession, data_dir: str, out_dir: str | None
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error")
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages of the Zstandard WARC archives under a folder: those in its manifest or, without one, all.
+
+    Damaged records hold no page; ``read_archives`` lists them.
+    """
+    manifest = f"{data_dir}/manifest"
+    archives = spark.read.parquet(manifest) if files.exists(spark, manifest) else list_archives(spark, data_dir)
+    return restore_pages(stored(read_archives(archives)))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give the digests of its ids and of the decoded bytes."""
     ranks = bpe.Ranks.read(tokenizer_path(RANK_FILE, tokenizer_dir))
