@@ -216,5 +216,7 @@ def drop_near_duplicates(
     members = _grouped(docs, simhash, doc_id, text)[1]
     keepers = members.groupBy("component").agg(F.min("first").alias("row")).select("row")
     rest = F.struct(*(named(name) for name in docs.columns if name != text)).cast("string").alias("rest")
-    keyed = docs.select(F.struct(*map(named, docs.columns)).alias("doc"), _row_key(doc_id, text).alias("row"), rest)
+    # Stored keys have nullable fields. If the join had to cast to them, it would shuffle the documents again.
+    row = _row_key(doc_id, text).cast(keepers.schema["row"].dataType).alias("row")
+    keyed = docs.select(F.struct(*map(named, docs.columns)).alias("doc"), row, rest)
     return first_per_group(keyed, ["row"], ["rest"]).join(keepers, "row", "left_semi").select("doc.*")

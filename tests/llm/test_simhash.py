@@ -12,7 +12,7 @@ from jobloom.llm.jobs import read_table, simhash_groups
 from jobloom.llm.simhash import Ring, drop_near_duplicates, fingerprint_links, near_duplicate_groups
 from jobloom.llm.words import WORD
 from tests.compare import rows_of
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, prose
 
 
 def fingerprint(text):
@@ -121,5 +121,10 @@ def test_different_documents_stay_even_if_their_row_hashes_collide(spark, monkey
     assert rows_of(drop_near_duplicates(docs), "doc_id") == [(n,) for n in range(12)]
 
 
+def test_dropping_shuffles_the_documents_once_and_their_keepers_once(spark, nothing_fits):
+    plan = plan_of(drop_near_duplicates(documents(spark, [prose(seed, 50) for seed in range(3)]).repartition(3)))
+    assert plan.count("Exchange hashpartitioning(row#") == 2 and "hashpartitioning(cast" not in plan
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
