@@ -1,16 +1,20 @@
 """Scoring query vectors against corpus vectors inside Spark tasks, keeping only each query's best."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobloom.operators.sphere import MARGIN, blocks_in_reach, unit_matrix
-from jobloom.operators.tiles import cogroup_tiles
+from jobloom.operators.tiles import search_tiles
 
 NO_FLOOR = -2.0
+# Vectors are worked on in steps of this many components, whatever their number and length.
+VALUES_PER_STEP = 1_500_000
 
 _SCORE_UNITS = 1_000_000
 _NO_HIT = np.iinfo(np.int64).min
@@ -32,26 +36,51 @@ def _contenders(screen: np.ndarray, floors: np.ndarray, k: int) -> np.ndarray:
     return np.unique(np.flatnonzero(reached) // screen.shape[1])
 
 
-def _best(query_ids: pa.Array, queries: np.ndarray, floors: np.ndarray, corpus: pa.Table, k: int) -> pa.Table:
-    """Each query's ``k`` best hits that reach its floor. ``floors`` rise in place to the k-th score found.
+def _unit_steps(vectors: pa.ChunkedArray) -> Iterator[tuple[slice, np.ndarray]]:
+    """A non-empty column of vectors in even steps: the rows of each step, and their ``unit_matrix``."""
+    rows = math.ceil(len(vectors) / math.ceil(len(vectors) * len(vectors[0]) / VALUES_PER_STEP))
+    for start in range(0, len(vectors), rows):
+        yield slice(start, start + rows), unit_matrix(vectors.slice(start, rows))
+
+
+def _improve(
+    best: np.ndarray, floors: np.ndarray, queries: np.ndarray, vectors: np.ndarray, places: np.ndarray, size: int
+) -> None:
+    """Take better hits among ``vectors`` into ``best``, and raise ``floors`` to match.
 
     The pairs within reach are screened in single precision, and only the contenders are scored in double
-    precision. Score and id order are packed into one integer, so that a partial sort settles ties however many
-    scores are equal.
+    precision. A hit is one integer, of its score and its vector's place among ``size`` falling ids, so that a partial
+    sort settles ties however many scores are equal.
     """
-    corpus = corpus.sort_by([("id", "descending")])
-    size, vectors = len(corpus), unit_matrix(corpus["vector"])
-    rough_queries, rough_vectors = queries.astype(np.float32), vectors.astype(np.float32)
-    best = np.full((len(queries), k), _NO_HIT)
+    k, rough_queries, rough_vectors = best.shape[1], queries.astype(np.float32), vectors.astype(np.float32)
     for askers, offered in blocks_in_reach(rough_queries, rough_vectors, floors):
         contenders = offered[_contenders(rough_vectors[offered] @ rough_queries[askers].T, floors[askers], k)]
         if len(contenders):
             units = np.rint(queries[askers] @ vectors[contenders].T * _SCORE_UNITS).astype(np.int64)
-            best[askers] = np.partition(np.hstack([best[askers], units * size + contenders]), -k, axis=1)[:, -k:]
+            hits = np.hstack([best[askers], units * size + places[contenders]])
+            best[askers] = np.partition(hits, -k, axis=1)[:, -k:]
             floors[askers] = np.maximum(floors[askers], best[askers, 0] // size / _SCORE_UNITS)
-    askers, places = np.nonzero(best // size >= np.rint(floors[:, None] * _SCORE_UNITS))
-    units, found = np.divmod(best[askers, places], size)
-    cosines = np.stack([np.einsum("ij,ij->i", queries, vectors[hits % size]) for hits in best.T])[places, askers]
+
+
+def _cosines(queries: np.ndarray, askers: np.ndarray, corpus: pa.ChunkedArray, found: np.ndarray) -> np.ndarray:
+    """The cosine of each pair of a row of ``queries`` and a row of ``corpus``."""
+    cosines = np.empty(len(found))
+    for rows, vectors in _unit_steps(corpus):
+        pairs = np.flatnonzero((found >= rows.start) & (found < rows.stop))
+        for step in np.array_split(pairs, 1 + 2 * len(pairs) * queries.shape[1] // VALUES_PER_STEP):
+            cosines[step] = np.einsum("ij,ij->i", queries[askers[step]], vectors[found[step] - rows.start])
+    return cosines
+
+
+def _best(query_ids: pa.Array, queries: np.ndarray, floors: np.ndarray, corpus: pa.Table, k: int) -> pa.Table:
+    """Each query's ``k`` best hits that reach its floor. ``floors`` rise in place to the k-th score found."""
+    size, by_id = len(corpus), pc.sort_indices(corpus, [("id", "descending")]).to_numpy().astype(np.int64)
+    places, best = np.argsort(by_id), np.full((len(queries), k), _NO_HIT)
+    for rows, vectors in _unit_steps(corpus["vector"]):
+        _improve(best, floors, queries, vectors, places[rows], size)
+    askers, ranks = np.nonzero(best // size >= np.rint(floors[:, None] * _SCORE_UNITS))
+    units, found = best[askers, ranks] // size, by_id[best[askers, ranks] % size]
+    cosines = _cosines(queries, askers, corpus["vector"], found)
     return pa.table([query_ids.take(askers), corpus["id"].take(found), units / _SCORE_UNITS, cosines], _HIT_COLUMNS)
 
 
@@ -66,14 +95,14 @@ def score_in_tiles(queries: DataFrame, corpus: DataFrame, keys: list[str], k: in
     Queries may bring a ``floor`` that hits must reach.
     """
 
-    def search(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        if not len(asked) or not len(offered):
-            return pa.table([asked["id"][:0], offered["id"][:0], np.empty(0), np.empty(0)], _HIT_COLUMNS)
-        return _best(asked["id"], unit_matrix(asked["vector"]), asked["floor"].to_numpy().copy(), offered, k)
+    def search(asked: pa.Table, offered: pa.Table) -> Iterator[pa.RecordBatch]:
+        floors = asked["floor"].to_numpy().copy()
+        for rows, vectors in _unit_steps(asked["vector"]):
+            yield from _best(asked["id"][rows], vectors, floors[rows], offered, k).to_batches()
 
     floor = "floor" if "floor" in queries.columns else F.lit(NO_FLOOR).alias("floor")
-    tiles = cogroup_tiles(queries.select(*keys, "id", "vector", floor), corpus.select(*keys, "id", "vector"), keys)
-    return tiles.applyInArrow(search, _hit_schema(queries, corpus))
+    sides = queries.select(*keys, "id", "vector", floor), corpus.select(*keys, "id", "vector")
+    return search_tiles(*sides, keys, search, _hit_schema(queries, corpus))
 
 
 def score_in_scan(few_queries: pa.Table, corpus: DataFrame, k: int) -> DataFrame:

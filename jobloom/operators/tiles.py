@@ -1,10 +1,15 @@
 """Bringing two large groups together in pieces of bounded size."""
 
 import math
-
-from pyspark.sql import Column, DataFrame, GroupedData
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from jobloom.functions.numeric import total
 from jobloom.operators.joins import fits_broadcast, lookup_join
@@ -18,6 +23,9 @@ COPIES_IN_PLACE = 16
 _TILES_PER_CORE = 4
 _MAX_TASKS_PER_CORE = 32
 _COPIES_PER_TASK = 1_000_000
+_PIECE_BYTES = 8 * 1024 * 1024
+
+TileSearch = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
 
 
 def group_sizes(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
@@ -51,12 +59,37 @@ def _each_of(parts: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
 
 
-def cogroup_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> PandasCogroupedOps:
-    """Cogroup two tables so that every left row shares exactly one tile with every right row of its key.
+def _runs(batches: Iterable[pa.RecordBatch], columns: list[str]) -> Iterator[tuple[list, pa.RecordBatch]]:
+    """Each stretch of a batch in which ``columns`` do not change, after their values."""
+    for batch in filter(len, batches):
+        changes = np.any([pc.not_equal(batch[name][1:], batch[name][:-1]) for name in columns], axis=0)
+        for start, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
+            yield [batch[name][start].as_py() for name in columns], batch.slice(start, end - start)
+
+
+def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    piece, size = [], 0
+    for batch in batches:
+        piece.append(batch)
+        size += batch.nbytes
+        if size >= _PIECE_BYTES:
+            yield pa.Table.from_batches(piece)
+            piece, size = [], 0
+    if piece:
+        yield pa.Table.from_batches(piece)
+
+
+def _columns_of(side: str, rows: pa.RecordBatch) -> pa.RecordBatch:
+    names = [name for name in rows.column_names if name.startswith(f"_{side}_")]
+    return rows.select(names).rename_columns([name.removeprefix(f"_{side}_") for name in names])
+
+
+def search_tiles(left: DataFrame, right: DataFrame, keys: list[str], search: TileSearch, schema: str) -> DataFrame:
+    """The finds of ``search(left_rows, right_rows)``, in which every left row meets every right row of its key once.
 
     Each side of a key is cut, by the hash of its distinct ``id`` values, into parts of about ``MAX_TILE_EDGE``
-    rows at most, and a tile is one left part with one right part. The function applied to a tile searches it
-    and emits only its finds, so pairs never exist as rows and no task holds more than two parts.
+    rows at most, and a tile is one left part with one right part. A task holds the right part while the left one
+    passes by in pieces, and emits only the finds, so pairs never exist as rows.
     """
     cores = left.sparkSession.sparkContext.defaultParallelism
     sizes = materialize(group_sizes(left, right, keys))
@@ -69,13 +102,27 @@ def cogroup_tiles(left: DataFrame, right: DataFrame, keys: list[str]) -> PandasC
     grid = sizes.select(*keys, *_part_counts(left_rows, right_rows, edge))
     small_grid = fits_broadcast(grid)
 
-    def tiled(side: DataFrame, column: Column, row: Column, most_partners: float) -> GroupedData:
+    def tiled(name: str, side: DataFrame, column: Column, row: Column, most_partners: float) -> DataFrame:
         sized = side.join(F.broadcast(grid), keys) if small_grid else lookup_join(side, grid, keys)
         if most_partners > edge * COPIES_IN_PLACE:
             sized = spread_for_copying(sized, pairs / edge)
-        # Fresh aliases keep the two sides apart when both come from the same table.
-        placed = sized.select(*(F.col(name).alias(name) for name in side.columns), column.alias("_x"), row.alias("_y"))
-        return placed.repartition(tasks, *keys, "_x", "_y").groupBy(*keys, "_x", "_y")
-
-    left_tiles = tiled(left, _one_of("_columns"), _each_of("_rows"), longest_right)
-    return left_tiles.cogroup(tiled(right, _each_of("_columns"), _one_of("_rows"), longest_left))
+        own = (F.col(each).alias(f"_{name}_{each}") for each in side.columns if each not in keys)
+        return sized.select(*keys, column.alias("_x"), row.alias("_y"), F.lit(name).alias("_side"), *own)
+
+    def search_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held_tile, held = None, []
+        for (*current, side), runs in groupby(_runs(batches, [*tile, "_side"]), itemgetter(0)):
+            rows = (_columns_of(side, batch) for _, batch in runs)
+            if side == "right":
+                # The last part is let go before the next one is read.
+                held_tile, held = current, []
+                held.extend(rows)
+            elif current == held_tile:
+                for piece in _pieces(rows):
+                    yield from search(piece, pa.Table.from_batches(held))
+
+    tile = [*keys, "_x", "_y"]
+    sides = tiled("left", left, _one_of("_columns"), _each_of("_rows"), longest_right).unionByName(
+        tiled("right", right, _each_of("_columns"), _one_of("_rows"), longest_left), allowMissingColumns=True
+    )
+    return sides.repartition(tasks, *tile).sortWithinPartitions(*tile, F.desc("_side")).mapInArrow(search_each, schema)

@@ -35,6 +35,7 @@ TERM_TABLE = "posting_vector_terms"
 
 _PASSES = 2
 _TEXTS_PER_STEP = 256
+_TERMS_PER_STEP = 16_384
 # Known terms leave this trace in the dimensions of the new ones, so that no text with a term has a zero vector.
 _TRACE = 1e-3
 
@@ -94,6 +95,13 @@ def _in_steps(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts.slice(start, _TEXTS_PER_STEP) for start in range(0, len(texts), _TEXTS_PER_STEP))
 
 
+def _with_few_terms(texts: pa.ListArray) -> list[pa.ListArray]:
+    """``texts`` in steps of a bounded number of terms or of one text, since every term takes a row of the basis."""
+    if len(texts) == 1 or len(texts.flatten()) <= _TERMS_PER_STEP:
+        return [texts]
+    return _with_few_terms(texts[: len(texts) // 2]) + _with_few_terms(texts[len(texts) // 2 :])
+
+
 def _refined_basis(texts: DataFrame, model: _Model) -> np.ndarray:
     """One pass of subspace iteration over all texts. Tasks sum their own texts, and their sums are added by block."""
     shared = texts.sparkSession.sparkContext.broadcast(tuple(model))
@@ -151,7 +159,8 @@ class TermEncoder:
         model = self._model
 
         def vectors(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return (_Model(*model.value).vectors(step) for batch in batches for step in _in_steps(batch))
+            steps = (step for batch in batches for texts in _in_steps(batch) for step in _with_few_terms(texts))
+            return map(_Model(*model.value).vectors, steps)
 
         return F.arrow_udf(vectors, "array<float>")(_term_buckets(text))
 

@@ -1,14 +1,17 @@
 """Every plan of the neighbour search against scoring all pairs."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from jobloom.operators import neighbours
+from jobloom.operators import cosine, neighbours
 from jobloom.operators.cells import Cells
 from jobloom.operators.neighbours import nearest, nearest_approx, once_per_vector
-from jobloom.operators.sphere import blocks_in_reach
-from jobloom.operators.tiles import group_sizes
+from jobloom.operators.sphere import blocks_in_reach, unit_matrix
+from jobloom.operators.tiles import group_sizes, search_tiles
 from jobloom.sources.outputs import small_frame
 from tests.compare import rows_of
 
@@ -81,6 +84,32 @@ def test_copied_queries_are_searched_for_once_and_all_answered(spark):
     assert rows_of(found, "query_id", "rank", "id", "score") == all_pairs_top(queries, corpus, 4)
 
 
+def test_scoring_takes_less_memory_than_one_more_copy_of_a_large_tile():
+    values = np.random.default_rng(3).standard_normal((40_000, 384), np.float32)
+    values[[9_000, 20_000, 39_999]] = values[0]
+    vectors = pa.ListArray.from_arrays(np.arange(0, values.size + 1, 384), values.ravel())
+    corpus, queries = pa.table({"id": np.arange(len(values))[::-1], "vector": vectors}), unit_matrix(vectors[:20])
+    tracemalloc.start()
+    try:
+        hits = cosine._best(pa.array(range(20)), queries, np.full(20, cosine.NO_FLOOR), corpus, 3)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < values.nbytes
+    assert sorted(hits["id"][:3].to_pylist()) == [0, 19_999, 30_999]
+    assert hits["cosine"].to_pylist() == pytest.approx(hits["score"].to_pylist(), abs=1e-6)
+
+
+def test_the_left_side_of_a_tile_passes_by_in_pieces(spark):
+    def sizes(left, right):
+        yield pa.record_batch({"left": [len(left)], "right": [len(right)]})
+
+    rows = spark.range(25_000).select("id", F.lit(0).alias("key"), F.repeat(F.lit("x"), 1000).alias("load"))
+    met = search_tiles(rows, rows.where("id < 3"), ["key"], sizes, "left long, right long").collect()
+    assert sum(left * right for left, right in met) == 75_000
+    assert max(left for left, _ in met) <= 10_000
+
+
 def test_a_good_floor_rules_out_distant_cells(spark):
     rows = [row for place, row in enumerate(clustered_rows(600, seed=4)) if place % 17 != 1]
     corpus = small_frame(spark, rows, SCHEMA)
