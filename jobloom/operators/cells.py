@@ -20,7 +20,7 @@ def _angle(cosine: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosine, -1, 1))
 
 
-def _stepwise_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
+def stepwise_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
     """An Arrow UDF that hands ``function`` few enough rows at a time to set them against all centres."""
 
     def in_steps(*columns: pa.Array) -> pa.Array:
@@ -56,7 +56,7 @@ class Cells:
             angle = _angle(np.einsum("ij,ij->i", vectors, centres.value[cell]))
             return pa.StructArray.from_arrays([cell.astype(np.int32), angle], ["cell", "angle"])
 
-        placed = rows.withColumn("_home", _stepwise_udf(home, "cell int, angle double")("vector"))
+        placed = rows.withColumn("_home", stepwise_udf(home, "cell int, angle double")("vector"))
         return placed.select(*rows.columns, "_home.*")
 
     def visits(self, radii: dict[int, float], probes: int) -> Column:
@@ -77,7 +77,7 @@ class Cells:
             offsets = np.r_[0, worthwhile.sum(axis=1).cumsum()].astype(np.int32)
             return pa.ListArray.from_arrays(offsets, cell_ids[np.nonzero(worthwhile)[1]])
 
-        return _stepwise_udf(visits, "array<int>")("vector", "floor")
+        return stepwise_udf(visits, "array<int>")("vector", "floor")
 
     def probes_to_reach(self, vector: Column | str, cell: Column | str) -> Column:
         """How many cells a search for ``vector`` probes, nearest first, until it comes to ``cell``."""
@@ -87,4 +87,4 @@ class Cells:
             cosines = unit_matrix(column) @ centres.value.T
             return pa.array((cosines >= cosines[np.arange(len(cosines)), target.to_numpy(), None]).sum(axis=1))
 
-        return _stepwise_udf(probes, "long")(vector, cell)
+        return stepwise_udf(probes, "long")(vector, cell)

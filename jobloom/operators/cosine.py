@@ -1,7 +1,7 @@
 """Scoring query vectors against corpus vectors inside Spark tasks, keeping only each query's best."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,14 +13,18 @@ from jobloom.operators.sphere import MARGIN, blocks_in_reach, unit_matrix
 from jobloom.operators.tiles import search_tiles
 
 NO_FLOOR = -2.0
+NO_HIT = np.iinfo(np.int64).min
+SCORE_UNITS = 1_000_000
 # Vectors are worked on in steps of this many components, whatever their number and length.
 VALUES_PER_STEP = 1_500_000
 
-_SCORE_UNITS = 1_000_000
-_NO_HIT = np.iinfo(np.int64).min
 _STRIPES_PER_HIT = 8
 _HIT_COLUMNS = ["query_id", "id", "score", "cosine"]
 
+# Stretches of corpus rows, each with the rows of the queries that search it.
+_Sections = Iterable[tuple[slice, slice | np.ndarray]]
+_ALL_PAIRS = ((slice(None), slice(None)),)
+
 
 def _contenders(screen: np.ndarray, floors: np.ndarray, k: int) -> np.ndarray:
     """The rows of a corpus-by-query matrix of rough cosines that may be among some query's best ``k``.
@@ -56,10 +60,10 @@ def _improve(
     for askers, offered in blocks_in_reach(rough_queries, rough_vectors, floors):
         contenders = offered[_contenders(rough_vectors[offered] @ rough_queries[askers].T, floors[askers], k)]
         if len(contenders):
-            units = np.rint(queries[askers] @ vectors[contenders].T * _SCORE_UNITS).astype(np.int64)
+            units = np.rint(queries[askers] @ vectors[contenders].T * SCORE_UNITS).astype(np.int64)
             hits = np.hstack([best[askers], units * size + places[contenders]])
             best[askers] = np.partition(hits, -k, axis=1)[:, -k:]
-            floors[askers] = np.maximum(floors[askers], best[askers, 0] // size / _SCORE_UNITS)
+            floors[askers] = np.maximum(floors[askers], best[askers, 0] // size / SCORE_UNITS)
 
 
 def _cosines(queries: np.ndarray, askers: np.ndarray, corpus: pa.ChunkedArray, found: np.ndarray) -> np.ndarray:
@@ -72,16 +76,33 @@ def _cosines(queries: np.ndarray, askers: np.ndarray, corpus: pa.ChunkedArray, f
     return cosines
 
 
-def _best(query_ids: pa.Array, queries: np.ndarray, floors: np.ndarray, corpus: pa.Table, k: int) -> pa.Table:
+def _sections(bundled: pa.ChunkedArray, sorted_keys: pa.ChunkedArray) -> _Sections:
+    asked, askers = pc.list_flatten(bundled).to_numpy(), np.arange(len(bundled)).repeat(pc.list_value_length(bundled))
+    for key, start, count in zip(*np.unique(sorted_keys, return_index=True, return_counts=True)):
+        if len(mine := askers[asked == key]):
+            yield slice(start, start + count), mine
+
+
+def _best(
+    query_ids: pa.Array,
+    queries: np.ndarray,
+    floors: np.ndarray,
+    corpus: pa.Table,
+    k: int,
+    sections: _Sections = _ALL_PAIRS,
+) -> pa.Table:
     """Each query's ``k`` best hits that reach its floor. ``floors`` rise in place to the k-th score found."""
     size, by_id = len(corpus), pc.sort_indices(corpus, [("id", "descending")]).to_numpy().astype(np.int64)
-    places, best = np.argsort(by_id), np.full((len(queries), k), _NO_HIT)
-    for rows, vectors in _unit_steps(corpus["vector"]):
-        _improve(best, floors, queries, vectors, places[rows], size)
-    askers, ranks = np.nonzero(best // size >= np.rint(floors[:, None] * _SCORE_UNITS))
+    places, best = np.argsort(by_id), np.full((len(queries), k), NO_HIT)
+    for section, mine in sections:
+        my_best, my_floors = best[mine], floors[mine]
+        for rows, vectors in _unit_steps(corpus["vector"][section]):
+            _improve(my_best, my_floors, queries[mine], vectors, places[section][rows], size)
+        best[mine], floors[mine] = my_best, my_floors
+    askers, ranks = np.nonzero(best // size >= np.rint(floors[:, None] * SCORE_UNITS))
     units, found = best[askers, ranks] // size, by_id[best[askers, ranks] % size]
     cosines = _cosines(queries, askers, corpus["vector"], found)
-    return pa.table([query_ids.take(askers), corpus["id"].take(found), units / _SCORE_UNITS, cosines], _HIT_COLUMNS)
+    return pa.table([query_ids.take(askers), corpus["id"].take(found), units / SCORE_UNITS, cosines], _HIT_COLUMNS)
 
 
 def _hit_schema(queries: DataFrame, corpus: DataFrame) -> str:
@@ -93,16 +114,27 @@ def score_in_tiles(queries: DataFrame, corpus: DataFrame, keys: list[str], k: in
     """The best ``k`` hits of each query in every tile of its key, with their ``cosine`` and its rounded ``score``.
 
     Queries may bring a ``floor`` that hits must reach.
+
+    A query that asks for many values of a single key need not be shuffled once for each. Both sides may bring the
+    ``bundle`` to which the value belongs, and the queries, as ``bundled``, all values that they ask for in it. Such
+    a query travels once per bundle, is scored against the same rows, and gets its best hits over all those values.
     """
+    (section,) = keys if "bundled" in queries.columns else (None,)
 
     def search(asked: pa.Table, offered: pa.Table) -> Iterator[pa.RecordBatch]:
         floors = asked["floor"].to_numpy().copy()
         for rows, vectors in _unit_steps(asked["vector"]):
-            yield from _best(asked["id"][rows], vectors, floors[rows], offered, k).to_batches()
+            sections = _sections(asked["bundled"][rows], offered[section]) if section else _ALL_PAIRS
+            yield from _best(asked["id"][rows], vectors, floors[rows], offered, k, sections).to_batches()
 
     floor = "floor" if "floor" in queries.columns else F.lit(NO_FLOOR).alias("floor")
-    sides = queries.select(*keys, "id", "vector", floor), corpus.select(*keys, "id", "vector")
-    return search_tiles(*sides, keys, search, _hit_schema(queries, corpus))
+    if section:
+        once = queries.where(F.col(section) == F.col("bundled")[0])
+        left = once.select("bundle", "bundled", "id", "vector", floor)
+        right = corpus.select("bundle", section, "id", "vector")
+    else:
+        left, right = queries.select(*keys, "id", "vector", floor), corpus.select(*keys, "id", "vector")
+    return search_tiles(left, right, ["bundle"] if section else keys, search, _hit_schema(queries, corpus), section)
 
 
 def score_in_scan(few_queries: pa.Table, corpus: DataFrame, k: int) -> DataFrame:

@@ -2,7 +2,8 @@
 
 The corpus is cut into regions, as many as the square root of the number of leaves. Each region is cut into leaves by
 a k-means of its own, in its own task. The centres of the leaves are a table, so finding a vector's nearest leaves is
-itself a small neighbour search: among the centres of its nearest regions.
+itself a small neighbour search: among the centres of its nearest regions. While that table is small, it is broadcast
+and no vector moves.
 """
 
 import math
@@ -10,21 +11,28 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobloom.operators.cells import SAMPLES_PER_CELL, Cells
-from jobloom.operators.cosine import NO_FLOOR, score_in_tiles
+from jobloom.operators.cells import SAMPLES_PER_CELL, Cells, stepwise_udf
+from jobloom.operators.cosine import NO_FLOOR, NO_HIT, SCORE_UNITS, score_in_tiles
 from jobloom.operators.ranking import ranked_list, top_per_group
 from jobloom.operators.sphere import find_centres, unit_matrix
 from jobloom.session import materialize
 
 LEAF_ROWS = 1_024
+BROADCAST_LEAVES = 8_192
 
 # A small corpus gets smaller leaves, of this many rows per square root of its size.
 _LEAF_ROWS_PER_ROOT = 4
 
 
+def region_of(leaf: Column | str) -> Column:
+    """The region in which the leaf with this id lies."""
+    return F.shiftright(leaf, 32)
+
+
 def _leaf_centres(sample: pa.Table) -> pa.Table:
     vectors = unit_matrix(sample.sort_by("lot")["vector"])
     centres = find_centres(vectors, math.ceil(len(vectors) / SAMPLES_PER_CELL))
@@ -36,11 +44,15 @@ def _leaf_centres(sample: pa.Table) -> pa.Table:
 
 @dataclass(frozen=True)
 class Leaves:
-    """The ``regions`` in use, and the ``cell``, ``id`` and ``vector`` of the centre of every leaf."""
+    """The ``regions`` in use, and the ``cell``, ``id`` and ``vector`` of the centre of every leaf.
+
+    ``few_centres`` has the same three as arrays, by falling id, if there are few enough to broadcast.
+    """
 
     regions: Cells
     used_regions: list[int]
     centres: DataFrame
+    few_centres: Broadcast | None = None
 
     @classmethod
     def fit(cls, corpus: DataFrame, corpus_rows: int) -> "Leaves":
@@ -50,10 +62,34 @@ class Leaves:
         sample = regions.with_home(drawn.select(F.hash("id").alias("lot"), "vector"))
         fitted = sample.groupBy("cell").applyInArrow(_leaf_centres, "cell int, id long, vector array<double>")
         centres = materialize(fitted)
-        return cls(regions, [cell for (cell,) in centres.select("cell").distinct().collect()], centres)
+        few = centres.limit(BROADCAST_LEAVES + 1).toArrow().sort_by([("id", "descending")])
+        if not 0 < len(few) <= BROADCAST_LEAVES:
+            return cls(regions, [cell for (cell,) in centres.select("cell").distinct().collect()], centres)
+        cells = few["cell"].to_numpy()
+        shared = corpus.sparkSession.sparkContext.broadcast((cells, few["id"].to_numpy(), unit_matrix(few["vector"])))
+        return cls(regions, np.unique(cells).tolist(), centres, shared)
+
+    def _nearest_in_place(self, regions: int, leaves: int) -> Column:
+        region_centres, used, leaf_centres = self.regions.centres, self.used_regions, self.few_centres
+
+        def nearest(column: pa.Array) -> pa.Array:
+            vectors, (cells, ids, centres) = unit_matrix(column), leaf_centres.value
+            cosines = vectors @ region_centres.value[used].T
+            probed = cosines >= np.sort(cosines, axis=1)[:, -min(regions, len(used)), None]
+            best = np.full((len(vectors), count := min(leaves, len(ids))), NO_HIT)
+            for region, askers in zip(used, probed.T):
+                own = np.flatnonzero(cells == region)
+                units = np.rint(vectors[askers] @ centres[own].T * SCORE_UNITS).astype(np.int64)
+                best[askers] = np.sort(np.hstack([best[askers], units * len(ids) + own]), axis=1)[:, ::-1][:, :count]
+            offsets = np.r_[0, (best != NO_HIT).sum(axis=1).cumsum()].astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, ids[best[best != NO_HIT] % len(ids)])
+
+        return stepwise_udf(nearest, "array<long>")("vector")
 
     def with_nearest(self, rows: DataFrame, regions: int, leaves: int) -> DataFrame:
         """Add to materialized ``rows`` the list of the nearest ``leaves`` within their nearest ``regions``."""
+        if self.few_centres:
+            return rows.withColumn("leaves", self._nearest_in_place(regions, leaves))
         nearest_regions = self.regions.visits(dict.fromkeys(self.used_regions, math.pi), regions)
         asking = rows.withColumn("floor", F.lit(NO_FLOOR)).withColumn("cell", F.explode(nearest_regions))
         scored = score_in_tiles(asking, self.centres, ["cell"], leaves)

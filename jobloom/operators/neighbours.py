@@ -12,7 +12,8 @@ The exact search picks its plan from the measured sizes:
 
 Within a task, a further bound skips most pairs of vectors that belong to different topics.
 
-The approximate search confines each query to its nearest leaves of a two-level partition.
+The approximate search confines each query to its nearest leaves of a two-level partition. A query is shuffled once
+per region in which those leaves lie, however many they are.
 """
 
 import math
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 
 from jobloom.operators.cells import Cells
 from jobloom.operators.cosine import NO_FLOOR, score_in_scan, score_in_tiles
-from jobloom.operators.joins import lookup_join
-from jobloom.operators.leaves import Leaves
+from jobloom.operators.joins import lookup_join, measured_lookup_join
+from jobloom.operators.leaves import Leaves, region_of
 from jobloom.operators.ranking import first_per_group, ranked_list, top_per_group
 from jobloom.operators.scopes import asked_scope, offered_scopes
 from jobloom.operators.tiles import group_sizes, spread_for_copying
@@ -58,7 +59,11 @@ def _fingerprint(*columns: Column | str) -> Column:
 def _without_surplus_copies(corpus: DataFrame, k: int) -> DataFrame:
     """Equal vectors score alike and ties go by id, so only the first ``k`` of any group of copies can be found."""
     keyed = corpus.withColumn("key", _fingerprint("vector", "scope"))
-    return materialize(top_per_group(keyed, ["key"], ["id"], k).drop("key", "rank"))
+    # Only keys are shuffled to find where each large group ends.
+    leaders = top_per_group(keyed.select("key", "id"), ["key"], ["id"], k)
+    ends = materialize(leaders.where(F.col("rank") == k).select("key", F.col("id").alias("last_id")))
+    marked = measured_lookup_join(keyed, ends, ["key"], "left")
+    return materialize(marked.where("last_id is null or id <= last_id").select(*corpus.columns))
 
 
 def _ranked(hits: DataFrame, k: int, exclude_self: bool = False) -> DataFrame:
@@ -112,7 +117,7 @@ def _probes_for(
         needed = homes.join(F.broadcast(asked), "id").select(probes.cast("double")).toArrow().column(0)
         return np.quantile(needed, share, method="higher") if len(needed) else 1
 
-    to_region = leaves.regions.probes_to_reach("vector", F.shiftright("leaf", 32))
+    to_region = leaves.regions.probes_to_reach("vector", region_of("leaf"))
     regions, limit, needed = int(enough(askers, to_region, 1 - (1 - recall) * _LOSS_TO_REGIONS)), 8, math.inf
     while needed > limit:
         limit *= 4
@@ -156,11 +161,16 @@ def nearest_approx(
     if not corpus_rows:
         return nearest(queries, corpus, k)
     queries, leaves = materialize(queries), Leaves.fit(corpus, corpus_rows)
-    placed = materialize(leaves.with_nearest(corpus, 1, 1).withColumn("leaf", F.explode("leaves")))
+    placed = materialize(leaves.with_nearest(corpus, 1, 1).withColumn("leaf", F.col("leaves")[0]))
     regions, probes = _probes_for(recall, queries, placed, leaves, k, exclude_self)
-    routed = materialize(spread_for_copying(leaves.with_nearest(queries, regions, probes), queries.count() * probes))
-    visiting = routed.withColumn("leaf", F.explode("leaves"))
-    return _ranked(score_in_tiles(visiting, placed, ["leaf"], k + exclude_self), k, exclude_self)
+    routed = materialize(leaves.with_nearest(queries, regions, probes))
+    visiting = (
+        routed.withColumn("bundle", F.explode(F.array_distinct(F.transform("leaves", region_of))))
+        .withColumn("bundled", F.filter("leaves", lambda leaf: region_of(leaf) == F.col("bundle")))
+        .withColumn("leaf", F.explode("bundled"))
+    )
+    hits = score_in_tiles(visiting, placed.withColumn("bundle", region_of("leaf")), ["leaf"], k + exclude_self)
+    return _ranked(hits, k, exclude_self)
 
 
 def once_per_vector(

@@ -24,6 +24,7 @@ _TILES_PER_CORE = 4
 _MAX_TASKS_PER_CORE = 32
 _COPIES_PER_TASK = 1_000_000
 _PIECE_BYTES = 8 * 1024 * 1024
+_EDGES_PER_LONG_PART = 4
 
 TileSearch = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
 
@@ -51,6 +52,12 @@ def _part_counts(left_rows: Column, right_rows: Column, edge: float) -> tuple[Co
     return F.ceil(left_rows / left_part_rows).alias("_columns"), right_parts.alias("_rows")
 
 
+def _long_part_counts(left_rows: Column, right_rows: Column) -> tuple[Column, Column]:
+    """Like ``_part_counts`` where few pairs of a tile are searched, so that copying rows is the greater cost."""
+    left_parts = F.ceil(left_rows / (_EDGES_PER_LONG_PART * MAX_TILE_EDGE))
+    return left_parts.alias("_columns"), F.ceil(right_rows / MAX_TILE_EDGE).alias("_rows")
+
+
 def _one_of(parts: str) -> Column:
     return F.pmod(F.xxhash64("id"), F.col(parts))
 
@@ -84,12 +91,17 @@ def _columns_of(side: str, rows: pa.RecordBatch) -> pa.RecordBatch:
     return rows.select(names).rename_columns([name.removeprefix(f"_{side}_") for name in names])
 
 
-def search_tiles(left: DataFrame, right: DataFrame, keys: list[str], search: TileSearch, schema: str) -> DataFrame:
+def search_tiles(
+    left: DataFrame, right: DataFrame, keys: list[str], search: TileSearch, schema: str, section: str | None = None
+) -> DataFrame:
     """The finds of ``search(left_rows, right_rows)``, in which every left row meets every right row of its key once.
 
     Each side of a key is cut, by the hash of its distinct ``id`` values, into parts of about ``MAX_TILE_EDGE``
     rows at most, and a tile is one left part with one right part. A task holds the right part while the left one
     passes by in pieces, and emits only the finds, so pairs never exist as rows.
+
+    ``section`` names a right column of which ``search`` looks at only a few values for each left row. The right rows
+    then come in its order, and the left parts are longer.
     """
     cores = left.sparkSession.sparkContext.defaultParallelism
     sizes = materialize(group_sizes(left, right, keys))
@@ -99,7 +111,8 @@ def search_tiles(left: DataFrame, right: DataFrame, keys: list[str], search: Til
     edge = min(MAX_TILE_EDGE, max(MIN_TILE_EDGE, math.sqrt(pairs / (_TILES_PER_CORE * cores))))
     # Adaptive execution would size tasks by their bytes, but the cost of a tile is the product of its sides.
     tasks = min(_MAX_TASKS_PER_CORE * cores, 1 + int(2 * pairs / edge**2 + rows / MAX_TILE_EDGE))
-    grid = sizes.select(*keys, *_part_counts(left_rows, right_rows, edge))
+    parts = _long_part_counts(left_rows, right_rows) if section else _part_counts(left_rows, right_rows, edge)
+    grid = sizes.select(*keys, *parts)
     small_grid = fits_broadcast(grid)
 
     def tiled(name: str, side: DataFrame, column: Column, row: Column, most_partners: float) -> DataFrame:
@@ -125,4 +138,5 @@ def search_tiles(left: DataFrame, right: DataFrame, keys: list[str], search: Til
     sides = tiled("left", left, _one_of("_columns"), _each_of("_rows"), longest_right).unionByName(
         tiled("right", right, _each_of("_columns"), _one_of("_rows"), longest_left), allowMissingColumns=True
     )
-    return sides.repartition(tasks, *tile).sortWithinPartitions(*tile, F.desc("_side")).mapInArrow(search_each, schema)
+    order = [*tile, F.desc("_side"), *([f"_right_{section}"] if section else [])]
+    return sides.repartition(tasks, *tile).sortWithinPartitions(*order).mapInArrow(search_each, schema)

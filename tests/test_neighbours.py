@@ -1,6 +1,7 @@
 """Every plan of the neighbour search against scoring all pairs."""
 
 import tracemalloc
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from jobloom.operators import cosine, neighbours
 from jobloom.operators.cells import Cells
+from jobloom.operators.leaves import Leaves
 from jobloom.operators.neighbours import nearest, nearest_approx, once_per_vector
 from jobloom.operators.sphere import blocks_in_reach, unit_matrix
 from jobloom.operators.tiles import group_sizes, search_tiles
@@ -163,6 +165,39 @@ def test_scored_pairs_per_query_grow_far_more_slowly_than_the_corpus(spark, monk
     assert pairs[1] < 2.5 * pairs[0]
 
 
+def test_a_query_is_shuffled_once_per_region_and_finds_the_best_of_all_its_leaves(spark, monkeypatch):
+    monkeypatch.setattr("jobloom.operators.leaves.LEAF_ROWS", 32)
+    score_in_tiles, probes, shuffled = neighbours.score_in_tiles, [], []
+
+    def noting(queries, corpus, keys, k):
+        probes.extend(rows_of(side, "id", "leaf") for side in (queries, corpus))
+        return score_in_tiles(queries, corpus, keys, k)
+
+    def counting(left, *others):
+        shuffled.append(left.count())
+        return search_tiles(left, *others)
+
+    monkeypatch.setattr(neighbours, "score_in_tiles", noting)
+    monkeypatch.setattr(cosine, "search_tiles", counting)
+    generator = np.random.default_rng(5)
+    rows = [(f"id{number}", generator.normal(size=32).astype(np.float32), None) for number in range(840)]
+    queries, corpus = rows[:40], rows[40:]
+    found = nearest_approx(small_frame(spark, queries, SCHEMA), small_frame(spark, corpus, SCHEMA), 5, recall=0.8)
+    asked, homes, expected = set(probes[0]), dict(probes[1]), []
+    for query in queries:
+        expected += all_pairs_top([query], [row for row in corpus if (query[0], homes[row[0]]) in asked], 5)
+    assert rows_of(found, "query_id", "rank", "id", "score") == sorted(expected)
+    assert sum(shuffled) == len({(asker, leaf >> 32) for asker, leaf in asked}) < len(asked) / 2
+
+
+def test_broadcast_centres_give_the_same_leaves_as_their_table(spark):
+    corpus = small_frame(spark, clustered_rows(600, seed=4), SCHEMA)
+    leaves = Leaves.fit(corpus, 600)
+    in_place, by_table = (each.with_nearest(corpus, 2, 3) for each in (leaves, replace(leaves, few_centres=None)))
+    assert leaves.few_centres
+    assert dict(in_place.select("id", "leaves").collect()) == dict(by_table.select("id", "leaves").collect())
+
+
 @pytest.mark.parametrize("search", [nearest, nearest_approx])
 def test_sides_without_rows(spark, search):
     one = small_frame(spark, clustered_rows(1, seed=6), SCHEMA)
