@@ -135,7 +135,8 @@ class Input:
         """The prepared rows and their counts, for several readers. Parquet is read in place; JSON is parsed once.
 
         The parsed rows go to Parquet in the shared folder rather than to a cache: each reader then scans only
-        its own columns, and a lost executor takes nothing with it.
+        its own columns, and a lost executor takes nothing with it. Most of a log's bytes are random ids, which
+        Zstandard halves and the default codec leaves as they are.
         """
         if all(source.kind in (TABLE, PARQUET) for source in self.sources):
             rows = prepare(self.read())
@@ -146,7 +147,7 @@ class Input:
         rows = prepare(_intact(self._all_lines().observe(counts, *figures)))
         folder = files.NewFolder(self.spark, output_folder(self.spark, None))
         try:
-            rows.write.mode("append").parquet(folder.path)
+            rows.write.mode("append").parquet(folder.path, compression="zstd")
             yield SharedInput(self.spark.read.schema(rows.schema).parquet(folder.path), **counts.get)
         finally:
             folder.discard()

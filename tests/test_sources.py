@@ -3,6 +3,7 @@
 import io
 import json
 import urllib.error
+import uuid
 from datetime import UTC
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,6 +13,7 @@ from pyspark.errors import PySparkException
 
 from jobloom.errors import InputError
 from jobloom.session import materialize, shared_folder
+from jobloom.sources import files
 from jobloom.sources.chat_model import HttpChatModel
 from jobloom.sources.index import Answer, BulkHttpIndex, Document
 from jobloom.sources.inputs import find_input, read_input
@@ -119,3 +121,11 @@ def test_chat_requests_name_the_model(monkeypatch):
     requests = answer_with(monkeypatch, {"choices": [{"message": {"content": "hello"}}]})
     assert HttpChatModel.at("http://models.example/chat#small").reply([], 0.2) == "hello"
     assert json.loads(requests[0].data) == {"model": "small", "messages": [], "temperature": 0.2}
+
+
+def test_the_parsed_copy_of_a_log_takes_far_less_room_than_its_ids(spark, tmp_path):
+    ids = sorted(str(uuid.uuid5(uuid.NAMESPACE_OID, str(number))) for number in range(5000))
+    (tmp_path / "behavior_events.jsonl").write_text("".join(f'{{"event_id": "{each}"}}\n' for each in ids))
+    with find_input(spark, str(tmp_path), "behavior_events").shared(lambda rows: rows.select("event_id")) as log:
+        assert sorted(row.event_id for row in log.rows.collect()) == ids
+        assert sum(files.total_bytes(spark, path) for path in log.rows.inputFiles()) < 0.7 * len("".join(ids))
