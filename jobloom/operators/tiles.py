Stop sending null vectors to Python in the neighbour search

Symptom: similar_postings_with_fallback needs 22 times the CPU for ten times the postings, most of it in the stage that scores tiles.
Evidence: That stage spent 5 s in the JVM on 262,725 rows. Each row carried a null list for the other side's vector, and handing long runs of null lists to Arrow is slow; the cost is paid for every copy of a row.
Fix: After the shuffle and sort, replace the unused lists of a tile's rows with empty ones.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1098 -> 1150 s, shuffle 3.78 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 285 -> 145 MB; at 6 GB of input CPU 13134 -> 5612 s, shuffle 67.09 -> 26.22 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 58 -> 32 s, peak JVM execution memory of a task 671 -> 487 MB; with hot keys, at 1 GB of input CPU 1248 -> 754 s, shuffle 3.78 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 285 -> 145 MB.

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from jobloom.functions.numeric import total
 from jobloom.operators.joins import fits_broadcast, lookup_join
@@ -91,6 +92,12 @@ def _columns_of(side: str, rows: pa.RecordBatch) -> pa.RecordBatch:
     return rows.select(names).rename_columns([name.removeprefix(f"_{side}_") for name in names])
 
 
+def _without_null_lists(rows: DataFrame) -> DataFrame:
+    """Empty lists in place of null ones. Spark's Arrow writer goes over a run of null lists again for every row."""
+    lists = (field.name for field in rows.schema if isinstance(field.dataType, ArrayType))
+    return rows.withColumns({name: F.coalesce(name, F.array()) for name in lists})
+
+
 def search_tiles(
     left: DataFrame, right: DataFrame, keys: list[str], search: TileSearch, schema: str, section: str | None = None
 ) -> DataFrame:
@@ -139,4 +146,5 @@ def search_tiles(
         tiled("right", right, _each_of("_columns"), _one_of("_rows"), longest_left), allowMissingColumns=True
     )
     order = [*tile, F.desc("_side"), *([f"_right_{section}"] if section else [])]
-    return sides.repartition(tasks, *tile).sortWithinPartitions(*order).mapInArrow(search_each, schema)
+    in_order = sides.repartition(tasks, *tile).sortWithinPartitions(*order)
+    return _without_null_lists(in_order).mapInArrow(search_each, schema)

@@ -1,6 +1,7 @@
 """Every plan of the neighbour search against scoring all pairs."""
 
 import tracemalloc
+from collections import defaultdict
 from dataclasses import replace
 
 import numpy as np
@@ -75,6 +76,17 @@ def test_filters_apply_before_ranking(spark, any_plan):
     assert rows_of(found, "query_id", "rank", "id", "score") == all_pairs_top(queries, corpus, 12, filtered=True)
 
 
+def test_a_repeated_id_gets_one_list_and_a_null_id_none(spark, any_plan):
+    rows = [(f"id{number}", np.float32([1, number / 50]), None) for number in range(100)]
+    rows += [rows[7], ("id20", np.float32([1, 1.01]), None)]
+    vectors = small_frame(spark, [*rows, (None, np.float32([-1, 0]), None)], SCHEMA)
+    lists = defaultdict(list)
+    for asker, _, hit, score in all_pairs_top(rows, rows, 3):
+        lists[asker] += [(-score, hit)] if hit != asker else []
+    best = [(asker, rank, hit) for asker, hits in lists.items() for rank, (_, hit) in enumerate(sorted(hits)[:2], 1)]
+    assert rows_of(nearest(vectors, vectors, 2, exclude_self=True), "query_id", "rank", "id") == best
+
+
 def test_copied_queries_are_searched_for_once_and_all_answered(spark):
     queries, corpus = clustered_rows(90, seed=7), clustered_rows(60, seed=8)
 
@@ -112,6 +124,17 @@ def test_the_left_side_of_a_tile_passes_by_in_pieces(spark):
     assert max(left for left, _ in met) <= 10_000
 
 
+def test_the_rows_of_a_tile_reach_python_without_null_lists(spark, monkeypatch):
+    monkeypatch.setattr("jobloom.operators.tiles._columns_of", lambda side, rows: rows)
+
+    def null_lists(left, right):
+        lists = [column for column in left.columns + right.columns if pa.types.is_list(column.type)]
+        yield pa.record_batch({"nulls": [column.null_count for column in lists]})
+
+    rows = spark.range(5).select("id", F.lit(0).alias("key"), F.array("id").alias("vector"))
+    assert rows_of(search_tiles(rows, rows, ["key"], null_lists, "nulls long")) == [(0,)] * 4
+
+
 def test_a_good_floor_rules_out_distant_cells(spark):
     rows = [row for place, row in enumerate(clustered_rows(600, seed=4)) if place % 17 != 1]
     corpus = small_frame(spark, rows, SCHEMA)
