Send a query only to the parts of the catalog that can hold a better hit

Symptom: job_relations_refresh shuffles 27 times as much for ten times the postings: 123 MB for 31,736 and 3,294 MB for 317,360.
Evidence: The second pass of the exact search shuffled 7,981,991 rows (2,375 MB). In 64 dimensions a cell's radius rules out next to nothing, so each query was copied to nearly all cells, and their number grows with the catalog.
Fix: Bound smaller cells by how far their rows extend towards each other centre, and copy a query once per cluster of near cells that is still in question. The search stays exact. The table of bounds never exceeds 4 MB.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 978 -> 782 s, shuffle 3.46 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 277 -> 145 MB; at 6 GB of input CPU 9056 -> 4037 s, shuffle 66.29 -> 23.98 GB, spill 0.00 -> 0.00 GB, read 1.59 -> 1.59 GB, longest task 46 -> 35 s, peak JVM execution memory of a task 671 -> 487 MB; with hot keys, at 1 GB of input CPU 674 -> 573 s, shuffle 3.46 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.27 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 277 -> 145 MB.

@@ -1,6 +1,7 @@
 """Cells: regions of the vector space by which a nearest-neighbour search is partitioned."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,6 +21,11 @@ def _angle(cosine: np.ndarray) -> np.ndarray:
     return np.arccos(np.clip(cosine, -1, 1))
 
 
+def _leans(cosines: np.ndarray, homes: np.ndarray) -> np.ndarray:
+    """From the cosines of vectors with all centres: their products with the lines from their homes to those centres."""
+    return cosines - cosines[np.arange(len(cosines)), homes, None]
+
+
 def stepwise_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
     """An Arrow UDF that hands ``function`` few enough rows at a time to set them against all centres."""
 
@@ -33,7 +39,7 @@ def stepwise_udf(function: Callable[..., pa.Array], return_type: str) -> Callabl
 
 @dataclass(frozen=True)
 class Cells:
-    """Some centres, far fewer than the square root of the corpus size. A vector's home is the nearest one."""
+    """Some centres, fewer than the square root of the corpus size. A vector's home is the nearest one."""
 
     centres: Broadcast
 
@@ -59,19 +65,56 @@ class Cells:
         placed = rows.withColumn("_home", stepwise_udf(home, "cell int, angle double")("vector"))
         return placed.select(*rows.columns, "_home.*")
 
-    def visits(self, radii: dict[int, float], probes: int) -> Column:
+    def clusters(self, size: int) -> Column:
+        """Put near cells together, ``size`` of them on average. The array has each cell's cluster at its number."""
+        centres = self.centres.value
+        return F.lit(nearest_centre(centres, find_centres(centres, math.ceil(len(centres) / size))).tolist())
+
+    def borders(self, placed: DataFrame) -> Broadcast:
+        """How far the rows of each ``cell`` extend towards every other cell, as two matrices by other and own cell.
+
+        The first has the length of the line from the own centre to the other one, and the second the smallest angle
+        between that line and any row of the cell.
+        """
+        centres, count = self.centres, len(self.centres.value)
+
+        def furthest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            leans = np.full((count, count), -np.inf)
+            for batch in batches:
+                for rows in pa.table(batch).to_batches(_ROWS_PER_STEP):
+                    cosines, homes = unit_matrix(rows["vector"]) @ centres.value.T, rows["cell"].to_numpy()
+                    np.maximum.at(leans, homes, _leans(cosines, homes))
+            cell, other = np.nonzero(np.isfinite(leans))
+            yield pa.record_batch({"cell": cell, "other": other, "lean": leans[cell, other]})
+
+        per_task = placed.select("cell", "vector").mapInArrow(furthest, "cell long, other long, lean double")
+        found = per_task.groupBy("cell", "other").agg(F.max("lean").alias("lean")).toArrow()
+        leans = np.full((count, count), -np.inf)
+        leans[found["other"].to_numpy(), found["cell"].to_numpy()] = found["lean"].to_numpy()
+        gaps = np.maximum([np.linalg.norm(centres.value - centre, axis=1) for centre in centres.value], MARGIN)
+        return placed.sparkSession.sparkContext.broadcast((gaps, _angle(leans / gaps)))
+
+    def visits(self, radii: dict[int, float], probes: int, borders: Broadcast | None = None) -> Column:
         """The cells, among a ``vector``'s ``probes`` nearest, that can hold a hit as good as its ``floor``.
 
         By the triangle inequality such a hit is at least ``reach`` away from the centre: the query's angle to
         the centre minus the angle of the floor. A cell whose radius is smaller need not be visited.
+
+        In many dimensions radii rule out little. ``borders`` apply the same inequality to the line from a cell's
+        centre to the query's home, along which the rows of a cell scatter far less than they do in all.
         """
         centres = self.centres
         cell_ids, radius = np.array(list(radii), np.int32), np.array(list(radii.values()))
 
         def visits(column: pa.Array, floor: pa.Array) -> pa.Array:
-            angles = _angle(unit_matrix(column) @ centres.value[cell_ids].T)
-            reach = angles - _angle(floor.to_numpy() - MARGIN)[:, None]
+            cosines = unit_matrix(column) @ centres.value[cell_ids].T
+            angles, leeway = _angle(cosines), _angle(floor.to_numpy() - MARGIN)[:, None]
+            reach = angles - leeway
             worthwhile = reach <= radius
+            if borders is not None:
+                homes = cosines.argmax(axis=1)
+                gaps, least_angles = (matrix[np.ix_(cell_ids[homes], cell_ids)] for matrix in borders.value)
+                worthwhile &= _angle(-_leans(cosines, homes) / gaps) + leeway >= least_angles
             if probes < len(cell_ids):
                 worthwhile &= angles <= np.partition(angles, probes - 1, axis=1)[:, probes - 1, None]
             offsets = np.r_[0, worthwhile.sum(axis=1).cumsum()].astype(np.int32)

@@ -7,8 +7,8 @@ The exact search picks its plan from the measured sizes:
 
 * few queries are broadcast, and the corpus is scanned where it lies;
 * otherwise the distinct queries meet the corpus in tiles of bounded size;
-* where both sides are large, the corpus is partitioned into cells. A query first searches its home cell, and
-  its k-th score then rules out the cells that cannot hold a better hit.
+* where both sides are large, the corpus is partitioned into clusters of cells. A query first searches its home
+  cluster, and its k-th score then rules out the clusters in which no cell can hold a better hit.
 
 Within a task, a further bound skips most pairs of vectors that belong to different topics.
 
@@ -34,9 +34,13 @@ from jobloom.session import materialize
 
 BROADCAST_QUERIES = 4_096
 CROWDED_SCOPE_ROWS = 50_000
-# Cells per square root of the corpus size. The exact search visits most cells, so it is served by large ones.
-EXACT_CELLS_PER_ROOT = 1 / 24
+# Cells per square root of the corpus size. Small cells have tight borders, but a query is copied for every visit,
+# so near cells are visited together.
+EXACT_CELLS_PER_ROOT = 1 / 3
+CELLS_PER_CLUSTER = 8
 
+# The borders between all pairs of cells are broadcast, which this keeps within 4 MB.
+_MAX_EXACT_CELLS = 512
 _MAX_CROWDED_SCOPES = 256
 _CALIBRATION_QUERIES = 1_024
 # Of the neighbours that may be missed, this share may lie in regions that a query does not look at.
@@ -72,16 +76,20 @@ def _ranked(hits: DataFrame, k: int, exclude_self: bool = False) -> DataFrame:
 
 
 def _search_cells(queries: DataFrame, placed: DataFrame, cells: Cells, k: int) -> DataFrame:
-    """Search every query's home cell, then the other cells that its k-th score leaves in question."""
-    keys = ["scope", "cell"]
-    at_home = materialize(cells.with_home(queries).drop("angle"))
+    """Search every query's home cluster, then the others in which its k-th score leaves a cell in question."""
+    keys, cluster_of = ["scope", "cluster"], cells.clusters(CELLS_PER_CLUSTER)
+    placed = placed.withColumn("cluster", cluster_of[F.col("cell")])
+    at_home = materialize(cells.with_home(queries).select(*queries.columns, cluster_of[F.col("cell")].alias("cluster")))
     first_hits = materialize(_ranked(score_in_tiles(at_home, placed, keys, k), k))
     floors = first_hits.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
     radii = dict(placed.groupBy("cell").agg(F.max("angle")).collect())
-    informed = at_home.withColumnRenamed("cell", "home").join(floors, "id", "left").fillna({"floor": NO_FLOOR})
-    informed = spread_for_copying(informed, at_home.count() * len(radii))
-    routed = materialize(informed.withColumn("visits", cells.visits(radii, len(radii))))
-    visiting = routed.withColumn("cell", F.explode("visits")).where(F.col("cell") != F.col("home"))
+    # Spread by id first, so that the join needs no shuffle of the vectors of its own.
+    spread = spread_for_copying(at_home, at_home.count() * len(radii) / CELLS_PER_CLUSTER)
+    informed = spread.join(floors, "id", "left").fillna({"floor": NO_FLOOR})
+    in_question = informed.withColumn("visits", cells.visits(radii, len(radii), cells.borders(placed)))
+    other_clusters = F.array_except(F.transform("visits", lambda cell: cluster_of[cell]), F.array("cluster"))
+    routed = materialize(in_question.withColumn("visits", other_clusters))
+    visiting = routed.withColumn("cluster", F.explode("visits"))
     return first_hits.drop("rank").unionByName(score_in_tiles(visiting, placed, keys, k))
 
 
@@ -93,7 +101,7 @@ def _search_many(queries: DataFrame, corpus: DataFrame, k: int) -> DataFrame:
         return score_in_tiles(queries, corpus, ["scope"], k)
     is_crowded = F.col("scope").isin([row.scope for row in crowded])
     widest = crowded[0]
-    cell_count = round(math.sqrt(widest.right_rows) * EXACT_CELLS_PER_ROOT)
+    cell_count = min(_MAX_EXACT_CELLS, round(math.sqrt(widest.right_rows) * EXACT_CELLS_PER_ROOT))
     cells = Cells.fit(corpus.where(F.col("scope") == widest.scope), widest.right_rows, cell_count)
     placed = materialize(cells.with_home(corpus.where(is_crowded)))
     in_cells = _search_cells(queries.where(is_crowded), placed, cells, k)

@@ -55,6 +55,7 @@ def any_plan(spark, request, monkeypatch):
     if request.param == "cells":
         monkeypatch.setattr("jobloom.operators.neighbours.CROWDED_SCOPE_ROWS", 60)
         monkeypatch.setattr("jobloom.operators.neighbours.EXACT_CELLS_PER_ROOT", 0.4)
+        monkeypatch.setattr("jobloom.operators.neighbours.CELLS_PER_CLUSTER", 2)
     monkeypatch.setattr("jobloom.operators.sphere.PAIRS_WORTH_GROUPING", 2_000)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "70")
     yield
@@ -144,6 +145,37 @@ def test_a_good_floor_rules_out_distant_cells(spark):
     assert visits < len(radii) / 2
 
 
+def test_queries_among_noisy_topics_are_seldom_copied_beyond_their_home(spark, monkeypatch):
+    monkeypatch.setattr("jobloom.operators.neighbours.BROADCAST_QUERIES", 0)
+    monkeypatch.setattr("jobloom.operators.neighbours.CROWDED_SCOPE_ROWS", 60)
+    score_in_tiles, asked = neighbours.score_in_tiles, []
+
+    def counting(queries, *others):
+        asked.append(queries.count())
+        return score_in_tiles(queries, *others)
+
+    monkeypatch.setattr(neighbours, "score_in_tiles", counting)
+    generator = np.random.default_rng(9)
+    values = generator.normal(size=(5, 64))[generator.integers(5, size=1500)] + generator.normal(size=(1500, 64)) * 0.6
+    rows = [(f"id{number}", vector, None) for number, vector in enumerate(values.astype(np.float32))]
+    vectors = small_frame(spark, rows, SCHEMA)
+    found = nearest(vectors, vectors, 5, exclude_self=True)
+    assert rows_of(found, "query_id", "rank", "id", "score") == all_pairs_top(rows, rows, 5, exclude_self=True)
+    assert sum(asked) < 1.25 * len(rows)
+
+
+@pytest.mark.parametrize("floor", [cosine.NO_FLOOR, 0.0, 0.6, 1.0])
+def test_borders_never_rule_out_a_cell_that_holds_a_hit(spark, floor):
+    corpus = small_frame(spark, clustered_rows(600, seed=4), SCHEMA).repartition(3)
+    cells = Cells.fit(corpus, 600, 40)
+    placed = cells.with_home(corpus).withColumn("floor", F.lit(floor))
+    radii = dict(placed.groupBy("cell").agg(F.max("angle")).collect())
+    found = placed.withColumn("visits", cells.visits(radii, len(radii), cells.borders(placed))).toArrow()
+    vectors, homes = unit_matrix(found["vector"]), found["cell"].to_numpy()
+    for scores, visits in zip(np.round(vectors @ vectors.T, 6), found["visits"].to_pylist()):
+        assert set(homes[scores >= floor]) <= set(visits)
+
+
 @pytest.mark.parametrize("floor, most_covered", [(-2.0, 1), (0.0, 1), (0.75, 0.5), (1.0, 0.3)])
 def test_blocks_cover_every_pair_above_the_floor_once_and_few_others(monkeypatch, floor, most_covered):
     monkeypatch.setattr("jobloom.operators.sphere.PAIRS_WORTH_GROUPING", 0)
