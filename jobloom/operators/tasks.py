@@ -1,11 +1,12 @@
 """Running independent Spark jobs side by side in one session."""
 
 import logging
+import threading
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -50,6 +51,17 @@ def _attempt(name: str, task: Callable[[], Any], retries: int) -> Outcome:
                 return outcome(error=f"{type(error).__name__}: {error}")
 
 
+def once(step: Callable[[], Any]) -> Callable[[], Any]:
+    """``step`` for several tasks: the first to need it runs it for all. If it fails, the next attempt runs it anew."""
+    running, remembered = threading.Lock(), cache(step)
+
+    def result() -> Any:
+        with running:
+            return remembered()
+
+    return result
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """The results of independent steps. One fills the cores that another leaves idle, and a failure waits for all."""
     with ThreadPoolExecutor(TASKS_AT_ONCE) as pool:

@@ -4,6 +4,8 @@ They count rows as logged, resent ones too. An event type that a group lacks sho
 that a missing measurement is not mistaken for a rate of zero.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,15 +24,44 @@ RECOMMENDED_SHORT, ORDINARY_SHORT = "AI추천", "일반"
 FLAG = "is_ai_recommended"
 REPORT_COLUMNS = ("event_type", FLAG, "view_id", "match_score", "region", "session_duration", "timestamp")
 
+# The reports that give the same from ``daily_totals`` as from the events themselves.
+STEPS_FROM_TOTALS = (1, 2, 3, 5)
+
+
+def _figures() -> dict[str, tuple[Column, Callable[[str], Column]]]:
+    """Each figure of a group of events, with the function that combines it over several groups."""
+    return {
+        **{event_type: (count_of(event_type), F.sum) for event_type in (VIEW, BOOKMARK, APPLY)},
+        "timed": (F.count("session_duration"), F.sum),
+        "seconds": (F.sum("session_duration"), F.sum),
+        "shortest": (F.min("session_duration"), F.min),
+        "longest": (F.max("session_duration"), F.max),
+    }
+
+
+def daily_totals(events: DataFrame) -> DataFrame:
+    """The events summed up per type, flag, region and day, so that several reports can share one pass over them."""
+    day = date_prefix("timestamp").alias("timestamp")
+    figures = (figure.alias(f"_{name}") for name, (figure, _) in _figures().items())
+    return events.where(is_type(VIEW, BOOKMARK, APPLY)).groupBy("event_type", FLAG, "region", day).agg(*figures)
+
+
+def _figure(events: DataFrame, name: str) -> Column:
+    """One of the ``_figures`` of a group of ``events``, which may be single ones or their ``daily_totals``."""
+    figure, combine = _figures()[name]
+    return combine(f"_{name}") if f"_{name}" in events.columns else figure
+
 
-def _observed(event_type: str) -> Column:
-    return F.nullif(count_of(event_type), F.lit(0))
+def _observed(events: DataFrame, event_type: str) -> Column:
+    return F.nullif(_figure(events, event_type), F.lit(0))
 
 
 def conversion_by_flag(events: DataFrame) -> DataFrame:
     """Views, bookmarks, applies and their rates for recommended, ordinary and unclassified postings."""
     counts = events.where(is_type(VIEW, BOOKMARK, APPLY)).groupBy(FLAG).agg(
-        _observed(VIEW).alias("views"), _observed(BOOKMARK).alias("bookmarks"), _observed(APPLY).alias("applies")
+        _observed(events, VIEW).alias("views"),
+        _observed(events, BOOKMARK).alias("bookmarks"),
+        _observed(events, APPLY).alias("applies"),
     )
     return counts.select(
         F.when(F.col(FLAG), RECOMMENDED).when(~F.col(FLAG), ORDINARY).otherwise(UNCLASSIFIED).alias("label"),
@@ -47,7 +78,7 @@ def conversion_by_region(events: DataFrame) -> DataFrame:
     return (
         events.where(F.col(FLAG) & is_type(VIEW, APPLY))
         .groupBy("region")
-        .agg(_observed(VIEW).alias("ai_views"), _observed(APPLY).alias("ai_applies"))
+        .agg(_observed(events, VIEW).alias("ai_views"), _observed(events, APPLY).alias("ai_applies"))
         .withColumn("apply_pct", report_percent("ai_applies", "ai_views"))
         .orderBy(F.desc("apply_pct"), "region")
     )
@@ -56,12 +87,13 @@ def conversion_by_region(events: DataFrame) -> DataFrame:
 def dwell_time_by_flag(events: DataFrame) -> DataFrame:
     """Mean and extremes of the seconds spent on a view. Unclassified views bear the ordinary label."""
     label = F.when(F.col(FLAG), RECOMMENDED).otherwise(ORDINARY).alias("label")
-    return events.where(is_type(VIEW) & F.col("session_duration").isNotNull()).groupBy(FLAG, label).agg(
-        F.count("*").alias("views"),
-        F.round(F.avg("session_duration"), 1).alias("avg_seconds"),
-        F.min("session_duration").alias("min_seconds"),
-        F.max("session_duration").alias("max_seconds"),
+    per_flag = events.where(is_type(VIEW)).groupBy(FLAG, label).agg(
+        _figure(events, "timed").alias("views"),
+        F.round(F.try_divide(_figure(events, "seconds"), _figure(events, "timed")), 1).alias("avg_seconds"),
+        _figure(events, "shortest").alias("min_seconds"),
+        _figure(events, "longest").alias("max_seconds"),
     )
+    return per_flag.where(F.col("views") > 0)
 
 
 def conversion_by_match_score(events: DataFrame) -> DataFrame:
@@ -93,7 +125,7 @@ def conversion_by_day(events: DataFrame) -> DataFrame:
     return (
         events.where(is_type(VIEW, APPLY))
         .groupBy(date_prefix("timestamp").alias("event_date"), FLAG)
-        .agg(label, _observed(VIEW).alias("views"), _observed(APPLY).alias("applies"))
+        .agg(label, _observed(events, VIEW).alias("views"), _observed(events, APPLY).alias("applies"))
         .withColumn("apply_pct", report_percent("applies", "views"))
         .orderBy("event_date", FLAG)
     )

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from jobloom.errors import InputError
 from jobloom.functions.numeric import total
 from jobloom.functions.text import date_prefix, trimmed
-from jobloom.operators.tasks import Outcome, raise_failures, run_tasks
-from jobloom.plans.behavior.reports import behavior_reports
+from jobloom.operators.tasks import Outcome, once, raise_failures, run_tasks
+from jobloom.plans.behavior.reports import STEPS_FROM_TOTALS, behavior_reports, daily_totals
 from jobloom.plans.market.feed import ANALYZED_COLUMNS, posting_traits
 from jobloom.plans.market.trends import TREND_REPORTS
 from jobloom.plans.models.popularity import train_and_score, training_table
 from jobloom.plans.models.segments import store_segments
-from jobloom.session import output_folder
+from jobloom.session import materialize, output_folder
 from jobloom.sources.inputs import DAILY_FILE_PREFIXES, DAILY_FILE_SUFFIX, JSON, Input, Source, find_input, find_sources
 from jobloom.sources.outputs import small_frame, write_summary
 
@@ -75,10 +75,15 @@ def input_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None, e
 def _analyses(log: Input, events: DataFrame, postings: DataFrame, out_dir: str) -> dict[str, Callable[[], DataFrame]]:
     """The thirteen analyses, each returning what it stored. The two models go first because they take longest."""
     behavior, traits = behavior_reports(log), posting_traits(postings)
+    totals = once(lambda: materialize(daily_totals(events)))
+
+    def write_behavior(step: int) -> DataFrame:
+        return behavior[step].write(totals() if step in STEPS_FROM_TOTALS else events, out_dir)
+
     return {
         "job_popularity": lambda: train_and_score(training_table(postings, events), out_dir),
         "user_segmentation": partial(store_segments, events, out_dir),
-        **{f"behavior_{step}": partial(report.write, events, out_dir) for step, report in behavior.items()},
+        **{f"behavior_{step}": partial(write_behavior, step) for step in behavior},
         **{f"trend_{step}": partial(report.write, traits, out_dir) for step, report in TREND_REPORTS.items()},
     }
 

@@ -11,9 +11,10 @@ from jobloom.plans.behavior import reports
 from jobloom.plans.behavior.expected_sql import BEHAVIOR_REPORT_RUN_SQL
 from jobloom.plans.market import demand, trends
 from jobloom.plans.market.expected_sql import POSTING_TREND_RUN_SQL
+from jobloom.sources.inputs import read_input
 from tests.compare import assert_matches_sql, rows_of
 from tests.odd_tables import ODD_TABLES
-from tests.tables import APPLY, VIEW, event, read_lines, summary, write_lines
+from tests.tables import APPLY, BOOKMARK, VIEW, event, read_lines, summary, write_lines
 
 
 @pytest.fixture
@@ -91,3 +92,59 @@ def test_the_nightly_run_retries_a_failing_task_and_finishes_the_others(spark, d
     tasks = summary(out_dir, "daily_analysis_run")["tasks"]
     assert (tasks["trend_3"]["status"], tasks.pop("trend_3")["attempts"]) == ("failed", 3)
     assert [(task["status"], task["attempts"]) for task in tasks.values()] == [("ok", 1)] * 12
+
+
+def test_the_nightly_run_goes_over_the_events_four_times_for_the_same_reports(spark, daily_files, out_dir, monkeypatch):
+    rows_read, analyses = spark.sparkContext.accumulator(0), nightly._analyses
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counting(log, events, *others):
+        return analyses(log, events.mapInArrow(counted, events.schema), *others)
+
+    monkeypatch.setattr(nightly, "_analyses", counting)
+    nightly.daily_analysis_run(spark, daily_files, f"{out_dir}/nightly")
+    assert rows_read.value == 4 * len(ODD_TABLES["behavior_events"])
+    reports.behavior_report_run(spark, daily_files, f"{out_dir}/alone")
+    for folder in Path(out_dir, "alone", "reports").iterdir():
+        together, alone = read_lines(f"{out_dir}/nightly/reports/{folder.name}"), read_lines(folder)
+        assert sorted(together, key=str) == sorted(alone, key=str) != []
+
+
+def test_a_failure_of_the_shared_totals_costs_one_report_one_attempt(spark, odd_dir, out_dir, monkeypatch):
+    attempts = iter([lambda events: events.select("nothing"), reports.daily_totals])
+    monkeypatch.setattr(nightly, "daily_totals", lambda events: next(attempts)(events))
+    nightly.daily_analysis_run(spark, odd_dir, out_dir)
+    tasks = summary(out_dir, "daily_analysis_run")["tasks"]
+    assert sorted((task["status"], task["attempts"]) for task in tasks.values()) == [("ok", 1)] * 12 + [("ok", 2)]
+
+
+@pytest.mark.parametrize("summed_up", [False, True])
+def test_reports_keep_null_keys_and_resent_events(spark, make_data, summed_up):
+    resent = event(VIEW, "v1", is_ai_recommended=True, session_duration=2**31 - 1)
+    rows = [
+        *[resent] * 2,
+        event(VIEW, None, is_ai_recommended=True, session_duration=0, region="", timestamp=None),
+        event(VIEW, "v2", is_ai_recommended=False),
+        event(BOOKMARK, "v1", is_ai_recommended=True, region="north", timestamp="soon"),
+        event(APPLY, "v3", session_duration=9),
+        event(None, "v4", is_ai_recommended=True),
+    ]
+    events = read_input(spark, make_data(behavior_events=rows), "behavior_events")
+    events = reports.daily_totals(events) if summed_up else events
+    assert set(rows_of(reports.conversion_by_flag(events), "views", "bookmarks", "applies")) == {
+        (3, 1, None),
+        (1, None, None),
+        (None, None, 1),
+    }
+    assert dict(rows_of(reports.conversion_by_region(events), "region", "ai_views")) == {None: 2, "": 1}
+    assert rows_of(reports.dwell_time_by_flag(events)) == [(True, reports.RECOMMENDED, 3, 1431655764.7, 0, 2**31 - 1)]
+    assert reports.conversion_by_day(events).select("event_date", "views", "applies").collect() == [
+        (None, 1, None),
+        ("2026-03-08", None, 1),
+        ("2026-03-08", 1, None),
+        ("2026-03-08", 2, None),
+    ]
