Copy the catalog into fewer tiles, one to a task

Symptom: similar_postings_with_fallback shuffles 147 MB for a catalog of 10 MB.
Evidence: Half of that is 262,725 copies of vectors for the tiles. Queries were cut into parts far shorter than the catalog's, and each part takes its own copy of the catalog.
Fix: Let a tile's query part be as long as its catalog part, and pass it through Python in pieces of the old size. Tiles go to tasks in turn so that they do not pile up, and a task's hits are no longer sorted before their shuffle. The largest possible tile is as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1098 -> 1150 s, shuffle 3.78 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 285 -> 145 MB; at 6 GB of input CPU 13134 -> 5612 s, shuffle 67.09 -> 26.22 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 58 -> 32 s, peak JVM execution memory of a task 671 -> 487 MB; with hot keys, at 1 GB of input CPU 1248 -> 754 s, shuffle 3.78 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 285 -> 145 MB.

@@ -75,12 +75,17 @@ def _ranked(hits: DataFrame, k: int, exclude_self: bool = False) -> DataFrame:
     return top_per_group(others, ["query_id"], [F.desc("score"), "id"], k)
 
 
+def _merged(tile_hits: DataFrame, k: int) -> DataFrame:
+    """Rank the hits of all tiles. Each has kept only ``k`` per query, so a sort before the shuffle would cut little."""
+    return _ranked(tile_hits.repartition("query_id"), k)
+
+
 def _search_cells(queries: DataFrame, placed: DataFrame, cells: Cells, k: int) -> DataFrame:
     """Search every query's home cluster, then the others in which its k-th score leaves a cell in question."""
     keys, cluster_of = ["scope", "cluster"], cells.clusters(CELLS_PER_CLUSTER)
     placed = placed.withColumn("cluster", cluster_of[F.col("cell")])
     at_home = materialize(cells.with_home(queries).select(*queries.columns, cluster_of[F.col("cell")].alias("cluster")))
-    first_hits = materialize(_ranked(score_in_tiles(at_home, placed, keys, k), k))
+    first_hits = materialize(_merged(score_in_tiles(at_home, placed, keys, k), k))
     floors = first_hits.where(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("floor"))
     radii = dict(placed.groupBy("cell").agg(F.max("angle")).collect())
     # Spread by id first, so that the join needs no shuffle of the vectors of its own.
@@ -148,7 +153,7 @@ def nearest(
         return _ranked(score_in_scan(few, corpus, wanted), k, exclude_self)
 
     def search(distinct: DataFrame) -> DataFrame:
-        return _ranked(_search_many(materialize(distinct), _without_surplus_copies(corpus, wanted), wanted), wanted)
+        return _merged(_search_many(materialize(distinct), _without_surplus_copies(corpus, wanted), wanted), wanted)
 
     return _ranked(once_per_vector(queries, search, ["scope"]).drop("rank"), k, exclude_self)
 

@@ -44,12 +44,14 @@ def spread_for_copying(rows: DataFrame, copies: float) -> DataFrame:
 
 
 def _part_counts(left_rows: Column, right_rows: Column, edge: float) -> tuple[Column, Column]:
-    """Into how many ``_columns`` and ``_rows`` to cut the sides, for tiles of about ``edge`` squared pairs.
+    """Into how many ``_columns`` and ``_rows`` to cut the sides, for tiles of up to 4 times ``edge`` squared pairs.
 
-    Every right part adds its own finds for each left row, so the right side gets the longer parts.
+    Every right part adds its own finds for each left row, so the right side gets long parts. Every left part takes
+    another copy of the right side, so its parts may be as long.
     """
     right_parts = F.ceil(right_rows / min(MAX_TILE_EDGE, 2 * edge))
-    left_part_rows = F.least(F.lit(MAX_TILE_EDGE), edge**2 / (right_rows / right_parts))
+    right_part_rows = right_rows / right_parts
+    left_part_rows = F.least(F.lit(MAX_TILE_EDGE), F.greatest(right_part_rows, edge**2 / right_part_rows))
     return F.ceil(left_rows / left_part_rows).alias("_columns"), right_parts.alias("_rows")
 
 
@@ -67,6 +69,12 @@ def _each_of(parts: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
 
 
+def _dealt_in_turn(tiles: DataFrame, keys: list[str], tasks: int) -> DataFrame:
+    """Give the tiles of a key to consecutive tasks. By their hash, some tasks would get several and others none."""
+    turn = F.hash(*keys).cast("long") + F.col("_x") * F.col("_rows") + F.col("_y")
+    return tiles.repartitionById(tasks, F.pmod(turn, F.lit(tasks)).cast("int")).drop("_rows")
+
+
 def _runs(batches: Iterable[pa.RecordBatch], columns: list[str]) -> Iterator[tuple[list, pa.RecordBatch]]:
     """Each stretch of a batch in which ``columns`` do not change, after their values."""
     for batch in filter(len, batches):
@@ -75,14 +83,16 @@ def _runs(batches: Iterable[pa.RecordBatch], columns: list[str]) -> Iterator[tup
             yield [batch[name][start].as_py() for name in columns], batch.slice(start, end - start)
 
 
-def _pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    piece, size = [], 0
+def _pieces(batches: Iterable[pa.RecordBatch], most_rows: int) -> Iterator[pa.Table]:
+    piece, size, room = [], 0, most_rows
     for batch in batches:
-        piece.append(batch)
-        size += batch.nbytes
-        if size >= _PIECE_BYTES:
-            yield pa.Table.from_batches(piece)
-            piece, size = [], 0
+        while len(batch):
+            taken, batch = batch[:room], batch[room:]
+            piece.append(taken)
+            size, room = size + taken.nbytes, room - len(taken)
+            if size >= _PIECE_BYTES or not room:
+                yield pa.Table.from_batches(piece)
+                piece, size, room = [], 0, most_rows
     if piece:
         yield pa.Table.from_batches(piece)
 
@@ -127,7 +137,7 @@ def search_tiles(
         if most_partners > edge * COPIES_IN_PLACE:
             sized = spread_for_copying(sized, pairs / edge)
         own = (F.col(each).alias(f"_{name}_{each}") for each in side.columns if each not in keys)
-        return sized.select(*keys, column.alias("_x"), row.alias("_y"), F.lit(name).alias("_side"), *own)
+        return sized.select(*keys, column.alias("_x"), row.alias("_y"), "_rows", F.lit(name).alias("_side"), *own)
 
     def search_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held_tile, held = None, []
@@ -138,7 +148,8 @@ def search_tiles(
                 held_tile, held = current, []
                 held.extend(rows)
             elif current == held_tile:
-                for piece in _pieces(rows):
+                partners = 1 if section else sum(map(len, held))
+                for piece in _pieces(rows, math.ceil(edge**2 / partners)):
                     yield from search(piece, pa.Table.from_batches(held))
 
     tile = [*keys, "_x", "_y"]
@@ -146,5 +157,5 @@ def search_tiles(
         tiled("right", right, _each_of("_columns"), _one_of("_rows"), longest_left), allowMissingColumns=True
     )
     order = [*tile, F.desc("_side"), *([f"_right_{section}"] if section else [])]
-    in_order = sides.repartition(tasks, *tile).sortWithinPartitions(*order)
+    in_order = _dealt_in_turn(sides, keys, tasks).sortWithinPartitions(*order)
     return _without_null_lists(in_order).mapInArrow(search_each, schema)

@@ -7,6 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from jobloom.operators import cosine, neighbours
@@ -125,6 +126,21 @@ def test_the_left_side_of_a_tile_passes_by_in_pieces(spark):
     assert max(left for left, _ in met) <= 10_000
 
 
+def test_a_task_gets_one_copy_of_a_right_part_for_as_many_left_rows(spark, monkeypatch):
+    monkeypatch.setattr("jobloom.operators.tiles.MIN_TILE_EDGE", 500)
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 4)
+
+    def sizes(left, right):
+        yield pa.record_batch({"task": [TaskContext.get().partitionId()], "left": [len(left)], "right": [len(right)]})
+
+    rows = spark.range(1800).select("id", F.lit(0).alias("key"))
+    met = search_tiles(rows, rows, ["key"], sizes, "task long, left long, right long").collect()
+    assert sum(left * right for _, left, right in met) == 1800**2
+    held = {(task, right) for task, _, right in met}
+    assert len(held) == len(dict(held)) == 4
+    assert all((left - 1) * right < 500**2 for _, left, right in met)
+
+
 def test_the_rows_of_a_tile_reach_python_without_null_lists(spark, monkeypatch):
     monkeypatch.setattr("jobloom.operators.tiles._columns_of", lambda side, rows: rows)
 
